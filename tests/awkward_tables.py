@@ -13,7 +13,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support import START_EPOCH, arrow_table, at, csv_text, zipped
-from txlens.schema import DELIVERY_SCHEMA, FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
+from txlens.schema import (
+    DELIVERY_SCHEMA,
+    FEED_SCHEMA,
+    RAW_COLUMNS,
+    RAW_SCHEMA,
+    SILVER_KEY,
+    SILVER_SCHEMA,
+)
 
 EXCHANGE = "0x" + "e" * 40
 ADDRESSES = [f"0x{number:040x}" for number in range(10, 50)]
@@ -24,9 +31,9 @@ ODD_REGIONS = [None, "", "asia", "Ásia", "0.0"]
 TYPES = ["sale", "sale", "transfer", "transfer", "purchase", "scam", "phishing"]
 ODD_TYPES = [None, "SCAM", "sale ", "refund"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -7.5, 0.004, 1.005, 1e12, 3e30]
-ODD_NUMBER_TEXT = [None, "", "None", "NaN", "-Infinity", "12,5", " 8.25 ", "1e2", "12d", "1_0", "3e30"]
-ODD_WHOLE_TEXT = [None, "none", "3.7", ".5", "-2.9", "+4", "1e3", ".", "5.", "4000000000", "٣", "7\n"]
-ODD_TIME_TEXT = [None, "none", "0", "-1", "1741219200000", "1741219200001", "9" * 20, "2025-03-06"]
+ODD_REALS = [None, "", "None", "NaN", "-Infinity", "12,5", " 8.25 ", "1e2", "12d", "1_0", "3e30"]
+ODD_WHOLES = [None, "none", "3.7", ".5", "-2.9", "+4", "1e3", ".", "5.", "4000000000", "٣", "7\n"]
+ODD_EPOCHS = [None, "none", "0", "-1", "1741219200000", "1741219200001", "9" * 20, "2025-03-06"]
 
 _INSTANT = pa.timestamp("us", "UTC")
 WATCHLIST_SCHEMA = pa.schema(
@@ -38,7 +45,9 @@ WATCHLIST_SCHEMA = pa.schema(
         "delisted_at": _INSTANT,
     }
 )
-RULE_SCHEMA = pa.schema({"rule_id": pa.int64(), "column_name": pa.string(), "sentinel": pa.string()})
+RULE_SCHEMA = pa.schema(
+    {"rule_id": pa.int64(), "column_name": pa.string(), "sentinel": pa.string()}
+)
 RULES = [
     ("amount", "none"),
     ("amount", "none"),
@@ -103,14 +112,14 @@ class _Maker:
 
     def raw_row(self) -> dict:
         epoch = START_EPOCH + self.seconds()
-        score = self.pick([str(self.random.randrange(400) / 4)], ODD_NUMBER_TEXT, 0.03)
+        score = self.pick([str(self.random.randrange(400) / 4)], ODD_REALS, 0.03)
         return {
             **self.text_cells(),
-            "timestamp": self.pick([f"{epoch}"] * 8 + [f" {epoch}", f"{epoch}.75"], ODD_TIME_TEXT),
-            "amount": self.pick([self.pick([str(self.amount())], ODD_NUMBER_TEXT)], ["none"], 0.01),
+            "timestamp": self.pick([f"{epoch}"] * 8 + [f" {epoch}", f"{epoch}.75"], ODD_EPOCHS),
+            "amount": self.pick([self.pick([str(self.amount())], ODD_REALS)], ["none"], 0.01),
             "ip_prefix": self.pick(["10.1", "10.10"], [None, "10.0.0.1", "fd00::"]),
-            "login_frequency": self.pick(["1", "2"], ODD_WHOLE_TEXT),
-            "session_duration": self.pick(["30", "45"], ODD_WHOLE_TEXT),
+            "login_frequency": self.pick(["1", "2"], ODD_WHOLES),
+            "session_duration": self.pick(["30", "45"], ODD_WHOLES),
             "risk_score": self.pick([score], ["none"], 0.01),
         }
 
@@ -118,7 +127,7 @@ class _Maker:
         """Rows of which some are exact copies, some share only a key, and one is replayed."""
         rows = [make() for _ in range(count)]
         for row in self.random.choices(rows, k=count // 3):
-            key = {name: row[name] for name in ("timestamp", "sending_address", "receiving_address")}
+            key = {name: row[name] for name in SILVER_KEY}
             rows.append(self.random.choice([row, {**make(), **key}, {**row, "anomaly": None}]))
         rows += [rows[0]] * (count // 5)
         self.random.shuffle(rows)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import local_session
+from tests.support import local_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,17 @@ def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("warehouse"))
 
 
+@pytest.fixture
+def spread(spark):
+    """Plan small tables like large ones: nothing is broadcast and no partitions are merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables that are large enough to train models on."""

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txlens.definitions import sql_definition
-from txlens.schema import RAW_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
+from txlens.schema import FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
 from txlens.session import build_session
 
 TABLES = (
@@ -105,6 +105,15 @@ def raw_table(spark: SparkSession, *changes: dict) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, RAW_SCHEMA))
 
 
+def feed_table(spark: SparkSession, *changes: dict) -> DataFrame:
+    """One ordinary message per argument, with the given cells changed."""
+    rows = [
+        {"message_id": number, "received_at": START, **RAW_DEFAULTS, **change}
+        for number, change in enumerate(changes)
+    ]
+    return spark.createDataFrame(arrow_table(rows, FEED_SCHEMA))
+
+
 def silver_table(spark: SparkSession, *changes: dict) -> DataFrame:
     """One ordinary Silver row per argument, with the given cells changed."""
     rows = [{**SILVER_DEFAULTS, **change} for change in changes]

@@ -35,11 +35,16 @@ def is_money(column: str = "amount") -> Column:
     return (F.col(column) >= _SMALLEST_MONEY) & (F.col(column) < _MONEY_LIMIT)
 
 
-def to_money(column: str = "amount") -> Column:
+def to_cents(column: str = "amount") -> Column:
     """The amount as an exact decimal, rounded half up to cents."""
     return F.col(column).try_cast("decimal(18,2)")
 
 
+def money_sum(cents: Column) -> Column:
+    """An exact sum of decimal amounts, in the widest decimal type."""
+    return F.sum(cents).cast("decimal(38,2)")
+
+
 def published_mean(mean: Column) -> Column:
     """A mean score as it is published: rounded half up to four places."""
     return F.round(mean, 4)

@@ -25,6 +25,9 @@ from txlens.sources.tables import overwrite_table, require_columns, require_rows
 
 log = logging.getLogger(__name__)
 
+# The columns in which two versions of one transaction can differ.
+VERSION_COLUMNS = tuple(name for name in SILVER_COLUMNS if name not in SILVER_KEY)
+
 
 def type_and_flag(
     raw: DataFrame, keep: Sequence[str] = (), rules: Sequence[QualityRule] = QUALITY_RULES
@@ -50,8 +53,13 @@ def survivor_order(*preferences: Column, fraud_types: Sequence[str] = FRAUD_TYPE
 
     The order is total, so the survivor never depends on partitioning or on a retried task.
     """
-    ties = [F.asc_nulls_last(name) for name in SILVER_COLUMNS if name not in SILVER_KEY]
-    return [fraud_label(fraud_types).desc(), *preferences, *ties]
+    return [fraud_label(fraud_types).desc(), *preferences, *map(F.asc_nulls_last, VERSION_COLUMNS)]
+
+
+def survivor_rank() -> Column:
+    """`survivor_order` as a single value that is least for the survivor, for use in aggregates."""
+    ties = (part for name in VERSION_COLUMNS for part in (F.isnull(name), F.col(name)))
+    return F.struct(~fraud_label(), *ties)
 
 
 def deduplicate(

@@ -1,6 +1,6 @@
 """Parquet tables, by location or by registered name."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +51,15 @@ def require_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table at `path` and return it as stored."""
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace the whole table at `path`, whatever the session's partition overwrite mode."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.parquet(path, partitionBy=partition_by)
+
+
+def overwrite_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """`write_table`, returning the table as stored."""
+    write_table(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -76,7 +81,7 @@ def route_rows(rows: DataFrame, root: str, column: str, destinations: Iterable[s
     A destination without rows becomes an empty table. Returns all of them as one stored table.
     """
     spark = rows.sparkSession
-    stored = overwrite_table(rows, root, [column])
+    stored = overwrite_table(rows, root, column)
     for destination in destinations:
         path = files.child(root, f"{column}={destination}")
         if not files.exists(spark, path):
