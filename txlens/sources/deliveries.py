@@ -38,7 +38,7 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
         return found.withColumn("stem", F.regexp_replace("path", r"\.\w+\z", ""))
 
     archives = with_suffix("zip").withColumnRenamed("content", "zip_bytes")
-    plain = with_suffix("csv").join(archives.select("stem"), "stem", "left_anti")
+    plain = with_suffix("csv").join(archives.select("stem"), "stem", "anti")
     return archives.unionByName(plain, allowMissingColumns=True).select(
         F.xxhash64("stem").alias("delivery_id"),
         F.col("modificationTime").alias("landed_at"),
