@@ -9,7 +9,7 @@ from txlens.functions.times import DAY, time_cell
 from txlens.operators.joins import join_on
 from txlens.operators.runs import merge_runs
 from txlens.plans.silver import VERSION_COLUMNS, survivor_rank, type_and_flag
-from txlens.schema import DUPLICATE_KEY, RECEIVER, SENDER
+from txlens.schema import DUPLICATE_KEY, IDENTITY, RECEIVER, SENDER
 
 RETRY_GAP_SECONDS = 10
 
@@ -35,7 +35,7 @@ def conflicts(raw: DataFrame) -> DataFrame:
         .when(F.count_if(is_fraud()) == 1, "fraud_priority")
         .otherwise("tie_break")
     )
-    keys = versions.groupBy(SENDER, RECEIVER, "timestamp_unix").agg(
+    keys = versions.groupBy(*IDENTITY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("version_count"),
         F.concat_ws(",", *differing).alias("differing_columns"),

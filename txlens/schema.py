@@ -55,6 +55,8 @@ FRAUD_TYPES = ("scam", "phishing")
 # settle most comparisons on the first column, and addresses share their leading characters.
 DUPLICATE_KEY = ("timestamp_unix", SENDER, RECEIVER)
 SILVER_KEY = ("timestamp", SENDER, RECEIVER)
+# The duplicate key in the order that results show it.
+IDENTITY = (SENDER, RECEIVER, "timestamp_unix")
 
 RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in RAW_COLUMNS])
 
