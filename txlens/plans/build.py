@@ -78,6 +78,14 @@ class Build:
                 written.append(stage)
         return written
 
+    def attempt(self, stages: Collection[str] = STAGES, resume: bool = False) -> list[str] | None:
+        """`run` for callers that go on either way: a failed gate is logged and gives None."""
+        try:
+            return self.run(stages, resume)
+        except gate.QualityGateFailed as failure:
+            log.error("Gold was not published: %s", failure)
+            return None
+
     def is_current(self, stage: str) -> bool:
         """Whether a stage's output is complete and no older than what it was derived from."""
         finished = self._finished_at(stage)

@@ -1,7 +1,5 @@
 """The build's jobs over a data folder. Outputs go to a new place in the shared folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from txlens.sources.bronze import DeliveryBronze, TableBronze
 from txlens.sources.scratch import new_folder
 from txlens.sources.tables import dataset_path, read_dataset
 
-log = logging.getLogger(__name__)
-
 STRICT_MINIMUM = 99.0
 
 
@@ -27,15 +23,6 @@ def _delivered(spark: SparkSession, data_dir: str, root: str) -> DeliveryBronze:
     return DeliveryBronze(landed, files.child(root, "rejected"))
 
 
-def _attempt(build: Build, **options) -> list[str] | None:
-    """The stages written, or None if the gate failed: these queries show either outcome."""
-    try:
-        return build.run(**options)
-    except gate.QualityGateFailed as failure:
-        log.error("Gold was not published: %s", failure)
-        return None
-
-
 def typed_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with its types and quality flags."""
     return type_and_flag(read_dataset(spark, data_dir, "bronze_transactions"))
@@ -55,7 +42,7 @@ def archive_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved quality report of the raw export, with its band and verdict."""
     outputs = Outputs.under(new_folder(spark, "build"))
-    _attempt(Build(spark, _raw_export(spark, data_dir), outputs), stages=["silver", "report"])
+    Build(spark, _raw_export(spark, data_dir), outputs).attempt(stages=["silver", "report"])
     return gate.with_verdict(gate.read_report(spark, outputs.report))
 
 
@@ -79,7 +66,7 @@ def latest_sale_per_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that a whole build publishes from the raw export."""
     outputs = Outputs.under(new_folder(spark, "build"))
-    _attempt(Build(spark, _raw_export(spark, data_dir), outputs))
+    Build(spark, _raw_export(spark, data_dir), outputs).attempt()
     return stored_figures(spark, outputs)
 
 
@@ -87,7 +74,7 @@ def archive_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that a whole build publishes from the deliveries."""
     root = new_folder(spark, "build")
     outputs = Outputs.under(root)
-    _attempt(Build(spark, _delivered(spark, data_dir, root), outputs))
+    Build(spark, _delivered(spark, data_dir, root), outputs).attempt()
     return stored_figures(spark, outputs)
 
 
@@ -97,15 +84,15 @@ def gated_build_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     history = dataset_path(data_dir, "silver_history")
     gold.publish_regional_risk(spark, history, outputs.regional_risk)
     gold.publish_top_receivers(spark, history, outputs.top_receivers)
-    written = _attempt(Build(spark, _raw_export(spark, data_dir), outputs, STRICT_MINIMUM))
+    written = Build(spark, _raw_export(spark, data_dir), outputs, STRICT_MINIMUM).attempt()
     return stored_figures(spark, outputs).withColumn("passed", F.lit(written is not None))
 
 
 def gated_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of a build that stops before its last stage, and the run that wrote each."""
     outputs = Outputs.under(new_folder(spark, "build"))
-    _attempt(Build(spark, _raw_export(spark, data_dir), outputs), stages=STAGES[:-1])
-    resumed = _attempt(Build(spark, _raw_export(spark, data_dir), outputs), resume=True) or []
+    Build(spark, _raw_export(spark, data_dir), outputs).attempt(stages=STAGES[:-1])
+    resumed = Build(spark, _raw_export(spark, data_dir), outputs).attempt(resume=True) or []
     run = F.when(F.col("output_name").isin(resumed), 2).otherwise(1)
     return stored_figures(spark, outputs).withColumn("written_in_run", run)
 
