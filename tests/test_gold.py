@@ -2,6 +2,7 @@
 
 import logging
 import math
+import random
 
 import pytest
 
@@ -63,6 +64,22 @@ def test_regions_are_ordered_by_their_rounded_mean(spark):
     ]
 
 
+def test_a_mean_on_a_rounding_boundary_goes_up_in_any_row_order(spark):
+    chance = random.Random(4)
+    cents = [chance.randrange(10_000) for _ in range(199)]
+    scores = [c / 100 for c in (*cents, 1_000_001 - sum(cents))]
+    rows = [scored(str(n), score) for n in range(20) for score in chance.sample(scores, 200)]
+    means = gold.mean_risk_by_region(silver_table(spark, *rows))
+    assert values(means, "avg_risk_score") == [50.0001] * 20
+
+
+def test_extreme_scores_reach_the_mean_unchanged(spark):
+    scores = [math.nan, math.inf, 1e308, -math.inf]
+    silver = silver_table(spark, *(scored(str(score), score) for score in scores))
+    means = values(gold.mean_risk_by_region(silver), "avg_risk_score")
+    assert means == pytest.approx(scores, nan_ok=True)
+
+
 def test_only_the_score_and_region_flags_exclude_rows_from_the_mean(spark):
     silver = silver_table(
         spark,
@@ -118,7 +135,7 @@ def test_gold_plans_push_filters_down_and_read_few_columns(spark, sample_dir):
     history = read_dataset(spark, sample_dir, "silver_history")
     regional = plan_text(gold.mean_risk_by_region(history))
     top = plan_text(gold.largest_latest_sales(history))
-    assert "partial_avg" in regional
+    assert "partial_sum" in regional and "partial_count" in regional
     assert "Not(EqualTo(dq_flag_region,true))" in regional
     assert "EqualTo(transaction_type,sale)" in top
     assert "TakeOrderedAndProject" in top

@@ -49,14 +49,15 @@ def test_merging_the_same_feed_again_keeps_every_row(spark, awkward_dir, tmp_pat
 
 def test_a_merge_that_fails_leaves_the_earlier_table_readable(spark, tmp_path):
     path = str(tmp_path)
-    merge.import_history(silver_table(spark, {}, {}), path)
+    merge.import_history(silver_table(spark, {}, {}, {"timestamp": at(1)}), path)
     report = raw_table(spark, {"transaction_type": "scam"})
     broken = report.repartition(2).withColumn("anomaly", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
         merge.merge_messages(broken, path)
     assert values(merge.merged_silver(spark, path).read(), "transaction_type") == ["sale", "sale"]
     merged = merge.merge_messages(report, path)
-    assert tuples(merged, "transaction_type", "merge_action") == [("scam", "updated")]
+    actions = sorted(tuples(merged, "transaction_type", "merge_action"))
+    assert actions == [("sale", "kept"), ("scam", "updated")]
 
 
 def test_a_backfill_rewrites_only_days_with_late_rows_and_can_be_repeated(spark, tmp_path):

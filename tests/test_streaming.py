@@ -42,8 +42,10 @@ def typed_deliveries(data_dir):
     return typed.select(["delivery_id", "landed_at", *TYPED_SCHEMA.names])
 
 
-def catch_up(job, folder, schema):
-    job.start(read_stream(job.spark, str(folder), schema, files_per_batch=1)).awaitTermination()
+def catch_up(job, folder, schema, **options):
+    query = job.start(read_stream(job.spark, str(folder), schema, files_per_batch=1), **options)
+    query.awaitTermination()
+    return query
 
 
 def message(number, seconds, **cells):
@@ -56,6 +58,18 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
+@pytest.fixture
+def deliver(spark, inbox):
+    """Land messages as one file and restart the job on them."""
+
+    def land(job, *messages, **options):
+        name = f"{len(list(inbox.iterdir()))}.parquet"
+        pq.write_table(feed_table(spark, *messages).toArrow(), inbox / name)
+        return catch_up(job, inbox, FEED_SCHEMA, **options)
+
+    return land
+
+
 @pytest.mark.parametrize("query", FEED_JOBS)
 def test_query_matches_its_definition(spark, any_dir, query):
     assert_matches_definition(spark, query, any_dir)
@@ -122,31 +136,41 @@ def test_a_receiver_falls_back_and_then_disappears_as_its_sales_are_reported(spa
     assert gold() == tuples(job.result()) == []
 
 
-def test_an_alert_is_withdrawn_when_its_hour_recovers(spark, tmp_path):
+def test_an_alert_is_withdrawn_when_its_hour_recovers(spark, tmp_path, deliver):
     job = QualityWindows(spark, str(tmp_path))
     bad = message(0, 0, amount="none")
-    job.apply(feed_table(spark, bad, message(1, 0)), 0)
+    deliver(job, bad, message(1, 0))
     assert tuples(job.alerts.read(), "window_start", "band") == [(at(0), "critical")]
-    job.apply(feed_table(spark, bad, *(message(number, 0) for number in range(1, 20))), 1)
+    deliver(job, bad, *(message(number, 0) for number in range(1, 20)))
     assert values(job.result(), "conformity_pct") == [95.0]
     assert tuples(job.alerts.read()) == []
 
 
-def test_a_late_message_joins_two_sessions(spark, tmp_path):
+def test_old_ids_can_be_forgotten_while_late_transactions_still_count(spark, tmp_path, deliver):
+    job = RegionalRiskWindows(spark, str(tmp_path))
+    deliver(job, message(1, 0), message(2, 0), forget_after="1 day")
+    weeks_late = message(3, 0, received_at=at(30 * 86_400))
+    query = deliver(job, weeks_late, weeks_late, forget_after="1 day")
+    kept = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert kept["dedupe"] == 1
+    assert values(job.result(), "messages") == [3] * 4
+
+
+def test_a_late_message_joins_two_sessions(spark, tmp_path, deliver):
     job = SenderSessions(spark, str(tmp_path))
-    job.apply(feed_table(spark, message(1, 0), message(2, 3_600), message(3, 5_401)), 0)
-    job.apply(feed_table(spark, message(4, 1_800)), 1)
+    deliver(job, message(1, 0), message(2, 3_600), message(3, 5_401))
+    deliver(job, message(4, 1_800))
     sessions = sorted(tuples(job.result(), "first_time", "last_time", "messages"))
     assert sessions == [(at(0), at(3_600), 3), (at(5_401), at(5_401), 1)]
 
 
-def test_outflows_count_whichever_side_arrives_first(spark, tmp_path):
+def test_outflows_count_whichever_side_arrives_first(spark, tmp_path, deliver):
     def transfer(seconds):
         return message(seconds, seconds, transaction_type="transfer", sending_address="shop")
 
     job = FraudOutflows(spark, str(tmp_path))
-    job.apply(feed_table(spark, transfer(3_599), transfer(7_199), transfer(7_200)), 0)
-    job.apply(feed_table(spark, message(1, 3_599, transaction_type="scam")), 1)
+    deliver(job, transfer(3_599), transfer(7_199), transfer(7_200))
+    deliver(job, message(1, 3_599, transaction_type="scam"))
     assert tuples(job.result()) == [(1, "shop", at(3_599), 1, 12.5, at(7_199))]
-    job.apply(feed_table(spark, transfer(3_600)), 2)
+    deliver(job, transfer(3_600))
     assert tuples(job.result()) == [(1, "shop", at(3_599), 2, 25.0, at(3_600))]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.functions.numbers import finite, is_finite, published_mean
+from txlens.functions.numbers import finite, is_finite, published_mean, score_total
 from txlens.functions.predicates import filled, has_regional_score, is_fraud, unflagged
 from txlens.functions.times import DAY, day_from_number, time_cell
 from txlens.operators.quantiles import exact_quantiles
@@ -19,12 +19,12 @@ def regional_trend(silver: DataFrame) -> DataFrame:
     daily = (
         silver.where(has_regional_score() & is_finite("risk_score") & filled("timestamp"))
         .groupBy(REGION, time_cell("timestamp", DAY).alias("day"))
-        .agg(F.count("*").alias("scored_rows"), F.sum("risk_score").alias("score_sum"))
+        .agg(F.count("*").alias("scored_rows"), score_total(F.col("risk_score")).alias("total"))
     )
 
     def mean_over(first_day: int, last_day: int) -> Column:
         days = Window.partitionBy(REGION).orderBy("day").rangeBetween(first_day, last_day)
-        return published_mean(F.sum("score_sum").over(days) / F.sum("scored_rows").over(days))
+        return published_mean(F.sum("total").over(days), F.sum("scored_rows").over(days))
 
     return daily.select(
         REGION,
@@ -47,7 +47,7 @@ def segment_rollup(silver: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("rows"),
             F.count_if(is_fraud()).alias("fraud"),
-            F.sum(finite("risk_score")).alias("score_sum"),
+            score_total(finite("risk_score")).alias("total"),
             F.count(finite("risk_score")).alias("scores"),
         )
     )
@@ -56,7 +56,7 @@ def segment_rollup(silver: DataFrame) -> DataFrame:
         F.sum("rows").alias("row_count"),
         F.count_distinct(SENDER).alias("senders"),
         F.sum("fraud").alias("fraud_rows"),
-        published_mean(F.try_divide(F.sum("score_sum"), F.sum("scores"))).alias("avg_risk_score"),
+        published_mean(F.sum("total"), F.sum("scores")).alias("avg_risk_score"),
     )
     return segments.select("depth", *segments.drop("depth").columns)
 

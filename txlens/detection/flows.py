@@ -12,6 +12,7 @@ from txlens.operators.joins import join_on
 from txlens.operators.lookback import with_recent
 from txlens.operators.reshape import both_sides
 from txlens.schema import RECEIVER, SENDER
+from txlens.sources.scratch import materialize
 
 FORWARDED_SHARE = Decimal("0.9")
 
@@ -22,26 +23,31 @@ def forwarded_payments(
     """Payments of `share` to all of their sender's latest receipt, made within `seconds` of it.
 
     The receipt is looked up once per sender and instant, however many payments share them. Among
-    receipts of one instant the largest counts, then the lowest payer.
+    receipts of one instant the largest counts, then the lowest payer. Only the few instants whose
+    amounts come near their receipt are joined back to single payments.
     """
     usable = silver.where(has_two_parties() & filled("timestamp") & is_money())
     payments = usable.select(SENDER, RECEIVER, "timestamp", to_cents().alias("amount"))
     receipt = F.when(~F.col("sent"), F.struct(-F.col("amount"), "counterparty", "amount"))
+    paid = F.when(F.col("sent"), F.col("amount"))
     moments = (
         both_sides(payments, "timestamp", "amount")
         .groupBy("timestamp", "address")
-        .agg(F.min(receipt).alias("receipt"), F.max("sent").alias("pays"))
+        .agg(F.min(receipt).alias("receipt"), F.min(paid).alias("least"), F.max(paid).alias("most"))
     )
     paired = with_recent(moments, ["address"], F.col("receipt"), seconds)
-    sources = paired.where(F.col("pays") & filled("recent")).select(
+    received = F.col("recent.value.amount")
+    may_forward = (F.col("least") <= received) & (F.col("most") >= received * share)
+    sources = paired.where(may_forward).select(
         F.col("address").alias(SENDER),
         "timestamp",
         F.col("recent.value.counterparty").alias("source_address"),
         F.col("recent.timestamp").alias("source_time"),
-        F.col("recent.value.amount").alias("source_amount"),
+        received.alias("source_amount"),
     )
     forwards = F.col("amount").between(F.col("source_amount") * share, F.col("source_amount"))
-    return join_on(payments, sources, ["timestamp", SENDER], where=forwards).distinct()
+    moment = ["timestamp", SENDER]
+    return join_on(payments, materialize(sources, "sources"), moment, where=forwards).distinct()
 
 
 def mutual_sales(silver: DataFrame, seconds: int = DAY) -> DataFrame:

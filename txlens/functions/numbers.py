@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 _SMALLEST_MONEY = 0.01
 _MONEY_LIMIT = 1e12
 
+# Scores are summed in millionths, shrunk by a power of two so that a huge score cannot overflow.
+_MILLIONTH = 2.0**-20
+_SCORE_POINT = 1e6 * _MILLIONTH
+
 
 def is_finite(column: str) -> Column:
     """True for ordinary numbers. Spark orders NaN above infinity, so a range test suffices."""
@@ -45,6 +49,22 @@ def money_sum(cents: Column) -> Column:
     return F.sum(cents).cast("decimal(38,2)")
 
 
-def published_mean(mean: Column) -> Column:
-    """A mean score as it is published: rounded half up to four places."""
-    return F.round(mean, 4)
+def score_total(score: Column) -> Column:
+    """An aggregate to pass to `published_mean`. Totals of several groups may be added up.
+
+    A plain sum of doubles depends on row order, which can tip a mean that lies on a rounding
+    boundary. Scores of up to six decimals are whole millionths, and those add up exactly.
+    """
+    millionths = F.rint(score * 1e6)
+    exact = F.when(millionths / 1e6 == score, millionths * _MILLIONTH)
+    return F.sum(exact.otherwise(score * _SCORE_POINT))
+
+
+def published_mean(total: Column, scores: Column) -> Column:
+    """The mean behind a `score_total`, rounded half up to four places; null without scores."""
+    return F.round(F.try_divide(total, scores * _SCORE_POINT), 4)
+
+
+def mean_score(score: Column) -> Column:
+    """An aggregate: the `published_mean` of the scores that are not null."""
+    return published_mean(score_total(score), F.count(score))

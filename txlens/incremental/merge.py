@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlens.operators.ranking import first_per_key
-from txlens.plans.silver import survivor_order, type_and_flag
+from txlens.plans.silver import deduplicate, survivor_order, type_and_flag
 from txlens.schema import SILVER_COLUMNS, SILVER_KEY, SILVER_SCHEMA
 from txlens.sources.keyed import KeyedTable
 
@@ -36,31 +36,31 @@ def merge_order() -> list[Column]:
 
 
 def import_history(history: DataFrame, path: str) -> None:
-    """Start the table from Silver rows as they are; the first merge collapses repeated keys."""
+    """Start the table from Silver rows.
+
+    Appended loads may repeat a key. Settling that here, once, spares every merge a full pass.
+    """
     marks = {"merge_action": F.lit("kept"), "merge_number": F.lit(_IMPORT)}
-    merged_silver(history.sparkSession, path).commit(_IMPORT, history.withColumns(marks))
+    rows = deduplicate(history, SILVER_KEY).withColumns(marks)
+    merged_silver(history.sparkSession, path).commit(_IMPORT, rows)
 
 
 def merge_messages(messages: DataFrame, path: str) -> DataFrame:
-    """Merge raw messages into the stored table in one commit that holds only contested keys.
+    """Merge raw messages into the stored table, reading only their days and writing only winners.
 
     Returns the whole table, `merge_action` telling whether this merge `inserted`, `updated` or
     `kept` each row.
     """
     table = merged_silver(messages.sparkSession, path)
     number = max(table.next_commit(), _FIRST_MERGE)
-    incoming = type_and_flag(messages)
-    contested = incoming.select(*SILVER_KEY)
-    if number == _FIRST_MERGE:
-        repeated = table.read().groupBy(*SILVER_KEY).count().where(F.col("count") > 1)
-        contested = contested.union(repeated.drop("count"))
-
-    both = contenders(table.lookup(contested, SILVER_KEY), incoming)
-    best_of_side = first_per_key(both, [*SILVER_KEY, "incoming"], survivor_order())
-    action = F.when(~F.col("incoming"), "kept").when(F.col("sides") == 2, "updated")
-    sided = best_of_side.withColumn("sides", F.count("*").over(Window.partitionBy(*SILVER_KEY)))
-    marks = {"merge_action": action.otherwise("inserted"), "merge_number": F.lit(number)}
-    table.commit(number, first_per_key(sided, SILVER_KEY, merge_order()).withColumns(marks))
+    typed = type_and_flag(messages)
+    both = contenders(table.lookup(typed, SILVER_KEY), deduplicate(typed, SILVER_KEY))
+
+    # Each side has at most one row per key here.
+    was_stored = F.count("*").over(Window.partitionBy(*SILVER_KEY)) == 2
+    action = F.when(was_stored, "updated").otherwise("inserted")
+    marked = both.withColumns({"merge_action": action, "merge_number": F.lit(number)})
+    table.commit(number, first_per_key(marked, SILVER_KEY, merge_order()).where("incoming"))
 
     by_this_merge = F.when(F.col("merge_number") == number, F.col("merge_action")).otherwise("kept")
     return table.read().select(*SILVER_COLUMNS, by_this_merge.alias("merge_action"))

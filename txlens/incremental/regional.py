@@ -7,7 +7,7 @@ or left Silver; `tallies`, their effect on each region; and `gold`, the publishe
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.functions.numbers import is_finite, published_mean
+from txlens.functions.numbers import is_finite, published_mean, score_total
 from txlens.functions.predicates import has_regional_score
 from txlens.functions.times import day_from_number, utc_day
 from txlens.operators.joins import join_on
@@ -77,9 +77,9 @@ def _versions(tallies: DataFrame, days: list[int]) -> DataFrame:
         .where(F.col("rows") > 0)
     )
     scored = F.sum(F.when(F.isnotnull("unit"), F.col("rows")))
-    mean = F.sum(F.col("units").cast("double") * F.col("unit")) / scored
+    mean = published_mean(score_total(F.col("units").cast("double") * F.col("unit")), scored)
     return balances.groupBy(day_from_number("day").alias("load_day"), REGION).agg(
-        F.zeroifnull(scored).alias("scored_rows"), published_mean(mean).alias("avg_risk_score")
+        F.zeroifnull(scored).alias("scored_rows"), mean.alias("avg_risk_score")
     )
 
 

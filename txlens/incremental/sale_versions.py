@@ -39,7 +39,7 @@ def merge_sales(typed: DataFrame, path: str) -> DataFrame:
 
     earliest = sales.groupBy(RECEIVER).agg(F.min("valid_from").alias("earliest"))
     reachable = F.col("is_current") | (F.col("valid_to") > F.col("earliest"))
-    affected = join_on(table.lookup(earliest, [RECEIVER]), earliest, [RECEIVER], "semi", reachable)
+    affected = join_on(table.read(), earliest, [RECEIVER], "semi", reachable)
     state = F.struct("valid_to", "amount")
     moments = (
         affected.select(*_KEY, "amount", state.alias("stored"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.functions.numbers import published_mean
+from txlens.functions.numbers import mean_score
 from txlens.functions.predicates import has_regional_score, is_valid_sale
 from txlens.operators.ranking import first_per_key
 from txlens.schema import RECEIVER, REGION
@@ -35,7 +35,7 @@ def largest_first() -> list[Column]:
 
 def mean_risk_by_region(silver: DataFrame) -> DataFrame:
     """The mean score of each region, highest first. A flagged amount does not exclude a row."""
-    mean = published_mean(F.avg("risk_score")).alias("avg_risk_score")
+    mean = mean_score(F.col("risk_score")).alias("avg_risk_score")
     return silver.where(has_regional_score()).groupBy(REGION).agg(mean).orderBy(riskiest_first())
 
 

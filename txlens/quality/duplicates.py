@@ -10,6 +10,7 @@ from txlens.operators.joins import join_on
 from txlens.operators.runs import merge_runs
 from txlens.plans.silver import VERSION_COLUMNS, survivor_rank, type_and_flag
 from txlens.schema import DUPLICATE_KEY, IDENTITY, RECEIVER, SENDER
+from txlens.sources.scratch import materialize
 
 RETRY_GAP_SECONDS = 10
 
@@ -23,10 +24,11 @@ def conflicts(raw: DataFrame) -> DataFrame:
     """Every repeated key: where its versions differ, which type survives, and by which rule.
 
     Repeated keys are few, so a shuffle of key hashes finds them before whole rows are compared.
+    While Spark measures that list as small enough to broadcast, no other row is shuffled at all.
     """
     typed = type_and_flag(raw).withColumn("key_hash", F.xxhash64(*DUPLICATE_KEY))
-    repeated = typed.groupBy("key_hash").count().where(F.col("count") > 1)
-    suspects = join_on(typed, repeated, ["key_hash"], "semi")
+    repeated = typed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = join_on(typed, materialize(repeated, "repeated"), ["key_hash"], "semi")
     versions = suspects.groupBy(*DUPLICATE_KEY, *VERSION_COLUMNS).count()
 
     differing = [F.when(_varies(name), name) for name in sorted(VERSION_COLUMNS)]

@@ -1,22 +1,19 @@
-"""Atomic upserts on plain Parquet, for clusters without a table format that has `MERGE INTO`.
+"""Upserts on plain Parquet, for clusters without a table format that has `MERGE INTO`.
 
-Each commit writes only the rows that changed, to a folder of its own, and counts once Spark has
-marked that folder complete. Readers take each key's row from its newest commit. So a commit costs
+A table is a snapshot plus the rows that each later commit changed, and a key's newest row counts.
+Each is an ordinary output folder, ignored until Spark has marked it complete. So a commit costs
 what it changes, one that stops midway is invisible, and one that is repeated is skipped.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlens.functions.times import HOUR, time_cell
+from txlens.functions.times import DAY, time_cell
 from txlens.operators.joins import join_on
 from txlens.operators.ranking import first_per_key
 from txlens.sources import files
@@ -28,26 +25,24 @@ DELETED = "_deleted"
 _BOOKKEEPING = [
     T.StructField(DELETED, T.BooleanType()),
     T.StructField("_commit", T.LongType()),
-    T.StructField("_hour", T.LongType()),
+    T.StructField("_day", T.LongType()),
 ]
-_FOLDER_NAME = re.compile(r"commits-(\d+)-(\d+)")
-_FOLDERS_PER_COMPACTION = 8
-_MAX_PRUNED_HOURS = 10_000
-_MAX_PRUNED_RANGES = 16
+_FOLDER_NAME = re.compile(r"\d+-(changes|snapshot)")
+# A new snapshot is taken between these numbers of folders, once the changes outweigh the old one.
+_MIN_FOLDERS, _MAX_FOLDERS = 8, 500
+_MAX_LISTED_DAYS = 10_000
 
 
-class _Folder(NamedTuple):
-    first: int
-    last: int
-    path: str
+def _commit_number(folder: str) -> int:
+    return int(folder.partition("-")[0])
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, changed by commits with rising numbers.
 
-    `time_column` names a timestamp that never changes for a key. Files are sorted by its hour, so
-    that a lookup skips the data of all other hours. There must be one writer at a time.
+    `time_column` names a timestamp that never changes for a key. Files are sorted by its day, so
+    that Parquet can skip the days that a batch does not touch. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -59,115 +54,98 @@ class KeyedTable:
     def next_commit(self) -> int:
         """The number after that of the newest complete commit; 0 for a new table."""
         folders = self._folders()
-        return folders[-1].last + 1 if folders else 0
+        return _commit_number(folders[-1]) + 1 if folders else 0
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not affect the returned table."""
-        return self._visible(self._newest(self._folders()))
+        folders = self._folders()
+        snapshot = self._scan(folders[:1])
+        if len(folders) < 2:
+            return self._visible(snapshot)
+        changes = self._scan(folders[1:])
+        touched = self._on_days_of(changes)
+        unchanged = join_on(snapshot.where(touched), changes.select(*self.keys), self.keys, "anti")
+        return self._visible(snapshot.where(~touched).union(unchanged).union(self._newest(changes)))
 
     def lookup(self, probe: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
         """The rows, as they were before a commit, that match `probe` in unchanging columns."""
         folders = self._folders(before)
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        wanted = probe.select(*on).distinct()
-        hours = self._hours_of(probe) if self.time_column in on else F.lit(True)
-        found = self._newest(folders, lambda rows: join_on(rows.where(hours), wanted, on, "semi"))
-        return self._visible(found)
+        rows = self._scan(folders)
+        if folders and self.time_column in on:
+            rows = rows.where(self._on_days_of(probe))
+        found = join_on(rows, probe.select(*on).distinct(), on, "semi")
+        return self._visible(self._newest(found) if len(folders) > 1 else found)
 
     def commit(self, number: int, rows: DataFrame) -> DataFrame:
-        """Upsert `rows`, unless this commit is already complete, and return them as stored."""
-        folders = self._folders()
-        if folders and folders[-1].last > number:
+        """Upsert `rows`, one per key, unless this commit is complete, and return them as stored."""
+        due = self.next_commit()
+        if number < due - 1:
             raise ValueError(f"{self.path} is already past commit {number}")
-        target = self._folder(number, number)
-        if target not in folders:
-            self._compact(folders)
-            hour = time_cell(self.time_column, HOUR) if self.time_column else F.lit(None)
-            deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
-            marked = rows.withColumns({DELETED: deleted, "_commit": F.lit(number), "_hour": hour})
-            self._write(marked, target)
-        return self._visible(self._scan([target]))
-
-    def insert_new(self, number: int, rows: DataFrame) -> DataFrame:
-        """Commit and return the rows that the table does not hold yet, each once."""
-        identity = [*self.keys, *filter(None, [self.time_column])]
-        known = self.lookup(rows, identity, before=number).select(*self.keys)
-        distinct = rows.select(self.schema.names).distinct()
-        return self.commit(number, join_on(distinct, known, self.keys, "anti"))
+        folder = f"{number:010}-changes"
+        if number >= due:
+            if self._needs_snapshot():
+                self._write(self.read(), f"{due - 1:010}-snapshot")
+            self._write(rows, folder)
+        return self._visible(self._scan([folder]))
 
     def superseded(self) -> list[str]:
         """Folders that only readers of old versions need, for a retention job to expire."""
-        live = self._folders()
-        older = self._listed(before=live[-1].last) if live else []
-        return sorted(folder.path for folder in older if folder not in live)
-
-    def _folder(self, first: int, last: int) -> _Folder:
-        return _Folder(first, last, files.child(self.path, f"commits-{first:010}-{last:010}"))
-
-    def _listed(self, before: int | None) -> list[_Folder]:
-        names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
-        folders = (self._folder(*map(int, name.groups())) for name in names if name)
-        return [folder for folder in folders if before is None or folder.last < before]
-
-    def _folders(self, before: int | None = None) -> list[_Folder]:
-        """The fewest complete folders that cover all commits, oldest first."""
-        chosen: list[_Folder] = []
-        for folder in sorted(self._listed(before), key=lambda f: (-f.last, f.first)):
-            covered = chosen and folder.last >= chosen[0].first
-            if not covered and files.completed_at(self.spark, folder.path) is not None:
+        current = self._folders()
+        return [self._location(name) for name in self._listed() if current and name < current[0]]
+
+    def _location(self, folder: str) -> str:
+        return files.child(self.path, folder)
+
+    def _listed(self) -> list[str]:
+        return sorted(filter(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
+
+    def _folders(self, before: int | None = None) -> list[str]:
+        """The complete folders from the last snapshot on, oldest first."""
+        chosen: list[str] = []
+        for folder in reversed(self._listed()):
+            in_time = before is None or _commit_number(folder) < before
+            if in_time and files.completed_at(self.spark, self._location(folder)) is not None:
                 chosen.insert(0, folder)
+                if folder.endswith("snapshot"):
+                    break
         return chosen
 
+    def _needs_snapshot(self) -> bool:
+        folders = self._folders()
+        if len(folders) < _MIN_FOLDERS:
+            return False
+        oldest, *changes = (files.size_in_bytes(self.spark, self._location(f)) for f in folders)
+        return sum(changes) >= oldest or len(folders) >= _MAX_FOLDERS
+
     def _stored_schema(self) -> T.StructType:
         return T.StructType([*self.schema, *_BOOKKEEPING])
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(*(f.path for f in folders))
+        return self.spark.read.schema(self._stored_schema()).parquet(*map(self._location, folders))
 
-    def _write(self, rows: DataFrame, folder: _Folder) -> None:
-        typed = rows.select([F.col(f.name).cast(f.dataType) for f in self._stored_schema()])
-        write_table(typed.sortWithinPartitions("_hour") if self.time_column else typed, folder.path)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
+        marks = {DELETED: deleted, "_commit": F.lit(_commit_number(folder)), "_day": self._day()}
+        columns = [F.col(field.name).cast(field.dataType) for field in self._stored_schema()]
+        stored = rows.withColumns(marks).select(columns)
+        if self.time_column:
+            stored = stored.sortWithinPartitions("_day")
+        write_table(stored, self._location(folder))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [F.desc("_commit")])
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(DELETED)).select(self.schema.names)
 
-    def _newest(
-        self, folders: list[_Folder], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """Each key's newest row. The oldest folder is the large one, and it is never sorted."""
-        oldest = narrow(self._scan(folders[:1]))
-        if len(folders) < 2:
-            return oldest
-        later = narrow(self._scan(folders[1:]))
-        unchanged = join_on(oldest, later.select(*self.keys), self.keys, "anti")
-        return unchanged.union(first_per_key(later, self.keys, [F.desc("_commit")]))
-
-    def _compact(self, folders: list[_Folder]) -> None:
-        """Merge the newest folders once the others among them outweigh the oldest.
-
-        A row is rewritten only as the table around it doubles, and the folders stay few.
-        """
-        if len(folders) < _FOLDERS_PER_COMPACTION:
-            return
-        group = folders[-_FOLDERS_PER_COMPACTION:]
-        oldest, *others = (files.size_in_bytes(self.spark, folder.path) for folder in group)
-        if oldest <= sum(others):
-            rows = self._newest(group)
-            needed = rows.where(~F.col(DELETED)) if group == folders else rows
-            self._write(needed, self._folder(group[0].first, group[-1].last))
-
-    def _hours_of(self, probe: DataFrame) -> Column:
-        """A few ranges that hold all of the probe's hours, as a filter that Parquet can apply."""
-        cells = probe.select(time_cell(self.time_column, HOUR)).distinct()
-        found = [hour for (hour,) in cells.limit(_MAX_PRUNED_HOURS + 1).collect()]
-        if len(found) > _MAX_PRUNED_HOURS:
+    def _day(self) -> Column:
+        return F.zeroifnull(time_cell(self.time_column, DAY)) if self.time_column else F.lit(0)
+
+    def _on_days_of(self, rows: DataFrame) -> Column:
+        """A filter for the scan that passes at least the stored rows of these rows' days."""
+        if not self.time_column:
             return F.lit(True)
-        hours = sorted(hour for hour in found if hour is not None)
-        widest_first = sorted(zip(hours, hours[1:]), key=lambda gap: gap[0] - gap[1])
-        gaps = widest_first[: _MAX_PRUNED_RANGES - 1]
-        bounds = sorted([*hours[:1], *(hour for gap in gaps for hour in gap), *hours[-1:]])
-        ranges = (F.col("_hour").between(*ends) for ends in zip(bounds[::2], bounds[1::2]))
-        return reduce(or_, ranges, F.isnull("_hour") if None in found else F.lit(False))
+        days = [day for (day,) in rows.select(self._day()).distinct().take(_MAX_LISTED_DAYS + 1)]
+        return F.col("_day").isin(days) if len(days) <= _MAX_LISTED_DAYS else F.lit(True)

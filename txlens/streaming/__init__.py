@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the message feed and the deliveries.
 
-A message counts however late it is, so no watermark could ever evict state. The jobs therefore keep
-their state in `KeyedTable`s on shared storage and not on the executors. A micro-batch looks up the
-keys that it touches and commits under its own number, which makes a replay harmless.
+Spark's state store drops repeated messages and keeps the running window figures. Results go to
+`KeyedTable`s, and a micro-batch commits under its own number, which makes a replay harmless. A
+message counts however long ago its transaction took place.
 """

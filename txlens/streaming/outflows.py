@@ -8,9 +8,8 @@ from txlens.functions.predicates import filled, fraud_label, has_type, is_fraud
 from txlens.functions.times import HOUR, time_cell
 from txlens.operators.joins import join_on
 from txlens.operators.lookback import with_trailing
-from txlens.plans.silver import type_and_flag
 from txlens.schema import RECEIVER, SENDER
-from txlens.streaming.runner import FeedJob
+from txlens.streaming.runner import MESSAGE_KEY, CountingJob
 
 _CELL = ["hour", "address"]
 _EVENT = """
@@ -27,14 +26,6 @@ def _hour_start(shift: Column | int = 0) -> Column:
     return F.timestamp_seconds((time_cell("timestamp", HOUR) + shift) * HOUR)
 
 
-def _events(messages: DataFrame) -> DataFrame:
-    """Fraud messages under their receiver's `address`, and transfers under their sender's."""
-    address = F.when(is_fraud(), F.col(RECEIVER)).when(has_type("transfer"), F.col(SENDER))
-    facts = {"address": address, "fraud": fraud_label(), "paid": positive_or_zero()}
-    typed = type_and_flag(messages, keep=["message_id"]).withColumns(facts)
-    return typed.where(filled("address", "timestamp")).withColumn("hour", _hour_start())
-
-
 def _cells_around(events: DataFrame, shifts: list[int]) -> DataFrame:
     shifted = events.withColumn("shift", F.explode(F.lit(shifts)))
     return shifted.select(_hour_start(F.col("shift")).alias("hour"), "address")
@@ -61,7 +52,7 @@ def _outflows_after(events: DataFrame) -> DataFrame:
     return followed.where(F.col("fraud") & (F.col("outflows") > 0)).drop("fraud", "rows", "paid")
 
 
-class FraudOutflows(FeedJob):
+class FraudOutflows(CountingJob):
     """Keeps `alerts`, one per fraud message whose receiver makes transfers within the next hour.
 
     Either side may arrive first. A batch recomputes the hours of the addresses that it can affect,
@@ -73,8 +64,15 @@ class FraudOutflows(FeedJob):
         self.events = self._table("events", _EVENT, ["message_id"], "hour")
         self.alerts = self._table("alerts", _ALERT, ["message_id"])
 
-    def apply(self, messages: DataFrame, number: int) -> None:
-        fresh = self.events.insert_new(number, _events(messages))
+    def extract(self, typed: DataFrame) -> DataFrame:
+        """Fraud messages under their receiver's `address`, and transfers under their sender's."""
+        address = F.when(is_fraud(), F.col(RECEIVER)).when(has_type("transfer"), F.col(SENDER))
+        facts = {"address": address, "fraud": fraud_label(), "paid": positive_or_zero()}
+        events = typed.withColumns(facts).select(*MESSAGE_KEY, "timestamp", *facts)
+        return events.where(filled("address", "timestamp"))
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        fresh = self.events.commit(number, batch.withColumn("hour", _hour_start()))
         earlier = self.events.lookup(_cells_around(fresh, [-1, 0, 1]), _CELL, before=number)
         reached = _cells_around(fresh.where(~F.col("fraud")), [-1, 0]).distinct()
         affected = fresh.union(join_on(earlier, reached, _CELL, "semi")).where("fraud")

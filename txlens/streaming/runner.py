@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from txlens.plans.silver import type_and_flag
 from txlens.sources import files
 from txlens.sources.keyed import KeyedTable
+from txlens.sources.scratch import Scratch
+
+# A backlog is worked off in batches of this size, so that a failure loses little work.
+BYTES_PER_BATCH = 256 << 30
+
+# Copies of a message agree in both columns. With the time among them, a watermark can expire them.
+MESSAGE_KEY = ["message_id", "received_at"]
 
 
 def read_stream(
@@ -21,8 +29,8 @@ def read_stream(
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
 
 
 def stream_writer(stream: DataFrame, root: str, interval: str | None) -> DataStreamWriter:
@@ -37,15 +45,15 @@ def stream_writer(stream: DataFrame, root: str, interval: str | None) -> DataStr
 
 
 class FeedJob(ABC):
-    """Folds micro-batches of feed messages into keyed tables under one root."""
+    """Folds the message feed, micro-batch by micro-batch, into keyed tables under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
     @abstractmethod
-    def apply(self, messages: DataFrame, number: int) -> None:
-        """Take in one batch. After a failure it is called again with the same batch and number."""
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Store one batch. After a failure it is called again with the same batch and number."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -60,3 +68,40 @@ class FeedJob(ABC):
     ) -> KeyedTable:
         parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return KeyedTable(self.spark, files.child(self.root, name), parsed, keys, time)
+
+
+class CountingJob(FeedJob):
+    """A job that counts messages, and must therefore see a message delivered again only once."""
+
+    @abstractmethod
+    def extract(self, typed: DataFrame) -> DataFrame:
+        """The typed messages that matter to the job, with `MESSAGE_KEY` and the columns it uses."""
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        """The stream whose changed rows `apply` receives; by default the new messages."""
+        return messages
+
+    def start(
+        self, feed: DataFrame, interval: str | None = None, forget_after: str | None = None
+    ) -> StreamingQuery:
+        """Run on a stream, continuing from where the last run under this root stopped.
+
+        By default all message ids are remembered, so files may land in any order. If the log hands
+        over every copy of a message within some time of `received_at`, pass that time, such as
+        `"3 days"`, as `forget_after` to bound the state. Messages that break it are dropped.
+        """
+        messages = self.extract(type_and_flag(feed, keep=MESSAGE_KEY))
+        if forget_after:
+            messages = messages.withWatermark("received_at", forget_after)
+        changes = self.aggregate(messages.dropDuplicates(MESSAGE_KEY))
+        scratch = Scratch(self.spark, "batch")
+
+        def take(batch: DataFrame, number: int) -> None:
+            # Spark saves its state while it computes a batch, so that must happen exactly once.
+            # The stored copy belongs to the job's session, which splits hot join keys.
+            stored = scratch.save(batch)
+            self.apply(stored, number)
+            scratch.release(stored)
+
+        writer = stream_writer(changes, self.root, interval)
+        return writer.outputMode("update").foreachBatch(take).start()

@@ -8,17 +8,12 @@ from txlens.functions.predicates import filled, fraud_label
 from txlens.functions.times import time_cell
 from txlens.operators.ranking import first_per_key
 from txlens.operators.runs import merge_runs
-from txlens.plans.silver import type_and_flag
 from txlens.schema import SENDER
 from txlens.sources.keyed import DELETED
-from txlens.streaming.runner import FeedJob
+from txlens.streaming.runner import MESSAGE_KEY, CountingJob
 
 SESSION_GAP_SECONDS = 1_800
 
-_MESSAGE = f"""
-    message_id bigint, {SENDER} string, timestamp timestamp,
-    fraud boolean, paid double, score double
-"""
 _SESSION = f"""
     {SENDER} string, first_time timestamp, last_time timestamp,
     messages bigint, fraud_messages bigint, total_amount double, max_risk_score double
@@ -30,7 +25,7 @@ def _merged_measures() -> list[Column]:
     return [*sums, *(F.max(name).alias(name) for name in ("max_risk_score", "is_change"))]
 
 
-class SenderSessions(FeedJob):
+class SenderSessions(CountingJob):
     """Keeps `sessions`. A late message can extend a session or join two into one.
 
     Messages within one half-hour cell always share a session, so they are aggregated before any
@@ -39,15 +34,16 @@ class SenderSessions(FeedJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.seen = self._table("seen", _MESSAGE, ["message_id"], "timestamp")
         self.sessions = self._table("sessions", _SESSION, [SENDER, "first_time"])
 
-    def apply(self, messages: DataFrame, number: int) -> None:
-        typed = type_and_flag(messages, keep=["message_id"]).where(filled(SENDER, "timestamp"))
+    def extract(self, typed: DataFrame) -> DataFrame:
         facts = {"fraud": fraud_label(), "paid": positive_or_zero(), "score": finite("risk_score")}
-        fresh = self.seen.insert_new(number, typed.withColumns(facts))
+        usable = typed.where(filled(SENDER, "timestamp"))
+        return usable.withColumns(facts).select(*MESSAGE_KEY, SENDER, "timestamp", *facts)
+
+    def apply(self, batch: DataFrame, number: int) -> None:
         cell = time_cell("timestamp", SESSION_GAP_SECONDS).alias("cell")
-        cells = fresh.groupBy(SENDER, cell).agg(
+        cells = batch.groupBy(SENDER, cell).agg(
             F.min("timestamp").alias("first_time"),
             F.max("timestamp").alias("last_time"),
             F.count("*").alias("messages"),
@@ -56,7 +52,7 @@ class SenderSessions(FeedJob):
             F.max("score").alias("max_risk_score"),
             F.lit(True).alias("is_change"),
         )
-        stored = self.sessions.lookup(fresh, [SENDER], before=number)
+        stored = self.sessions.lookup(batch, [SENDER], before=number)
         spans = cells.drop("cell").unionByName(stored, allowMissingColumns=True)
         merged = merge_runs(spans, [SENDER], SESSION_GAP_SECONDS, _merged_measures())
 

@@ -11,6 +11,7 @@ from txlens.plans.silver import survivor_order, type_and_flag
 from txlens.schema import DUPLICATE_KEY, RECEIVER, TYPED_SCHEMA
 from txlens.sources import files
 from txlens.sources.keyed import DELETED
+from txlens.sources.scratch import Scratch
 from txlens.sources.tables import write_table
 from txlens.streaming.runner import FeedJob
 
@@ -22,8 +23,8 @@ class SilverUpsert(FeedJob):
         super().__init__(spark, root)
         self.silver = self._table("silver", TYPED_SCHEMA, DUPLICATE_KEY, "timestamp")
 
-    def apply(self, messages: DataFrame, number: int) -> None:
-        self._upsert(messages, number)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        self._upsert(batch, number)
 
     def result(self) -> DataFrame:
         return self.silver.read()
@@ -37,6 +38,16 @@ class SilverUpsert(FeedJob):
         return self.silver.commit(number, winners.where("is_new"))
 
 
+def _offer(sales: DataFrame, is_change: bool, deleted: bool = False) -> DataFrame:
+    marks = {DELETED: F.lit(deleted), "is_change": F.lit(is_change)}
+    return sales.select(*SALE_COLUMNS).withColumns(marks)
+
+
+def _leaders(latest: DataFrame) -> DataFrame:
+    largest = latest.orderBy(largest_first()).limit(TOP_RECEIVERS)
+    return top_per_key(largest, [], largest_first(), TOP_RECEIVERS)
+
+
 class TopReceivers(SilverUpsert):
     """Also keeps `latest_sales`, one per receiver, and the three-row table `gold`.
 
@@ -49,34 +60,35 @@ class TopReceivers(SilverUpsert):
         schema = f"{RECEIVER} string, amount double, timestamp timestamp"
         self.latest = self._table("latest_sales", schema, [RECEIVER])
         self.gold_path = files.child(root, "gold")
+        self._scratch = Scratch(spark, "standing")
 
-    def apply(self, messages: DataFrame, number: int) -> None:
-        changed = self._upsert(messages, number)
-        standing = self.latest.lookup(changed, [RECEIVER], before=number)
-        instant = [RECEIVER, "timestamp"]
-        touched = changed.select(instant).distinct()
-        in_doubt = join_on(standing, touched, instant, "semi")
-        rivals = changed.union(self.silver.lookup(in_doubt, [RECEIVER])).where(is_valid_sale())
-
-        def offer(sales: DataFrame, is_change: bool, deleted: bool = False) -> DataFrame:
-            marks = {DELETED: F.lit(deleted), "is_change": F.lit(is_change)}
-            return sales.select(*SALE_COLUMNS).withColumns(marks)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        changed = self._upsert(batch, number)
+        standing = self._scratch.save(self._standing(changed, number))
+        in_doubt = standing.where("in_doubt")
+        rivals = changed
+        if not in_doubt.isEmpty():
+            rivals = changed.union(self.silver.lookup(in_doubt, [RECEIVER]))
 
+        # A sale in doubt is withdrawn unless it, or an older one, is found among the rivals.
         offers = (
-            offer(join_on(standing, touched, instant, "anti"), is_change=False)
-            .union(offer(rivals, is_change=True))
-            .union(offer(in_doubt, is_change=True, deleted=True))
+            _offer(standing.where("not in_doubt"), is_change=False)
+            .union(_offer(rivals.where(is_valid_sale()), is_change=True))
+            .union(_offer(in_doubt, is_change=True, deleted=True))
         )
         order = [F.asc(DELETED), *latest_first(), F.asc("is_change")]
         self.latest.commit(number, first_per_key(offers, [RECEIVER], order).where("is_change"))
-        write_table(self._leaders(self.latest.read()), self.gold_path)
+        self._scratch.release(standing)
+        write_table(_leaders(self.latest.read()), self.gold_path)
 
     def result(self) -> DataFrame:
         latest = self.latest.read()
-        ranks = self._leaders(latest).select(RECEIVER, "top_rank")
+        ranks = _leaders(latest).select(RECEIVER, "top_rank")
         return join_on(latest, ranks, [RECEIVER], "left")
 
-    @staticmethod
-    def _leaders(latest: DataFrame) -> DataFrame:
-        largest = latest.orderBy(largest_first()).limit(TOP_RECEIVERS)
-        return top_per_key(largest, [], largest_first(), TOP_RECEIVERS)
+    def _standing(self, changed: DataFrame, number: int) -> DataFrame:
+        """The stored sales of the changed rows' receivers, `in_doubt` if one shares its instant."""
+        instant = [RECEIVER, "timestamp"]
+        touched = changed.select(instant).distinct().withColumn("in_doubt", F.lit(True))
+        stored = self.latest.lookup(changed, [RECEIVER], before=number)
+        return join_on(stored, touched, instant, "left").fillna({"in_doubt": False})

@@ -4,74 +4,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions.grading import ERROR_COLUMNS, error_counts, grade, passes
-from txlens.functions.numbers import is_finite, published_mean
+from txlens.functions.numbers import is_finite, mean_score
 from txlens.functions.predicates import filled, unflagged
-from txlens.plans.silver import type_and_flag
 from txlens.schema import FLAGS, REGION
-from txlens.sources.keyed import DELETED, KeyedTable
-from txlens.streaming.runner import FeedJob
+from txlens.sources.keyed import DELETED
+from txlens.streaming.runner import MESSAGE_KEY, CountingJob
 
+_COUNTS = ", ".join(f"{name} bigint" for name in ("messages", *ERROR_COLUMNS))
+_HOUR = f"window_start timestamp, {_COUNTS}, conformity_pct double, band string"
+_RISK_WINDOW = f"window_start timestamp, {REGION} string, messages bigint, avg_risk_score double"
 
-def _added_to_stored(increments: DataFrame, table: KeyedTable, number: int) -> DataFrame:
-    """The increments plus what the table held for the same keys before this batch."""
-    stored = table.lookup(increments, table.keys, before=number).select(increments.columns)
-    sums = [F.sum(name).alias(name) for name in increments.drop(*table.keys).columns]
-    return increments.union(stored).groupBy(*table.keys).agg(*sums)
 
+def _by_start(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("window_start", F.col("window.start")).drop("window")
 
-class QualityWindows(FeedJob):
+
+class QualityWindows(CountingJob):
     """Keeps `hours`, conformity by hour of arrival, and `alerts`, the hours now below the gate."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        flags = ", ".join(f"{flag} boolean" for flag in FLAGS)
-        counts = ", ".join(f"{name} bigint" for name in ("messages", *ERROR_COLUMNS))
-        message = f"message_id bigint, received_at timestamp, {flags}"
-        hour = f"window_start timestamp, {counts}, conformity_pct double, band string"
-        self.seen = self._table("seen", message, ["message_id"], "received_at")
-        self.hours = self._table("hours", hour, ["window_start"])
-        self.alerts = self._table("alerts", hour, ["window_start"])
-
-    def apply(self, messages: DataFrame, number: int) -> None:
-        flagged = type_and_flag(messages, keep=["message_id", "received_at"])
-        increments = (
-            self.seen.insert_new(number, flagged)
-            .groupBy(F.window("received_at", "1 hour").start.alias("window_start"))
-            .agg(F.count("*").alias("messages"), *error_counts())
-        )
-        graded = _added_to_stored(increments, self.hours, number).withColumns(grade("messages"))
-        changed = self.hours.commit(number, graded)
-        self.alerts.commit(number, changed.withColumn(DELETED, passes(F.col("conformity_pct"))))
+        self.hours = self._table("hours", _HOUR, ["window_start"])
+        self.alerts = self._table("alerts", _HOUR, ["window_start"])
+
+    def extract(self, typed: DataFrame) -> DataFrame:
+        return typed.select(*MESSAGE_KEY, *FLAGS)
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        hours = messages.groupBy(F.window("received_at", "1 hour"))
+        counted = hours.agg(F.count("*").alias("messages"), *error_counts())
+        return _by_start(counted).withColumns(grade("messages"))
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        self.hours.commit(number, batch)
+        self.alerts.commit(number, batch.withColumn(DELETED, passes(F.col("conformity_pct"))))
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
 
-class RegionalRiskWindows(FeedJob):
+class RegionalRiskWindows(CountingJob):
     """Keeps `windows`, each region's mean score over 24 hours, starting every six hours."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        message = f"message_id bigint, timestamp timestamp, {REGION} string, risk_score double"
-        window = (
-            f"window_start timestamp, {REGION} string, messages bigint, avg_risk_score double, "
-            "score_sum double"
-        )
-        self.seen = self._table("seen", message, ["message_id"], "timestamp")
-        self.windows = self._table("windows", window, ["window_start", REGION])
-
-    def apply(self, messages: DataFrame, number: int) -> None:
+        self.windows = self._table("windows", _RISK_WINDOW, ["window_start", REGION])
+
+    def extract(self, typed: DataFrame) -> DataFrame:
         usable = filled("timestamp") & is_finite("risk_score") & unflagged("dq_flag_region")
-        scored = type_and_flag(messages, keep=["message_id"]).where(usable)
-        start = F.window("timestamp", "24 hours", "6 hours").start.alias("window_start")
-        increments = (
-            self.seen.insert_new(number, scored)
-            .groupBy(start, REGION)
-            .agg(F.count("*").alias("messages"), F.sum("risk_score").alias("score_sum"))
-        )
-        totals = _added_to_stored(increments, self.windows, number)
-        mean = published_mean(F.col("score_sum") / F.col("messages"))
-        self.windows.commit(number, totals.withColumn("avg_risk_score", mean))
+        return typed.where(usable).select(*MESSAGE_KEY, "timestamp", REGION, "risk_score")
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        windows = messages.groupBy(F.window("timestamp", "24 hours", "6 hours"), REGION)
+        mean = mean_score(F.col("risk_score")).alias("avg_risk_score")
+        return _by_start(windows.agg(F.count("*").alias("messages"), mean))
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        self.windows.commit(number, batch)
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("score_sum")
+        return self.windows.read()
