@@ -9,7 +9,15 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 import pytest
 
-from tests.support import assert_matches_definition, payment, records, silver_table, tuples, values
+from tests.support import (
+    assert_matches_definition,
+    assert_same_table,
+    payment,
+    records,
+    silver_table,
+    tuples,
+    values,
+)
 from txlens.graph import attribution, communities, components, queries, rank
 from txlens.schema import FRAUD_TYPES
 from txlens.sources.scratch import Scratch
@@ -140,6 +148,15 @@ def test_ranks_are_the_same_when_busy_senders_are_sharded(spark, awkward_dir):
     assert found == pytest.approx(solved_ranks(silver), rel=0.001)
 
 
+def test_ranks_depend_on_the_ratios_of_amounts_even_when_their_sum_overflows(spark):
+    def network(unit):
+        flows = [("a", "b", 1), ("a", "b", 1), ("a", "c", 1.5), ("b", "c", 1)]
+        return silver_table(spark, *(payment(a, b, 0, size * unit) for a, b, size in flows))
+
+    found = dict(tuples(rank.flow_ranks(network(1e308))))
+    assert found == pytest.approx(solved_ranks(network(1.0)), rel=0.001)
+
+
 def test_communities_are_the_planted_groups_despite_a_shared_exchange(spark):
     chance = random.Random(2)
     groups = [[f"{group}:{member}" for member in range(12)] for group in "abcde"]
@@ -219,6 +236,12 @@ def replayed_holdings(silver):
     return {address: (*totals(got), *totals(queues[address])) for address, got in receipts.items()}
 
 
+def test_holdings_are_the_same_when_busy_addresses_are_spread(spark, spread, awkward_dir):
+    silver = history(spark, awkward_dir)
+    spread_out = attribution.fraud_holdings(silver, max_rows=25)
+    assert_same_table(spread_out, attribution.fraud_holdings(silver))
+
+
 def test_holdings_match_a_replay_of_all_payments(spark, any_dir):
     expected = replayed_holdings(history(spark, any_dir))
     found = tuples(queries.fraud_amount_attribution(spark, any_dir))

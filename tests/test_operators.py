@@ -1,20 +1,23 @@
 """The general operators, each against the plain window or loop that it replaces."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, plan_text, session_settings, tuples
+from tests.support import assert_same_table, plan_text, session_settings, tuples, values
 from txlens.functions.times import floor_div
+from txlens.operators.busy_keys import by_key_size
 from txlens.operators.intervals import covering_nodes, nodes_above
 from txlens.operators.joins import join_on
 from txlens.operators.lookback import with_recent, with_trailing
+from txlens.operators.partitioned import Partitioned
 from txlens.operators.quantiles import exact_quantiles
 from txlens.operators.runs import merge_runs
-from txlens.operators.scans import Fold, scan, scan_by_range
+from txlens.operators.scans import Fold, scan, scan_by_range, scan_in_one_task, with_position
 
 pytestmark = pytest.mark.usefixtures("spread")
 
@@ -48,6 +51,38 @@ def test_scans_equal_a_window_over_the_whole_key(events, keys):
     ).toArrow()
     assert_same_table(scan(events, keys, order, floor_div(F.col("tick"), 7), **folds), expected)
     assert_same_table(scan_by_range(events, keys, order, **folds), expected)
+    assert_same_table(scan_in_one_task(events, keys, order, **folds), expected)
+
+
+def test_positions_equal_a_row_number_over_all_rows(events):
+    order = [F.desc("value"), F.col("tick")]
+    place = F.row_number().over(Window.orderBy(*order)).cast("long")
+    assert_same_table(with_position(events, order, "place"), events.withColumn("place", place))
+
+
+def test_every_row_takes_the_way_that_suits_the_size_of_its_key(events):
+    def marked(way):
+        return lambda rows: rows.select("key", F.lit(way).alias("way"))
+
+    sizes = Counter(values(events, "key"))
+    for limit in (sizes[None] - 1, sizes[None], sizes["hot"]):
+        found = by_key_size(events, "key", marked("ordinary"), marked("busy"), limit)
+        expected = {(key, "busy" if n > limit else "ordinary"): n for key, n in sizes.items()}
+        assert Counter(tuples(found)) == expected
+
+
+@pytest.mark.parametrize("min_shard_rows", [100, 100_000])
+def test_a_partitioned_table_joins_without_being_shuffled_again(spark, min_shard_rows):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("key")
+    rows = spark.range(9_000).select(key, "id")
+    other = spark.range(0, 600, 2).select("id", -F.col("id")).toDF("key", "value")
+    expected = rows.join(other, "key").toArrow()
+    with Partitioned(rows, "key", min_shard_rows) as table:
+        joined = table.join(other)
+        assert_same_table(joined, expected)
+        assert "Exchange" not in plan_text(joined).partition("InMemoryTableScan")[0]
+        tasks = Counter(values(joined.withColumn("task", F.spark_partition_id()), "task"))
+    assert (max(tasks.values()) < 1_500) == (min_shard_rows == 100)
 
 
 def test_trailing_aggregates_equal_a_sliding_frame(events):

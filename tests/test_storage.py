@@ -73,7 +73,16 @@ def test_a_lookup_by_time_finds_every_match_and_filters_the_scan(spark, tmp_path
     table.commit(0, rows)
     found = table.lookup(rows.where("id % 7 = 0"), ["id", "time"])
     assert sorted(values(found, "id")) == list(range(0, 300, 7))
-    assert "GreaterThanOrEqual(_hour," in plan_text(found)
+    assert "In(_day," in plan_text(found).partition("PushedFilters")[2]
+
+
+def test_changes_replace_their_rows_and_other_days_stay(spark, tmp_path):
+    time = F.when(F.col("id") > 0, F.timestamp_seconds(F.col("id") * 20_000))
+    rows = spark.range(40).withColumns({"time": time, "changed": F.lit(False)})
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], "time")
+    table.commit(0, rows)
+    table.commit(1, rows.where("id % 13 = 0").withColumn("changed", F.lit(True)))
+    assert sorted(tuples(table.read(), "id", "changed")) == [(n, n % 13 == 0) for n in range(40)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_released(spark, tmp_path):

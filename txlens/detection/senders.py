@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txlens.functions.numbers import is_positive, positive_or_zero
 from txlens.functions.predicates import filled, unflagged
 from txlens.functions.times import DAY, HOUR, MICROS, WEEK, seconds_between, time_cell
+from txlens.operators.busy_keys import MAX_ROWS_IN_ONE_TASK, by_key_size
 from txlens.operators.joins import join_on
 from txlens.operators.lookback import with_recent, with_trailing
 from txlens.operators.quantiles import exact_quantiles
@@ -17,7 +18,6 @@ from txlens.sources.scratch import materialize
 NORMAL_QUARTILE = 0.6745
 OUTLIER_SCORE = 3.5
 MIN_PAYMENTS = 10
-MAX_ROWS_IN_ONE_TASK = 200_000
 
 
 def velocity(silver: DataFrame) -> DataFrame:
@@ -85,12 +85,7 @@ def outlying_amounts(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) ->
     """
     usable = silver.where(filled(SENDER) & is_positive())
     payments = usable.select(SENDER, RECEIVER, "timestamp", "amount")
-    busy = materialize(payments.groupBy(SENDER).count().where(F.col("count") > max_rows), "busy")
-    if busy.isEmpty():
-        rows = _with_medians_by_window(payments)
-    else:
-        ordinary = _with_medians_by_window(join_on(payments, busy, [SENDER], "anti"))
-        rows = ordinary.union(_with_medians_by_scan(join_on(payments, busy, [SENDER], "semi")))
+    rows = by_key_size(payments, SENDER, _with_medians_by_window, _with_medians_by_scan, max_rows)
     excess = NORMAL_QUARTILE * (F.col("amount") - F.col("median_amount"))
     scored = rows.withColumn("robust_score", F.try_divide(excess, "median_deviation"))
     return scored.where(F.col("robust_score") > OUTLIER_SCORE)

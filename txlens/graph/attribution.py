@@ -6,7 +6,9 @@ receipts that fund it, and a fraudulent payment is proceeds in full. So money is
 runs forwards, and the link table is at most twice as long as the list of payments.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 from txlens.functions.numbers import is_money, money_sum, to_cents
 from txlens.functions.predicates import filled, fraud_label, has_two_parties
 from txlens.graph.network import spread
-from txlens.operators.joins import join_on
+from txlens.operators.busy_keys import MAX_ROWS_IN_ONE_TASK, by_key_size
 from txlens.operators.reshape import both_sides
-from txlens.operators.scans import Fold, scan_by_range
+from txlens.operators.scans import Fold, scan_by_range, scan_in_one_task
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
@@ -25,11 +27,11 @@ def _if_sent(sent: bool, value: str) -> Column:
     return F.when(F.col("sent") == sent, F.col(value)).otherwise(0)
 
 
-def _queue_positions(payments: DataFrame) -> DataFrame:
+def _queue_positions(sides: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
     """Lay each address's receipts end to end, and find where each receipt and payment `ends`."""
     order = [F.asc("timestamp"), F.desc("sent"), F.asc("counterparty"), F.asc("fraud")]
-    totals = scan_by_range(
-        both_sides(payments, "payment", "timestamp", "amount", "fraud"),
+    totals = scan(
+        sides,
         ["address"],
         order,
         step=Fold(F.sum, F.lit(1)),
@@ -38,24 +40,26 @@ def _queue_positions(payments: DataFrame) -> DataFrame:
     )
     shortfall = F.greatest(F.col("spent") - F.col("got"), F.lit(0))
     narrow = totals.drop("timestamp", "counterparty")
-    funded = scan_by_range(narrow, ["address"], [F.col("step")], own=Fold(F.max, shortfall))
+    funded = scan(narrow, ["address"], [F.col("step")], own=Fold(F.max, shortfall))
     ends = F.when(F.col("sent"), F.col("spent") - F.col("own")).otherwise(F.col("got"))
     return funded.withColumn("ends", ends).drop("got", "spent", "own")
 
 
-def _funding_links(payments: DataFrame) -> DataFrame:
+def _funding_links(sides: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
     """Which `part` of the `whole` of each `payment` funds which honest `next` payment.
 
     A null `next` marks the part that is still held. Walking an address's queue backwards, the
     stretch between two neighbouring ends belongs to the first receipt and the first payment that
     end beyond it.
     """
+    # An address's first event also supplies the start of its queue, as step 0.
+    is_start = F.explode(F.when(F.col("step") == 1, F.lit([False, True])).otherwise(F.lit([False])))
+    at_zero = {name: F.when(F.col("start"), 0).otherwise(F.col(name)) for name in ("step", "ends")}
     event = F.struct("step", "payment", "amount", "fraud")
-    starts = payments.select(F.col(RECEIVER).alias("address"), F.lit(0).alias("ends")).distinct()
-    stretches = scan_by_range(
-        _queue_positions(payments).unionByName(starts, allowMissingColumns=True),
+    stretches = scan(
+        _queue_positions(sides, scan).withColumn("start", is_start).withColumns(at_zero),
         ["address"],
-        [F.desc("ends"), F.desc_nulls_last("step")],
+        [F.desc("ends"), F.desc("step")],
         until=Fold(F.min, F.col("ends"), "before_row"),
         source=Fold(F.min, F.when(~F.col("sent"), event), "before_row"),
         target=Fold(F.min, F.when(F.col("sent"), event), "before_row"),
@@ -75,7 +79,13 @@ def _carried() -> Column:
     return cents * Decimal("0.01")
 
 
-def fraud_holdings(silver: DataFrame) -> DataFrame:
+def _passed_on(links: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The proceeds that reach each next payment in one more hop."""
+    funded = links.groupBy("next").agg(money_sum(_carried())).toDF(*earlier.columns)
+    return funded.where(F.col("proceeds") > 0)
+
+
+def fraud_holdings(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> DataFrame:
     """Per address: what it `received` and still has `held`, and how much of each is from fraud.
 
     Proceeds are followed in whole cents over any number of hops. `fraud_share` is their share of
@@ -88,14 +98,19 @@ def fraud_holdings(silver: DataFrame) -> DataFrame:
         .agg(F.sum(to_cents()).alias("amount"))
     )
     payments = scratch.save(pooled.withColumn("payment", F.monotonically_increasing_id()))
-    links = scratch.save(_funding_links(payments))
-
-    def advance(wave: DataFrame, _: DataFrame) -> DataFrame:
-        funded = join_on(links.where(filled("next")), wave, ["payment"]).groupBy("next")
-        return funded.agg(money_sum(_carried())).toDF(*wave.columns).where(F.col("proceeds") > 0)
+    links = scratch.save(
+        by_key_size(
+            both_sides(payments, "payment", "timestamp", "amount", "fraud"),
+            "address",
+            ordinary=partial(_funding_links, scan=scan_in_one_task),
+            busy=partial(_funding_links, scan=scan_by_range),
+            max_rows=max_rows,
+        )
+    )
 
     proceeds = F.col("amount").cast("decimal(38,2)").alias("proceeds")
-    waves = spread(payments.where("fraud").select("payment", proceeds), advance, scratch)
+    seeds = payments.where("fraud").select("payment", proceeds)
+    waves = spread(seeds, links.where(filled("next")), "payment", _passed_on, scratch)
     tainted = waves.groupBy("payment").agg(F.sum("proceeds").alias("proceeds"))
     receipts = (
         payments.join(tainted, "payment", "left")

@@ -8,38 +8,58 @@ propagation.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txlens.functions.numbers import finite, published_mean
+from txlens.functions.numbers import finite, mean_score
 from txlens.functions.predicates import has_two_parties, is_fraud
 from txlens.graph.network import both_ways, relabel, with_labels
 from txlens.operators.joins import join_on
+from txlens.operators.partitioned import Partitioned
 from txlens.operators.ranking import first_per_key
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
-SWEEPS_PER_LEVEL = 4
+MOVES_PER_LEVEL = 2
 MIN_MODULARITY_GAIN = 0.02
 
 
-def _sweep(state: DataFrame, arcs: DataFrame, total: int, number: int) -> DataFrame:
-    """Move half of the vertices to the neighbouring community that gains most modularity.
+def _ties(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The arcs between vertices and a weightless loop on each, with the degree of their `dst`."""
+    heads = degrees.select(F.col("src").alias("dst"), F.col("degree").alias("dst_degree"))
+    between = join_on(arcs.where(F.col("src") != F.col("dst")), heads, ["dst"])
+    return between.unionByName(heads.withColumns({"src": F.col("dst"), "weight": F.lit(0)}))
 
-    Were all to move at once, neighbours would swap places for ever. Each half has its turn, and
-    then the halves are drawn anew.
+
+def _sweep(state: DataFrame, ties: Partitioned, total: int, draw: int, half: int) -> DataFrame:
+    """Move one half of the vertices to the neighbouring community that gains most modularity.
+
+    Were all to move at once, neighbours would swap places for ever. `draw` decides the halves.
     """
-    moves = F.pmod(F.xxhash64(F.lit(number // 2), "src"), F.lit(2)) == number % 2
-    homes = state.select(F.col("src").alias("dst"), F.col("community").alias("option"))
-    ties = join_on(arcs.where(moves & (F.col("src") != F.col("dst"))), homes, ["dst"])
-    stays = state.select("src", F.col("community").alias("option"), F.lit(0).alias("weight"))
-    options = stays.unionByName(ties.drop("dst")).groupBy("src", "option")
-    weighed = join_on(options.agg(F.sum("weight").alias("weight")), state, ["src"])
-    volumes = state.groupBy("community").agg(F.sum("degree")).toDF("option", "volume")
-
-    is_home = F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total)
-    order = [gain.desc(), is_home.desc(), F.asc("option")]
-    best = first_per_key(join_on(weighed, volumes, ["option"]), ["src"], order)
-    return best.select("src", "degree", F.col("option").alias("community"))
+    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+    is_own = F.col("src") == F.col("dst")
+    moves = F.pmod(F.xxhash64(F.lit(draw), "dst"), F.lit(2)) == half
+    options = (
+        ties.join(join_on(state, volumes, ["community"]))
+        .where(is_own | moves)
+        .groupBy("dst", "dst_degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.max(is_own).alias("is_home"))
+    )
+    others = F.col("volume") - F.when(F.col("is_home"), F.col("dst_degree")).otherwise(0)
+    gain = F.col("weight") - F.col("dst_degree") * (others / total)
+    best = first_per_key(options, ["dst"], [gain.desc(), F.desc("is_home"), F.asc("community")])
+    return best.select("dst", "dst_degree", "community").toDF("src", "degree", "community")
+
+
+def _one_level(
+    arcs: DataFrame, degrees: DataFrame, total: int, level: int, scratch: Scratch
+) -> DataFrame:
+    """The `community` that each vertex, `src`, has joined after a few sweeps."""
+    state = degrees.select("src", "degree", F.col("src").alias("community"))
+    stored = scratch.save(_ties(arcs, degrees))
+    with Partitioned(stored, "src") as ties:
+        for draw in range(level * MOVES_PER_LEVEL, (level + 1) * MOVES_PER_LEVEL):
+            halfway = _sweep(state, ties, total, draw, half=0)
+            state = scratch.replace(state, _sweep(halfway, ties, total, draw, half=1))
+    scratch.release(stored)
+    return state.select("src", "community")
 
 
 def _degrees(arcs: DataFrame) -> DataFrame:
@@ -66,11 +86,7 @@ def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
         earlier, reached = reached, degrees.agg(modularity).first()[0] or 0.0
         if reached < earlier + MIN_MODULARITY_GAIN:
             break
-        state = degrees.select("src", "degree", F.col("src").alias("community"))
-        for sweep in range(SWEEPS_PER_LEVEL):
-            number = len(levels) * SWEEPS_PER_LEVEL + sweep
-            state = scratch.replace(state, _sweep(state, arcs, total, number))
-        levels.append(state.select("src", "community"))
+        levels.append(_one_level(arcs, degrees, total, len(levels), scratch))
         arcs = scratch.replace(arcs, _summed(relabel(arcs, levels[-1])))
         scratch.release(degrees)
     scratch.release(arcs, degrees)
@@ -91,19 +107,24 @@ def trading_communities(silver: DataFrame) -> DataFrame:
     members, their mean finite risk score and their share of fraud.
     """
     scratch = Scratch(silver.sparkSession, "communities")
-    payments = silver.where(has_two_parties()).withColumnsRenamed({SENDER: "src", RECEIVER: "dst"})
-    found = find_communities(payments.select("src", "dst", F.lit(1).alias("weight")), scratch)
-    members = scratch.save(found.toDF("address", "community"))
+    # Hashes are a fifth of the size to shuffle. Two addresses with one hash only share a community.
+    vertices = {"src": F.xxhash64(SENDER), "dst": F.xxhash64(RECEIVER)}
+    payments = silver.where(has_two_parties()).withColumns(vertices)
+    edges = payments.select("src", "dst", F.lit(1).alias("weight"))
+    found = scratch.save(find_communities(edges, scratch))
+    addresses = payments.select(F.explode(F.array(SENDER, RECEIVER)).alias("address")).distinct()
+    named = addresses.withColumn("vertex", F.xxhash64("address")).join(found, "vertex")
+    members = scratch.save(named.drop("vertex"))
 
     involved = F.explode(F.array_distinct(F.array("src_label", "dst_label")))
     share = {"internal_share": F.col("src_label") == F.col("dst_label"), "fraud_share": is_fraud()}
     figures = (
-        with_labels(payments, members)
+        with_labels(payments, found)
         .withColumn("community", involved)
         .groupBy("community")
         .agg(
             F.count("*").alias("payments"),
-            published_mean(F.avg(finite("risk_score"))).alias("avg_risk_score"),
+            mean_score(finite("risk_score")).alias("avg_risk_score"),
             *((F.count_if(test) / F.count("*")).alias(name) for name, test in share.items()),
         )
     )

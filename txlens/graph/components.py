@@ -6,33 +6,38 @@ from pyspark.sql import functions as F
 from txlens.functions.predicates import has_two_parties, has_type, is_fraud
 from txlens.graph.network import both_ways, number_addresses, relabel, with_labels
 from txlens.operators.joins import join_on
+from txlens.operators.partitioned import Partitioned
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
 # Trimming is repeated while a pass leaves no more than this share of the edges.
 _TRIM_AGAIN_BELOW = 0.9
+_STEPS_PER_SAVE = 3
 
 
 def connected_components(edges: DataFrame, scratch: Scratch, level: int = 0) -> DataFrame:
     """A `label` for each `id` on an edge, equal exactly for vertices that a path joins.
 
-    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each vertex takes the name of its
-    first neighbour in a random order. The graph shrinks by a constant factor at every level, be it
-    one long chain or one huge star.
+    Randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020). Each vertex points to its
+    first neighbour in a random order, and takes the name of that one or of the one it points to.
+    A star collapses in one level, and a chain shrinks by a constant factor at every level.
     """
     if edges.isEmpty():
-        return edges.select(F.col("src").alias("id"), F.col("dst").alias("label"))
+        return edges.select(F.col("src").alias("id"), F.col("dst").alias("label")).limit(0)
 
     def priority(vertex: str) -> Column:
         return F.xxhash64(F.lit(level), vertex)
 
-    first = F.when(F.min(priority("dst")) < priority("src"), F.min_by("dst", priority("dst")))
-    chosen = both_ways(edges).groupBy("src").agg(first.otherwise(F.col("src")))
-    names = scratch.save(chosen.toDF("id", "name"))
+    pointers = both_ways(edges).groupBy("src").agg(F.min_by("dst", priority("dst")))
+    paths = join_on(pointers.toDF("id", "near"), pointers.toDF("near", "far"), ["near"])
+    name = F.when(priority("near") < priority("far"), F.col("near")).otherwise(F.col("far"))
+    names = scratch.save(paths.select("id", name.alias("name")))
+
     crossing = relabel(edges, names).where(F.col("src") != F.col("dst"))
     undirected = crossing.select(F.least("src", "dst"), F.greatest("src", "dst"))
     smaller = scratch.save(undirected.toDF("src", "dst").distinct())
     above = connected_components(smaller, scratch, level + 1).toDF("name", "label")
+    scratch.release(smaller)
     labelled = join_on(names, above, ["name"], "left")
     return labelled.select("id", F.coalesce("label", "name").alias("label"))
 
@@ -41,40 +46,55 @@ def _trimmed(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Drop edges that start where none arrives or end where none leaves: they are on no circle."""
     count = edges.count()
     while count:
-        entered = join_on(edges, edges.select("dst").distinct().toDF("src"), ["src"], "semi")
-        left = join_on(entered, edges.select("src").distinct().toDF("dst"), ["dst"], "semi")
-        edges = scratch.replace(edges, left)
+        in_and_out = (F.min("forward") != F.max("forward")).alias("passable")
+        passable = both_ways(edges).groupBy("src").agg(in_and_out).where("passable")
+        edges = scratch.replace(edges, with_labels(edges, passable).select("src", "dst"))
         count, earlier = edges.count(), count
         if count > earlier * _TRIM_AGAIN_BELOW:
             break
     return edges
 
 
+def _ask_neighbours(state: DataFrame, arcs: Partitioned) -> DataFrame:
+    """Lower each vertex's relatives to those of its neighbours that have just changed."""
+    is_own = F.col("src") == F.col("dst")
+    lowest, changed = [], F.lit(False)
+    for relative, direction in (("ancestor", F.col("forward")), ("descendant", ~F.col("forward"))):
+        heard = F.min(F.when(direction | is_own, F.col(relative)))
+        lowest.append(heard)
+        changed |= heard < F.min(F.when(is_own, F.col(relative)))
+    news = arcs.join(state.hint("merge")).where(F.col("changed") | is_own)
+    return news.groupBy("dst").agg(*lowest, changed).toDF(*state.columns)
+
+
+def _ask_relatives(state: DataFrame) -> DataFrame:
+    """Take each ancestor's ancestor, and each descendant's descendant."""
+    result = state
+    for relative in ("ancestor", "descendant"):
+        asked = join_on(result, state.select("src", relative).toDF(relative, "further"), [relative])
+        changed = F.col("changed") | (F.col("further") < F.col(relative))
+        result = asked.withColumns({relative: F.col("further"), "changed": changed}).drop("further")
+    return result
+
+
 def _lowest_relatives(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each vertex's `colour`: its lowest `ancestor` and lowest `descendant`, itself included.
 
     A vertex also hears directly from the lowest relative that it knows. With ids in random order,
     that shortcut takes a label around a circle in a logarithmic number of steps.
     """
-    arcs, vertex = both_ways(edges), ["forward", "dst"]
-    ends = arcs.select("forward", F.explode(F.array("src", "dst")).alias("dst"), "src")
-    nearest = ends.groupBy(vertex).agg(F.min("src").alias("label"))
-    state = scratch.save(nearest.withColumn("changed", F.col("label") < F.col("dst")))
-    while not state.where("changed").isEmpty():
-        shortcuts = state.select(*vertex, "label", "label").toDF(*vertex, "src", "known")
-        routes = arcs.unionByName(shortcuts, allowMissingColumns=True)
-        is_news = F.col("changed") | F.isnotnull("known")
-        speakers = state.withColumnRenamed("dst", "src")
-        heard = join_on(routes, speakers, ["src", "forward"], where=is_news).groupBy(vertex)
-        lowest = F.min("label")
-        state = scratch.replace(
-            state, heard.agg(lowest.alias("label"), (lowest < F.min("known")).alias("changed"))
-        )
-    colour = F.struct(
-        F.min(F.when(F.col("forward"), F.col("label"))).alias("ancestor"),
-        F.min(F.when(~F.col("forward"), F.col("label"))).alias("descendant"),
-    )
-    return scratch.replace(state, state.groupBy("dst").agg(colour).toDF("id", "colour"))
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    loops = vertices.select(F.lit(True), "id", "id")
+    state = vertices.select("id", "id", "id", F.lit(True))
+    state = advanced = state.toDF("src", "ancestor", "descendant", "changed")
+    with Partitioned(both_ways(edges).union(loops), "src") as arcs:
+        while True:
+            for _ in range(_STEPS_PER_SAVE):
+                advanced = _ask_neighbours(advanced, arcs)
+            state = scratch.replace(state, advanced)
+            if state.where("changed").isEmpty():
+                return state.select("src", F.struct("ancestor", "descendant")).toDF("id", "colour")
+            advanced = _ask_relatives(state)
 
 
 def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlens.operators.joins import join_on
+from txlens.operators.partitioned import Partitioned
 from txlens.operators.reshape import stacked
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
@@ -53,14 +54,20 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def spread(
-    seeds: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame], scratch: Scratch
+    seeds: DataFrame,
+    edges: DataFrame,
+    key: str,
+    advance: Callable[[DataFrame, DataFrame], DataFrame],
+    scratch: Scratch,
 ) -> DataFrame:
-    """The seeds and all later waves, each `advance(last wave, all waves)`, until one is empty.
+    """The seeds and all the waves that follow from them, until a wave is empty.
 
-    Only the new wave is written, and a small one is broadcast, so the long tail of a search is
-    cheap.
+    A wave has one row per `key`. `advance` makes the next one from the edges joined with this one,
+    and from all waves so far. The edges are shuffled once and only the new wave is written, so the
+    long tail of a search is cheap.
     """
     waves = [scratch.save(seeds)]
-    while not waves[-1].isEmpty():
-        waves.append(scratch.save(advance(waves[-1], scratch.together(waves))))
+    with Partitioned(edges, key) as outgoing:
+        while not waves[-1].isEmpty():
+            waves.append(scratch.save(advance(outgoing.join(waves[-1]), scratch.together(waves))))
     return scratch.together(waves)

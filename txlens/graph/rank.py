@@ -1,72 +1,80 @@
-"""Each address's importance in the flow of money: PageRank, weighted by amount."""
+"""Each address's importance in the flow of money: PageRank, weighted by amount.
 
-from pyspark.sql import DataFrame
+Rank that an address cannot pass on goes to all alike, just as the damped share does. Ranks are
+therefore proportional to the solution of `value = 1 + passed value`, which needs no global sum per
+step. Step k adds to each value its `gain`, what reaches it over paths of exactly k payments.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.numbers import is_positive
 from txlens.functions.predicates import has_two_parties
 from txlens.graph.network import number_addresses
 from txlens.operators.joins import join_on
+from txlens.operators.partitioned import MIN_SHARD_ROWS, Partitioned
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
 DAMPING = 0.85
 RELATIVE_ERROR = 0.001
-EDGES_PER_SHARD = 100_000
 _STEPS_PER_SAVE = 6
 
 
-def _step(state: DataFrame, shares: DataFrame, base: DataFrame, keys: list[str]) -> DataFrame:
-    """One step of `value = 1 + passed value`. `gain` is what the step adds to a value."""
-    givers = state.withColumnRenamed("id", "src")
-    if "shard" in keys:
-        givers = givers.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    passed = shares.join(givers.hint("merge"), keys).select(
-        F.col("dst").alias("id"),
-        *((F.col(name) * F.col("share")).alias(name) for name in ("value", "gain")),
-    )
-    parts = base.withColumn("gain", F.lit(0.0)).unionByName(passed, allowMissingColumns=True)
-    return parts.groupBy("id").agg(*(F.sum(n).alias(n) for n in ("shards", "value", "gain")))
+def _weighted_links(silver: DataFrame) -> DataFrame:
+    # Only the ratios of amounts matter, so they are scaled down until no sum can overflow.
+    weight = F.greatest(F.col("amount") * 2.0**-64, F.lit(math.ulp(0.0)))
+    paid = silver.where(has_two_parties() & is_positive())
+    return paid.groupBy(SENDER, RECEIVER).agg(F.sum(weight).alias("weight"))
 
 
-def flow_ranks(
-    silver: DataFrame, error: float = RELATIVE_ERROR, edges_per_shard: int = EDGES_PER_SHARD
-) -> DataFrame:
-    """The `flow_rank` of every address on a payment, each within `error` of its exact value.
+def _shares(edges: DataFrame) -> DataFrame:
+    """The `share` of its value that each `src` passes to each `dst`."""
+    senders = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
+    share = DAMPING * (F.col("weight") / F.col("sent"))
+    passing = join_on(edges, senders, ["src"]).select("src", "dst", share.alias("share"))
+    # A loop that passes nothing keeps a sender in the state even if nobody pays it.
+    return passing.union(senders.select("src", "src", F.lit(0.0)))
+
+
+def _step(state: DataFrame, shares: Partitioned) -> DataFrame:
+    value, gain = (F.sum(F.col(name) * F.col("share")) for name in ("value", "gain"))
+    # The state leaves one step partitioned as the next needs it, so broadcasting it gains nothing.
+    passed = shares.join(state.hint("merge"))
+    return passed.groupBy("dst").agg(1 + value, gain).toDF("src", "value", "gain")
+
 
-    Rank that an address cannot pass on goes to all alike, just as the damped share does. Ranks are
-    therefore proportional to the solution of `value = 1 + passed value`, which needs no global sum
-    per step. The largest gain of a step bounds the relative error of every value.
+def _is_unsettled(vertices: int, error: float) -> Column:
+    """While no vertex is unsettled, all ranks are within `error` of their exact values.
 
-    The edges are partitioned once and never shuffled again. Those of a sender with more than
-    `edges_per_shard` receivers are salted into shards.
+    Gains of at most `a + b * value` leave each value short by a share of at most `a + b * length`,
+    where `length` bounds the mean length of the paths that make up a value.
     """
+    length = 2 + math.log(max(vertices, 1) / (1 - DAMPING) ** 2, 1 / DAMPING)
+    half = error / (1 + error) / 2
+    return F.col("gain") > half + half / length * F.col("value")
+
+
+def flow_ranks(
+    silver: DataFrame, error: float = RELATIVE_ERROR, edges_per_shard: int = MIN_SHARD_ROWS
+) -> DataFrame:
+    """The `flow_rank` of every address on a payment, each within `error` of its exact value."""
     scratch = Scratch(silver.sparkSession, "rank")
-    paid = silver.where(has_two_parties() & is_positive()).groupBy(SENDER, RECEIVER)
-    vertices, edges = number_addresses(paid.agg(F.sum("amount").alias("amount")), scratch)
-
-    shards = F.ceil(F.count("*") / edges_per_shard).alias("shards")
-    senders = edges.groupBy(F.col("src").alias("id")).agg(F.sum("amount").alias("sent"), shards)
-    outgoing = scratch.save(vertices.select("id").join(senders, "id", "left").fillna({"shards": 1}))
-    keys = ["src"] if outgoing.where(F.col("shards") > 1).isEmpty() else ["src", "shard"]
-    shares = (
-        join_on(edges, outgoing.withColumnRenamed("id", "src"), ["src"])
-        .withColumn("shard", F.pmod("dst", "shards"))
-        .select(*keys, "dst", (DAMPING * F.col("amount") / F.col("sent")).alias("share"))
-        .repartition(*keys)
-        .sortWithinPartitions(*keys)
-        .persist()
-    )
-
-    base = outgoing.select("id", "shards", F.lit(1.0).alias("value"))
-    state = base.withColumn("gain", F.lit(1.0))
-    try:
-        while not state.where(F.col("gain") > error / (1 + error)).isEmpty():
+    vertices, edges = number_addresses(_weighted_links(silver), scratch)
+    edges = scratch.replace(edges, _shares(edges))
+    unsettled = _is_unsettled(vertices.count(), error)
+
+    state = vertices.select("id", F.lit(1.0), F.lit(1.0)).toDF("src", "value", "gain")
+    with Partitioned(edges, "src", edges_per_shard) as shares:
+        while not state.where(unsettled).isEmpty():
             advanced = state
             for _ in range(_STEPS_PER_SAVE):
-                advanced = _step(advanced, shares, base, keys)
+                advanced = _step(advanced, shares)
             state = scratch.replace(state, advanced)
-    finally:
-        shares.unpersist()
+    scratch.release(edges)
+
     rank = F.col("value") / state.agg(F.sum("value")).scalar()
-    return vertices.join(state, "id").select("address", rank.alias("flow_rank"))
+    named = vertices.join(state.withColumnRenamed("src", "id"), "id")
+    return named.select("address", rank.alias("flow_rank"))

@@ -12,6 +12,11 @@ from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
 
+def _newly_reached(followed: DataFrame, reached: DataFrame) -> DataFrame:
+    nearest = followed.groupBy(RECEIVER).agg(F.min("hops") + 1, F.min("nearest_listed"))
+    return nearest.toDF(*reached.columns).join(reached, "address", "anti")
+
+
 def hops_from_watchlist(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The fewest payments that lead from a listed address to each address, and from which one.
 
@@ -19,22 +24,29 @@ def hops_from_watchlist(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
     """
     scratch = Scratch(silver.sparkSession, "hops")
     pairs = scratch.save(silver.select(SENDER, RECEIVER).distinct())
-    edges = pairs.where(has_two_parties()).withColumnRenamed(SENDER, "address")
     normal = normal_address("address").alias("normal")
     parties = both_sides(pairs).select("address").distinct().select("address", normal)
     listed = join_on(parties, watchlist.select(normal).distinct(), ["normal"], "semi")
 
-    def advance(wave: DataFrame, reached: DataFrame) -> DataFrame:
-        paid = join_on(edges, wave, ["address"]).groupBy(RECEIVER)
-        nearest = paid.agg(F.min("hops") + 1, F.min("nearest_listed")).toDF(*wave.columns)
-        return nearest.join(reached, "address", "anti")
-
-    itself = F.col("address").alias("nearest_listed")
-    distances = spread(listed.select("address", F.lit(0).alias("hops"), itself), advance, scratch)
+    seeds = listed.select("address", F.lit(0), "address").toDF("address", "hops", "nearest_listed")
+    edges = pairs.where(has_two_parties()).withColumnRenamed(SENDER, "address")
+    distances = spread(seeds, edges, "address", _newly_reached, scratch)
     scratch.release(pairs)
     return distances
 
 
+def _first_receipts(payments: DataFrame, is_direct: bool) -> DataFrame:
+    first = payments.groupBy(RECEIVER).agg(F.min("timestamp"), F.lit(is_direct))
+    return first.toDF("address", "exposed_at", "is_direct")
+
+
+def _exposed_earlier(followed: DataFrame, exposures: DataFrame) -> DataFrame:
+    later_transfers = followed.where(F.col("timestamp") > F.col("exposed_at"))
+    offers = _first_receipts(later_transfers, is_direct=False)
+    known = exposures.select("address", F.col("exposed_at").alias("known"))
+    return join_on(offers, known, ["address"], "anti", F.col("known") <= F.col("exposed_at"))
+
+
 def earliest_exposure(silver: DataFrame) -> DataFrame:
     """When each address could first have held proceeds of fraud, and whether it got them directly.
 
@@ -43,20 +55,11 @@ def earliest_exposure(silver: DataFrame) -> DataFrame:
     """
     scratch = Scratch(silver.sparkSession, "exposure")
     payments = silver.where(has_two_parties() & filled("timestamp"))
-    moved = payments.where(has_type("transfer"))
-    transfers = scratch.save(moved.select(F.col(SENDER).alias("address"), RECEIVER, "timestamp"))
-
-    def first_receipts(rows: DataFrame, is_direct: bool) -> DataFrame:
-        first = rows.groupBy(RECEIVER).agg(F.min("timestamp"), F.lit(is_direct))
-        return first.toDF("address", "exposed_at", "is_direct")
-
-    def advance(wave: DataFrame, exposures: DataFrame) -> DataFrame:
-        later = F.col("timestamp") > F.col("exposed_at")
-        offers = first_receipts(join_on(transfers, wave, ["address"], where=later), is_direct=False)
-        known = exposures.select("address", F.col("exposed_at").alias("known"))
-        return join_on(offers, known, ["address"], "anti", F.col("known") <= F.col("exposed_at"))
+    moved = payments.where(has_type("transfer")).withColumnRenamed(SENDER, "address")
+    transfers = scratch.save(moved.select("address", RECEIVER, "timestamp").distinct())
 
-    exposures = spread(first_receipts(payments.where(is_fraud()), is_direct=True), advance, scratch)
+    seeds = _first_receipts(payments.where(is_fraud()), is_direct=True)
+    exposures = spread(seeds, transfers, "address", _exposed_earlier, scratch)
     scratch.release(transfers)
     is_direct = F.min_by("is_direct", "exposed_at").alias("is_direct")
     return exposures.groupBy("address").agg(F.min("exposed_at").alias("exposed_at"), is_direct)

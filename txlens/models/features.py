@@ -5,10 +5,13 @@ They are SQL expressions because that is the form in which a saved pipeline can
 
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import Classifier
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from txlens.sources.scratch import Scratch
 from txlens.sources.tables import require_rows
 
 
@@ -39,17 +42,58 @@ def category(name: str, expression: str) -> str:
     return f"concat_ws('=', '{name}', cast({expression} as string))"
 
 
+def category_array(predictors: Mapping[str, str]) -> str:
+    """SQL for the array of a row's categories, one per predictor."""
+    return f"array({', '.join(category(*predictor) for predictor in predictors.items())})"
+
+
+def common_categories(examples: DataFrame) -> dict[str, float]:
+    """The share of the total `weight` that each of the `categories` has, rare ones aside.
+
+    A predictor has at most one over `MIN_CATEGORY_SHARE` common categories, so few are fetched.
+    """
+    share = F.sum("weight") / examples.agg(F.sum("weight")).scalar()
+    cells = examples.select(F.explode("categories").alias("category"), "weight")
+    shares = cells.groupBy("category").agg(share.alias("share"))
+    return dict(sorted(shares.where(F.col("share") >= MIN_CATEGORY_SHARE).collect()))
+
+
+def _weighted_examples(
+    labelled: DataFrame, predictors: Mapping[str, str], per_label: bool
+) -> DataFrame:
+    """One example per combination of `categories`, its `weight` being the rows that it stands for.
+
+    Classes are counted apart. For least squares, the mean label carries the same information.
+    """
+    values = [F.expr(sql).alias(name) for name, sql in predictors.items()]
+    weight = F.count("*").alias("weight")
+    if per_label:
+        groups = labelled.groupBy(*values, "label").agg(weight)
+    else:
+        groups = labelled.groupBy(*values).agg(F.avg("label").alias("label"), weight)
+    categories = F.expr(category_array({name: name for name in predictors})).alias("categories")
+    return groups.select(categories, "label", "weight")
+
+
 def train_and_save(
     labelled: DataFrame, predictors: Mapping[str, str], estimator: Estimator, model_path: str
 ) -> None:
-    """Fit an estimator to the column `label` on one-hot categories, and save the whole pipeline."""
-    categories = ", ".join(category(*predictor) for predictor in predictors.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, array({categories}) AS categories FROM __THIS__"),
-        CountVectorizer(inputCol="categories", outputCol="features", minDF=MIN_CATEGORY_SHARE),
-        estimator,
-    ]
-    Pipeline(stages=stages).fit(require_rows(labelled)).write().overwrite().save(model_path)
+    """Fit an estimator to the column `label` on one-hot categories, and save the whole pipeline.
+
+    All rows count, but they are scanned once: the estimator iterates over their weighted
+    combinations, whose number levels off however long the history grows.
+    """
+    scratch = Scratch(labelled.sparkSession, "examples")
+    combinations = _weighted_examples(labelled, predictors, isinstance(estimator, Classifier))
+    examples = require_rows(scratch.save(combinations))
+    vocabulary = list(common_categories(examples))
+    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "features")
+    model = estimator.fit(one_hot.transform(examples), {estimator.weightCol: "weight"})
+    scratch.release(examples)
+
+    statement = f"SELECT *, {category_array(predictors)} AS categories FROM __THIS__"
+    pipeline = PipelineModel([SQLTransformer(statement=statement), one_hot, model])
+    pipeline.write().overwrite().save(model_path)
 
 
 def apply_saved(rows: DataFrame, model_path: str) -> DataFrame:

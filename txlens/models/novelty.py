@@ -6,15 +6,17 @@ payments in that hour exceed its usual rate.
 """
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.predicates import filled
 from txlens.functions.times import HOUR, time_cell
-from txlens.models.features import BEHAVIOUR, MIN_CATEGORY_SHARE, category
+from txlens.models.features import BEHAVIOUR, MIN_CATEGORY_SHARE, category, common_categories
+from txlens.operators.busy_keys import by_key_size
 from txlens.operators.joins import join_on
-from txlens.operators.scans import Fold, scan_by_range
+from txlens.operators.scans import with_position
 from txlens.schema import IDENTITY, RECEIVER, SENDER
 from txlens.sources import files
 from txlens.sources.scratch import Scratch
@@ -30,26 +32,33 @@ def _categories() -> list[Column]:
     return [F.expr(category(name, sql)).alias(name) for name, sql in BEHAVIOUR.items()]
 
 
+def _habits(payments: DataFrame, common: Sequence[str]) -> DataFrame:
+    """Each sender's number of payments in each of the common categories, which bound the map."""
+    categories = F.explode(F.array(F.lit(_ANY), *_categories())).alias("category")
+    return (
+        payments.select(SENDER, categories)
+        .where(F.col("category").isin(_ANY, *common))
+        .groupBy(SENDER, "category")
+        .count()
+        .groupBy(SENDER)
+        .agg(F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("habits"))
+    )
+
+
 def train_novelty(history: DataFrame, model_path: str) -> None:
     """Save what is normal: `overall.json`, and the tables `senders` and `receivers`."""
-    active_hours = F.count_distinct(time_cell("timestamp", HOUR))
-    rows, hours = require_rows(history).agg(F.count("*"), active_hours).first()
-    categories = F.array(F.lit(_ANY), *_categories())
-    cells = history.select(SENDER, F.explode(categories).alias("category"))
-
-    # An attribute has at most one over `MIN_CATEGORY_SHARE` common categories, which bounds both
-    # this dictionary and each sender's map.
-    common = cells.groupBy("category").count().where(F.col("count") >= rows * MIN_CATEGORY_SHARE)
-    shares = {name: count / rows for name, count in common.collect()}
+    (hours,) = require_rows(history).agg(F.count_distinct(time_cell("timestamp", HOUR))).first()
+    examples = history.select(F.array(*_categories()), F.lit(1)).toDF("categories", "weight")
+    shares = common_categories(examples)
     overall = json.dumps({"hours": max(hours, 1), "shares": shares}, indent=2)
     files.write_text(history.sparkSession, files.child(model_path, "overall.json"), overall)
 
-    senders = (
-        cells.where(filled(SENDER) & F.col("category").isin(list(shares)))
-        .groupBy(SENDER, "category")
-        .count()
-        .groupBy(SENDER)
-        .agg(F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("habits"))
+    # An ordinary sender's payments are shuffled whole, before each becomes a row per attribute.
+    senders = by_key_size(
+        history.where(filled(SENDER)),
+        SENDER,
+        ordinary=lambda payments: _habits(payments.repartition(SENDER), list(shares)),
+        busy=lambda payments: _habits(payments, list(shares)),
     )
     write_table(senders, files.child(model_path, "senders"))
     receivers = history.groupBy(RECEIVER).agg(F.count("*").alias("receipts"))
@@ -92,7 +101,8 @@ def rank_by_novelty(load: DataFrame, model_path: str) -> DataFrame:
     largest = F.greatest(*(F.struct(F.col(n).alias("size"), F.lit(n).alias("name")) for n in terms))
     score = sum(map(F.col, terms)).alias("outlier_score")
     scored = parts.select(*IDENTITY, score, largest["name"].alias("main_reason"))
-    order = [F.desc("outlier_score"), *map(F.col, IDENTITY)]
-    ranked = scan_by_range(scored, [], order, outlier_rank=Fold(F.sum, F.lit(1)))
-    scratch.release(rows)
+    # A sort reads its input twice, the first time to choose its ranges.
+    scored = scratch.replace(rows, scored)
+    ranked = with_position(scored, [F.desc("outlier_score"), *map(F.col, IDENTITY)], "outlier_rank")
+    scratch.release(scored)
     return ranked

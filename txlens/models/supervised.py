@@ -5,10 +5,9 @@ no shuffle.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.numbers import is_finite
@@ -18,6 +17,7 @@ from txlens.schema import IDENTITY
 
 ANOMALY_LABELS = ["low_risk", "medium_risk", "high_risk"]
 LOWEST_SCORE, HIGHEST_SCORE = 0.0, 100.0
+ROC_STEPS = 10_000
 
 _FITTING = {"regParam": 0.001, "tol": 1e-4}
 
@@ -37,14 +37,23 @@ def score_fraud(load: DataFrame, model_path: str) -> DataFrame:
 
 
 def fraud_quality(scored: DataFrame) -> DataFrame:
-    """One row: the area under the ROC curve and the mean squared error of the probabilities."""
-    labelled = scored.withColumn("label", F.col("is_fraud").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability").evaluate(labelled)
-    return labelled.agg(
-        F.count("*").alias("rows"),
-        F.avg("label").alias("fraud_share"),
-        F.lit(area).alias("area_under_roc"),
-        F.avg(F.pow(F.col("fraud_probability") - F.col("label"), 2)).alias("mean_squared_error"),
+    """One row: the area under the ROC curve and the mean squared error of the probabilities.
+
+    The curve is drawn through `ROC_STEPS` equal steps of probability, which bound the window.
+    """
+    error = F.col("fraud_probability") - F.col("is_fraud").cast("double")
+    steps = scored.groupBy(F.floor(F.col("fraud_probability") * ROC_STEPS).alias("step")).agg(
+        F.count_if("is_fraud").alias("fraud"),
+        F.count_if(~F.col("is_fraud")).alias("honest"),
+        F.sum(error * error).alias("squares"),
+    )
+    honest_below = F.sum("honest").over(Window.orderBy("step")) - F.col("honest") / 2
+    fraud, honest = F.sum("fraud"), F.sum("honest")
+    return steps.withColumn("well_ranked", F.col("fraud") * honest_below).agg(
+        F.zeroifnull(fraud + honest).alias("rows"),
+        F.try_divide(fraud, fraud + honest).alias("fraud_share"),
+        F.try_divide(F.sum("well_ranked"), fraud.cast("double") * honest).alias("area_under_roc"),
+        F.try_divide(F.sum("squares"), fraud + honest).alias("mean_squared_error"),
     )
 
 

@@ -12,20 +12,35 @@ from pyspark.sql import functions as F
 
 from txlens.sources.scratch import materialize
 
+_FIRST = Window.unboundedPreceding
+_LAST_ROW = {"before_row": -1, "up_to_row": 0, "whole_key": Window.unboundedFollowing}
+
 
 class Fold(NamedTuple):
     """`combine`, one of sum, min and max, applied to `value` over some rows of the same key."""
 
-    combine: Callable[[str], Column]
+    combine: Callable[[Column | str], Column]
     value: Column
     over: Literal["up_to_row", "before_row", "whole_key"] = "up_to_row"
 
 
+def scan_in_one_task(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **folds: Fold
+) -> DataFrame:
+    """Add one column per fold with a plain window, for keys that are known to be small."""
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(
+        {
+            name: fold.combine(fold.value).over(ordered.rowsBetween(_FIRST, _LAST_ROW[fold.over]))
+            for name, fold in folds.items()
+        }
+    )
+
+
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column, **folds: Fold
 ) -> DataFrame:
     """Add one column per fold. Within a key, `block` must never fall as `order` advances."""
-    first = Window.unboundedPreceding
     across = Window.partitionBy(*keys).orderBy("_block")
     within = Window.partitionBy(*keys, "_block").orderBy(F.desc("_carried"), *order)
 
@@ -36,9 +51,10 @@ def scan(
         last_block = Window.unboundedFollowing if fold.over == "whole_key" else -1
         last_row = -1 if fold.over == "before_row" else 0
         summaries.append(combined.alias(name))
-        carried[name] = combined.over(across.rowsBetween(first, last_block))
-        running[name] = combined.over(within.rowsBetween(first, last_row))
+        carried[name] = combined.over(across.rowsBetween(_FIRST, last_block))
+        running[name] = combined.over(within.rowsBetween(_FIRST, last_row))
 
+    # What is carried into a block joins it as an extra first row, which spares a join.
     carries = valued.groupBy(*keys, "_block").agg(*summaries).withColumns(carried)
     totals = [name for name, fold in folds.items() if fold.over == "whole_key"]
     return (
@@ -60,3 +76,17 @@ def scan_by_range(
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     return scan(materialize(ranged, "ranges"), keys, order, F.col("_range"), **folds).drop("_range")
+
+
+def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in this order, at the cost of one distributed sort.
+
+    Each sorted range numbers its own rows, and is then shifted by the sizes of the ranges before.
+    """
+    marks = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(marks), "positions")
+    # There is one row per partition here, which bounds both the window and the broadcast.
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+    shift = F.sum("rows").over(Window.orderBy("_range")) - F.col("last")
+    shifted = ranges.join(F.broadcast(sizes.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
