@@ -15,7 +15,7 @@ from tests.support import (
     silver_table,
     tuples,
 )
-from txlens.analytics import queries, receivers, sketches
+from txlens.analytics import queries, receivers, risk_shift, sketches
 from txlens.plans.queries import typed_flagged
 
 DEFINED = [
@@ -29,6 +29,7 @@ DEFINED = [
     queries.address_profile,
     queries.address_daily_balance,
     queries.approx_heavy_receivers,
+    queries.regional_risk_shift,
 ]
 
 EXACT_ACTIVITY = """
@@ -55,6 +56,20 @@ def test_an_old_sale_returns_to_the_top_when_a_larger_one_is_replaced(spark):
     assert tuples(leaders, "receiving_address") == [("old",), ("new",), ("old",)]
 
 
+def test_a_shift_is_put_down_to_the_mix_or_to_the_scores(spark):
+    def rows(region, *scored):
+        cells = ("location_region", "transaction_type", "risk_score")
+        return [dict(zip(cells, (region, *row))) for row in scored]
+
+    sale, scam = ("sale", 20.0), ("scam", 80.0)
+    history = silver_table(spark, *rows("mix", sale), *rows("scores", sale, scam))
+    rescored = rows("scores", ("sale", 30.0), scam)
+    load = silver_table(spark, *rows("mix", sale, scam), *rescored, *rows("unseen", sale))
+    shift = risk_shift.explain_shift(history, load)
+    effects = sorted(tuples(shift, "location_region", "mix_effect", "score_effect"))
+    assert effects == [("mix", 30.0, 0.0), ("scores", 0.0, 5.0), ("unseen", None, None)]
+
+
 def test_active_addresses_are_close_to_the_exact_counts(spark, any_dir):
     exact = [tuple(row.values()) for row in run_sql(EXACT_ACTIVITY, any_dir).to_pylist()]
     found = {row[:2]: row[2:] for row in tuples(queries.approx_active_addresses(spark, any_dir))}

@@ -54,6 +54,11 @@ def test_the_saved_report_matches_its_definition(spark, data_dir):
     assert (band, passed) == ("ok", True)
 
 
+def test_an_export_without_rows_gets_a_failing_report(spark, empty_dir):
+    report = queries.quality_gate(spark, empty_dir).drop("generated_at")
+    assert tuples(report) == [(*[0] * 7, *[None] * 5, False)]
+
+
 def test_a_row_with_several_flags_is_one_problem_and_null_flags_conform(spark, tmp_path):
     both = {"dq_flag_amount": True, "dq_flag_risk_score": True, "dq_flag_region": None}
     silver = silver_table(spark, both, {"dq_flag_amount": True}, {"dq_flag_amount": None})

@@ -4,8 +4,8 @@ import json
 
 import pytest
 
-from tests.support import assert_same_table, csv_text, run_sql, tuples, zipped
-from txlens import cli
+from tests.support import assert_same_table, csv_text, data_files, run_sql, tuples, zipped
+from txlens import catalog, cli
 from txlens.definitions import sql_definition
 from txlens.incremental.merge import merged_silver
 from txlens.incremental.sale_versions import sale_versions
@@ -52,6 +52,7 @@ def test_a_failed_gate_exits_with_an_error_after_saving_its_report(txlens, tmp_p
         "query read_dataset --data {data} --output {tmp}/out",
         "silver --kind deliveries --input {landed} --output {tmp}/out",
         "build --input {raw} --output {tmp}/out --stage top_receivers",
+        "stream silver --input {feed} --output {tmp}/out --forget-after 1day",
     ],
 )
 def test_unusable_requests_exit_with_an_error_and_write_nothing(txlens, tmp_path, line):
@@ -59,6 +60,21 @@ def test_unusable_requests_exit_with_an_error_and_write_nothing(txlens, tmp_path
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("output", ["{tmp}/lake/silver", "file://{tmp}/lake/"])
+def test_a_command_refuses_to_overwrite_its_own_input(txlens, tmp_path, output):
+    assert txlens("silver --input {raw} --output {tmp}/lake/silver") == 0
+    stored = data_files(tmp_path)
+    assert txlens(f"regional-risk --silver {{tmp}}/lake/silver --output {output}") == 1
+    assert data_files(tmp_path) == stored
+
+
+def test_the_list_explains_every_query(txlens, capsys):
+    assert txlens("list") == 0
+    listing = capsys.readouterr().out
+    for name, query in catalog.named_queries().items():
+        assert f"{name}\n    {query.__doc__.splitlines()[0]}" in listing
+
+
 @pytest.mark.parametrize(
     ("line", "table", "definition"),
     [
@@ -88,6 +104,14 @@ def test_the_keyed_tables_can_be_read_back(spark, txlens, awkward_dir, tmp_path)
     for definition, rows in stored.items():
         assert_same_table(rows, run_sql(sql_definition(definition), awkward_dir))
 
+    exports = {
+        "latest_sale_versions": "sale-versions --root {tmp}/sales",
+        "stream_quality_windows": "quality --root {tmp}/hours",
+    }
+    for definition, source in exports.items():
+        assert txlens(f"export {source} --output {{tmp}}/plain") == 0
+        assert_same_table(spark.read.parquet(str(tmp_path / "plain")), stored[definition])
+
 
 @pytest.mark.parametrize(
     ("lines", "table"),

@@ -22,6 +22,8 @@ from tests.support import (
 from txlens.definitions import sql_definition
 from txlens.plans import intake, queries
 from txlens.plans.silver import build_silver
+from txlens.quality.queries import resent_deliveries
+from txlens.quality.resends import find_resends
 from txlens.schema import DELIVERY_SCHEMA, RAW_COLUMNS
 from txlens.sources import csv_files, deliveries
 from txlens.sources.bronze import DeliveryBronze, open_export
@@ -144,6 +146,25 @@ def test_good_deliveries_load_while_poor_ones_are_quarantined(spark, tmp_path):
     assert sorted(tuples(reports, "delivery_id", "passed")) == [(0, True), (1, False)]
 
 
+def test_resends_match_a_comparison_of_all_rows(spark, data_dir):
+    first, expected = {}, []
+    usable = (reading for reading in read_deliveries(data_dir) if reading.status == "ok")
+    landings = [(r.delivery["landed_at"], r.delivery["delivery_id"], r.rows) for r in usable]
+    for time, number, rows in sorted(landings):
+        content = sorted(repr([row[name] for name in RAW_COLUMNS]) for row in rows)
+        original = first.setdefault(tuple(content), (number, time))
+        if original != (number, time):
+            expected.append((number, time, *original, len(rows)))
+    assert sorted(tuples(resent_deliveries(spark, data_dir))) == sorted(expected)
+
+
+def test_a_resend_is_known_by_its_rows_and_not_by_its_packaging(spark):
+    one, other = {"amount": "1"}, {"amount": "2"}
+    repacked = csv_text(other, one, columns=[*RAW_COLUMNS[::-1], "note"], line_end="\r\n")
+    source = landed(spark, csv_text(one, other), csv_text(one, other, other), archive(repacked))
+    assert tuples(find_resends(source), "delivery_id", "original_id") == [(2, 0)]
+
+
 def test_each_fault_gets_its_own_status(spark):
     good = csv_text({})
     bad_checksum = archive(good, method=zipfile.ZIP_STORED).replace(b"Oceania", b"Atlanta")

@@ -16,7 +16,15 @@ from tests.support import (
     values,
 )
 from txlens.definitions import sql_definition
-from txlens.detection import attribute_rules, bursts, flows, queries, senders, shared_victims
+from txlens.detection import (
+    attribute_rules,
+    blocklist,
+    bursts,
+    flows,
+    queries,
+    senders,
+    shared_victims,
+)
 from txlens.sources.tables import read_dataset
 
 DEFINED = [
@@ -29,6 +37,8 @@ DEFINED = [
     queries.watchlist_screening,
     queries.fraud_attribute_rules,
     queries.similar_receivers,
+    queries.dormant_reactivations,
+    queries.blocklist_backtest,
 ]
 
 
@@ -70,6 +80,21 @@ def test_only_the_latest_strictly_earlier_receipt_can_be_forwarded(spark):
     assert tuples(found, "receiving_address", "source_address") == [("just in", "a")]
 
 
+def test_a_reactivation_needs_both_the_silence_and_a_new_peak(spark):
+    returns = {"woken": (15, 10.01), "too soon": (14, 500.0), "as usual": (40, 10.0)}
+    rows = [payment(sender, "shop", 0, 10.0) for sender in returns]
+    rows += [payment(name, "shop", day * 86_400, paid) for name, (day, paid) in returns.items()]
+    found = senders.reactivations(silver_table(spark, *rows))
+    assert tuples(found, "sending_address", "silent_days") == [("woken", 14)]
+
+
+def test_a_block_stops_only_what_comes_after_the_reaction_time(spark):
+    fraud = (payment("victim", "thief", seconds, 5.0, "scam") for seconds in (0, 0, 60, 61))
+    honest = (payment("payer", to, when, 2.0) for to in ("thief", "shop") for when in (-9, 99))
+    outcomes = blocklist.backtest(silver_table(spark, *fraud, *honest), reactions=[0, 60])
+    assert tuples(outcomes) == [(0, 2, 10, 1, 2, 0.5), (60, 1, 5, 1, 2, 0.25)]
+
+
 def test_a_lift_of_exactly_two_counts_and_no_fraud_gives_no_rules(spark):
     fraud = {"age_group": "65+", "transaction_type": "scam"}
     found = attribute_rules.fraud_rules(silver_table(spark, fraud, {}))

@@ -18,7 +18,7 @@ from tests.support import (
     tuples,
     values,
 )
-from txlens.graph import attribution, communities, components, queries, rank
+from txlens.graph import attribution, chains, communities, components, queries, rank
 from txlens.schema import FRAUD_TYPES
 from txlens.sources.scratch import Scratch
 from txlens.sources.tables import read_dataset
@@ -56,7 +56,9 @@ def modularity(edges, community):
     return inside / len(edges) - sum((v / 2 / len(edges)) ** 2 for v in volumes.values())
 
 
-@pytest.mark.parametrize("query", [queries.payment_triangles, queries.fraud_funds_trace])
+@pytest.mark.parametrize(
+    "query", [queries.payment_triangles, queries.fraud_funds_trace, queries.forwarding_chains]
+)
 def test_query_matches_its_definition(spark, any_dir, query):
     assert_matches_definition(spark, query, any_dir)
 
@@ -106,6 +108,13 @@ def test_a_very_long_circle_takes_few_steps(spark, monkeypatch, job, kind):
     assert len(saved) < 50
 
 
+def test_every_mule_of_a_long_chain_is_traced_to_its_start(spark):
+    relay = (payment(f"mule {n}", f"mule {n + 1}", n * 60, 1_000.0 - n) for n in range(71))
+    traced = chains.trace_chains(silver_table(spark, *relay))
+    found = sorted(tuples(traced, "hops", "sending_address", "origin_address", "origin_amount"))
+    assert found == [(n, f"mule {n}", "mule 0", 1_000) for n in range(1, 71)]
+
+
 def test_hops_are_those_of_a_breadth_first_search(spark, any_dir):
     def normal(address):
         return address.strip(" ").encode().lower()

@@ -78,10 +78,11 @@ def test_every_odd_row_gets_a_score_in_range(spark, awkward_dir, query, column,
 
 
 def test_fraud_probabilities_ignore_the_upstream_judgements(spark, awkward_dir, tmp_path):
-    supervised.train_fraud_classifier(history(spark, awkward_dir), str(tmp_path))
+    path = str(tmp_path / "model")
+    supervised.train_fraud_classifier(history(spark, awkward_dir), path)
     judged = {"transaction_type": "scam", "risk_score": "99", "anomaly": "high_risk"}
     load = survivors(raw_table(spark, {}, {"sending_address": "other", **judged}))
-    first, second = values(supervised.score_fraud(load, str(tmp_path)), "fraud_probability")
+    first, second = values(supervised.score_fraud(load, path), "fraud_probability")
     assert first == second
 
 
@@ -122,9 +123,9 @@ def test_saved_segments_can_be_assigned_to_new_senders(spark, tmp_path):
         ("big", pytest.approx(math.log(3)), pytest.approx(math.log(1e6)), 41.25, 4.0, 17.0),
         ("small", 0.0, 0.0, 41.25, 4.0, 17.0),
     ]
-    segments.train_segments(known, str(tmp_path), segments=2)
+    segments.train_segments(known, str(tmp_path / "model"), segments=2)
     everyone = known.union(features(payment("newcomer", "x", 0, 2.0)))
-    assigned = segments.assign_segments(everyone, str(tmp_path))
+    assigned = segments.assign_segments(everyone, str(tmp_path / "model"))
     segment = dict(tuples(assigned, "sending_address", "segment"))
     assert segment["newcomer"] == segment["small"] != segment["big"]
 

@@ -18,7 +18,7 @@ from tests.support import (
     values,
 )
 from txlens.definitions import sql_definition
-from txlens.quality import drift, duplicates, queries, rules, sampling
+from txlens.quality import drift, duplicates, outages, queries, region_recovery, rules, sampling
 from txlens.schema import SILVER_COLUMNS
 from txlens.sources.tables import read_dataset
 
@@ -34,6 +34,8 @@ DEFINED = [
     queries.duplicate_conflicts,
     queries.near_duplicate_rows,
     queries.load_drift,
+    queries.quality_outages,
+    queries.regional_risk_recovery,
 ]
 
 
@@ -62,6 +64,28 @@ def test_a_run_of_retries_continues_over_midnight_and_ends_at_a_longer_gap(spark
     assert found == [(at(-25), at(5), 4), (at(86_390), at(86_400), 2)]
 
 
+def test_an_outage_ends_at_a_passing_or_empty_hour_and_one_hour_is_none(spark):
+    flagged_hours = [-1, 0, 1, 3, 5, 6]
+    bad = ({"timestamp": at(hour * 3_600 + 59), "dq_flag_region": True} for hour in flagged_hours)
+    found = outages.find_outages(silver_table(spark, *bad, {"timestamp": at(2 * 3_600)}))
+    assert sorted(tuples(found, "started_at", "ended_at", "hours", "region_errors")) == [
+        (at(-3_600), at(2 * 3_600), 3, 3),
+        (at(5 * 3_600), at(7 * 3_600), 2, 2),
+    ]
+
+
+def test_a_lost_region_is_recovered_only_from_the_same_known_sender(spark):
+    lost = {"location_region": "0", "dq_flag_region": True, "risk_score": 100.0}
+    silver = silver_table(
+        spark,
+        *({"location_region": name, "risk_score": 10.0} for name in ("Europe", "Asia", "Europe")),
+        {"location_region": "Asia", "risk_score": 10.0, "sending_address": None},
+        *({**lost, "sending_address": sender} for sender in ("payer", "stranger", None)),
+    )
+    found = sorted(tuples(region_recovery.recovered_risk(silver)))
+    assert found == [("Asia", 2, 10.0, 0, 10.0), ("Europe", 2, 10.0, 1, 40.0)]
+
+
 def test_a_table_has_not_drifted_from_itself(spark, awkward_dir):
     history = read_dataset(spark, awkward_dir, "silver_history")
     assert values(drift.population_stability(history, history), "stability_index") == [0.0] * 7

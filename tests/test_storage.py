@@ -113,6 +113,7 @@ def test_an_object_store_becomes_s3a_settings_without_showing_its_secret():
         "spark.hadoop.fs.s3a.secret.key": "made-up-secret",
         "spark.hadoop.fs.s3a.path.style.access": "true",
         "spark.hadoop.fs.s3a.connection.ssl.enabled": "false",
+        "spark.hadoop.fs.s3.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
     }
     assert "made-up-secret" not in repr(store)
     keyless = ObjectStore("https://store.invalid").spark_settings()

@@ -2,67 +2,124 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txlens.analytics import addresses, receivers, risk, sketches
+from txlens.analytics import addresses, receivers, risk, risk_shift, sketches
+from txlens.plans.silver import survivors
 from txlens.sources.scratch import new_folder
 from txlens.sources.tables import overwrite_table, read_dataset
 
 
 def top_receivers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three receivers with the largest latest sale in each region."""
+    """The three receivers with the largest latest sale in each region.
+
+    This is the Gold ranking for regional teams. A sale belongs to its sender's region, so one
+    receiver can lead in several.
+    """
     return receivers.top_by_region(read_dataset(spark, data_dir, "silver_history"))
 
 
 def top_receivers_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top three receivers as they stood at the end of each day."""
+    """The top three receivers as they stood at the end of each day.
+
+    Gold is overwritten by every build, and this restores its history. A sale stands until its
+    receiver makes a newer one, however long that takes.
+    """
     return receivers.top_as_of_each_day(read_dataset(spark, data_dir, "silver_history"))
 
 
 def receiver_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All receivers by total sales, showing how few take most of the money."""
+    """All receivers by total sales, showing how few take most of the money.
+
+    Totals are exact to the cent, and `cumulative_share` is the part of all sales that goes to this
+    rank and those above it.
+    """
     return receivers.concentration(read_dataset(spark, data_dir, "silver_history"))
 
 
 def regional_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily mean score, with the trailing week and the day before."""
+    """Each region's daily mean score, with the trailing week and the day before.
+
+    A rise that the all-time mean would absorb shows here. The week is seven calendar days, with
+    every row weighing the same.
+    """
     return risk.regional_trend(read_dataset(spark, data_dir, "silver_history"))
 
 
+def regional_risk_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each region's mean score differs between history and the new load.
+
+    The difference is split into a changed mix of transaction types and changed scores within types.
+    The first points to the traffic, the second to the scoring system.
+    """
+    load = survivors(read_dataset(spark, data_dir, "bronze_transactions"))
+    return risk_shift.explain_shift(read_dataset(spark, data_dir, "silver_history"), load)
+
+
 def risk_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk and fraud by region, age group and anomaly label, with subtotals."""
+    """Risk and fraud by region, age group and anomaly label, with subtotals.
+
+    It shows which part of a region drives its mean. Distinct senders are exact at every level.
+    """
     return risk.segment_rollup(read_dataset(spark, data_dir, "silver_history"))
 
 
 def risk_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact spread of scores in each region."""
+    """The exact spread of scores in each region.
+
+    Regions with equal means can differ in their upper tails, where the alerts come from.
+    """
     return risk.score_quantiles(read_dataset(spark, data_dir, "silver_history"))
 
 
 def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the upstream score finds fraud at each threshold."""
+    """How well the upstream score finds fraud at each threshold.
+
+    Precision, recall and false alarms of alerting at or above each score that occurs, for choosing
+    a threshold that the investigators can keep up with.
+    """
     return risk.threshold_curve(read_dataset(spark, data_dir, "silver_history"))
 
 
 def address_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per address, from all that it sent and received."""
+    """One profile per address, from all that it sent and received.
+
+    This is what an investigator looks up first: volumes, distinct counterparties, fraud in both
+    directions, mean risk, and when it was active.
+    """
     return addresses.profiles(read_dataset(spark, data_dir, "silver_history"))
 
 
 def address_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's daily flows and running balance."""
+    """Each address's daily flows and running balance.
+
+    Sums are exact to the cent. Balances start from zero, so they are net flows and can be negative;
+    the last ones of all addresses add up to zero.
+    """
     return addresses.daily_balances(read_dataset(spark, data_dir, "silver_history"))
 
 
 def approx_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct senders and receivers, estimated from stored daily sketches."""
+    """Distinct senders and receivers, estimated from stored daily sketches.
+
+    Distinct counts do not add up, but sketches merge. The rows per region and the overall row come
+    from the stored days alone, without another scan.
+    """
     daily = sketches.activity_sketches(read_dataset(spark, data_dir, "silver_history"))
     return sketches.active_addresses(overwrite_table(daily, new_folder(spark, "sketches")))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme raw amounts of each transaction type."""
+    """Typical and extreme raw amounts of each transaction type.
+
+    The median, 90th and 99th percentiles guide the limits for manual checks. They are estimated in
+    one pass and need no Silver.
+    """
     return sketches.amount_quantiles(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
 def approx_heavy_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that receive at least 0.2% of the raw rows."""
+    """The addresses that receive at least 0.2% of the raw rows.
+
+    These are exchanges or stuck senders' targets, and they are the hot keys of every job that
+    groups by receiver. The counts are exact.
+    """
     return sketches.heavy_receivers(read_dataset(spark, data_dir, "bronze_transactions"))

@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlens import catalog
 from txlens.functions.grading import MINIMUM_CONFORMITY
 from txlens.incremental import backfill, merge, regional, sale_versions
 from txlens.models import novelty, segments, supervised
@@ -17,28 +18,18 @@ from txlens.plans.build import STAGES, Build, Outputs, StageNotReady
 from txlens.plans.silver import build_silver, survivors, type_and_flag
 from txlens.schema import DELIVERY_SCHEMA, FEED_SCHEMA, FLAGS
 from txlens.session import ObjectStore, build_session
-from txlens.sources import bronze, deliveries
+from txlens.sources import bronze, deliveries, files
 from txlens.sources.scratch import materialize
 from txlens.sources.tables import InvalidInput, read_table, write_table
 from txlens.streaming.ingest import ArchiveIngest
 from txlens.streaming.outflows import FraudOutflows
-from txlens.streaming.runner import read_stream
+from txlens.streaming.runner import CountingJob, read_stream
 from txlens.streaming.sessions import SenderSessions
 from txlens.streaming.silver import SilverUpsert, TopReceivers
 from txlens.streaming.windows import QualityWindows, RegionalRiskWindows
 
 log = logging.getLogger(__name__)
 
-_QUERY_PACKAGES = (
-    "plans",
-    "quality",
-    "incremental",
-    "streaming",
-    "analytics",
-    "detection",
-    "graph",
-    "models",
-)
 _STREAMS = {
     "ingest": (ArchiveIngest, DELIVERY_SCHEMA),
     "silver": (SilverUpsert, FEED_SCHEMA),
@@ -48,6 +39,7 @@ _STREAMS = {
     "sessions": (SenderSessions, FEED_SCHEMA),
     "outflows": (FraudOutflows, FEED_SCHEMA),
 }
+_MERGED_TABLES = {"merge": merge.merged_silver, "sale-versions": sale_versions.sale_versions}
 _MODELS = {
     "fraud": (supervised.train_fraud_classifier, supervised.score_fraud),
     "risk-score": (supervised.train_score_estimator, supervised.estimate_scores),
@@ -83,14 +75,18 @@ _OPTIONS = {
     "--history": {"help": f"Silver rows to start a new table from: {_TABLE}"},
     "--interval": {"help": "such as '5 minutes'; without it the job stops once it has caught up"},
     "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
-    "--model": {"required": True, "help": "the folder of the saved model"},
+    "--forget-after": {"help": "such as '3 days': how long the counting jobs remember message ids"},
+    "--root": {"required": True, "help": "the --output of the job that keeps the table"},
+    "--model": {"required": True, "help": "the folder of the saved model; a new one for training"},
     "--train": {"action": "store_true", "help": "fit and save the model first"},
     "--data": {"required": True, "help": "the folder that holds each table as NAME.parquet"},
     "job": {"choices": list(_STREAMS)},
     "target": {"choices": list(_MODELS)},
-    "query": {"help": "the name of a function in one of the `queries` modules"},
+    "keeper": {"choices": [*_MERGED_TABLES, *_STREAMS]},
+    "query": {"help": "one of the names that `txlens list` shows"},
 }
 _BRONZE = ("--input", "--kind", "--archive", "--member", "--rejected")
+_PACE = ("--interval", "--files-per-batch")
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -104,6 +100,15 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
+def _replaceable_output(spark: SparkSession, args: argparse.Namespace) -> str:
+    """`--output`, for a command that overwrites it; fails if an input would go with it."""
+    for option in ("input", "archive", "silver", "model", "data", "root"):
+        source = getattr(args, option, None)
+        if source and files.contains(spark, args.output, source):
+            raise InvalidInput(f"writing {args.output} would destroy --{option} {source}")
+    return args.output
+
+
 def _landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     read = deliveries.read_landed_files if args.kind == "files" else read_table
     return read(spark, args.input)
@@ -130,7 +135,8 @@ def _build(spark, args):
 @_command("silver", *_BRONZE, "--output")
 def _silver(spark, args):
     """Type, flag and deduplicate raw transactions, and overwrite Silver."""
-    build_silver(_bronze(spark, args).rows(), args.output)
+    output = _replaceable_output(spark, args)
+    build_silver(_bronze(spark, args).rows(), output)
 
 
 @_command("gate", *_BRONZE, "--silver", "--report", "--minimum")
@@ -142,13 +148,15 @@ def _gate(spark, args):
 @_command("regional-risk", "--silver", "--output")
 def _regional_risk(spark, args):
     """Publish the mean risk score of each region."""
-    gold.publish_regional_risk(spark, args.silver, args.output).show(truncate=False)
+    output = _replaceable_output(spark, args)
+    gold.publish_regional_risk(spark, args.silver, output).show(truncate=False)
 
 
 @_command("top-receivers", "--silver", "--output")
 def _top_receivers(spark, args):
     """Publish the three receivers whose latest valid sale is largest."""
-    gold.publish_top_receivers(spark, args.silver, args.output).show(truncate=False)
+    output = _replaceable_output(spark, args)
+    gold.publish_top_receivers(spark, args.silver, output).show(truncate=False)
 
 
 @_command("load-deliveries", "--input", "--kind", "--member", "--output", "--minimum")
@@ -161,13 +169,15 @@ def _load_deliveries(spark, args):
 @_command("publish", "--silver", "--output", "--name")
 def _publish(spark, args):
     """Store Silver by day and register it in the catalog."""
-    publish.publish_named(read_table(spark, args.silver), args.output, args.name)
+    output = _replaceable_output(spark, args)
+    publish.publish_named(read_table(spark, args.silver), output, args.name)
 
 
 @_command("quarantine", "--silver", "--output")
 def _quarantine(spark, args):
     """Split Silver into clean, flagged and undecided tables."""
-    publish.quarantine_flagged(read_table(spark, args.silver), args.output).show(3 ** len(FLAGS))
+    output = _replaceable_output(spark, args)
+    publish.quarantine_flagged(read_table(spark, args.silver), output).show(3 ** len(FLAGS))
 
 
 @_command("merge", "--input", "--output", "--history")
@@ -198,12 +208,26 @@ def _sale_versions(spark, args):
     sale_versions.merge_sales(type_and_flag(read_table(spark, args.input)), args.output)
 
 
-@_command("stream", "job", "--input", "--output", "--interval", "--files-per-batch")
+@_command("stream", "job", "--input", "--output", *_PACE, "--forget-after")
 def _stream(spark, args):
     """Run a streaming job on the Parquet files that land in a folder."""
     job, schema = _STREAMS[args.job]
+    options = {"forget_after": args.forget_after} if args.forget_after else {}
+    if options and not issubclass(job, CountingJob):
+        raise InvalidInput(f"the {args.job} job keeps no message ids to forget")
     stream = read_stream(spark, args.input, schema, args.files_per_batch)
-    job(spark, args.output).start(stream, args.interval).awaitTermination()
+    job(spark, args.output).start(stream, args.interval, **options).awaitTermination()
+
+
+@_command("export", "keeper", "--root", "--output")
+def _export(spark, args):
+    """Write the current rows of a merged or streamed table as plain Parquet."""
+    if args.keeper in _MERGED_TABLES:
+        rows = _MERGED_TABLES[args.keeper](spark, args.root).read()
+    else:
+        job, _ = _STREAMS[args.keeper]
+        rows = job(spark, args.root).result()
+    write_table(rows, _replaceable_output(spark, args))
 
 
 @_command("train", "target", "--silver", "--model")
@@ -217,32 +241,30 @@ def _train(spark, args):
 def _score(spark, args):
     """Clean raw transactions and score them with a saved model."""
     _, score = _MODELS[args.target]
-    write_table(score(survivors(_bronze(spark, args).rows()), args.model), args.output)
+    output = _replaceable_output(spark, args)
+    write_table(score(survivors(_bronze(spark, args).rows()), args.model), output)
 
 
 @_command("segments", "--silver", "--model", "--train", "--output")
 def _segments(spark, args):
     """Assign each sender to a behavioural segment."""
+    output = _replaceable_output(spark, args)
     features = materialize(segments.sender_features(read_table(spark, args.silver)), "senders")
     if args.train:
         segments.train_segments(features, args.model)
-    write_table(segments.assign_segments(features, args.model), args.output)
+    write_table(segments.assign_segments(features, args.model), output)
 
 
 @_command("query", "query", "--data", "--output")
 def _query(spark, args):
     """Run a named query over a data folder and store its result."""
-    write_table(find_query(args.query)(spark, args.data), args.output)
+    output = _replaceable_output(spark, args)
+    write_table(catalog.find_query(args.query)(spark, args.data), output)
 
 
-def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The public function of this name in one of the packages' `queries` modules."""
-    for package in _QUERY_PACKAGES:
-        module = import_module(f"txlens.{package}.queries")
-        found = getattr(module, name, None)
-        if inspect.isfunction(found) and found.__module__ == module.__name__ and name[0] != "_":
-            return found
-    raise InvalidInput(f"no query is named {name!r}")
+def _print_queries() -> None:
+    for name, query in catalog.named_queries().items():
+        print(name, textwrap.indent(inspect.getdoc(query), "    "), "", sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -254,12 +276,16 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("list", help="Show what each named query returns, and why.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        _print_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("txlens").setLevel(logging.INFO)
     store = ObjectStore(args.s3_endpoint) if args.s3_endpoint else None

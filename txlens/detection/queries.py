@@ -2,51 +2,113 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txlens.detection import attribute_rules, bursts, flows, senders, shared_victims, watchlist
+from txlens.detection import (
+    attribute_rules,
+    blocklist,
+    bursts,
+    flows,
+    senders,
+    shared_victims,
+    watchlist,
+)
 from txlens.sources.tables import read_dataset
 
 
 def sender_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's trailing hour and day at every instant that it pays."""
+    """Each sender's trailing hour and day at every instant that it pays.
+
+    These are the inputs for rate limits. Only earlier and simultaneous payments count, so the
+    figures are those that a live check would have seen.
+    """
     return senders.velocity(read_dataset(spark, data_dir, "silver_history"))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments far larger than their sender's usual amounts."""
+    """Payments far larger than their sender's usual amounts.
+
+    The measure is the distance from the sender's median in median deviations, which the outliers
+    themselves cannot inflate. A sender needs ten payments to have usual amounts.
+    """
     return senders.outlying_amounts(read_dataset(spark, data_dir, "silver_history"))
 
 
 def region_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Senders that turn up in another region within an hour."""
+    """Senders that turn up in another region within an hour.
+
+    Nobody travels that fast, so a second person is probably using the account. Each row has the
+    region before the hop and the seconds since then.
+    """
     return senders.region_changes(read_dataset(spark, data_dir, "silver_history"))
 
 
+def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders that return after 14 or more silent days and pay more than on any day before.
+
+    That is how it looks when a forgotten account is taken over and emptied. Days are UTC, and sums
+    are exact to the cent.
+    """
+    return senders.reactivations(read_dataset(spark, data_dir, "silver_history"))
+
+
 def fan_in_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receivers that five or more senders pay within one hour."""
+    """Receivers that five or more senders pay within one hour.
+
+    A phishing campaign collects from many victims at once. Each receiver comes with its busiest
+    sliding hour, and the senders of fraud within it help to tell campaigns from exchanges.
+    """
     return bursts.fan_in_peaks(read_dataset(spark, data_dir, "silver_history"))
 
 
 def pass_through_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments that forward nearly all of what their sender has just received."""
+    """Payments that forward nearly all of what their sender has just received.
+
+    A mule keeps a small fee and passes the rest on. A payment qualifies with 90% to 100% of its
+    sender's latest receipt, if that is at most an hour old, and comes with that receipt.
+    """
     return flows.forwarded_payments(read_dataset(spark, data_dir, "silver_history"))
 
 
 def round_trip_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of addresses that sell back and forth within a day."""
+    """Pairs of addresses that sell back and forth within a day.
+
+    Such sales move no value, but they can buy a place among the top receivers. The counts and the
+    total cover all of the pair's valid sales.
+    """
     return flows.mutual_sales(read_dataset(spark, data_dir, "silver_history"))
 
 
 def watchlist_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each watchlist entry's address sent and received while it was listed."""
+    """What each watchlist entry's address sent and received while it was listed.
+
+    Every entry gets a row, with zeros if nothing matches. Outside lists are typed by hand, so case
+    and padding of addresses are ignored here.
+    """
     entries = read_dataset(spark, data_dir, "address_watchlist")
     return watchlist.screen(entries, read_dataset(spark, data_dir, "silver_history"))
 
 
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What blocking each receiver after its first fraudulent payment would have stopped.
+
+    One row per reaction time, from none to a week, sets the fraud prevented against the honest
+    payments lost. It tells how much a faster response is worth.
+    """
+    return blocklist.backtest(read_dataset(spark, data_dir, "silver_history"))
+
+
 def fraud_attribute_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent attribute combinations with at least twice the usual share of fraud."""
+    """Frequent attribute combinations with at least twice the usual share of fraud.
+
+    Each is a candidate for a screening rule that people can read. It must match 0.5% of all rows,
+    and the attributes that it leaves free are null.
+    """
     return attribute_rules.fraud_rules(read_dataset(spark, data_dir, "silver_history"))
 
 
 def similar_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of fraud receivers with largely the same victims."""
+    """Pairs of fraud receivers with largely the same victims.
+
+    An operator who changes addresses keeps working the same list of victims. Pairs have three or
+    more victims each and a Jaccard similarity of at least 0.3, and none is missed.
+    """
     return shared_victims.similar_pairs(read_dataset(spark, data_dir, "silver_history"))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.functions.numbers import is_positive, positive_or_zero
-from txlens.functions.predicates import filled, unflagged
-from txlens.functions.times import DAY, HOUR, MICROS, WEEK, seconds_between, time_cell
+from txlens.functions.numbers import is_money, is_positive, money_sum, positive_or_zero, to_cents
+from txlens.functions.predicates import filled, is_fraud, unflagged
+from txlens.functions.times import DAY, HOUR, MICROS, WEEK, seconds_between, time_cell, utc_day
 from txlens.operators.busy_keys import MAX_ROWS_IN_ONE_TASK, by_key_size
 from txlens.operators.joins import join_on
 from txlens.operators.lookback import with_recent, with_trailing
@@ -18,6 +18,7 @@ from txlens.sources.scratch import materialize
 NORMAL_QUARTILE = 0.6745
 OUTLIER_SCORE = 3.5
 MIN_PAYMENTS = 10
+MIN_SILENT_DAYS = 14
 
 
 def velocity(silver: DataFrame) -> DataFrame:
@@ -54,6 +55,25 @@ def region_changes(silver: DataFrame, seconds: int = HOUR) -> DataFrame:
     )
 
 
+def reactivations(silver: DataFrame, min_silent_days: int = MIN_SILENT_DAYS) -> DataFrame:
+    """Days on which a sender ends a long silence by paying more than on any day before."""
+    days = (
+        silver.where(filled(SENDER, "timestamp") & is_money())
+        .groupBy(SENDER, utc_day("timestamp").alias("event_day"))
+        .agg(money_sum(to_cents()).alias("paid"), F.count_if(is_fraud()).alias("fraud_rows"))
+    )
+    # A sender has one row per day here, so this window is bounded by the calendar.
+    by_day = Window.partitionBy(SENDER).orderBy("event_day")
+    compared = days.withColumns(
+        {
+            "silent_days": F.date_diff("event_day", F.lag("event_day").over(by_day)) - 1,
+            "earlier_peak": F.max("paid").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+        }
+    )
+    was_dormant = F.col("silent_days") >= min_silent_days
+    return compared.where(was_dormant & (F.col("paid") > F.col("earlier_peak")))
+
+
 def _medians() -> dict[str, Column]:
     """What each median is taken of; the second builds on the first."""
     deviation = F.abs(F.col("amount") - F.col("median_amount"))

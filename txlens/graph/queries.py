@@ -2,46 +2,86 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txlens.graph import attribution, communities, components, rank, reach, triangles
+from txlens.graph import attribution, chains, communities, components, rank, reach, triangles
 from txlens.sources.tables import read_dataset
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses grouped into cases by the fraudulent payments that link them."""
+    """Addresses grouped into cases by the fraudulent payments that link them.
+
+    Victims and receivers that any chain of fraud joins, in either direction, belong in one
+    investigation. A ring is named after its lowest address.
+    """
     return components.rings(read_dataset(spark, data_dir, "silver_history"))
 
 
 def circular_flow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of addresses whose sales go in circles, the shape of wash trading."""
+    """Groups of addresses whose sales go in circles, the shape of wash trading.
+
+    In a group every address can reach every other along sales, over any number of steps. Few edges
+    per member suggest a planned circle.
+    """
     return components.circular_groups(read_dataset(spark, data_dir, "silver_history"))
 
 
 def payment_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loops of transfers between three addresses."""
+    """Loops of transfers between three addresses.
+
+    Money that returns to its owner through two others has been layered, not spent. `loop_amount` is
+    the most that can have gone all the way.
+    """
     return triangles.transfer_loops(read_dataset(spark, data_dir, "silver_history"))
 
 
+def forwarding_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forwarded payment, traced back through all mules to the payment that began its chain.
+
+    One forwarded payment may be chance, but several `hops` in a row are hardly so.
+    """
+    return chains.trace_chains(read_dataset(spark, data_dir, "silver_history"))
+
+
 def watchlist_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many payments separate each address from a listed one."""
+    """How many payments separate each address from a listed one.
+
+    Addresses close downstream of a listed one deserve closer checks. Each comes with the nearest
+    listed address, and those that none reaches are left out.
+    """
     history = read_dataset(spark, data_dir, "silver_history")
     return reach.hops_from_watchlist(history, read_dataset(spark, data_dir, "address_watchlist"))
 
 
 def fraud_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where proceeds of fraud could have gone through later transfers, and how early."""
+    """Where proceeds of fraud could have gone through later transfers, and how early.
+
+    A transfer carries exposure only if it follows the one that exposed its sender, so money never
+    travels back in time.
+    """
     return reach.earliest_exposure(read_dataset(spark, data_dir, "silver_history"))
 
 
 def fraud_amount_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each address's holdings stems from fraud."""
+    """How much of each address's holdings stems from fraud.
+
+    Tracing says who may be exposed, and this says by how much, as a claim for recovery needs.
+    Addresses spend their receipts first in, first out.
+    """
     return attribution.fraud_holdings(read_dataset(spark, data_dir, "silver_history"))
 
 
 def address_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's importance in the flow of money."""
+    """Each address's importance in the flow of money.
+
+    The score is PageRank over amounts, and the scores add up to 1. Receiving from important
+    addresses counts for more than volume alone, which helps to order investigations.
+    """
     return rank.flow_ranks(read_dataset(spark, data_dir, "silver_history"))
 
 
 def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's trading community, with that community's risk and share of fraud."""
+    """Each address's trading community, with that community's risk and share of fraud.
+
+    An address with a clean record is still suspect if its close partners are not. Communities are
+    chosen for high modularity.
+    """
     return communities.trading_communities(read_dataset(spark, data_dir, "silver_history"))

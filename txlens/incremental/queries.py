@@ -9,27 +9,43 @@ from txlens.sources.tables import read_dataset
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored history after the feed is merged into it."""
+    """Stored history after the feed is merged into it.
+
+    New keys are inserted, and a stored row gives way only to a fraud report. `merge_action` tells
+    which happened. Merging the same feed again changes no row.
+    """
     path = new_folder(spark, "silver")
     merge.import_history(read_dataset(spark, data_dir, "silver_history"), path)
     return merge.merge_messages(read_dataset(spark, data_dir, "transaction_feed"), path)
 
 
 def silver_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the raw export's late rows change on each stored day of history."""
+    """What the raw export's late rows change on each stored day of history.
+
+    Only the days that late rows fall on are rebuilt and replaced. The result has each day's rows
+    before and after.
+    """
     path = new_folder(spark, "silver")
     backfill.store_by_day(read_dataset(spark, data_dir, "silver_history"), path)
     return backfill.backfill_days(read_dataset(spark, data_dir, "bronze_transactions"), path)
 
 
 def regional_risk_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regional risk table as it stood after each day of the feed."""
+    """The regional risk table as it stood after each day of the feed.
+
+    A day adds its new scores and withdraws those of the rows that it replaces, so each version
+    equals a full rebuild on that day.
+    """
     feed = read_dataset(spark, data_dir, "transaction_feed")
     return regional.refresh_regional_risk(feed, new_folder(spark, "regional"))
 
 
 def latest_sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each receiver's latest sale, built from history and merged with the feed."""
+    """The versions of each receiver's latest sale, built from history and merged with the feed.
+
+    A version holds from `valid_from` to just before `valid_to`, which answers what the latest sale
+    was at any instant. A late sale splits the period that it falls into.
+    """
     path = new_folder(spark, "versions")
     sale_versions.merge_sales(read_dataset(spark, data_dir, "silver_history"), path)
     feed = read_dataset(spark, data_dir, "transaction_feed")
@@ -37,5 +53,8 @@ def latest_sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's delays and repeat deliveries, day by day."""
+    """The feed's delays and repeat deliveries, day by day.
+
+    `past_days_touched` tells how far back a reload must reach to miss nothing.
+    """
     return lateness.lateness_by_day(read_dataset(spark, data_dir, "transaction_feed"))

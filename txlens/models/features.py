@@ -81,7 +81,8 @@ def train_and_save(
     """Fit an estimator to the column `label` on one-hot categories, and save the whole pipeline.
 
     All rows count, but they are scanned once: the estimator iterates over their weighted
-    combinations, whose number levels off however long the history grows.
+    combinations, whose number levels off however long the history grows. `model_path` must be new,
+    so that a model in use is never replaced.
     """
     scratch = Scratch(labelled.sparkSession, "examples")
     combinations = _weighted_examples(labelled, predictors, isinstance(estimator, Classifier))
@@ -93,7 +94,7 @@ def train_and_save(
 
     statement = f"SELECT *, {category_array(predictors)} AS categories FROM __THIS__"
     pipeline = PipelineModel([SQLTransformer(statement=statement), one_hot, model])
-    pipeline.write().overwrite().save(model_path)
+    pipeline.save(model_path)
 
 
 def apply_saved(rows: DataFrame, model_path: str) -> DataFrame:

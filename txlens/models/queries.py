@@ -32,25 +32,39 @@ def _train_and_score(
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A probability of fraud for each transaction of the new load."""
+    """A probability of fraud for each transaction of the new load.
+
+    Fraud reports come late. The model learns from history what fraud looks like before anyone has
+    judged it, and its quality on the new load is saved beside it.
+    """
     steps = supervised.train_fraud_classifier, supervised.score_fraud, supervised.fraud_quality
     return _train_and_score(spark, data_dir, *steps)
 
 
 def risk_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated risk score for each transaction of the new load, for where it is missing."""
+    """An estimated risk score for each transaction of the new load, for where it is missing.
+
+    Known scores stay as they are and serve to measure the error. `needs_estimate` marks the others.
+    """
     steps = supervised.train_score_estimator, supervised.estimate_scores, supervised.score_error
     return _train_and_score(spark, data_dir, *steps)
 
 
 def anomaly_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted anomaly label for each transaction of the new load, beside the given one."""
+    """A predicted anomaly label for each transaction of the new load, beside the given one.
+
+    It fills missing labels, and a confident disagreement marks a given label as doubtful.
+    """
     train, score = supervised.train_anomaly_labeller, supervised.label_anomalies
     return _train_and_score(spark, data_dir, train, score, supervised.label_confusion)
 
 
 def sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's behaviour in five figures, and its segment."""
+    """Each sender's behaviour in five figures, and its segment.
+
+    Six k-means segments let limits differ between kinds of senders. The scaling and the centres are
+    saved for assigning new senders.
+    """
     history = read_dataset(spark, data_dir, "silver_history")
     features = materialize(segments.sender_features(history), "senders")
     model_path = new_folder(spark, "model")
@@ -59,7 +73,11 @@ def sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlabelled_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions of the new load, ranked by how unlike history they are."""
+    """The transactions of the new load, ranked by how unlike history they are.
+
+    No label is used, so new kinds of fraud can surface too. Each payment is measured against its
+    sender's own habits, and `main_reason` names what is most unusual about it.
+    """
     model_path = new_folder(spark, "model")
     novelty.train_novelty(read_dataset(spark, data_dir, "silver_history"), model_path)
     return novelty.rank_by_novelty(_new_load(spark, data_dir), model_path)

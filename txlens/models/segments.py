@@ -40,7 +40,7 @@ def train_segments(
         StandardScaler(inputCol="measured", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=100, tol=0.01),
     ]
-    Pipeline(stages=stages).fit(require_rows(features)).write().overwrite().save(model_path)
+    Pipeline(stages=stages).fit(require_rows(features)).save(model_path)
 
 
 def assign_segments(features: DataFrame, model_path: str) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from txlens.plans import gate, gold, intake, publish
 from txlens.plans.build import STAGES, Build, Outputs, stored_figures
-from txlens.plans.silver import build_silver, type_and_flag
+from txlens.plans.silver import build_silver, survivors, type_and_flag
+from txlens.schema import SILVER_COLUMNS
 from txlens.sources import deliveries, files
 from txlens.sources.bronze import DeliveryBronze, TableBronze
 from txlens.sources.scratch import new_folder
-from txlens.sources.tables import dataset_path, read_dataset
+from txlens.sources.tables import dataset_path, read_dataset, write_table
 
 STRICT_MINIMUM = 99.0
 
@@ -24,54 +25,92 @@ def _delivered(spark: SparkSession, data_dir: str, root: str) -> DeliveryBronze:
 
 
 def typed_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with its types and quality flags."""
+    """Every raw row with its types and quality flags.
+
+    Malformed text becomes null and never fails the job. A flag is raised only by the exporter's
+    exact placeholder, and is null for an empty cell.
+    """
     return type_and_flag(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver, built from the raw export."""
+    """Silver, built from the raw export.
+
+    It has one typed row per sender, receiver and second, and a fraud report beats any other
+    version. Flagged rows stay, so that each later job can decide what it may use.
+    """
     return build_silver(_raw_export(spark, data_dir).rows(), new_folder(spark, "silver"))
 
 
 def archive_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver, built from all usable deliveries together."""
+    """Silver, built from all usable deliveries together.
+
+    Duplicates are removed across files. Unusable deliveries are listed with their reasons and do
+    not hold up the others.
+    """
     root = new_folder(spark, "build")
     return build_silver(_delivered(spark, data_dir, root).rows(), Outputs.under(root).silver)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved quality report of the raw export, with its band and verdict."""
+    """The saved quality report of the raw export, with its band and verdict.
+
+    The gate passes if 95% of the Silver rows have no raised flag. The report is returned either
+    way, even for an export without rows; the `gate` command fails instead.
+    """
     outputs = Outputs.under(new_folder(spark, "build"))
-    Build(spark, _raw_export(spark, data_dir), outputs).attempt(stages=["silver", "report"])
+    bronze = _raw_export(spark, data_dir)
+    write_table(survivors(bronze.rows()).select(*SILVER_COLUMNS), outputs.silver)
+    Build(spark, bronze, outputs).attempt(stages=["report"])
     return gate.with_verdict(gate.read_report(spark, outputs.report))
 
 
 def regional_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published mean risk score of each region, highest first."""
+    """The published mean risk score of each region, highest first.
+
+    Rows count unless their score or region is flagged or unknown. Means are rounded half up to four
+    places.
+    """
     silver = dataset_path(data_dir, "silver_history")
     return gold.publish_regional_risk(spark, silver, new_folder(spark, "gold"))
 
 
 def top_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published three receivers whose latest valid sale is largest."""
+    """The published three receivers whose latest valid sale is largest.
+
+    The ranking shows who is selling large amounts now, so a larger but older sale never counts.
+    Ties go to the lower address.
+    """
     silver = dataset_path(data_dir, "silver_history")
     return gold.publish_top_receivers(spark, silver, new_folder(spark, "gold"))
 
 
 def latest_sale_per_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every receiver's most recent valid sale."""
+    """Every receiver's most recent valid sale.
+
+    This is the table that the top three are drawn from. A sale is valid if its amount flag is
+    false, and of two in one second the larger counts.
+    """
     return gold.latest_sales(read_dataset(spark, data_dir, "silver_history"))
 
 
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures that a whole build publishes from the raw export."""
+    """The figures that a whole build publishes from the raw export.
+
+    Silver and the report are written first, and both Gold tables only if the gate passes. Each
+    report field and each Gold row is one row of the result.
+    """
     outputs = Outputs.under(new_folder(spark, "build"))
     Build(spark, _raw_export(spark, data_dir), outputs).attempt()
     return stored_figures(spark, outputs)
 
 
 def archive_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures that a whole build publishes from the deliveries."""
+    """The figures that a whole build publishes from the deliveries.
+
+    The report's raw total is what the suppliers sent: the usable files' physical lines less their
+    headers.
+    """
     root = new_folder(spark, "build")
     outputs = Outputs.under(root)
     Build(spark, _delivered(spark, data_dir, root), outputs).attempt()
@@ -79,7 +118,11 @@ def archive_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_build_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures left after rebuilding under a strict gate, over Gold published from history."""
+    """The figures left after rebuilding under a strict gate, over Gold published from history.
+
+    With a minimum of 99% a usual load fails. The report then describes the new load, while Gold
+    still holds the earlier results.
+    """
     outputs = Outputs.under(new_folder(spark, "build"))
     history = dataset_path(data_dir, "silver_history")
     gold.publish_regional_risk(spark, history, outputs.regional_risk)
@@ -89,7 +132,10 @@ def gated_build_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures of a build that stops before its last stage, and the run that wrote each."""
+    """The figures of a build that stops before its last stage, and the run that wrote each.
+
+    The second run finds from storage alone what is complete, and does only the rest.
+    """
     outputs = Outputs.under(new_folder(spark, "build"))
     Build(spark, _raw_export(spark, data_dir), outputs).attempt(stages=STAGES[:-1])
     resumed = Build(spark, _raw_export(spark, data_dir), outputs).attempt(resume=True) or []
@@ -98,34 +144,57 @@ def gated_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivery can be loaded, and if not, why."""
+    """Whether each delivery can be loaded, and if not, why.
+
+    The status is `no_file`, `bad_archive`, `missing_member`, `empty`, `missing_column` or `ok`. A
+    plain CSV file is looked at only if no archive came.
+    """
     landed = read_dataset(spark, data_dir, "bronze_deliveries")
     return deliveries.inspect_deliveries(landed)
 
 
 def archive_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of all usable deliveries."""
+    """The raw rows of all usable deliveries.
+
+    Each file is bound by its own header, so suppliers may order and add columns as they like. All
+    cells stay text, and empty ones are null.
+    """
     return deliveries.scan_deliveries(read_dataset(spark, data_dir, "bronze_deliveries"))
 
 
 def raw_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's lines, explained as blank lines, duplicates and Silver rows."""
+    """Each delivery's lines, explained as blank lines, duplicates and Silver rows.
+
+    A supplier counts lines, and the report counts rows. This accounts for the difference.
+    """
     return intake.reconcile_lines(read_dataset(spark, data_dir, "bronze_deliveries"))
 
 
 def delivery_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's quality report, after loading the good ones and quarantining the rest."""
+    """Each delivery's quality report, after loading the good ones and quarantining the rest.
+
+    Under one gate for everything, a poor file either blocks the others or hides among them. Here
+    each is deduplicated and judged alone.
+    """
     landed = read_dataset(spark, data_dir, "bronze_deliveries")
     return intake.load_gated_deliveries(landed, new_folder(spark, "load"))
 
 
 def flag_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the flags overlap, after splitting Silver into clean, flagged and undecided tables."""
+    """How the flags overlap, after splitting Silver into clean, flagged and undecided tables.
+
+    Teams that need complete rows read the clean table, and the other two wait for repair. No row is
+    lost or changed.
+    """
     history = read_dataset(spark, data_dir, "silver_history")
     return publish.quarantine_flagged(history, new_folder(spark, "quarantine"))
 
 
 def named_silver_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as read through the catalog name that it was published under."""
+    """Silver as read through the catalog name that it was published under.
+
+    It is stored with one folder per UTC day, so that readers need not know its location and scan
+    only the days that they ask for.
+    """
     history = read_dataset(spark, data_dir, "silver_history")
     return publish.publish_named(history, new_folder(spark, "published"), "txlens_silver")

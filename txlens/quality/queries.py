@@ -3,72 +3,155 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txlens.plans.silver import survivors
-from txlens.quality import conformity, drift, duplicates, profiling, rules, sampling
+from txlens.quality import (
+    conformity,
+    drift,
+    duplicates,
+    outages,
+    profiling,
+    region_recovery,
+    resends,
+    rules,
+    sampling,
+)
 from txlens.sources.tables import read_dataset
 
 
 def flag_counts_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raised and unknown flags of the raw export, before and after deduplication."""
+    """Raised and unknown flags of the raw export, before and after deduplication.
+
+    The report sees only survivors and lets an empty cell pass. This shows how much each of those
+    two choices hides, for every rule and for `any` of them.
+    """
     return conformity.flag_counts(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
 def daily_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export's quality, graded day by day."""
+    """The raw export's quality, graded day by day.
+
+    A load can pass the gate although single days are unusable. Days are UTC, rows without a
+    readable time come under a null day, and the counts add up to those of the report.
+    """
     return conformity.conformity_by_day(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
+def quality_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of two or more consecutive hours in which the new load would fail the gate.
+
+    Each has its start, its end and its errors per rule: what the source's owners need for finding
+    the cause.
+    """
+    return outages.find_outages(survivors(read_dataset(spark, data_dir, "bronze_transactions")))
+
+
 def conformity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History's quality by region, type and age group, with every subtotal."""
+    """History's quality by region, type and age group, with every subtotal.
+
+    It tells whether errors are spread evenly or come from one part of the traffic.
+    """
     return conformity.conformity_by_segment(read_dataset(spark, data_dir, "silver_history"))
 
 
 def gold_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of the raw rows on their way to each Gold table."""
+    """What becomes of the raw rows on their way to each Gold table.
+
+    Every row is counted once per table, under the first rule that removes it or as `used`, so an
+    auditor can get from the raw total to the published figures.
+    """
     return conformity.row_funnel(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
+def regional_risk_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's mean score, also with the rows whose lost region their sender reveals.
+
+    The regional table leaves out rows with a flagged region. If the two means agree, that is
+    harmless.
+    """
+    return region_recovery.recovered_risk(read_dataset(spark, data_dir, "silver_history"))
+
+
 def sentinel_rule_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export's conformity to each stored rule, and to all of them."""
+    """The raw export's conformity to each stored rule, and to all of them.
+
+    A newly discovered placeholder can be measured by adding a row to `sentinel_rules`, without a
+    release. The overall row has a null `rule_id`.
+    """
     raw = read_dataset(spark, data_dir, "bronze_transactions")
     return rules.rule_conformity(raw, read_dataset(spark, data_dir, "sentinel_rules"))
 
 
 def silent_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw values that become null without raising a flag."""
+    """Raw values that become null without raising a flag, such as `12,5` for an amount.
+
+    The gate counts such rows as conforming. Frequent values are candidates for a new rule.
+    """
     return profiling.cast_losses(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every raw column."""
+    """Nulls, distinct values, text lengths and the commonest value of every raw column.
+
+    This is the first look at a new source: placeholders, hot keys and pasted text stand out here.
+    """
     return profiling.column_profile(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
 def address_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses that are malformed or spelled in several ways."""
+    """Addresses that are malformed, or that occur with different case or padding.
+
+    All other jobs compare addresses exactly, so each spelling counts there as an address of its
+    own. This tells how many rows that affects.
+    """
     return profiling.spelling_variants(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export's repeated keys and how each is decided."""
+    """The raw export's repeated keys, the columns in which they disagree, and how each is decided.
+
+    Exact copies are harmless. A `tie_break` means that the source contradicted itself and that no
+    business rule could settle it.
+    """
     return duplicates.conflicts(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
 def near_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments in history that were retried within seconds."""
+    """Runs of payments with the same parties and amount, at most ten seconds from each other.
+
+    A retry gets a new second and so survives deduplication, which overstates volumes.
+    """
     return duplicates.retried_payments(read_dataset(spark, data_dir, "silver_history"))
 
 
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that repeat all the rows of an earlier one, however they are packed.
+
+    They change nothing in Silver, but they inflate the raw total and any table that is appended to.
+    """
+    return resends.find_resends(read_dataset(spark, data_dir, "bronze_deliveries"))
+
+
 def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the new load has moved from history, column by column."""
+    """How far the new load has moved from history, column by column.
+
+    A changed unit or a renamed category breaks no rule, but raises the population stability index.
+    By convention an index below 0.1 is stable, and one above 0.25 needs a look.
+    """
     load = survivors(read_dataset(spark, data_dir, "bronze_transactions"))
     return drift.population_stability(read_dataset(spark, data_dir, "silver_history"), load)
 
 
 def sampled_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate's figures, estimated from five percent of the transactions."""
+    """The gate's figures, estimated from five percent of the transactions.
+
+    It tells cheaply whether a full build is likely to pass.
+    """
     return sampling.preview_conformity(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted sample of history for checking by hand, covering every region and type."""
+    """Twenty distinct rows of history from every region and type, for checking by hand.
+
+    Rare combinations are always covered, `weight` scales findings up to the whole table, and the
+    same table always gives the same sample.
+    """
     return sampling.stratified_sample(read_dataset(spark, data_dir, "silver_history"))

@@ -1,11 +1,10 @@
 """Repeatable samples. They are drawn by hash, so order, repeats and task retries change nothing."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.grading import conforming_pct, rule_outcomes
+from txlens.functions.hashing import uniform_draw
 from txlens.operators.joins import join_on
 from txlens.operators.ranking import top_per_key
 from txlens.operators.reshape import stacked
@@ -15,18 +14,12 @@ from txlens.schema import DUPLICATE_KEY, REGION, SILVER_COLUMNS
 STRATUM = (REGION, "transaction_type")
 
 
-def _draw(columns: Sequence[str], seed: int) -> Column:
-    """A uniform number from 0 to below 1. The hash skips nulls, so their places are hashed too."""
-    hashed = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
-    return F.shiftrightunsigned(hashed, 11) / 2**53
-
-
 def preview_conformity(raw: DataFrame, fraction: float = 0.05, seed: int = 0) -> DataFrame:
     """Estimate each rule's conformity from a sample, shuffling only the sampled rows.
 
     Whole keys are sampled, so deduplication picks the same survivors as a full build would.
     """
-    sample = deduplicate(type_and_flag(raw).where(_draw(DUPLICATE_KEY, seed) < fraction))
+    sample = deduplicate(type_and_flag(raw).where(uniform_draw(DUPLICATE_KEY, seed) < fraction))
     per_rule = stacked(
         {"rule_name": F.lit(name), "sampled_rows": F.count("*"), "sampled_errors": F.count_if(flag)}
         for name, flag in rule_outcomes().items()
@@ -39,7 +32,7 @@ def stratified_sample(silver: DataFrame, per_stratum: int = 20, seed: int = 0) -
     """Up to `per_stratum` distinct rows of every region and type, weighted to stand for all."""
     rows = silver.select(*SILVER_COLUMNS).distinct()
     order = [F.col(name) for name in ("draw", *SILVER_COLUMNS)]
-    shuffled = rows.withColumn("draw", _draw(SILVER_COLUMNS, seed))
+    shuffled = rows.withColumn("draw", uniform_draw(SILVER_COLUMNS, seed))
     drawn = top_per_key(shuffled, STRATUM, order, per_stratum).select(*SILVER_COLUMNS)
     sizes = rows.groupBy(*STRATUM).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))

@@ -22,7 +22,7 @@ DEFAULT_SETTINGS = {
 
 @dataclass(frozen=True)
 class ObjectStore:
-    """An S3-compatible store behind `s3a://` URIs; needs hadoop-aws on the class path.
+    """An S3-compatible store behind `s3a://` and `s3://` URIs; needs hadoop-aws on the class path.
 
     Without keys, the connector uses its usual chain of environment variables and instance roles.
     """
@@ -41,7 +41,8 @@ class ObjectStore:
             "path.style.access": str(self.path_style).lower(),
             "connection.ssl.enabled": str(not self.endpoint.startswith("http://")).lower(),
         }
-        return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value}
+        given = {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value}
+        return {**given, "spark.hadoop.fs.s3.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem"}
 
 
 def build_session(

@@ -107,7 +107,9 @@ def data_rows(
     return split.select(*keep, *cells)
 
 
-def scan_deliveries(deliveries: DataFrame, member: str = DEFAULT_MEMBER) -> DataFrame:
+def scan_deliveries(
+    deliveries: DataFrame, member: str = DEFAULT_MEMBER, keep: Sequence[str] = ("delivery_id",)
+) -> DataFrame:
     """The raw rows of all usable deliveries, with their blocks spread evenly before parsing."""
-    blocks = unpack(deliveries.select("delivery_id", *unzip.CONTENT_COLUMNS), member)
-    return data_rows(blocks.hint("rebalance"))
+    blocks = unpack(deliveries.select(*keep, *unzip.CONTENT_COLUMNS), member)
+    return data_rows(blocks.hint("rebalance"), keep)

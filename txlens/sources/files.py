@@ -28,6 +28,16 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def contains(spark: SparkSession, folder: str, location: str) -> bool:
+    """Whether the location is this folder or lies inside it, however each of them is spelled."""
+
+    def qualified(name: str) -> str:
+        system, path = hadoop_path(spark, name)
+        return child(system.makeQualified(path).toString(), "")
+
+    return qualified(location).startswith(qualified(folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     system, path = hadoop_path(spark, folder)

@@ -21,7 +21,11 @@ def _drain_feed(spark: SparkSession, data_dir: str, kind: type[FeedJob]) -> Data
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed and flagged rows of all usable deliveries."""
+    """The typed and flagged rows of all usable deliveries.
+
+    Each delivery is appended whole and once, even across restarts. Unusable ones are quarantined
+    without stopping the stream, and nothing is deduplicated.
+    """
     job = ArchiveIngest(spark, new_folder(spark, "stream"))
     landed = read_stream(spark, dataset_path(data_dir, "bronze_deliveries"), DELIVERY_SCHEMA)
     job.start(landed).awaitTermination()
@@ -29,30 +33,53 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as maintained from the feed."""
+    """Silver as maintained from the feed.
+
+    After every batch it equals a full build over all messages so far: a fraud report replaces the
+    stored row however late it comes.
+    """
     return _drain_feed(spark, data_dir, SilverUpsert)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's conformity in each hour of arrival."""
+    """The feed's conformity in each hour of arrival.
+
+    Hours below the gate also go to an alert table, so an outage is seen while it lasts and not at
+    the next build.
+    """
     return _drain_feed(spark, data_dir, QualityWindows)
 
 
 def stream_regional_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's mean score over sliding 24-hour windows."""
+    """Each region's mean score over sliding 24-hour windows.
+
+    Windows start every six hours from midnight UTC. A late message updates the windows of its own
+    transaction time.
+    """
     return _drain_feed(spark, data_dir, RegionalRiskWindows)
 
 
 def stream_top_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each receiver's latest sale that was not later reported as fraud, and the top three."""
+    """Each receiver's latest sale that was not later reported as fraud, and the top three.
+
+    A receiver whose latest sale is withdrawn falls back to its previous one, or leaves the table.
+    """
     return _drain_feed(spark, data_dir, TopReceivers)
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's sessions of activity, with their volume and risk."""
+    """Each sender's sessions of activity, with their volume and risk.
+
+    A pause of more than half an hour ends a session. A late message can extend a session or join
+    two.
+    """
     return _drain_feed(spark, data_dir, SenderSessions)
 
 
 def stream_fraud_outflows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud messages whose receiver moved money on within an hour."""
+    """Fraud messages whose receiver moved money on within an hour.
+
+    These are the cases in which a freeze is most urgent. An alert is updated as transfers arrive,
+    whether they come before or after the fraud message.
+    """
     return _drain_feed(spark, data_dir, FraudOutflows)
