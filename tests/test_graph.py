@@ -209,13 +209,25 @@ def test_proceeds_are_spent_in_order_mixed_in_a_payment_and_never_sent_back_in_t
         payment("mixer", "shop", 3, 100.0),
     )
     assert sorted(tuples(attribution.fraud_holdings(silver))) == [
-        ("mixer", 400, 100, 300, 75, 0.25),
-        ("mule", 500, 100, 100, 0, 0.0),
-        ("shop", 100, 25, 100, 25, 0.25),
-        ("too early", 500, 0, 500, 0, 0.0),
+        ("mixer", 400, 100, 300, 75, 0, 0.25),
+        ("mule", 500, 100, 100, 0, 0, 0.0),
+        ("shop", 100, 25, 100, 25, 0, 0.25),
+        ("too early", 500, 0, 500, 0, 0, 0.0),
     ]
 
 
+def test_a_long_chain_is_followed_to_its_end_while_endless_circling_is_reported(spark):
+    hops = 2 * attribution.CIRCLING_HOPS + 3
+    rows = [payment("victim", first, 0, 100.0, "scam") for first in ("ping", "mule 0")]
+    rows += [payment(f"mule {n}", f"mule {n + 1}", n + 1, 100.0) for n in range(hops)]
+    rally = itertools.cycle([("ping", "pong"), ("pong", "ping")])
+    rows += [payment(*next(rally), second, 100.0) for second in range(1, 5_000)]
+    found = attribution.fraud_holdings(silver_table(spark, *rows))
+    assert tuples(found.where("fraud_held > 0"), "address", "fraud_held") == [(f"mule {hops}", 100)]
+    ((address, amount),) = tuples(found.where("fraud_circling > 0"), "address", "fraud_circling")
+    assert address in ("ping", "pong") and amount == 100
+
+
 def replayed_holdings(silver):
     """Play all payments in time order, with a queue of receipts for each address."""
     moments = defaultdict(Counter)
@@ -255,8 +267,8 @@ def test_holdings_match_a_replay_of_all_payments(spark, any_dir):
     expected = replayed_holdings(history(spark, any_dir))
     found = tuples(queries.fraud_amount_attribution(spark, any_dir))
     assert sorted(address for address, *_ in found) == sorted(expected)
-    for address, received, fraud_received, held, fraud_held, _ in found:
+    for address, received, fraud_received, held, fraud_held, circling, _ in found:
         exact = expected[address]
-        assert (received, held) == (exact[0], exact[2])
+        assert (received, held, circling) == (exact[0], exact[2], 0)
         for estimate, unrounded in ((fraud_received, exact[1]), (fraud_held, exact[3])):
             assert -1e-9 <= unrounded - estimate <= 1 + unrounded / 1_000

@@ -22,6 +22,9 @@ from txlens.operators.scans import Fold, scan_by_range, scan_in_one_task
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
+# Two addresses can pass the same money back and forth once per row, which no search could follow.
+CIRCLING_HOPS = 25
+
 
 def _if_sent(sent: bool, value: str) -> Column:
     return F.when(F.col("sent") == sent, F.col(value)).otherwise(0)
@@ -85,16 +88,44 @@ def _passed_on(links: DataFrame, earlier: DataFrame) -> DataFrame:
     return funded.where(F.col("proceeds") > 0)
 
 
+def _only_circles(payments: DataFrame, scratch: Scratch, waves: list[DataFrame]) -> bool:
+    """Whether the last `CIRCLING_HOPS` hops reached no new address; checked once in so many."""
+    if len(waves) <= CIRCLING_HOPS or len(waves) % CIRCLING_HOPS:
+        return False
+    recent, earlier = (
+        payments.join(scratch.together(part), "payment", "semi").select(RECEIVER).distinct()
+        for part in (waves[-CIRCLING_HOPS:], waves[:-CIRCLING_HOPS])
+    )
+    return recent.join(earlier, RECEIVER, "anti").isEmpty()
+
+
+def _proceeds(payments: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `proceeds` in each `payment` that has any, and those last seen there while `circling`."""
+    amount = F.col("amount").cast("decimal(38,2)")
+    seeds = payments.where("fraud").select("payment", amount.alias("proceeds"))
+    onward, circles = links.where(filled("next")), partial(_only_circles, payments, scratch)
+    waves = spread(seeds, onward, "payment", _passed_on, scratch, until=circles)
+    last = waves[-1].withColumnRenamed("proceeds", "circling")
+    circling = F.zeroifnull(F.sum("circling"))
+    return (
+        scratch.together(waves)
+        .unionByName(last, allowMissingColumns=True)
+        .groupBy("payment")
+        .agg((F.sum("proceeds") - circling).alias("proceeds"), circling.alias("circling"))
+    )
+
+
 def fraud_holdings(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> DataFrame:
     """Per address: what it `received` and still has `held`, and how much of each is from fraud.
 
-    Proceeds are followed in whole cents over any number of hops. `fraud_share` is their share of
-    what is held, and null for an address that holds nothing.
+    Proceeds are followed in whole cents for as long as they reach new addresses. What then still
+    goes round among the known ones is shown as `fraud_circling` where it was last received.
+    `fraud_share` is the proceeds' share of what is held, and null if nothing is.
     """
     scratch = Scratch(silver.sparkSession, "attribution")
     pooled = (
         silver.where(has_two_parties() & filled("timestamp") & is_money())
-        .groupBy(SENDER, RECEIVER, "timestamp", fraud_label().alias("fraud"))
+        .groupBy("timestamp", SENDER, RECEIVER, fraud_label().alias("fraud"))
         .agg(F.sum(to_cents()).alias("amount"))
     )
     payments = scratch.save(pooled.withColumn("payment", F.monotonically_increasing_id()))
@@ -107,13 +138,8 @@ def fraud_holdings(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> D
             max_rows=max_rows,
         )
     )
-
-    proceeds = F.col("amount").cast("decimal(38,2)").alias("proceeds")
-    seeds = payments.where("fraud").select("payment", proceeds)
-    waves = spread(seeds, links.where(filled("next")), "payment", _passed_on, scratch)
-    tainted = waves.groupBy("payment").agg(F.sum("proceeds").alias("proceeds"))
     receipts = (
-        payments.join(tainted, "payment", "left")
+        payments.join(_proceeds(payments, links, scratch), "payment", "left")
         .join(links.where(F.isnull("next")), "payment", "left")
         .groupBy(F.col(RECEIVER).alias("address"))
     )
@@ -122,6 +148,7 @@ def fraud_holdings(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> D
         "fraud_received": "proceeds",
         "held": "part",
         "fraud_held": _carried(),
+        "fraud_circling": "circling",
     }
     holdings = receipts.agg(*(money_sum(F.zeroifnull(v)).alias(name) for name, v in totals.items()))
     share = F.try_divide(F.col("fraud_held").cast("double"), F.col("held").cast("double"))

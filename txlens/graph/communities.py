@@ -17,7 +17,7 @@ from txlens.operators.ranking import first_per_key
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
-MOVES_PER_LEVEL = 2
+SWEEPS_PER_LEVEL = 4
 MIN_MODULARITY_GAIN = 0.02
 
 
@@ -28,14 +28,15 @@ def _ties(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
     return between.unionByName(heads.withColumns({"src": F.col("dst"), "weight": F.lit(0)}))
 
 
-def _sweep(state: DataFrame, ties: Partitioned, total: int, draw: int, half: int) -> DataFrame:
+def _sweep(state: DataFrame, ties: Partitioned, total: int, number: int) -> DataFrame:
     """Move one half of the vertices to the neighbouring community that gains most modularity.
 
-    Were all to move at once, neighbours would swap places for ever. `draw` decides the halves.
+    Were all to move at once, neighbours would swap places for ever. Each half has its turn, and
+    then the halves are drawn anew.
     """
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
     is_own = F.col("src") == F.col("dst")
-    moves = F.pmod(F.xxhash64(F.lit(draw), "dst"), F.lit(2)) == half
+    moves = F.pmod(F.xxhash64(F.lit(number // 2), "dst"), F.lit(2)) == number % 2
     options = (
         ties.join(join_on(state, volumes, ["community"]))
         .where(is_own | moves)
@@ -55,9 +56,8 @@ def _one_level(
     state = degrees.select("src", "degree", F.col("src").alias("community"))
     stored = scratch.save(_ties(arcs, degrees))
     with Partitioned(stored, "src") as ties:
-        for draw in range(level * MOVES_PER_LEVEL, (level + 1) * MOVES_PER_LEVEL):
-            halfway = _sweep(state, ties, total, draw, half=0)
-            state = scratch.replace(state, _sweep(halfway, ties, total, draw, half=1))
+        for number in range(level * SWEEPS_PER_LEVEL, (level + 1) * SWEEPS_PER_LEVEL):
+            state = scratch.replace(state, _sweep(state, ties, total, number))
     scratch.release(stored)
     return state.select("src", "community")
 

@@ -59,8 +59,9 @@ def spread(
     key: str,
     advance: Callable[[DataFrame, DataFrame], DataFrame],
     scratch: Scratch,
-) -> DataFrame:
-    """The seeds and all the waves that follow from them, until a wave is empty.
+    until: Callable[[list[DataFrame]], bool] = lambda waves: False,
+) -> list[DataFrame]:
+    """The seeds and the waves that follow from them, until one is empty or `until` holds.
 
     A wave has one row per `key`. `advance` makes the next one from the edges joined with this one,
     and from all waves so far. The edges are shuffled once and only the new wave is written, so the
@@ -68,6 +69,6 @@ def spread(
     """
     waves = [scratch.save(seeds)]
     with Partitioned(edges, key) as outgoing:
-        while not waves[-1].isEmpty():
+        while not (waves[-1].isEmpty() or until(waves)):
             waves.append(scratch.save(advance(outgoing.join(waves[-1]), scratch.together(waves))))
-    return scratch.together(waves)
+    return waves

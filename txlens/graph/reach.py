@@ -30,9 +30,9 @@ def hops_from_watchlist(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     seeds = listed.select("address", F.lit(0), "address").toDF("address", "hops", "nearest_listed")
     edges = pairs.where(has_two_parties()).withColumnRenamed(SENDER, "address")
-    distances = spread(seeds, edges, "address", _newly_reached, scratch)
+    waves = spread(seeds, edges, "address", _newly_reached, scratch)
     scratch.release(pairs)
-    return distances
+    return scratch.together(waves)
 
 
 def _first_receipts(payments: DataFrame, is_direct: bool) -> DataFrame:
@@ -59,7 +59,7 @@ def earliest_exposure(silver: DataFrame) -> DataFrame:
     transfers = scratch.save(moved.select("address", RECEIVER, "timestamp").distinct())
 
     seeds = _first_receipts(payments.where(is_fraud()), is_direct=True)
-    exposures = spread(seeds, transfers, "address", _exposed_earlier, scratch)
+    exposures = scratch.together(spread(seeds, transfers, "address", _exposed_earlier, scratch))
     scratch.release(transfers)
     is_direct = F.min_by("is_direct", "exposed_at").alias("is_direct")
     return exposures.groupBy("address").agg(F.min("exposed_at").alias("exposed_at"), is_direct)

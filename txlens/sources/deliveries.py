@@ -17,7 +17,8 @@ from txlens.schema import RAW_COLUMNS
 from txlens.sources import unzip
 
 DEFAULT_MEMBER = "transactions.csv"
-BLOCK_CHARS = 1 << 20
+# Parquet readers and writers hold thousands of rows at once, so a block must be small.
+BLOCK_CHARS = 32 << 10
 
 # One field after its comma: in double quotes, which double inside it, or up to the next comma.
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txlens.sources import files
 
+# With small row groups, what one busy task wrote can be read by many.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a one-machine session may leave it unset."""
@@ -41,7 +44,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a stored table."""
         path = files.child(self._folder, uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
         stored = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[stored] = path
         return stored
