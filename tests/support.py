@@ -26,6 +26,8 @@ TABLES = (
     "sentinel_rules",
 )
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 # Midnight UTC on a Thursday: the edge of an hour, a day and a week counted from the epoch.
 START = datetime(2025, 3, 6, tzinfo=timezone.utc)
 START_EPOCH = int(START.timestamp())
@@ -216,5 +218,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 
 
 def assert_matches_definition(spark: SparkSession, query, data_dir: str) -> None:
-    """The query returns what the SQL file of the same name states."""
-    assert_same_table(query(spark, data_dir), run_sql(sql_definition(query.__name__), data_dir))
+    """The query returns what the SQL file of the same name states, with a plan that can scale."""
+    result = query(spark, data_dir)
+    assert_same_table(result, run_sql(sql_definition(query.__name__), data_dir))
+    plan = plan_text(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]

@@ -92,6 +92,15 @@ def test_a_command_stores_its_table(spark, txlens, awkward_dir, tmp_path, line,
     assert_same_table(stored.select(expected.column_names), expected)
 
 
+def test_scoring_saves_an_assessment_of_all_scored_rows(spark, txlens, tmp_path):
+    assert txlens("train novelty --silver {history} --model {tmp}/m") == 0
+    outputs = "--output {tmp}/scores --assessment {tmp}/reasons.json"
+    assert txlens(f"score novelty --input {{raw}} --model {{tmp}}/m {outputs}") == 0
+    reasons = json.loads((tmp_path / "reasons.json").read_text())
+    scored = spark.read.parquet(str(tmp_path / "scores")).count()
+    assert sum(reason["rows"] for reason in reasons) == scored > 0
+
+
 def test_the_keyed_tables_can_be_read_back(spark, txlens, awkward_dir, tmp_path):
     assert txlens("merge --history {history} --input {feed} --output {tmp}/silver") == 0
     assert txlens("sale-versions --history {history} --input {feed} --output {tmp}/sales") == 0
@@ -123,7 +132,7 @@ def test_the_keyed_tables_can_be_read_back(spark, txlens, awkward_dir, tmp_path)
         (
             [
                 "train fraud --silver {history} --model {tmp}/m",
-                "score fraud --input {raw} --model {tmp}/m",
+                "score fraud --input {raw} --model {tmp}/m --assessment {tmp}/fraud.json",
             ],
             "",
         ),

@@ -119,3 +119,10 @@ def test_an_object_store_becomes_s3a_settings_without_showing_its_secret():
     keyless = ObjectStore("https://store.invalid").spark_settings()
     assert keyless["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
     assert "spark.hadoop.fs.s3a.access.key" not in keyless
+
+
+def test_an_object_store_reaches_the_writers_of_a_running_session(spark):
+    # The endpoint is made up for the test.
+    ObjectStore("https://store.invalid").attach(spark)
+    used_by_writers = spark._jsparkSession.sessionState().newHadoopConf()
+    assert used_by_writers.get("fs.s3a.endpoint") == "https://store.invalid"

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from txlens import catalog
 from txlens.functions.grading import MINIMUM_CONFORMITY
 from txlens.incremental import backfill, merge, regional, sale_versions
-from txlens.models import novelty, segments, supervised
+from txlens.models import segments
+from txlens.models.registry import MODELS, score_load
 from txlens.plans import gate, gold, intake, publish
 from txlens.plans.build import STAGES, Build, Outputs, StageNotReady
 from txlens.plans.silver import build_silver, survivors, type_and_flag
@@ -40,12 +41,6 @@ _STREAMS = {
     "outflows": (FraudOutflows, FEED_SCHEMA),
 }
 _MERGED_TABLES = {"merge": merge.merged_silver, "sale-versions": sale_versions.sale_versions}
-_MODELS = {
-    "fraud": (supervised.train_fraud_classifier, supervised.score_fraud),
-    "risk-score": (supervised.train_score_estimator, supervised.estimate_scores),
-    "anomaly": (supervised.train_anomaly_labeller, supervised.label_anomalies),
-    "novelty": (novelty.train_novelty, novelty.rank_by_novelty),
-}
 
 _TABLE = "a Parquet location, which has a slash, or a registered name"
 _OPTIONS = {
@@ -78,10 +73,11 @@ _OPTIONS = {
     "--forget-after": {"help": "such as '3 days': how long the counting jobs remember message ids"},
     "--root": {"required": True, "help": "the --output of the job that keeps the table"},
     "--model": {"required": True, "help": "the folder of the saved model; a new one for training"},
+    "--assessment": {"help": "a JSON file for how the model did on this load"},
     "--train": {"action": "store_true", "help": "fit and save the model first"},
     "--data": {"required": True, "help": "the folder that holds each table as NAME.parquet"},
     "job": {"choices": list(_STREAMS)},
-    "target": {"choices": list(_MODELS)},
+    "target": {"choices": list(MODELS)},
     "keeper": {"choices": [*_MERGED_TABLES, *_STREAMS]},
     "query": {"help": "one of the names that `txlens list` shows"},
 }
@@ -233,16 +229,15 @@ def _export(spark, args):
 @_command("train", "target", "--silver", "--model")
 def _train(spark, args):
     """Train a model on Silver and save it."""
-    train, _ = _MODELS[args.target]
-    train(read_table(spark, args.silver), args.model)
+    MODELS[args.target].train(read_table(spark, args.silver), args.model)
 
 
-@_command("score", "target", *_BRONZE, "--model", "--output")
+@_command("score", "target", *_BRONZE, "--model", "--output", "--assessment")
 def _score(spark, args):
     """Clean raw transactions and score them with a saved model."""
-    _, score = _MODELS[args.target]
     output = _replaceable_output(spark, args)
-    write_table(score(survivors(_bronze(spark, args).rows()), args.model), output)
+    load = survivors(_bronze(spark, args).rows())
+    score_load(MODELS[args.target], load, args.model, output, args.assessment)
 
 
 @_command("segments", "--silver", "--model", "--train", "--output")
@@ -262,9 +257,11 @@ def _query(spark, args):
     write_table(catalog.find_query(args.query)(spark, args.data), output)
 
 
-def _print_queries() -> None:
-    for name, query in catalog.named_queries().items():
-        print(name, textwrap.indent(inspect.getdoc(query), "    "), "", sep="\n")
+def _query_list() -> str:
+    return "".join(
+        f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}\n\n"
+        for name, query in catalog.named_queries().items()
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -284,7 +281,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        _print_queries()
+        print(_query_list(), end="")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("txlens").setLevel(logging.INFO)

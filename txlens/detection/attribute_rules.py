@@ -53,7 +53,7 @@ def fraud_rules(
     nulls = sum(F.isnull(name).cast("int") for name in ATTRIBUTES)
     is_rule = (F.col("free") == nulls) & (F.col("free") < len(ATTRIBUTES))
 
-    # Products of counts are compared as decimals, which neither round nor overflow.
+    # Products of counts are compared as decimals, which are exact and do not overflow.
     observed = F.col("fraud_rows").cast("decimal(19,0)") * all_rows
     expected = F.col("row_count").cast("decimal(19,0)") * all_fraud
     is_strong = (expected > 0) & (observed * min_lift.denominator >= expected * min_lift.numerator)

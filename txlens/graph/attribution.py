@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txlens.functions.numbers import is_money, money_sum, to_cents
 from txlens.functions.predicates import filled, fraud_label, has_two_parties
-from txlens.graph.network import spread
+from txlens.graph.network import Waves, spread
 from txlens.operators.busy_keys import MAX_ROWS_IN_ONE_TASK, by_key_size
 from txlens.operators.reshape import both_sides
 from txlens.operators.scans import Fold, scan_by_range, scan_in_one_task
@@ -88,30 +88,26 @@ def _passed_on(links: DataFrame, earlier: DataFrame) -> DataFrame:
     return funded.where(F.col("proceeds") > 0)
 
 
-def _only_circles(payments: DataFrame, scratch: Scratch, waves: list[DataFrame]) -> bool:
+def _only_circles(payments: DataFrame, waves: Waves) -> bool:
     """Whether the last `CIRCLING_HOPS` hops reached no new address; checked once in so many."""
-    if len(waves) <= CIRCLING_HOPS or len(waves) % CIRCLING_HOPS:
+    if waves.last_hop == 0 or waves.last_hop % CIRCLING_HOPS:
         return False
-    recent, earlier = (
-        payments.join(scratch.together(part), "payment", "semi").select(RECEIVER).distinct()
-        for part in (waves[-CIRCLING_HOPS:], waves[:-CIRCLING_HOPS])
-    )
-    return recent.join(earlier, RECEIVER, "anti").isEmpty()
+    receipts = payments.join(waves.rows, "payment")
+    reached = receipts.groupBy(RECEIVER).agg(F.min("hops").alias("first_hop"))
+    return reached.where(F.col("first_hop") > waves.last_hop - CIRCLING_HOPS).isEmpty()
 
 
-def _proceeds(payments: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def _proceeds(payments: DataFrame, links: DataFrame) -> DataFrame:
     """The `proceeds` in each `payment` that has any, and those last seen there while `circling`."""
     amount = F.col("amount").cast("decimal(38,2)")
     seeds = payments.where("fraud").select("payment", amount.alias("proceeds"))
-    onward, circles = links.where(filled("next")), partial(_only_circles, payments, scratch)
-    waves = spread(seeds, onward, "payment", _passed_on, scratch, until=circles)
-    last = waves[-1].withColumnRenamed("proceeds", "circling")
-    circling = F.zeroifnull(F.sum("circling"))
-    return (
-        scratch.together(waves)
-        .unionByName(last, allowMissingColumns=True)
-        .groupBy("payment")
-        .agg((F.sum("proceeds") - circling).alias("proceeds"), circling.alias("circling"))
+    onward = links.where(filled("next"))
+    waves = spread(seeds, onward, "payment", _passed_on, until=partial(_only_circles, payments))
+    # The last wave is empty unless the search ended on circling money.
+    is_last = F.col("hops") == waves.last_hop
+    return waves.rows.groupBy("payment").agg(
+        F.sum(F.when(~is_last, F.col("proceeds"))).alias("proceeds"),
+        F.sum(F.when(is_last, F.col("proceeds"))).alias("circling"),
     )
 
 
@@ -119,7 +115,7 @@ def fraud_holdings(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> D
     """Per address: what it `received` and still has `held`, and how much of each is from fraud.
 
     Proceeds are followed in whole cents for as long as they reach new addresses. What then still
-    goes round among the known ones is shown as `fraud_circling` where it was last received.
+    moves among the known ones is shown as `fraud_circling` where it was last received.
     `fraud_share` is the proceeds' share of what is held, and null if nothing is.
     """
     scratch = Scratch(silver.sparkSession, "attribution")
@@ -139,7 +135,7 @@ def fraud_holdings(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> D
         )
     )
     receipts = (
-        payments.join(_proceeds(payments, links, scratch), "payment", "left")
+        payments.join(_proceeds(payments, links), "payment", "left")
         .join(links.where(F.isnull("next")), "payment", "left")
         .groupBy(F.col(RECEIVER).alias("address"))
     )

@@ -1,5 +1,6 @@
 """Edge tables, `src` to `dst`, and the steps that the graph jobs share."""
 
+import itertools
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -12,6 +13,9 @@ from txlens.operators.reshape import stacked
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
+# Beyond this many, the stored waves are merged, so that listing them stays cheap.
+_MAX_WAVE_TABLES = 12
+
 
 class Network(NamedTuple):
     """`vertices` pairs each `address` with an `id`; `edges` join ids."""
@@ -53,22 +57,36 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(arcs, *edges.drop("src", "dst").columns)
 
 
+class Waves(NamedTuple):
+    """The `rows` of all waves so far, each with its `hops` from the seeds, up to `last_hop`."""
+
+    rows: DataFrame
+    last_hop: int
+
+
 def spread(
     seeds: DataFrame,
     edges: DataFrame,
     key: str,
     advance: Callable[[DataFrame, DataFrame], DataFrame],
-    scratch: Scratch,
-    until: Callable[[list[DataFrame]], bool] = lambda waves: False,
-) -> list[DataFrame]:
+    until: Callable[[Waves], bool] = lambda waves: False,
+) -> Waves:
     """The seeds and the waves that follow from them, until one is empty or `until` holds.
 
     A wave has one row per `key`. `advance` makes the next one from the edges joined with this one,
-    and from all waves so far. The edges are shuffled once and only the new wave is written, so the
-    long tail of a search is cheap.
+    and from the rows of all waves so far. The edges are shuffled once and a step writes only its
+    own wave, so the long tail of a search is cheap.
     """
-    waves = [scratch.save(seeds)]
+    scratch = Scratch(seeds.sparkSession, "waves")
+    saved = [scratch.save(seeds.withColumn("hops", F.lit(0)))]
     with Partitioned(edges, key) as outgoing:
-        while not (waves[-1].isEmpty() or until(waves)):
-            waves.append(scratch.save(advance(outgoing.join(waves[-1]), scratch.together(waves))))
-    return waves
+        for hop in itertools.count():
+            front, waves = saved[-1], Waves(scratch.together(saved), hop)
+            if front.isEmpty() or until(waves):
+                return waves
+            following = advance(outgoing.join(front), waves.rows.drop("hops"))
+            saved.append(scratch.save(following.withColumn("hops", F.lit(hop + 1))))
+            if len(saved) > _MAX_WAVE_TABLES:
+                *older, newest = saved
+                saved = [scratch.save(scratch.together(older)), newest]
+                scratch.release(*older)

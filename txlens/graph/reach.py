@@ -13,7 +13,7 @@ from txlens.sources.scratch import Scratch
 
 
 def _newly_reached(followed: DataFrame, reached: DataFrame) -> DataFrame:
-    nearest = followed.groupBy(RECEIVER).agg(F.min("hops") + 1, F.min("nearest_listed"))
+    nearest = followed.groupBy(RECEIVER).agg(F.min("nearest_listed"))
     return nearest.toDF(*reached.columns).join(reached, "address", "anti")
 
 
@@ -28,11 +28,11 @@ def hops_from_watchlist(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
     parties = both_sides(pairs).select("address").distinct().select("address", normal)
     listed = join_on(parties, watchlist.select(normal).distinct(), ["normal"], "semi")
 
-    seeds = listed.select("address", F.lit(0), "address").toDF("address", "hops", "nearest_listed")
+    seeds = listed.select("address", F.col("address").alias("nearest_listed"))
     edges = pairs.where(has_two_parties()).withColumnRenamed(SENDER, "address")
-    waves = spread(seeds, edges, "address", _newly_reached, scratch)
+    waves = spread(seeds, edges, "address", _newly_reached)
     scratch.release(pairs)
-    return scratch.together(waves)
+    return waves.rows.select("address", "hops", "nearest_listed")
 
 
 def _first_receipts(payments: DataFrame, is_direct: bool) -> DataFrame:
@@ -59,7 +59,7 @@ def earliest_exposure(silver: DataFrame) -> DataFrame:
     transfers = scratch.save(moved.select("address", RECEIVER, "timestamp").distinct())
 
     seeds = _first_receipts(payments.where(is_fraud()), is_direct=True)
-    exposures = scratch.together(spread(seeds, transfers, "address", _exposed_earlier, scratch))
+    exposures = spread(seeds, transfers, "address", _exposed_earlier).rows
     scratch.release(transfers)
     is_direct = F.min_by("is_direct", "exposed_at").alias("is_direct")
     return exposures.groupBy("address").agg(F.min("exposed_at").alias("exposed_at"), is_direct)

@@ -106,3 +106,12 @@ def rank_by_novelty(load: DataFrame, model_path: str) -> DataFrame:
     ranked = with_position(scored, [F.desc("outlier_score"), *map(F.col, IDENTITY)], "outlier_rank")
     scratch.release(scored)
     return ranked
+
+
+def reason_summary(ranked: DataFrame) -> DataFrame:
+    """For each `main_reason`: its transactions, their mean score and their best rank."""
+    return ranked.groupBy("main_reason").agg(
+        F.count("*").alias("rows"),
+        F.avg("outlier_score").alias("mean_score"),
+        F.min("outlier_rank").alias("best_rank"),
+    )

@@ -1,34 +1,24 @@
 """The models over a data folder. Models, scores and reports go to the shared folder."""
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from txlens.models import novelty, segments, supervised
+from txlens.models import novelty, segments
+from txlens.models.registry import MODELS, Model, score_load
 from txlens.plans.silver import survivors
 from txlens.sources import files
 from txlens.sources.scratch import materialize, new_folder
-from txlens.sources.tables import overwrite_table, read_dataset
-
-log = logging.getLogger(__name__)
+from txlens.sources.tables import read_dataset
 
 
 def _new_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return survivors(read_dataset(spark, data_dir, "bronze_transactions"))
 
 
-def _train_and_score(
-    spark: SparkSession, data_dir: str, train: Callable, score: Callable, assess: Callable
-) -> DataFrame:
+def _train_and_score(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     root = new_folder(spark, "model")
-    model_path, report_path = files.child(root, "model"), files.child(root, "report")
-    train(read_dataset(spark, data_dir, "silver_history"), model_path)
-    scores = score(_new_load(spark, data_dir), model_path)
-    stored = overwrite_table(scores, files.child(root, "scores"))
-    assess(stored).write.json(report_path, ignoreNullFields=False)
-    log.info("the model's quality on the new load is reported at %s", report_path)
-    return stored
+    saved, scores, report = (files.child(root, name) for name in ("model", "scores", "report.json"))
+    model.train(read_dataset(spark, data_dir, "silver_history"), saved)
+    return score_load(model, _new_load(spark, data_dir), saved, scores, report)
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +27,7 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Fraud reports come late. The model learns from history what fraud looks like before anyone has
     judged it, and its quality on the new load is saved beside it.
     """
-    steps = supervised.train_fraud_classifier, supervised.score_fraud, supervised.fraud_quality
-    return _train_and_score(spark, data_dir, *steps)
+    return _train_and_score(spark, data_dir, MODELS["fraud"])
 
 
 def risk_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +35,7 @@ def risk_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Known scores stay as they are and serve to measure the error. `needs_estimate` marks the others.
     """
-    steps = supervised.train_score_estimator, supervised.estimate_scores, supervised.score_error
-    return _train_and_score(spark, data_dir, *steps)
+    return _train_and_score(spark, data_dir, MODELS["risk-score"])
 
 
 def anomaly_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +43,7 @@ def anomaly_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It fills missing labels, and a confident disagreement marks a given label as doubtful.
     """
-    train, score = supervised.train_anomaly_labeller, supervised.label_anomalies
-    return _train_and_score(spark, data_dir, train, score, supervised.label_confusion)
+    return _train_and_score(spark, data_dir, MODELS["anomaly"])
 
 
 def sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txlens.functions.predicates import any_flag
 from txlens.functions.times import utc_day
 from txlens.schema import FLAGS, SILVER_COLUMNS
+from txlens.session import ObjectStore
 from txlens.sources.tables import clustered, route_rows
 
 
@@ -14,12 +15,15 @@ def with_event_day(silver: DataFrame) -> DataFrame:
     return silver.select(*SILVER_COLUMNS, utc_day("timestamp").alias("event_day"))
 
 
-def publish_named(silver: DataFrame, uri: str, name: str) -> DataFrame:
+def publish_named(
+    silver: DataFrame, uri: str, name: str, store: ObjectStore | None = None
+) -> DataFrame:
     """Overwrite the table at `uri`, one folder per day, register it, and read it by its name.
 
-    An object store's endpoint and credentials come from the session (see `ObjectStore`), so they
-    never reach the catalog.
+    An object store's endpoint and credentials go to the session and never reach the catalog.
     """
+    if store:
+        store.attach(silver.sparkSession)
     catalog = silver.sparkSession.catalog
     # Replacing a managed table would delete its files, and a view would shadow the new table.
     if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":

@@ -44,6 +44,12 @@ class ObjectStore:
         given = {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value}
         return {**given, "spark.hadoop.fs.s3.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem"}
 
+    def attach(self, spark: SparkSession) -> None:
+        """Use this store in a session that is already running, before its buckets are opened."""
+        configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        for name, value in self.spark_settings().items():
+            configuration.set(name.removeprefix("spark.hadoop."), value)
+
 
 def build_session(
     app_name: str = "txlens",
@@ -52,4 +58,7 @@ def build_session(
 ) -> SparkSession:
     """Get or start a session. The master and its resources are left to `spark-submit`."""
     chosen = {**DEFAULT_SETTINGS, **(store.spark_settings() if store else {}), **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    if store:
+        store.attach(spark)
+    return spark
