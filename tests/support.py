@@ -64,7 +64,7 @@ SILVER_DEFAULTS = {
 def local_session(warehouse: Path) -> SparkSession:
     """A session in a zone with daylight saving and a half-hour offset; no result may show it."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[8]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",

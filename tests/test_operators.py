@@ -85,6 +85,15 @@ def test_a_partitioned_table_joins_without_being_shuffled_again(spark, min_shard
     assert (max(tasks.values()) < 1_500) == (min_shard_rows == 100)
 
 
+def test_a_small_partitioned_table_is_not_reshuffled_to_match_an_aggregate(spark):
+    rows = spark.range(9_000).select((F.col("id") % 500).alias("key"), "id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        with Partitioned(rows, "key") as table:
+            joined = table.join(rows.where("id < 700").groupBy("key").count())
+            assert "Exchange" not in plan_text(joined).partition("InMemoryTableScan")[0]
+            assert joined.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_trailing_aggregates_equal_a_sliding_frame(events):
     value, ordered = F.col("value"), Window.partitionBy("key").orderBy("tick")
     actual = with_trailing(

@@ -76,6 +76,22 @@ def test_a_lookup_by_time_finds_every_match_and_filters_the_scan(spark, tmp_path
     assert "In(_day," in plan_text(found).partition("PushedFilters")[2]
 
 
+def test_a_lookup_skips_the_days_between_an_old_straggler_and_recent_rows(spark, tmp_path):
+    size, per_day = 400_000, 4_000
+    time = F.timestamp_seconds(F.floor(F.col("id") / per_day) * 86_400)
+    filler = F.sha2(F.col("id").cast("string"), 512)
+    rows = spark.range(size, numPartitions=1).withColumns({"time": time, "filler": filler})
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], "time")
+    table.commit(0, rows)
+
+    probe = rows.where(F.col("id").isin([day * per_day for day in (0, *range(88, 100))]))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(probe, ["id", "time"])
+        assert len(found.collect()) == 13
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < size / 2
+
+
 def test_changes_replace_their_rows_and_other_days_stay(spark, tmp_path):
     time = F.when(F.col("id") > 0, F.timestamp_seconds(F.col("id") * 20_000))
     rows = spark.range(40).withColumns({"time": time, "changed": F.lit(False)})

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def normal_address(column: str) -> Column:
     """The address without surrounding spaces and with ASCII letters, only, in lower case."""
     trimmed = F.trim(column)
-    is_ascii = F.octet_length(column) == F.length(column)
     lowered = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii, F.lower(trimmed)).otherwise(lowered)
+    return F.when(trimmed.rlike("[A-Z]"), lowered).otherwise(trimmed)
 
 
 def is_well_formed(column: str) -> Column:

@@ -35,15 +35,17 @@ def _shares(edges: DataFrame) -> DataFrame:
     senders = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
     share = DAMPING * (F.col("weight") / F.col("sent"))
     passing = join_on(edges, senders, ["src"]).select("src", "dst", share.alias("share"))
-    # A loop that passes nothing keeps a sender in the state even if nobody pays it.
+    # A loop that passes nothing brings a sender's own value to the next step.
     return passing.union(senders.select("src", "src", F.lit(0.0)))
 
 
 def _step(state: DataFrame, shares: Partitioned) -> DataFrame:
-    value, gain = (F.sum(F.col(name) * F.col("share")) for name in ("value", "gain"))
+    """The next values, and the gains of the senders, which alone can change any later value."""
+    value = 1 + F.sum(F.col("value") * F.col("share"))
+    gain = value - F.max(F.when(F.col("src") == F.col("dst"), F.col("value")))
     # The state leaves one step partitioned as the next needs it, so broadcasting it gains nothing.
     passed = shares.join(state.hint("merge"))
-    return passed.groupBy("dst").agg(1 + value, gain).toDF("src", "value", "gain")
+    return passed.groupBy("dst").agg(value, gain).toDF("src", "value", "gain")
 
 
 def _is_unsettled(vertices: int, error: float) -> Column:

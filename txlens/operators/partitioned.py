@@ -2,16 +2,16 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SHARD_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
+_MIN_PARTITION_ROWS = 50_000
 
 
-def _shards_of_hot_keys(rows: DataFrame, key: str, min_shard_rows: int) -> dict:
+def _shards_of_hot_keys(rows: DataFrame, key: str, total: int, min_shard_rows: int) -> dict:
     """The number of shards for each key that needs several; there are `MAX_HOT_KEYS` at most."""
-    total = rows.count()
     shard_rows = max(min_shard_rows, math.ceil(total / MAX_HOT_KEYS))
     if total <= shard_rows:
         return {}
@@ -19,6 +19,15 @@ def _shards_of_hot_keys(rows: DataFrame, key: str, min_shard_rows: int) -> dict:
     return {value: math.ceil(count / shard_rows) for value, count in hot.collect()}
 
 
+def _fewer_partitions(spark: SparkSession, total: int) -> int | None:
+    """A partition count for a table that is too small for the session's; None for any other.
+
+    Spark never merges cached partitions, so each would be a task in every step.
+    """
+    enough = max(total // _MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
+    return enough if enough < int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 class Partitioned:
     """Rows that are shuffled by their key once, so that each join moves only its other side.
 
@@ -27,12 +36,15 @@ class Partitioned:
     """
 
     def __init__(self, rows: DataFrame, key: str, min_shard_rows: int = MIN_SHARD_ROWS):
+        total = rows.count()
         self._key = key
-        self._hot = _shards_of_hot_keys(rows, key, min_shard_rows)
+        self._hot = _shards_of_hot_keys(rows, key, total, min_shard_rows)
         self._join_keys = [key, "_shard"] if self._hot else [key]
         if self._hot:
             rows = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), self._shards()))
-        self._rows = rows.repartition(*self._join_keys).sortWithinPartitions(*self._join_keys)
+        self._partitions = _fewer_partitions(rows.sparkSession, total)
+        layout = [self._partitions, *self._join_keys] if self._partitions else self._join_keys
+        self._rows = rows.repartition(*layout).sortWithinPartitions(*self._join_keys)
 
     def __enter__(self) -> "Partitioned":
         # Spark relies on the partitioning of a cached table only once the cache is filled.
@@ -46,6 +58,9 @@ class Partitioned:
         """The inner join with a table that has one row per key."""
         if self._hot:
             other = other.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shards() - 1)))
+        if self._partitions:
+            # Otherwise Spark reshuffles the cached rows to match the side with more partitions.
+            other = other.coalesce(self._partitions)
         return self._rows.join(other, self._join_keys).drop("_shard")
 
     def _shards(self) -> Column:

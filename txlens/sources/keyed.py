@@ -17,7 +17,7 @@ from txlens.functions.times import DAY, time_cell
 from txlens.operators.joins import join_on
 from txlens.operators.ranking import first_per_key
 from txlens.sources import files
-from txlens.sources.tables import empty_table, write_table
+from txlens.sources.tables import SMALL_ROW_GROUPS, empty_table
 
 # Set this column to true on a committed row to take its key out of the table.
 DELETED = "_deleted"
@@ -132,7 +132,7 @@ class KeyedTable:
         stored = rows.withColumns(marks).select(columns)
         if self.time_column:
             stored = stored.sortWithinPartitions("_day")
-        write_table(stored, self._location(folder))
+        stored.write.options(**SMALL_ROW_GROUPS).parquet(self._location(folder), mode="overwrite")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("_commit")])

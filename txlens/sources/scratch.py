@@ -11,9 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from txlens.sources import files
-
-# With small row groups, what one busy task wrote can be read by many.
-_ROW_GROUP_BYTES = 8 << 20
+from txlens.sources.tables import SMALL_ROW_GROUPS
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +42,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a stored table."""
         path = files.child(self._folder, uuid.uuid4().hex)
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
         stored = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[stored] = path
         return stored

@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 
 from txlens.sources import files
 
+# Parquet skips and splits files by row group. Small ones let a filter pass over most of a sorted
+# file, and let many tasks read what one busy task wrote.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
+
 
 class InvalidInput(ValueError):
     """A job's input lacks columns or rows."""
