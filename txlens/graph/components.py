@@ -12,7 +12,7 @@ from txlens.sources.scratch import Scratch
 
 # Trimming is repeated while a pass leaves no more than this share of the edges.
 _TRIM_AGAIN_BELOW = 0.9
-_STEPS_PER_SAVE = 3
+_STEPS_PER_SAVE = 2
 
 
 def connected_components(edges: DataFrame, scratch: Scratch, level: int = 0) -> DataFrame:
