@@ -70,3 +70,16 @@ def delivered_rows(data_dir: str) -> pa.Table:
     """`delivery_id`, `landed_at` and the raw columns of every data line."""
     rows = [row for reading in read_deliveries(data_dir) for row in reading.rows]
     return arrow_table(rows, StructType([*DELIVERY_SCHEMA[:2], *RAW_SCHEMA]))
+
+
+def resends(data_dir: str) -> list[tuple]:
+    """Id and time of each repeated delivery, id and time of its original, and its row count."""
+    first, found = {}, []
+    usable = (reading for reading in read_deliveries(data_dir) if reading.status == "ok")
+    landings = [(r.delivery["landed_at"], r.delivery["delivery_id"], r.rows) for r in usable]
+    for time, number, rows in sorted(landings):
+        content = sorted(repr([row[name] for name in RAW_COLUMNS]) for row in rows)
+        original = first.setdefault(tuple(content), (number, time))
+        if original != (number, time):
+            found.append((number, time, *original, len(rows)))
+    return sorted(found)

@@ -6,7 +6,7 @@ import zipfile
 import pyarrow as pa
 import pytest
 
-from tests.plain_deliveries import delivered_rows, read_deliveries
+from tests.plain_deliveries import delivered_rows, read_deliveries, resends
 from tests.support import (
     RAW_DEFAULTS,
     arrow_table,
@@ -147,15 +147,7 @@ def test_good_deliveries_load_while_poor_ones_are_quarantined(spark, tmp_path):
 
 
 def test_resends_match_a_comparison_of_all_rows(spark, data_dir):
-    first, expected = {}, []
-    usable = (reading for reading in read_deliveries(data_dir) if reading.status == "ok")
-    landings = [(r.delivery["landed_at"], r.delivery["delivery_id"], r.rows) for r in usable]
-    for time, number, rows in sorted(landings):
-        content = sorted(repr([row[name] for name in RAW_COLUMNS]) for row in rows)
-        original = first.setdefault(tuple(content), (number, time))
-        if original != (number, time):
-            expected.append((number, time, *original, len(rows)))
-    assert sorted(tuples(resent_deliveries(spark, data_dir))) == sorted(expected)
+    assert sorted(tuples(resent_deliveries(spark, data_dir))) == resends(data_dir)
 
 
 def test_a_resend_is_known_by_its_rows_and_not_by_its_packaging(spark):
