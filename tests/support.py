@@ -3,7 +3,6 @@
 import io
 import math
 import zipfile
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from txlens.definitions import sql_definition
 from txlens.schema import FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
-from txlens.session import build_session
+from txlens.session import build_session, session_settings
 
 TABLES = (
     "bronze_transactions",
@@ -77,21 +76,6 @@ def local_session(warehouse: Path) -> SparkSession:
     return session
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def at(seconds: float) -> datetime:
     """The instant that lies `seconds` after `START`."""
     return START + timedelta(seconds=seconds)

@@ -63,16 +63,21 @@ def completed_at(spark: SparkSession, table: str) -> int | None:
     return modified_at(spark, child(table, _SUCCESS_MARKER))
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write one small UTF-8 file under exactly this name, replacing its earlier content."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small file under exactly this name, replacing its earlier content."""
     system, path = hadoop_path(spark, location)
     stream = system.create(path, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """`write_bytes` for UTF-8 text."""
+    write_bytes(spark, location, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small UTF-8 file."""
     system, path = hadoop_path(spark, location)

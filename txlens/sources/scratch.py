@@ -5,14 +5,24 @@ whether it may be broadcast. Results are lazy and may still read these tables, s
 a job stay behind; give the shared folder an expiry policy.
 """
 
+import functools
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlens.session import session_settings
 from txlens.sources import files
 from txlens.sources.tables import SMALL_ROW_GROUPS
 
+# Nothing reads a write's shuffle files again, yet Spark would keep them until a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@functools.cache
+def _one_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="txlens-")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a one-machine session may leave it unset."""
@@ -20,10 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="txlens-"))
-    return context.getCheckpointDir()
+    return _one_machine_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -42,7 +51,8 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a stored table."""
         path = files.child(self._folder, uuid.uuid4().hex)
-        rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
+        with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
         stored = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[stored] = path
         return stored
