@@ -3,8 +3,12 @@
 One Zstandard dictionary is built from good texts and one from bad texts. A text compresses better
 with the dictionary of the kind that it resembles. The difference of its two compressed sizes, over
 their sum, is turned into a probability by a curve fitted on texts that the dictionaries never saw.
+
+A long text soon becomes its own best dictionary, which would blur the difference. Every text is
+therefore compressed in blocks of about a kilobyte, all of which count alike.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -13,12 +17,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from txlens.llm.arrays import owners_of
 from txlens.llm.documents import whole_text
 from txlens.llm.training import Sample, SampleBound, calibrate, labelled_sample
 from txlens.llm.workers import sliced_udf
 
 SAMPLE_BOUND = SampleBound(rows=4_000, text_bytes=16 << 20)
 DICTIONARY_BYTES = 512 << 10
+_BLOCK_BYTES = 1024
 _LEVEL = 3
 _FOLDS = 3
 
@@ -50,8 +56,14 @@ class _Dictionaries:
 
     def margins(self, texts: Sequence[bytes]) -> np.ndarray:
         """From -1 to 1: how much smaller each text gets with the good dictionary than the bad."""
-        good, bad = (np.array([len(c.compress(t)) for t in texts]) for c in self._compressors)
-        return (bad - good) / (bad + good)
+        counts = [math.ceil(len(text) / _BLOCK_BYTES) or 1 for text in texts]
+        blocks = [
+            text[number * len(text) // count : (number + 1) * len(text) // count]
+            for text, count in zip(texts, counts)
+            for number in range(count)
+        ]
+        good, bad = (np.array([len(c.compress(b)) for b in blocks]) for c in self._compressors)
+        return np.bincount(owners_of(np.array(counts, int)), (bad - good) / (bad + good)) / counts
 
 
 class QualityModel:
