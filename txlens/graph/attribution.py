@@ -7,7 +7,6 @@ runs forwards, and the link table is at most twice as long as the list of paymen
 """
 
 from collections.abc import Callable
-from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +14,17 @@ from pyspark.sql import functions as F
 
 from txlens.functions.numbers import is_money, money_sum, to_cents
 from txlens.functions.predicates import filled, fraud_label, has_two_parties
-from txlens.graph.network import Waves, spread
 from txlens.operators.busy_keys import MAX_ROWS_IN_ONE_TASK, by_key_size
+from txlens.operators.joins import join_on
 from txlens.operators.reshape import both_sides
 from txlens.operators.scans import Fold, scan_by_range, scan_in_one_task
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
-# Two addresses can pass the same money back and forth once per row, which no search could follow.
-CIRCLING_HOPS = 25
+# Shares are decimals, so that their sums do not depend on the order of the rows.
+_SHARE, _AMOUNT = "decimal(19,18)", "decimal(20,2)"
+# The source that stands for all fraudulent payments; its share of proceeds is 1.
+_FRAUD = -1
 
 
 def _if_sent(sent: bool, value: str) -> Column:
@@ -49,7 +50,7 @@ def _queue_positions(sides: DataFrame, scan: Callable[..., DataFrame]) -> DataFr
 
 
 def _funding_links(sides: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
-    """Which `part` of the `whole` of each `payment` funds which honest `next` payment.
+    """Which `part` of each `payment` goes into the `whole` of which honest `next` payment.
 
     A null `next` marks the part that is still held. Walking an address's queue backwards, the
     stretch between two neighbouring ends belongs to the first receipt and the first payment that
@@ -72,51 +73,59 @@ def _funding_links(sides: DataFrame, scan: Callable[..., DataFrame]) -> DataFram
         F.col("source.payment").alias("payment"),
         F.col("target.payment").alias("next"),
         (F.col("until") - F.col("ends")).alias("part"),
-        F.col("source.amount").alias("whole"),
+        F.col("target.amount").alias("whole"),
+        F.col("source.fraud").alias("from_fraud"),
     )
 
 
-def _carried() -> Column:
-    """The proceeds in a part of a payment, rounded down to cents."""
-    cents = F.call_function("div", F.col("proceeds") * F.col("part") * 100, F.col("whole"))
-    return cents * Decimal("0.01")
+def _collected(terms: DataFrame) -> DataFrame:
+    """One term per payment and source, with the payment's number of `unknown` sources."""
+    summed = terms.groupBy("payment", "source").agg(F.sum("share").cast(_SHARE).alias("share"))
+    counts = summed.groupBy("payment").agg(F.count_if(F.col("source") != _FRAUD).alias("unknown"))
+    return join_on(summed, counts, ["payment"])
 
 
-def _passed_on(links: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The proceeds that reach each next payment in one more hop."""
-    funded = links.groupBy("next").agg(money_sum(_carried())).toDF(*earlier.columns)
-    return funded.where(F.col("proceeds") > 0)
+def _substituted(terms: DataFrame) -> DataFrame:
+    """Replace each source that has at most one unknown source itself by its own terms.
 
+    That never lengthens a sum, and it halves every unbranched run of payments. A source without
+    terms is clean and drops out. A solved payment stays only while an unsolved one names it.
+    """
+    unknown, is_known = F.col("unknown"), F.col("source") == _FRAUD
+    own = ["payment", "source", "share"]
+    unsolved = terms.where(unknown > 0).select(own)
+    named = unsolved.select(F.col("source").alias("payment")).distinct()
+    still_needed = join_on(terms.where(unknown == 0).select(own), named, ["payment"], "semi")
 
-def _only_circles(payments: DataFrame, waves: Waves) -> bool:
-    """Whether the last `CIRCLING_HOPS` hops reached no new address; checked once in so many."""
-    if waves.last_hop == 0 or waves.last_hop % CIRCLING_HOPS:
-        return False
-    receipts = payments.join(waves.rows, "payment")
-    reached = receipts.groupBy(RECEIVER).agg(F.min("hops").alias("first_hop"))
-    return reached.where(F.col("first_hop") > waves.last_hop - CIRCLING_HOPS).isEmpty()
+    mixed = terms.where(unknown > 1).select("payment", "payment", F.lit(1).cast(_SHARE)).distinct()
+    stand_ins = terms.where(unknown <= 1).select(own).union(mixed).toDF("source", "via", "factor")
+    share = (F.col("share") * F.col("factor")).cast(_SHARE)
+    replaced = join_on(unsolved.where(~is_known), stand_ins, ["source"])
+    kept = unsolved.where(is_known).union(still_needed)
+    return kept.union(replaced.select("payment", "via", share))
 
 
-def _proceeds(payments: DataFrame, links: DataFrame) -> DataFrame:
-    """The `proceeds` in each `payment` that has any, and those last seen there while `circling`."""
-    amount = F.col("amount").cast("decimal(38,2)")
-    seeds = payments.where("fraud").select("payment", amount.alias("proceeds"))
-    onward = links.where(filled("next"))
-    waves = spread(seeds, onward, "payment", _passed_on, until=partial(_only_circles, payments))
-    # The last wave is empty unless the search ended on circling money.
-    is_last = F.col("hops") == waves.last_hop
-    return waves.rows.groupBy("payment").agg(
-        F.sum(F.when(~is_last, F.col("proceeds"))).alias("proceeds"),
-        F.sum(F.when(is_last, F.col("proceeds"))).alias("circling"),
-    )
+def _fraud_shares(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `share` of proceeds in each honest `payment` that has any.
+
+    A payment's share is a sum of terms, each a `share` of that of an earlier payment, its `source`.
+    Links run forwards in time, so every step solves at least the earliest payments that are left.
+    """
+    source = F.when(F.col("from_fraud"), _FRAUD).otherwise(F.col("payment"))
+    share = (F.col("part").cast(_AMOUNT) / F.col("whole").cast(_AMOUNT)).cast(_SHARE)
+    terms = links.where(filled("next")).select("next", source, share)
+    steps = [scratch.save(_collected(terms.toDF("payment", "source", "share")))]
+    while not steps[-1].where(F.col("unknown") > 0).isEmpty():
+        steps.append(scratch.save(_collected(_substituted(steps[-1]))))
+    solved = scratch.together(steps).where(F.col("unknown") == 0)
+    return solved.select("payment", "share").distinct()
 
 
 def fraud_holdings(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> DataFrame:
     """Per address: what it `received` and still has `held`, and how much of each is from fraud.
 
-    Proceeds are followed in whole cents for as long as they reach new addresses. What then still
-    moves among the known ones is shown as `fraud_circling` where it was last received.
-    `fraud_share` is the proceeds' share of what is held, and null if nothing is.
+    Proceeds are followed over any number of payments, and only an address's totals are rounded to
+    cents. `fraud_share` is the proceeds' share of what is held, and null if nothing is.
     """
     scratch = Scratch(silver.sparkSession, "attribution")
     pooled = (
@@ -135,17 +144,18 @@ def fraud_holdings(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> D
         )
     )
     receipts = (
-        payments.join(_proceeds(payments, links), "payment", "left")
+        payments.join(_fraud_shares(links, scratch), "payment", "left")
         .join(links.where(F.isnull("next")), "payment", "left")
         .groupBy(F.col(RECEIVER).alias("address"))
     )
+    proceeds = F.when(F.col("fraud"), F.lit(1).cast(_SHARE)).otherwise(F.col("share"))
+    amount, left = F.col("amount").cast(_AMOUNT), F.col("part").cast(_AMOUNT)
     totals = {
-        "received": "amount",
-        "fraud_received": "proceeds",
-        "held": "part",
-        "fraud_held": _carried(),
-        "fraud_circling": "circling",
+        "received": amount,
+        "fraud_received": amount * proceeds,
+        "held": left,
+        "fraud_held": left * proceeds,
     }
-    holdings = receipts.agg(*(money_sum(F.zeroifnull(v)).alias(name) for name, v in totals.items()))
+    holdings = receipts.agg(*(F.zeroifnull(money_sum(v)).alias(name) for name, v in totals.items()))
     share = F.try_divide(F.col("fraud_held").cast("double"), F.col("held").cast("double"))
     return holdings.withColumn("fraud_share", share)

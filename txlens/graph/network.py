@@ -13,8 +13,8 @@ from txlens.operators.reshape import stacked
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
-# Beyond this many, the stored waves are merged, so that listing them stays cheap.
-_MAX_WAVE_TABLES = 12
+# So many stored tables of equally many waves are merged into one, so that listing them stays cheap.
+_WAVES_PER_MERGE = 16
 
 
 class Network(NamedTuple):
@@ -57,36 +57,40 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(arcs, *edges.drop("src", "dst").columns)
 
 
-class Waves(NamedTuple):
-    """The `rows` of all waves so far, each with its `hops` from the seeds, up to `last_hop`."""
-
-    rows: DataFrame
-    last_hop: int
-
-
 def spread(
     seeds: DataFrame,
     edges: DataFrame,
     key: str,
-    advance: Callable[[DataFrame, DataFrame], DataFrame],
-    until: Callable[[Waves], bool] = lambda waves: False,
-) -> Waves:
-    """The seeds and the waves that follow from them, until one is empty or `until` holds.
-
-    A wave has one row per `key`. `advance` makes the next one from the edges joined with this one,
-    and from the rows of all waves so far. The edges are shuffled once and a step writes only its
-    own wave, so the long tail of a search is cheap.
+    offer: Callable[[DataFrame], DataFrame],
+    measure: str = "hops",
+) -> DataFrame:
+    """The seeds and all waves that follow from them, each row with its `hops` from the seeds.
+
+    `offer` turns the edges joined with a wave into one row per `key`. The next wave holds those
+    whose `measure` is lower than in every earlier row of their key. The edges are shuffled once,
+    and earlier rows only where they meet an offer, so the long tail of a search moves few rows.
     """
     scratch = Scratch(seeds.sparkSession, "waves")
-    saved = [scratch.save(seeds.withColumn("hops", F.lit(0)))]
+    front, earlier = scratch.save(seeds.withColumn("hops", F.lit(0))), []
     with Partitioned(edges, key) as outgoing:
-        for hop in itertools.count():
-            front, waves = saved[-1], Waves(scratch.together(saved), hop)
-            if front.isEmpty() or until(waves):
-                return waves
-            following = advance(outgoing.join(front), waves.rows.drop("hops"))
-            saved.append(scratch.save(following.withColumn("hops", F.lit(hop + 1))))
-            if len(saved) > _MAX_WAVE_TABLES:
-                *older, newest = saved
-                saved = [scratch.save(scratch.together(older)), newest]
-                scratch.release(*older)
+        for hop in itertools.count(1):
+            earlier.append(front)
+            reached = scratch.together(earlier)
+            if front.isEmpty():
+                return reached
+            # Stored, the offers have a size on which Spark can decide to broadcast them.
+            offers = scratch.save(offer(outgoing.join(front)).withColumn("hops", F.lit(hop)))
+            rivals = join_on(reached.select(key, measure), offers.select(key), [key], "semi")
+            beaten = F.col("known") <= F.col(measure)
+            better = join_on(offers, rivals.toDF(key, "known"), [key], "anti", beaten)
+            front = scratch.replace(offers, better)
+            _merge_newest(earlier, hop, scratch)
+
+
+def _merge_newest(tables: list[DataFrame], waves: int, scratch: Scratch) -> None:
+    """Merge like the digits of a counter, so that a row is rewritten once per digit at most."""
+    while waves % _WAVES_PER_MERGE == 0:
+        newest = tables[-_WAVES_PER_MERGE:]
+        tables[-_WAVES_PER_MERGE:] = [scratch.save(scratch.together(newest))]
+        scratch.release(*newest)
+        waves //= _WAVES_PER_MERGE

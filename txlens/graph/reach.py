@@ -12,9 +12,8 @@ from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
 
-def _newly_reached(followed: DataFrame, reached: DataFrame) -> DataFrame:
-    nearest = followed.groupBy(RECEIVER).agg(F.min("nearest_listed"))
-    return nearest.toDF(*reached.columns).join(reached, "address", "anti")
+def _nearest_listed(followed: DataFrame) -> DataFrame:
+    return followed.groupBy(RECEIVER).agg(F.min("nearest_listed")).toDF("address", "nearest_listed")
 
 
 def hops_from_watchlist(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -30,9 +29,9 @@ def hops_from_watchlist(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     seeds = listed.select("address", F.col("address").alias("nearest_listed"))
     edges = pairs.where(has_two_parties()).withColumnRenamed(SENDER, "address")
-    waves = spread(seeds, edges, "address", _newly_reached)
+    waves = spread(seeds, edges, "address", _nearest_listed)
     scratch.release(pairs)
-    return waves.rows.select("address", "hops", "nearest_listed")
+    return waves.select("address", "hops", "nearest_listed")
 
 
 def _first_receipts(payments: DataFrame, is_direct: bool) -> DataFrame:
@@ -40,11 +39,9 @@ def _first_receipts(payments: DataFrame, is_direct: bool) -> DataFrame:
     return first.toDF("address", "exposed_at", "is_direct")
 
 
-def _exposed_earlier(followed: DataFrame, exposures: DataFrame) -> DataFrame:
+def _passed_on(followed: DataFrame) -> DataFrame:
     later_transfers = followed.where(F.col("timestamp") > F.col("exposed_at"))
-    offers = _first_receipts(later_transfers, is_direct=False)
-    known = exposures.select("address", F.col("exposed_at").alias("known"))
-    return join_on(offers, known, ["address"], "anti", F.col("known") <= F.col("exposed_at"))
+    return _first_receipts(later_transfers, is_direct=False)
 
 
 def earliest_exposure(silver: DataFrame) -> DataFrame:
@@ -59,7 +56,7 @@ def earliest_exposure(silver: DataFrame) -> DataFrame:
     transfers = scratch.save(moved.select("address", RECEIVER, "timestamp").distinct())
 
     seeds = _first_receipts(payments.where(is_fraud()), is_direct=True)
-    exposures = spread(seeds, transfers, "address", _exposed_earlier).rows
+    exposures = spread(seeds, transfers, "address", _passed_on, measure="exposed_at")
     scratch.release(transfers)
     is_direct = F.min_by("is_direct", "exposed_at").alias("is_direct")
     return exposures.groupBy("address").agg(F.min("exposed_at").alias("exposed_at"), is_direct)
