@@ -8,17 +8,20 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.executions import executions
 from tests.support import (
     assert_matches_definition,
     assert_same_table,
     payment,
     records,
+    session_settings,
     silver_table,
     tuples,
     values,
 )
-from txlens.graph import attribution, chains, communities, components, queries, rank
+from txlens.graph import attribution, chains, communities, components, queries, rank, reach
 from txlens.schema import FRAUD_TYPES
 from txlens.sources.scratch import Scratch
 from txlens.sources.tables import read_dataset
@@ -56,6 +59,37 @@ def modularity(edges, community):
     return inside / len(edges) - sum((v / 2 / len(edges)) ** 2 for v in volumes.values())
 
 
+def plain_louvain(edges):
+    """One vertex at a time until none moves, level after level."""
+    ties = defaultdict(Counter)
+    for a, b in edges:
+        ties[a][b] += 1
+        ties[b][a] += 1
+    home, volume, moved = {v: v for v in ties}, {v: ties[v].total() for v in ties}, True
+    while moved:
+        moved = False
+        for vertex, partners in ties.items():
+            pull, degree, old = Counter({home[vertex]: 0}), partners.total(), home[vertex]
+            for partner, weight in partners.items():
+                pull[home[partner]] += weight * (partner != vertex)
+            volume[old] -= degree
+            home[vertex] = max(pull, key=lambda c: pull[c] * 2 * len(edges) - degree * volume[c])
+            volume[home[vertex]] += degree
+            moved |= home[vertex] != old
+    if len(set(home.values())) == len(home):
+        return home
+    above = plain_louvain([(home[a], home[b]) for a, b in edges])
+    return {vertex: above[community] for vertex, community in home.items()}
+
+
+@pytest.fixture
+def saved(monkeypatch):
+    """The working tables that jobs have written so far."""
+    tables, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda own, rows: tables.append(rows) or save(own, rows))
+    return tables
+
+
 @pytest.mark.parametrize(
     "query", [queries.payment_triangles, queries.fraud_funds_trace, queries.forwarding_chains]
 )
@@ -99,9 +133,8 @@ def test_circles_joined_by_one_way_bridges_stay_apart(spark):
 @pytest.mark.parametrize(
     ("job", "kind"), [(components.rings, "scam"), (components.circular_groups, "sale")]
 )
-def test_a_very_long_circle_takes_few_steps(spark, monkeypatch, job, kind):
-    size, saved, save = 3_000, [], Scratch.save
-    monkeypatch.setattr(Scratch, "save", lambda own, rows: saved.append(rows) or save(own, rows))
+def test_a_very_long_circle_takes_few_steps(spark, saved, job, kind):
+    size = 3_000
     circle = (payment(f"{n:04}", f"{(n + 1) % size:04}", kind=kind) for n in range(size))
     groups = job(silver_table(spark, *circle)).drop("address")
     assert tuples(groups) == [("0000", size, size)] * size
@@ -134,6 +167,20 @@ def test_hops_are_those_of_a_breadth_first_search(spark, any_dir):
     assert sorted(found) == sorted(expected.values())
 
 
+def test_the_tail_of_a_search_shuffles_only_its_frontier(spark):
+    def rows_shuffled(tail: int) -> int:
+        crowd = [payment("listed", f"fan {n}") for n in range(5_000)]
+        chain = [payment(f"fan {-n}", f"fan {-n - 1}") for n in range(tail)]
+        listed = spark.range(1).select(F.lit("listed").alias("address"))
+        with executions(spark) as ran:
+            found = reach.hops_from_watchlist(silver_table(spark, *crowd, *chain), listed)
+        assert sorted(values(found, "hops")) == [0, *[1] * 5_000, *range(2, tail + 2)]
+        return ran.rows_shuffled
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert rows_shuffled(17) - rows_shuffled(1) < 200
+
+
 def solved_ranks(silver):
     edges = [row for row in payments(silver, "amount") if row[2] and 0 < row[2] < math.inf]
     index = {a: n for n, a in enumerate({end for edge in edges for end in edge[:2]})}
@@ -196,7 +243,8 @@ def test_communities_cover_the_network_and_report_their_own_payments(spark, any_
             "fraud_share": np.mean([kind in FRAUD_TYPES for *_, kind in own]),
         }
     if len(rows) > 5_000:
-        assert modularity([row[:2] for row in rows], community) > 0.4
+        edges = [row[:2] for row in rows]
+        assert modularity(edges, community) > modularity(edges, plain_louvain(edges)) - 0.015
 
 
 def test_proceeds_are_spent_in_order_mixed_in_a_payment_and_never_sent_back_in_time(spark):
@@ -209,23 +257,29 @@ def test_proceeds_are_spent_in_order_mixed_in_a_payment_and_never_sent_back_in_t
         payment("mixer", "shop", 3, 100.0),
     )
     assert sorted(tuples(attribution.fraud_holdings(silver))) == [
-        ("mixer", 400, 100, 300, 75, 0, 0.25),
-        ("mule", 500, 100, 100, 0, 0, 0.0),
-        ("shop", 100, 25, 100, 25, 0, 0.25),
-        ("too early", 500, 0, 500, 0, 0, 0.0),
+        ("mixer", 400, 100, 300, 75, 0.25),
+        ("mule", 500, 100, 100, 0, 0.0),
+        ("shop", 100, 25, 100, 25, 0.25),
+        ("too early", 500, 0, 500, 0, 0.0),
     ]
 
 
-def test_a_long_chain_is_followed_to_its_end_while_endless_circling_is_reported(spark):
-    hops = 2 * attribution.CIRCLING_HOPS + 3
-    rows = [payment("victim", first, 0, 100.0, "scam") for first in ("ping", "mule 0")]
-    rows += [payment(f"mule {n}", f"mule {n + 1}", n + 1, 100.0) for n in range(hops)]
+def test_proceeds_are_followed_through_a_long_rally_in_few_steps(spark, saved):
     rally = itertools.cycle([("ping", "pong"), ("pong", "ping")])
-    rows += [payment(*next(rally), second, 100.0) for second in range(1, 5_000)]
+    rows = [payment(*next(rally), second, 100.0) for second in range(1, 5_001)]
+    rows += [payment("victim", "ping", 0, 100.0, "scam"), payment("ping", "cashout", 9_000, 100.0)]
     found = attribution.fraud_holdings(silver_table(spark, *rows))
-    assert tuples(found.where("fraud_held > 0"), "address", "fraud_held") == [(f"mule {hops}", 100)]
-    ((address, amount),) = tuples(found.where("fraud_circling > 0"), "address", "fraud_circling")
-    assert address in ("ping", "pong") and amount == 100
+    assert tuples(found.where("held > 0")) == [("cashout", 100, 100, 100, 100, 1.0)]
+    assert len(saved) < 20
+
+
+def test_proceeds_are_conserved_however_they_are_mixed(spark):
+    chance, mules = random.Random(3), [f"mule {n}" for n in range(8)]
+    rows = [payment("victim", mule, 0, 1.0, "scam") for mule in mules]
+    for second in range(1, 60):
+        rows.append(payment(*chance.sample(mules, 2), second, chance.randrange(1, 999) / 100))
+    held = values(attribution.fraud_holdings(silver_table(spark, *rows)), "fraud_held")
+    assert abs(sum(held) - len(mules)) <= Decimal("0.005") * len(mules)
 
 
 def replayed_holdings(silver):
@@ -267,8 +321,8 @@ def test_holdings_match_a_replay_of_all_payments(spark, any_dir):
     expected = replayed_holdings(history(spark, any_dir))
     found = tuples(queries.fraud_amount_attribution(spark, any_dir))
     assert sorted(address for address, *_ in found) == sorted(expected)
-    for address, received, fraud_received, held, fraud_held, circling, _ in found:
+    for address, received, fraud_received, held, fraud_held, _ in found:
         exact = expected[address]
-        assert (received, held, circling) == (exact[0], exact[2], 0)
-        for estimate, unrounded in ((fraud_received, exact[1]), (fraud_held, exact[3])):
-            assert -1e-9 <= unrounded - estimate <= 1 + unrounded / 1_000
+        assert (received, held) == (exact[0], exact[2])
+        for rounded, unrounded in ((fraud_received, exact[1]), (fraud_held, exact[3])):
+            assert abs(unrounded - rounded) <= Decimal("0.00501")

@@ -5,20 +5,36 @@ community for its size, so an exchange does not swallow the network as it would
 propagation.
 """
 
-from pyspark.sql import DataFrame
+import itertools
+from decimal import Decimal
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from txlens.functions.hashing import uniform_draw
 from txlens.functions.numbers import finite, mean_score
 from txlens.functions.predicates import has_two_parties, is_fraud
-from txlens.graph.network import both_ways, relabel, with_labels
+from txlens.graph.network import both_ways, number_addresses, relabel, with_labels
 from txlens.operators.joins import join_on
 from txlens.operators.partitioned import Partitioned
-from txlens.operators.ranking import first_per_key
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
-SWEEPS_PER_LEVEL = 4
-MIN_MODULARITY_GAIN = 0.02
+# Were all vertices to move at once, neighbours would swap places for ever.
+_MOVING_SHARE = 0.55
+
+
+class _Assessment(NamedTuple):
+    """A division of the vertices, with each one's `wish` for a community.
+
+    `merit` is the modularity, scaled and shifted to an exact whole number. `restless` counts the
+    vertices that would gain by moving.
+    """
+
+    state: DataFrame
+    merit: Decimal
+    restless: int
 
 
 def _ties(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
@@ -28,43 +44,59 @@ def _ties(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
     return between.unionByName(heads.withColumns({"src": F.col("dst"), "weight": F.lit(0)}))
 
 
-def _sweep(state: DataFrame, ties: Partitioned, total: int, number: int) -> DataFrame:
-    """Move one half of the vertices to the neighbouring community that gains most modularity.
-
-    Were all to move at once, neighbours would swap places for ever. Each half has its turn, and
-    then the halves are drawn anew.
-    """
+def _assessed(state: DataFrame, ties: Partitioned, total: int, scratch: Scratch) -> _Assessment:
+    """Measure a division, and find the neighbouring community in which each vertex gains most."""
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    is_own = F.col("src") == F.col("dst")
-    moves = F.pmod(F.xxhash64(F.lit(number // 2), "dst"), F.lit(2)) == number % 2
     options = (
         ties.join(join_on(state, volumes, ["community"]))
-        .where(is_own | moves)
         .groupBy("dst", "dst_degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.max(is_own).alias("is_home"))
+        .agg(F.sum("weight").alias("weight"), F.max(F.col("src") == F.col("dst")).alias("is_home"))
     )
+    weight, degree = (F.col(name).cast("decimal(18,0)") for name in ("weight", "dst_degree"))
     others = F.col("volume") - F.when(F.col("is_home"), F.col("dst_degree")).otherwise(0)
-    gain = F.col("weight") - F.col("dst_degree") * (others / total)
-    best = first_per_key(options, ["dst"], [gain.desc(), F.desc("is_home"), F.asc("community")])
-    return best.select("dst", "dst_degree", "community").toDF("src", "degree", "community")
+    gain = weight * total - degree * others
 
+    def at_home(value: Column) -> Column:
+        return F.max(F.when(F.col("is_home"), value))
 
-def _one_level(
-    arcs: DataFrame, degrees: DataFrame, total: int, level: int, scratch: Scratch
-) -> DataFrame:
-    """The `community` that each vertex, `src`, has joined after a few sweeps."""
-    state = degrees.select("src", "degree", F.col("src").alias("community"))
+    vertices = options.groupBy(F.col("dst").alias("src"), F.col("dst_degree").alias("degree")).agg(
+        at_home(F.col("community")).alias("community"),
+        at_home(gain).alias("gain"),
+        F.max_by("community", F.struct(gain, "is_home", "community")).alias("wish"),
+    )
+    totals, restless = Observation(), F.count_if(F.col("wish") != F.col("community"))
+    observed = vertices.observe(totals, F.sum("gain").alias("merit"), restless.alias("restless"))
+    return _Assessment(scratch.save(observed.drop("gain")), **totals.get)
+
+
+def _one_level(arcs: DataFrame, total: int, scratch: Scratch) -> DataFrame | None:
+    """The `community` of each vertex, `src`, once sweeps stop raising modularity.
+
+    None if no vertex can gain. A sweep moves a random part of the restless vertices, and is undone
+    if they spoil each other's gains. Until one succeeds, it is tried again with fewer of them.
+    """
+    degrees = arcs.groupBy("src").agg(F.sum("weight").alias("degree"))
     stored = scratch.save(_ties(arcs, degrees))
     with Partitioned(stored, "src") as ties:
-        for number in range(level * SWEEPS_PER_LEVEL, (level + 1) * SWEEPS_PER_LEVEL):
-            state = scratch.replace(state, _sweep(state, ties, total, number))
+        singletons = degrees.withColumn("community", F.col("src"))
+        best = alone = _assessed(singletons, ties, total, scratch)
+        share = _MOVING_SHARE
+        for seed in itertools.count():
+            if not best.restless:
+                break
+            moves = uniform_draw(["src"], seed) < max(share, 1 / best.restless)
+            community = F.when(moves, F.col("wish")).otherwise(F.col("community"))
+            tried = _assessed(best.state.withColumn("community", community), ties, total, scratch)
+            if tried.merit > best.merit:
+                scratch.release(best.state)
+                best = tried
+                continue
+            scratch.release(tried.state)
+            if best is not alone:
+                break
+            share /= 2
     scratch.release(stored)
-    return state.select("src", "community")
-
-
-def _degrees(arcs: DataFrame) -> DataFrame:
-    loop = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
-    return arcs.groupBy("src").agg(F.sum("weight").alias("degree"), F.sum(loop).alias("inside"))
+    return None if best is alone else best.state.select("src", "community")
 
 
 def _summed(arcs: DataFrame) -> DataFrame:
@@ -72,31 +104,20 @@ def _summed(arcs: DataFrame) -> DataFrame:
 
 
 def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `community` of each `vertex` of an undirected graph with a `weight` on each edge.
+    """The `community` of each vertex, `id`, of an undirected graph with a `weight` on each edge.
 
-    After a few sweeps each community becomes one vertex of a smaller graph. That repeats until a
-    level adds little modularity.
+    Once a level has settled, each community becomes one vertex of a smaller graph. That repeats
+    until no two communities gain by merging.
     """
     arcs = scratch.save(_summed(both_ways(edges)))
-    total = arcs.agg(F.sum("weight")).first()[0] or 1
-    modularity = F.sum(F.col("inside") / total - F.pow(F.col("degree") / total, 2))
-    levels, reached = [], -1.0
-    while True:
-        degrees = scratch.save(_degrees(arcs))
-        earlier, reached = reached, degrees.agg(modularity).first()[0] or 0.0
-        if reached < earlier + MIN_MODULARITY_GAIN:
-            break
-        levels.append(_one_level(arcs, degrees, total, len(levels), scratch))
-        arcs = scratch.replace(arcs, _summed(relabel(arcs, levels[-1])))
-        scratch.release(degrees)
-    scratch.release(arcs, degrees)
-
-    # Simultaneous moves can overshoot, and a level that lost modularity is left out.
-    *lower, result = levels[:-1] if reached < earlier and len(levels) > 1 else levels
-    for level in reversed(lower):
-        linked = join_on(level.toDF("vertex", "via"), result.toDF("via", "top"), ["via"])
-        result = linked.drop("via")
-    return result.toDF("vertex", "community")
+    (total,) = arcs.agg(F.sum("weight")).first()
+    found = scratch.save(arcs.select("src", "src").toDF("id", "community").distinct())
+    while total and (level := _one_level(arcs, total, scratch)) is not None:
+        merged = join_on(found.toDF("id", "src"), level, ["src"])
+        found = scratch.replace(found, merged.drop("src"))
+        arcs = scratch.replace(arcs, _summed(relabel(arcs, level)))
+    scratch.release(arcs)
+    return found
 
 
 def trading_communities(silver: DataFrame) -> DataFrame:
@@ -107,19 +128,15 @@ def trading_communities(silver: DataFrame) -> DataFrame:
     members, their mean finite risk score and their share of fraud.
     """
     scratch = Scratch(silver.sparkSession, "communities")
-    # Hashes are a fifth of the size to shuffle. Two addresses with one hash only share a community.
-    vertices = {"src": F.xxhash64(SENDER), "dst": F.xxhash64(RECEIVER)}
-    payments = silver.where(has_two_parties()).withColumns(vertices)
-    edges = payments.select("src", "dst", F.lit(1).alias("weight"))
-    found = scratch.save(find_communities(edges, scratch))
-    addresses = payments.select(F.explode(F.array(SENDER, RECEIVER)).alias("address")).distinct()
-    named = addresses.withColumn("vertex", F.xxhash64("address")).join(found, "vertex")
-    members = scratch.save(named.drop("vertex"))
+    payments = silver.where(has_two_parties())
+    links = payments.groupBy(SENDER, RECEIVER).agg(F.count("*").alias("weight"))
+    vertices, edges = number_addresses(links, scratch)
+    members = scratch.save(vertices.join(find_communities(edges, scratch), "id").drop("id"))
 
     involved = F.explode(F.array_distinct(F.array("src_label", "dst_label")))
     share = {"internal_share": F.col("src_label") == F.col("dst_label"), "fraud_share": is_fraud()}
     figures = (
-        with_labels(payments, found)
+        with_labels(payments.withColumnsRenamed({SENDER: "src", RECEIVER: "dst"}), members)
         .withColumn("community", involved)
         .groupBy("community")
         .agg(

@@ -1,19 +1,19 @@
 """Loops of transfers between three addresses, the smallest pattern for layering money."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.numbers import is_positive
 from txlens.functions.predicates import has_two_parties, has_type
 from txlens.graph.network import with_labels
 from txlens.operators.joins import join_on
+from txlens.operators.reshape import stacked
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
 
 def _busier_partners(legs: DataFrame, own: str, partner: str) -> DataFrame:
-    totals = F.map_from_entries(F.collect_list(F.struct(partner, "total")))
-    return legs.groupBy(own).agg(totals)
+    return legs.groupBy(own).agg(F.collect_list(partner))
 
 
 def transfer_loops(silver: DataFrame) -> DataFrame:
@@ -28,21 +28,29 @@ def transfer_loops(silver: DataFrame) -> DataFrame:
     summed = transfers.groupBy(SENDER, RECEIVER).agg(F.sum("amount"))
     totals = scratch.save(summed.toDF("src", "dst", "total"))
     degrees = totals.select(F.explode(F.array("src", "dst")).alias("end")).groupBy("end").count()
+    busyness = F.struct("count", F.monotonically_increasing_id().alias("id")).alias("busyness")
+    ends = scratch.save(degrees.select("end", busyness))
+    numbered = with_labels(totals, ends).select(
+        F.col("src").alias("address"),
+        "total",
+        F.col("src_label.id").alias("src"),
+        F.col("dst_label.id").alias("dst"),
+        (F.col("src_label") < F.col("dst_label")).alias("upward"),
+    )
+    legs = scratch.save(numbered)
+    scratch.release(totals, ends)
 
-    def busyness(end: str) -> Column:
-        return F.struct(F.col(f"{end}_label").alias("legs"), F.col(end).alias("address"))
-
-    upward = (busyness("src") < busyness("dst")).alias("upward")
-    legs = scratch.replace(totals, with_labels(totals, degrees).select(*totals.columns, upward))
     payees = _busier_partners(legs.where("upward"), "src", "dst").toDF("dst", "payees")
     payers = _busier_partners(legs.where("not upward"), "dst", "src").toDF("src", "payers")
-    third = F.explode(F.array_intersect(F.map_keys("payees"), F.map_keys("payers")))
-    loops = join_on(join_on(legs, payees, ["dst"]), payers, ["src"]).withColumn("third", third)
-
-    ring = ["src", "dst", "third"]
+    flanked = join_on(join_on(legs.select("src", "dst"), payees, ["dst"]), payers, ["src"])
+    closed = flanked.withColumn("third", F.explode(F.array_intersect("payees", "payers")))
+    loops = closed.select(F.array("src", "dst", "third").alias("loop"))
+
+    # Addresses and amounts are looked up only for the legs of the loops that were found.
+    loop = F.col("loop")
+    sides = stacked({"side": F.lit(n), "src": loop[n], "dst": loop[(n + 1) % 3]} for n in range(3))
+    named = join_on(loops.select(loop, sides), legs, ["src", "dst"])
+    ring = [F.max(F.when(F.col("side") == side, F.col("address"))) for side in range(3)]
     from_lowest = F.least(*(F.array(*ring[start:], *ring[:start]) for start in range(3)))
-    other_legs = (F.col(partners)[F.col("third")] for partners in ("payees", "payers"))
-    return loops.select(
-        *(from_lowest[place].alias(f"address_{letter}") for place, letter in enumerate("abc")),
-        F.least("total", *other_legs).alias("loop_amount"),
-    )
+    addresses = (from_lowest[n].alias(f"address_{letter}") for n, letter in enumerate("abc"))
+    return named.groupBy(loop).agg(*addresses, F.min("total").alias("loop_amount")).drop("loop")
