@@ -42,7 +42,7 @@ def test_fraud_probabilities_beat_the_base_rate_on_the_new_load(spark, sample_di
     assert area >= 0.8
     assert error < ((base_rate - scored.is_fraud) ** 2).mean()
     report = supervised.fraud_quality(scores).first()
-    assert (report.area_under_roc, report.mean_squared_error) == pytest.approx((area, error), 0.01)
+    assert (report.area_under_roc, report.mean_squared_error) == pytest.approx((area, error))
 
 
 def test_estimated_scores_beat_the_training_mean_on_the_new_load(spark, sample_dir):
@@ -146,3 +146,29 @@ def test_a_payment_is_measured_against_its_own_senders_habits(spark, tmp_path):
     ranked = novelty.rank_by_novelty(survivors(raw_table(spark, *large)), str(tmp_path))
     first = ranked.where(F.col("outlier_rank") == 1)
     assert tuples(first, "sending_address", "main_reason") == [("saver", "amount")]
+
+
+@pytest.fixture
+def rare_prefix_history(spark):
+    """100,000 honest payments from two prefixes, and one sender's 40 scams from a third."""
+    usual = silver_table(spark, {}, {"sending_address": "other", "ip_prefix": 10.2})
+    rare = silver_table(spark, *[payment("steady", "shop", kind="scam") | {"ip_prefix": 77.7}] * 40)
+    return usual.select("*", F.explode(F.array_repeat(F.lit(0), 50_000))).drop("col").union(rare)
+
+
+def test_a_rare_but_usual_prefix_is_no_surprise(spark, rare_prefix_history, tmp_path):
+    novelty.train_novelty(rare_prefix_history, str(tmp_path))
+    cells = [{"ip_prefix": p, "timestamp": str(n)} for n, p in enumerate(["77.7", "10.1", "5.5"])]
+    load = survivors(raw_table(spark, *({"sending_address": "steady", **row} for row in cells)))
+    ranked = novelty.rank_by_novelty(load, str(tmp_path)).orderBy("timestamp_unix")
+    usual, switched, unheard_of = values(ranked, "outlier_score")
+    assert usual < 0.1 and 3 < switched < unheard_of
+
+
+def test_a_rare_prefix_seen_only_on_fraud_is_suspect(spark, rare_prefix_history, tmp_path):
+    supervised.train_fraud_classifier(rare_prefix_history, str(tmp_path / "model"))
+    arriving = [{"ip_prefix": "5.5", "timestamp": "0"}, {"ip_prefix": "77.7"}]
+    load = survivors(raw_table(spark, *arriving))
+    scored = supervised.score_fraud(load, str(tmp_path / "model")).orderBy("timestamp_unix")
+    unseen, rare = values(scored, "fraud_probability")
+    assert unseen < 0.1 and rare > 0.5

@@ -7,11 +7,10 @@ from collections.abc import Mapping
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import Classifier
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txlens.sources.scratch import Scratch
 from txlens.sources.tables import require_rows
 
 
@@ -33,8 +32,8 @@ BEHAVIOUR = {
 WITH_TYPE = {**BEHAVIOUR, "transaction_type": "transaction_type"}
 WITH_SCORE = {**WITH_TYPE, "risk_score": "if(abs(risk_score) < 1e3, floor(risk_score / 2.5), null)"}
 
-# Rarer categories get no weight of their own. This also bounds a model's size on any data.
-MIN_CATEGORY_SHARE = 0.0005
+# Every category, however rare, is hashed to one of this many weights, which bounds a model's size.
+HASHED_FEATURES = 1 << 16
 
 
 def category(name: str, expression: str) -> str:
@@ -47,17 +46,6 @@ def category_array(predictors: Mapping[str, str]) -> str:
     return f"array({', '.join(category(*predictor) for predictor in predictors.items())})"
 
 
-def common_categories(examples: DataFrame) -> dict[str, float]:
-    """The share of the total `weight` that each of the `categories` has, rare ones aside.
-
-    A predictor has at most one over `MIN_CATEGORY_SHARE` common categories, so few are fetched.
-    """
-    share = F.sum("weight") / examples.agg(F.sum("weight")).scalar()
-    cells = examples.select(F.explode("categories").alias("category"), "weight")
-    shares = cells.groupBy("category").agg(share.alias("share"))
-    return dict(sorted(shares.where(F.col("share") >= MIN_CATEGORY_SHARE).collect()))
-
-
 def _weighted_examples(
     labelled: DataFrame, predictors: Mapping[str, str], per_label: bool
 ) -> DataFrame:
@@ -78,22 +66,19 @@ def _weighted_examples(
 def train_and_save(
     labelled: DataFrame, predictors: Mapping[str, str], estimator: Estimator, model_path: str
 ) -> None:
-    """Fit an estimator to the column `label` on one-hot categories, and save the whole pipeline.
+    """Fit an estimator to the column `label` on hashed categories, and save the whole pipeline.
 
     All rows count, but they are scanned once: the estimator iterates over their weighted
     combinations, whose number levels off however long the history grows. `model_path` must be new,
     so that a model in use is never replaced.
     """
-    scratch = Scratch(labelled.sparkSession, "examples")
-    combinations = _weighted_examples(labelled, predictors, isinstance(estimator, Classifier))
-    examples = require_rows(scratch.save(combinations))
-    vocabulary = list(common_categories(examples))
-    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "features")
-    model = estimator.fit(one_hot.transform(examples), {estimator.weightCol: "weight"})
-    scratch.release(examples)
+    per_label = isinstance(estimator, Classifier)
+    examples = _weighted_examples(require_rows(labelled), predictors, per_label)
+    hashing = HashingTF(numFeatures=HASHED_FEATURES, inputCol="categories", outputCol="features")
+    model = estimator.fit(hashing.transform(examples), {estimator.weightCol: "weight"})
 
     statement = f"SELECT *, {category_array(predictors)} AS categories FROM __THIS__"
-    pipeline = PipelineModel([SQLTransformer(statement=statement), one_hot, model])
+    pipeline = PipelineModel([SQLTransformer(statement=statement), hashing, model])
     pipeline.save(model_path)
 
 

@@ -5,72 +5,71 @@ sender, whose own habits are blended with everyone's. One more term adds how far
 payments in that hour exceed its usual rate.
 """
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.predicates import filled
 from txlens.functions.times import HOUR, time_cell
-from txlens.models.features import BEHAVIOUR, MIN_CATEGORY_SHARE, category, common_categories
-from txlens.operators.busy_keys import by_key_size
+from txlens.models.features import BEHAVIOUR, category
 from txlens.operators.joins import join_on
+from txlens.operators.reshape import stacked
 from txlens.operators.scans import with_position
 from txlens.schema import IDENTITY, RECEIVER, SENDER
 from txlens.sources import files
 from txlens.sources.scratch import Scratch
-from txlens.sources.tables import require_rows, write_table
+from txlens.sources.tables import overwrite_table, require_rows, write_table
 
 # A sender's habits start from everyone's, as if it had made this many typical payments.
 PRIOR_PAYMENTS = 3
 # The category that all payments are in; a sender's count of it is its number of payments.
 _ANY = "any"
+# Counted beside the categories: each address's receipts, and the payments in each clock hour.
+_RECEIPT, _CLOCK_HOUR = "receipt", "clock_hour"
 
 
 def _categories() -> list[Column]:
     return [F.expr(category(name, sql)).alias(name) for name, sql in BEHAVIOUR.items()]
 
 
-def _habits(payments: DataFrame, common: Sequence[str]) -> DataFrame:
-    """Each sender's number of payments in each of the common categories, which bound the map."""
-    categories = F.explode(F.array(F.lit(_ANY), *_categories())).alias("category")
-    return (
-        payments.select(SENDER, categories)
-        .where(F.col("category").isin(_ANY, *common))
-        .groupBy(SENDER, "category")
-        .count()
-        .groupBy(SENDER)
-        .agg(F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("habits"))
+def train_novelty(history: DataFrame, model_path: str) -> None:
+    """Save what is normal, from one scan of history, in three tables that omit no category.
+
+    `counts` has each address's payments per category, `shares` has everyone's, and the one row of
+    `totals` has the numbers of payments and of hours with any.
+    """
+    hour = time_cell("timestamp", HOUR).cast("string")
+    cells = [(F.col(SENDER), name) for name in (F.lit(_ANY), *_categories())]
+    cells += [(F.col(RECEIVER), F.lit(_RECEIPT)), (hour, F.lit(_CLOCK_HOUR))]
+    rows = require_rows(history).select(stacked({"owner": o, "category": c} for o, c in cells))
+    counts = rows.groupBy("owner", "category").count()
+    counts = overwrite_table(counts, files.child(model_path, "counts"))
+
+    kind = F.col("category")
+    totals = counts.where(kind.isin(_ANY, _CLOCK_HOUR)).agg(
+        F.sum(F.when(kind == _ANY, F.col("count"))).alias("payments"),
+        F.greatest(F.count_if((kind == _CLOCK_HOUR) & filled("owner")), F.lit(1)).alias("hours"),
     )
+    payments, _ = overwrite_table(totals, files.child(model_path, "totals")).first()
+    shares = counts.groupBy("category").agg((F.sum("count") / payments).alias("share"))
+    write_table(shares, files.child(model_path, "shares"))
 
 
-def train_novelty(history: DataFrame, model_path: str) -> None:
-    """Save what is normal: `overall.json`, and the tables `senders` and `receivers`."""
-    (hours,) = require_rows(history).agg(F.count_distinct(time_cell("timestamp", HOUR))).first()
-    examples = history.select(F.array(*_categories()), F.lit(1)).toDF("categories", "weight")
-    shares = common_categories(examples)
-    overall = json.dumps({"hours": max(hours, 1), "shares": shares}, indent=2)
-    files.write_text(history.sparkSession, files.child(model_path, "overall.json"), overall)
-
-    # An ordinary sender's payments are shuffled whole, before each becomes a row per attribute.
-    senders = by_key_size(
-        history.where(filled(SENDER)),
-        SENDER,
-        ordinary=lambda payments: _habits(payments.repartition(SENDER), list(shares)),
-        busy=lambda payments: _habits(payments, list(shares)),
-    )
-    write_table(senders, files.child(model_path, "senders"))
-    receivers = history.groupBy(RECEIVER).agg(F.count("*").alias("receipts"))
-    write_table(receivers, files.child(model_path, "receivers"))
+def _counts_of(counts: DataFrame, name: str, owner: str, column: str) -> DataFrame:
+    return counts.where(F.col("category") == name).select("owner", "count").toDF(owner, column)
+
 
+def _rarities(rows: DataFrame, counts: DataFrame, shares: DataFrame, payments: int) -> DataFrame:
+    """For each `row`, one surprise per attribute. An unseen category counts as seen half a time."""
+    habits = counts.where(filled("owner"))
+    senders = join_on(rows, _counts_of(habits, _ANY, SENDER, "payments"), [SENDER], "left")
+    cells = senders.unpivot(["row", SENDER, "payments"], list(BEHAVIOUR), "attribute", "category")
+    usual = join_on(cells, shares, ["category"], "left")
+    known = join_on(usual, habits.withColumnRenamed("owner", SENDER), [SENDER, "category"], "left")
 
-def _rarity(name: str, shares: dict[str, float]) -> Column:
-    own = {text: share for text, share in shares.items() if text.partition("=")[0] == name}
-    share = F.from_json(F.lit(json.dumps(own)), "map<string, double>")[F.col(name)]
-    prior = PRIOR_PAYMENTS * F.coalesce(share, F.lit(MIN_CATEGORY_SHARE))
-    alike, payments = (F.zeroifnull(F.col("habits")[key]) for key in (F.col(name), _ANY))
-    return F.log((payments + PRIOR_PAYMENTS) / (alike + prior))
+    prior = PRIOR_PAYMENTS * F.coalesce("share", F.lit(0.5 / payments))
+    surprise = F.log((F.zeroifnull("payments") + PRIOR_PAYMENTS) / (F.zeroifnull("count") + prior))
+    columns = (F.max(F.when(F.col("attribute") == n, surprise)).alias(n) for n in BEHAVIOUR)
+    return known.groupBy("row").agg(*columns)
 
 
 def _bursts(load: DataFrame, receivers: DataFrame, hours: int) -> DataFrame:
@@ -85,19 +84,19 @@ def _bursts(load: DataFrame, receivers: DataFrame, hours: int) -> DataFrame:
 def rank_by_novelty(load: DataFrame, model_path: str) -> DataFrame:
     """Each transaction's `outlier_score`, its `main_reason`, and its `outlier_rank` from 1."""
     spark = load.sparkSession
-    overall = json.loads(files.read_text(spark, files.child(model_path, "overall.json")))
-    senders = spark.read.parquet(files.child(model_path, "senders"))
-    receivers = spark.read.parquet(files.child(model_path, "receivers"))
+    names = ("counts", "shares", "totals")
+    counts, shares, totals = (spark.read.parquet(files.child(model_path, name)) for name in names)
+    payments, hours = totals.first()
 
     scratch = Scratch(spark, "novelty")
-    clock_hour = time_cell("timestamp", HOUR).alias("clock_hour")
-    rows = scratch.save(load.select(*IDENTITY, clock_hour, *_categories()))
-    bursts = _bursts(rows, receivers, overall["hours"])
-    with_bursts = join_on(rows, bursts, [RECEIVER, "clock_hour"], "left")
-
-    terms = {name: _rarity(name, overall["shares"]) for name in BEHAVIOUR}
-    terms["receiver_burst"] = F.zeroifnull("burst")
-    parts = join_on(with_bursts, senders, [SENDER], "left").withColumns(terms)
+    marks = {"clock_hour": time_cell("timestamp", HOUR), "row": F.monotonically_increasing_id()}
+    rows = scratch.save(load.withColumns(marks).select(*IDENTITY, *marks, *_categories()))
+    bursts = _bursts(rows, _counts_of(counts, _RECEIPT, RECEIVER, "receipts"), hours)
+    with_bursts = join_on(rows.drop(*BEHAVIOUR), bursts, [RECEIVER, "clock_hour"], "left")
+
+    terms = [*BEHAVIOUR, "receiver_burst"]
+    surprises = with_bursts.join(_rarities(rows, counts, shares, payments), "row")
+    parts = surprises.withColumn("receiver_burst", F.zeroifnull("burst"))
     largest = F.greatest(*(F.struct(F.col(n).alias("size"), F.lit(n).alias("name")) for n in terms))
     score = sum(map(F.col, terms)).alias("outlier_score")
     scored = parts.select(*IDENTITY, score, largest["name"].alias("main_reason"))

@@ -1,5 +1,7 @@
 """Behavioural segments of senders."""
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -12,7 +14,12 @@ from txlens.models.features import apply_saved
 from txlens.schema import SENDER
 from txlens.sources.tables import require_rows
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 6
+# K-means runs until no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.01
+_ANY_NUMBER_OF_ITERATIONS = 2**31 - 1
 
 
 def sender_features(silver: DataFrame) -> DataFrame:
@@ -35,12 +42,15 @@ def train_segments(
     features: DataFrame, model_path: str, segments: int = SEGMENTS, seed: int = 0
 ) -> None:
     """Cluster standardised `sender_features` by k-means, and save the scaling and the centres."""
+    until_settled = {"tol": _TOLERANCE, "maxIter": _ANY_NUMBER_OF_ITERATIONS}
     stages = [
         VectorAssembler(inputCols=features.drop(SENDER).columns, outputCol="measured"),
         StandardScaler(inputCol="measured", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=100, tol=0.01),
+        KMeans(k=segments, seed=seed, predictionCol="segment", **until_settled),
     ]
-    Pipeline(stages=stages).fit(require_rows(features)).save(model_path)
+    fitted = Pipeline(stages=stages).fit(require_rows(features))
+    log.info("the segments settled after %d iterations", fitted.stages[-1].summary.numIter)
+    fitted.save(model_path)
 
 
 def assign_segments(features: DataFrame, model_path: str) -> DataFrame:

@@ -1,23 +1,23 @@
 """Models of the three judgements made upstream: fraud, the risk score and the anomaly label.
 
-All are linear in a few hundred categories, so a training pass is one aggregation and scoring needs
-no shuffle.
+All are linear in hashed categories, so a training pass is one aggregation and scoring needs no
+shuffle.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.numbers import is_finite
 from txlens.functions.predicates import fraud_label
 from txlens.models.features import BEHAVIOUR, WITH_SCORE, WITH_TYPE, apply_saved, train_and_save
+from txlens.operators.scans import Fold, scan_by_range
 from txlens.schema import IDENTITY
 
 ANOMALY_LABELS = ["low_risk", "medium_risk", "high_risk"]
 LOWEST_SCORE, HIGHEST_SCORE = 0.0, 100.0
-ROC_STEPS = 10_000
 
 _FITTING = {"regParam": 0.001, "tol": 1e-4}
 
@@ -37,19 +37,18 @@ def score_fraud(load: DataFrame, model_path: str) -> DataFrame:
 
 
 def fraud_quality(scored: DataFrame) -> DataFrame:
-    """One row: the area under the ROC curve and the mean squared error of the probabilities.
-
-    The curve is drawn through `ROC_STEPS` equal steps of probability, which bound the window.
-    """
+    """One row: the exact area under the ROC curve and the probabilities' mean squared error."""
     error = F.col("fraud_probability") - F.col("is_fraud").cast("double")
-    steps = scored.groupBy(F.floor(F.col("fraud_probability") * ROC_STEPS).alias("step")).agg(
+    steps = scored.groupBy("fraud_probability").agg(
         F.count_if("is_fraud").alias("fraud"),
         F.count_if(~F.col("is_fraud")).alias("honest"),
         F.sum(error * error).alias("squares"),
     )
-    honest_below = F.sum("honest").over(Window.orderBy("step")) - F.col("honest") / 2
+    rising = [F.col("fraud_probability")]
+    ranked = scan_by_range(steps, [], rising, honest_so_far=Fold(F.sum, F.col("honest")))
+    honest_below = F.col("honest_so_far") - F.col("honest") / 2
     fraud, honest = F.sum("fraud"), F.sum("honest")
-    return steps.withColumn("well_ranked", F.col("fraud") * honest_below).agg(
+    return ranked.withColumn("well_ranked", F.col("fraud") * honest_below).agg(
         F.zeroifnull(fraud + honest).alias("rows"),
         F.try_divide(fraud, fraud + honest).alias("fraud_share"),
         F.try_divide(F.sum("well_ranked"), fraud.cast("double") * honest).alias("area_under_roc"),
