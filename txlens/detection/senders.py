@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from txlens.functions.numbers import is_money, is_positive, money_sum, positive_or_zero, to_cents
 from txlens.functions.predicates import filled, is_fraud, unflagged
-from txlens.functions.times import DAY, HOUR, MICROS, WEEK, seconds_between, time_cell, utc_day
+from txlens.functions.times import DAY, HOUR, MICROS, seconds_between, time_cell, utc_day
 from txlens.operators.busy_keys import MAX_ROWS_IN_ONE_TASK, by_key_size
 from txlens.operators.joins import join_on
 from txlens.operators.lookback import with_recent, with_trailing
 from txlens.operators.quantiles import exact_quantiles
-from txlens.operators.scans import Fold, scan
 from txlens.schema import RECEIVER, REGION, SENDER
 from txlens.sources.scratch import materialize
 
@@ -29,17 +28,20 @@ def velocity(silver: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.sum(positive_or_zero()).alias("amount"))
     )
     time = F.col("timestamp")
-    previous = Fold(F.max, time, "before_row")
-    paused = scan(moments, [SENDER], [time], time_cell(time, WEEK), previous=previous)
     trailing = with_trailing(
-        paused,
+        moments,
         [SENDER],
         F.unix_micros(time),
         DAY * MICROS,
         sums={"rows_24h": F.col("rows"), "amount_24h": F.col("amount")},
         counts={"rows_1h": (F.col("rows"), HOUR * MICROS)},
+        neighbours={"previous": (time, 1), "next": (time, -1)},
     )
-    pause = seconds_between("previous", time).alias("seconds_since_previous")
+    # Only a day's last instant and the first after a silent day meet their sender's other days.
+    own_day = F.when(filled("previous", "next"), time_cell(time, DAY))
+    across_days = F.lag(time).over(Window.partitionBy(own_day, SENDER).orderBy(time))
+    previous = F.coalesce("previous", across_days)
+    pause = seconds_between(previous, time).alias("seconds_since_previous")
     return trailing.select(SENDER, time, "rows_1h", "rows_24h", "amount_24h", pause)
 
 

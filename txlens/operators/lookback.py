@@ -56,12 +56,14 @@ def with_trailing(
     sums: Mapping[str, Column],
     minima: Mapping[str, Column] | None = None,
     counts: Mapping[str, tuple[Column, int]] | None = None,
+    neighbours: Mapping[str, tuple[Column, int]] | None = None,
 ) -> DataFrame:
     """Add aggregates over the key's rows at this `clock` or less than `span` ticks before it.
 
     Spark recomputes a sliding frame for every row. Here a window is the head of its own block plus
     the tail of the one before: two running frames, in linear time, and no double is ever
     subtracted. `counts` are sums of whole numbers, each over a shorter span of its own.
+    `neighbours` are values so many rows back, null beyond this block and the one before it.
     """
     first = Window.unboundedPreceding
     block = Window.partitionBy("_block", *keys)
@@ -80,4 +82,6 @@ def with_trailing(
     for name, (value, ticks) in (counts or {}).items():
         expired = F.sum(value).over(forward.rangeBetween(first, -ticks))
         added[name] = F.sum(value).over(head) - F.zeroifnull(expired)
+    for name, (value, rows_back) in (neighbours or {}).items():
+        added[name] = F.lag(value, rows_back).over(forward)
     return _originals(overlapping_blocks(rows, clock, span, span).withColumns(added))
