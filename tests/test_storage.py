@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import data_files, plan_text, session_settings, tuples, values
+from tests.executions import executions
+from tests.support import data_files, session_settings, tuples, values
 from txlens.session import ObjectStore
-from txlens.sources.keyed import DELETED, KeyedTable
+from txlens.sources.keyed import DELETED, KeyedTable, by_day
 from txlens.sources.scratch import Scratch, shared_folder
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), StructType.fromDDL("key int, value int"), ["key"])
+    schema = StructType.fromDDL("key int, value int")
+    return KeyedTable(spark, str(tmp_path), schema, ["key"], F.lit(0))
 
 
 def changes(spark, new_values: dict):
@@ -41,7 +43,7 @@ def test_many_commits_behave_like_a_dictionary_and_stay_in_few_folders(spark, ta
         expected = {key: value for key, value in (expected | batch).items() if value is not None}
     assert sorted(tuples(table.read()), key=repr) == sorted(expected.items(), key=repr)
 
-    read = {Path(file).parent.name for file in table.read().inputFiles()}
+    read = {Path(file).parents[1].name for file in table.read().inputFiles()}
     assert len(read) <= 8
     assert len(table.superseded()) >= 15
     assert read.isdisjoint(Path(path).name for path in table.superseded())
@@ -51,7 +53,8 @@ def test_a_repeated_commit_is_skipped_and_an_outdated_one_refused(spark, table):
     table.commit(0, changes(spark, {1: 10}))
     table.commit(1, changes(spark, {1: 11}))
     written = data_files(table.path)
-    assert tuples(table.commit(1, changes(spark, {1: 99}))) == [(1, 11)]
+    table.commit(1, changes(spark, {1: 99}))
+    assert tuples(table.committed(1)) == [(1, 11)]
     with pytest.raises(ValueError, match="already past"):
         table.commit(0, changes(spark, {1: 99}))
     assert data_files(table.path) == written
@@ -66,36 +69,38 @@ def test_a_commit_that_stopped_midway_is_invisible_and_can_be_redone(spark, tabl
     assert tuples(table.read()) == [(1, 12)]
 
 
-def test_a_lookup_by_time_finds_every_match_and_filters_the_scan(spark, tmp_path):
-    time = F.when(F.col("id") > 0, F.timestamp_seconds(F.col("id") * F.col("id") * 977 - 10**6))
+def test_a_lookup_by_time_finds_every_match(spark, tmp_path):
+    time = F.when(F.col("id") > 0, F.timestamp_seconds(F.col("id") * F.col("id") * 17 - 10**6))
     rows = spark.range(300).withColumn("time", time)
-    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], "time")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], by_day("time"))
     table.commit(0, rows)
     found = table.lookup(rows.where("id % 7 = 0"), ["id", "time"])
     assert sorted(values(found, "id")) == list(range(0, 300, 7))
-    assert "In(_day," in plan_text(found).partition("PushedFilters")[2]
 
 
-def test_a_lookup_skips_the_days_between_an_old_straggler_and_recent_rows(spark, tmp_path):
-    size, per_day = 400_000, 4_000
-    time = F.timestamp_seconds(F.floor(F.col("id") / per_day) * 86_400)
-    filler = F.sha2(F.col("id").cast("string"), 512)
-    rows = spark.range(size, numPartitions=1).withColumns({"time": time, "filler": filler})
-    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], "time")
+def test_a_one_day_batch_opens_and_compacts_only_that_day(spark, tmp_path):
+    rows = spark.range(3_000).withColumn("time", F.timestamp_seconds(F.col("id") % 30 * 86_400))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], by_day("time"))
     table.commit(0, rows)
+    batch = rows.where("id = 7")
+    with executions(spark) as ran:
+        assert values(table.lookup(batch, ["id"]), "id") == [7]
+    assert ran.metric("Scan parquet", "number of files read") == [1]
+    assert ran.metric("Scan parquet", "number of output rows") == [100]
 
-    probe = rows.where(F.col("id").isin([day * per_day for day in (0, *range(88, 100))]))
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = table.lookup(probe, ["id", "time"])
-        assert len(found.collect()) == 13
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < size / 2
+    untouched = data_files(tmp_path)
+    for number in range(1, 9):
+        table.commit(number, batch)
+    assert [folder.name for folder in tmp_path.glob("*-snapshot/_part=*")] == ["_part=7"]
+    assert untouched.items() <= data_files(tmp_path).items()
+    assert f"{tmp_path}/0000000000-changes/_part=7" in table.superseded()
+    assert table.read().count() == 3_000
 
 
 def test_changes_replace_their_rows_and_other_days_stay(spark, tmp_path):
     time = F.when(F.col("id") > 0, F.timestamp_seconds(F.col("id") * 20_000))
     rows = spark.range(40).withColumns({"time": time, "changed": F.lit(False)})
-    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], "time")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], by_day("time"))
     table.commit(0, rows)
     table.commit(1, rows.where("id % 13 = 0").withColumn("changed", F.lit(True)))
     assert sorted(tuples(table.read(), "id", "changed")) == [(n, n % 13 == 0) for n in range(40)]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import split
+from tests.executions import executions
 from tests.plain_deliveries import delivered_rows, read_deliveries
 from tests.support import (
     START_EPOCH,
@@ -27,6 +28,7 @@ from txlens.streaming.sessions import SenderSessions
 from txlens.streaming.silver import SilverUpsert, TopReceivers
 from txlens.streaming.windows import QualityWindows, RegionalRiskWindows
 
+DAY = 86_400
 FEED_JOBS = {
     queries.stream_silver_upsert: SilverUpsert,
     queries.stream_top_receivers: TopReceivers,
@@ -42,8 +44,8 @@ def typed_deliveries(data_dir):
     return typed.select(["delivery_id", "landed_at", *TYPED_SCHEMA.names])
 
 
-def catch_up(job, folder, schema, **options):
-    query = job.start(read_stream(job.spark, str(folder), schema, files_per_batch=1), **options)
+def catch_up(job, folder, schema):
+    query = job.start(read_stream(job.spark, str(folder), schema, files_per_batch=1))
     query.awaitTermination()
     return query
 
@@ -62,10 +64,10 @@ def inbox(tmp_path):
 def deliver(spark, inbox):
     """Land messages as one file and restart the job on them."""
 
-    def land(job, *messages, **options):
+    def land(job, *messages):
         name = f"{len(list(inbox.iterdir()))}.parquet"
         pq.write_table(feed_table(spark, *messages).toArrow(), inbox / name)
-        return catch_up(job, inbox, FEED_SCHEMA, **options)
+        return catch_up(job, inbox, FEED_SCHEMA)
 
     return land
 
@@ -90,8 +92,10 @@ def test_batches_restarts_and_a_crash_change_nothing(
 
     def commit_then_crash(table, number, rows, commit=KeyedTable.commit):
         commit(table, number, rows)
-        raise RuntimeError("crash made up for the test")
+        if not table.path.endswith(survived):
+            raise RuntimeError("crash made up for the test")
 
+    survived = ("seen", "silver") if query is queries.stream_top_receivers else "seen"
     first, *later = split(pq.read_table(f"{awkward_dir}/transaction_feed.parquet"), 3)
     pq.write_table(first, inbox / "first.parquet")
     restart()
@@ -146,14 +150,36 @@ def test_an_alert_is_withdrawn_when_its_hour_recovers(spark, tmp_path, deliver):
     assert tuples(job.alerts.read()) == []
 
 
-def test_old_ids_can_be_forgotten_while_late_transactions_still_count(spark, tmp_path, deliver):
+def test_weeks_late_a_copy_counts_once_and_a_new_message_still_counts(spark, tmp_path, deliver):
     job = RegionalRiskWindows(spark, str(tmp_path))
-    deliver(job, message(1, 0), message(2, 0), forget_after="1 day")
-    weeks_late = message(3, 0, received_at=at(30 * 86_400))
-    query = deliver(job, weeks_late, weeks_late, forget_after="1 day")
-    kept = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
-    assert kept["dedupe"] == 1
-    assert values(job.result(), "messages") == [3] * 4
+    deliver(job, message(1, 0), message(2, 0, received_at=at(30 * DAY)))
+    query = deliver(job, message(1, 0), message(3, 0, risk_score="0"))
+    assert query.lastProgress.stateOperators == []
+    assert tuples(job.result(), "messages", "avg_risk_score") == [(3, 27.5)] * 4
+
+
+@pytest.mark.parametrize("kind", [SenderSessions, TopReceivers, FraudOutflows])
+def test_a_small_batch_reads_no_more_from_ten_times_the_history(spark, tmp_path, kind):
+    def rows_read(days: int) -> int:
+        job = kind(spark, str(tmp_path / str(days)))
+        others = [{"receiving_address": name, "amount": "99"} for name in "abc"]
+        daily = [{}, *others, {"transaction_type": "transfer", "sending_address": "shop"}]
+        past = [(-2 * day * DAY, cells) for day in range(days) for cells in daily]
+        job.apply(feed_table(spark, *(message(n, t, **c) for n, (t, c) in enumerate(past))), 0)
+        report = message(-1, 0, transaction_type="scam", received_at=at(DAY))
+        with executions(spark) as ran:
+            job.apply(feed_table(spark, report), 1)
+        return ran.rows_read
+
+    assert rows_read(20) <= 1.2 * rows_read(2)
+
+
+def test_a_session_continues_over_midnight_and_over_a_whole_day(spark, tmp_path):
+    job = SenderSessions(spark, str(tmp_path))
+    times = [*range(-1, DAY + 1_800, 1_800), 2 * DAY - 1, 2 * DAY + 1_800]
+    job.apply(feed_table(spark, *(message(time, time) for time in times)), 0)
+    sessions = sorted(tuples(job.result(), "first_time", "messages"))
+    assert sessions == [(at(-1), 50), (at(2 * DAY - 1), 1), (at(2 * DAY + 1_800), 1)]
 
 
 def test_a_late_message_joins_two_sessions(spark, tmp_path, deliver):

@@ -1,5 +1,7 @@
 """Upserting new and corrected transactions into stored Silver."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,7 +9,10 @@ from pyspark.sql import types as T
 from txlens.operators.ranking import first_per_key
 from txlens.plans.silver import deduplicate, survivor_order, type_and_flag
 from txlens.schema import SILVER_COLUMNS, SILVER_KEY, SILVER_SCHEMA
-from txlens.sources.keyed import KeyedTable
+from txlens.sources.keyed import KeyedTable, by_day
+from txlens.sources.scratch import Scratch
+
+log = logging.getLogger(__name__)
 
 _IMPORT, _FIRST_MERGE = 0, 1
 _SCHEMA = T.StructType(
@@ -21,7 +26,7 @@ _SCHEMA = T.StructType(
 
 def merged_silver(spark: SparkSession, path: str) -> KeyedTable:
     """The stored table. Each row tells which merge last wrote it, and what that merge did."""
-    return KeyedTable(spark, path, _SCHEMA, SILVER_KEY, "timestamp")
+    return KeyedTable(spark, path, _SCHEMA, SILVER_KEY, by_day("timestamp"))
 
 
 def contenders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -36,13 +41,16 @@ def merge_order() -> list[Column]:
 
 
 def import_history(history: DataFrame, path: str) -> None:
-    """Start the table from Silver rows.
+    """Start the table from Silver rows, unless it has been started before.
 
     Appended loads may repeat a key. Settling that here, once, spares every merge a full pass.
     """
+    table = merged_silver(history.sparkSession, path)
+    if table.next_commit() > _IMPORT:
+        log.info("%s already exists; history is not imported again", path)
+        return
     marks = {"merge_action": F.lit("kept"), "merge_number": F.lit(_IMPORT)}
-    rows = deduplicate(history, SILVER_KEY).withColumns(marks)
-    merged_silver(history.sparkSession, path).commit(_IMPORT, rows)
+    table.commit(_IMPORT, deduplicate(history, SILVER_KEY).withColumns(marks))
 
 
 def merge_messages(messages: DataFrame, path: str) -> DataFrame:
@@ -53,14 +61,16 @@ def merge_messages(messages: DataFrame, path: str) -> DataFrame:
     """
     table = merged_silver(messages.sparkSession, path)
     number = max(table.next_commit(), _FIRST_MERGE)
-    typed = type_and_flag(messages)
-    both = contenders(table.lookup(typed, SILVER_KEY), deduplicate(typed, SILVER_KEY))
+    scratch = Scratch(messages.sparkSession, "merge")
+    incoming = scratch.save(deduplicate(type_and_flag(messages), SILVER_KEY))
+    both = contenders(table.lookup(incoming, SILVER_KEY), incoming)
 
     # Each side has at most one row per key here.
     was_stored = F.count("*").over(Window.partitionBy(*SILVER_KEY)) == 2
     action = F.when(was_stored, "updated").otherwise("inserted")
     marked = both.withColumns({"merge_action": action, "merge_number": F.lit(number)})
     table.commit(number, first_per_key(marked, SILVER_KEY, merge_order()).where("incoming"))
+    scratch.release(incoming)
 
     by_this_merge = F.when(F.col("merge_number") == number, F.col("merge_action")).otherwise("kept")
     return table.read().select(*SILVER_COLUMNS, by_this_merge.alias("merge_action"))

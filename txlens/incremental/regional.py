@@ -2,6 +2,8 @@
 
 Three tables lie under the root, each with one folder per load day: `changes`, the rows that entered
 or left Silver; `tallies`, their effect on each region; and `gold`, the published versions.
+`changes` is further divided by the day of the transaction, and a refresh opens only the days of the
+keys that arrive.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,16 +18,23 @@ from txlens.operators.reshape import stacked
 from txlens.plans.silver import deduplicate, survivor_order, type_and_flag
 from txlens.schema import DUPLICATE_KEY, REGION, TYPED_SCHEMA
 from txlens.sources import files
+from txlens.sources.keyed import by_day
+from txlens.sources.scratch import Scratch
 from txlens.sources.tables import overwrite_partitions
 
 _ORDINARY_SCORE_LIMIT = 1e9
 
 
-def _standing(arrived: DataFrame, path: str, first_day: int) -> DataFrame:
+def _with_event_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("event_day", by_day("timestamp"))
+
+
+def _standing(arrived: DataFrame, path: str, first_day: int, event_days: list[int]) -> DataFrame:
     """The rows that held the arriving keys on the eve of `first_day`."""
-    schema = arrived.withColumn("sign", F.lit(1)).schema
+    schema = _with_event_day(arrived).withColumn("sign", F.lit(1)).schema
     stored = arrived.sparkSession.read.schema(schema).parquet(path)
-    entered = stored.where((F.col("sign") == 1) & (F.unix_date("load_day") < first_day))
+    nearby = stored.where(F.col("event_day").isin(event_days)).drop("event_day")
+    entered = nearby.where((F.col("sign") == 1) & (F.unix_date("load_day") < first_day))
     contested = join_on(entered, arrived.select(*DUPLICATE_KEY), DUPLICATE_KEY, "semi")
     return first_per_key(contested, DUPLICATE_KEY, [F.desc("load_day")]).drop("sign")
 
@@ -89,19 +98,23 @@ def refresh_regional_risk(messages: DataFrame, root: str) -> DataFrame:
     `messages` holds all messages of one or more consecutive load days, the UTC dates of
     `received_at`. Days are applied in order, and any of them may be applied again.
     """
-    dated = messages.withColumn("load_day", utc_day("received_at"))
-    days = sorted(day for (day,) in dated.select(F.unix_date("load_day")).distinct().collect())
-    versions = deduplicate(type_and_flag(dated, keep=["load_day"]), [*DUPLICATE_KEY, "load_day"])
+    scratch = Scratch(messages.sparkSession, "regional")
+    typed = type_and_flag(messages.withColumn("load_day", utc_day("received_at")), ["load_day"])
+    versions = arrived = scratch.save(deduplicate(typed, [*DUPLICATE_KEY, "load_day"]))
+    calendars = F.collect_set(F.unix_date("load_day")), F.collect_set(by_day("timestamp"))
+    days, event_days = arrived.agg(*calendars).first()
 
     changes_path = files.child(root, "changes")
     if days and files.exists(messages.sparkSession, changes_path):
-        versions = versions.unionByName(_standing(versions, changes_path, days[0]))
+        versions = arrived.unionByName(_standing(arrived, changes_path, min(days), event_days))
     of_these_days = F.unix_date("load_day").isin(days)
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        return overwrite_partitions(rows.where(of_these_days), files.child(root, name), "load_day")
+    def store(rows: DataFrame, name: str, *within: str) -> DataFrame:
+        location = files.child(root, name)
+        return overwrite_partitions(rows.where(of_these_days), location, "load_day", *within)
 
-    changes = store(_changes(versions), "changes")
+    changes = store(_with_event_day(_changes(versions)), "changes", "event_day")
+    scratch.release(arrived)
     tallies = store(_tallies(changes), "tallies")
     gold = _versions(tallies, days)
     return store(gold, "gold").select(gold.columns)

@@ -1,6 +1,11 @@
-"""Each receiver's latest valid sale through time, as periods of validity."""
+"""Each receiver's latest valid sale through time, as periods of validity.
 
-from pyspark.sql import DataFrame, SparkSession
+Closed versions are stored by the day on which they end, and current ones apart from them. A current
+version also lists the days on which its receiver sold, so a merge opens only the days that hold the
+periods it changes, however late a sale comes.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -9,48 +14,79 @@ from txlens.functions.times import WEEK, time_cell
 from txlens.operators.joins import join_on
 from txlens.operators.scans import Fold, scan
 from txlens.schema import RECEIVER
-from txlens.sources.keyed import KeyedTable
+from txlens.sources.keyed import NO_DAY, KeyedTable, by_day, by_hash, day_start
+from txlens.sources.scratch import Scratch
 
-_KEY = (RECEIVER, "valid_from")
 _SCHEMA = (
     T.StructType()
     .add(RECEIVER, T.StringType())
     .add("valid_from", T.TimestampType())
     .add("valid_to", T.TimestampType())
     .add("amount", T.DoubleType())
-    .add("is_current", T.BooleanType())
+    .add("sale_days", T.ArrayType(T.LongType()))
 )
 
 
-def sale_versions(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored versions: one per receiver and sale time, valid until just before the next."""
-    return KeyedTable(spark, path, _SCHEMA, _KEY)
+def _table(spark: SparkSession, path: str) -> KeyedTable:
+    # Known by its end, a version never moves: closing or splitting a period only adds an end.
+    part = F.when(F.isnull("valid_to"), NO_DAY - by_hash(RECEIVER)).otherwise(by_day("valid_to"))
+    return KeyedTable(spark, path, _SCHEMA, [RECEIVER, "valid_to"], part)
+
+
+def stored_versions(spark: SparkSession, path: str) -> DataFrame:
+    """One version per receiver and sale time, valid until just before the next."""
+    versions = _table(spark, path).read().drop("sale_days")
+    return versions.withColumn("is_current", F.isnull("valid_to"))
+
+
+def _sellers(table: KeyedTable, sales: DataFrame) -> DataFrame:
+    """Each receiver's `new_days`, with its current version if it has one."""
+    days = sales.groupBy(RECEIVER).agg(F.collect_set(by_day("valid_from")).alias("new_days"))
+    current = table.lookup(sales.withColumn("valid_to", F.lit(None).cast("timestamp")), [RECEIVER])
+    return join_on(days, current, [RECEIVER], "left")
+
+
+def _closed_nearby(table: KeyedTable, sellers: DataFrame) -> DataFrame:
+    """The closed versions that can hold a new sale: they end on its day or the next with a sale."""
+
+    def ends_after(day: Column) -> Column:
+        return F.slice(F.filter("sale_days", lambda sold: sold >= day), 1, 2)
+
+    days = F.explode(F.array_distinct(F.flatten(F.transform("new_days", ends_after))))
+    wanted = sellers.select(RECEIVER, days.alias("day"))
+    return table.lookup(wanted.withColumn("valid_to", day_start(F.col("day"))), [RECEIVER])
+
+
+def _moments(stored: DataFrame, sales: DataFrame) -> DataFrame:
+    """The starts of periods. Those without `is_sale` only mark where a stored period ends."""
+    state = F.struct("valid_to", "amount").alias("stored")
+    starts = stored.select(*sales.columns, state).unionByName(sales, allowMissingColumns=True)
+    ends = stored.where(filled("valid_to")).select(RECEIVER, F.col("valid_to").alias("valid_from"))
+    both = starts.withColumn("is_sale", F.lit(True)).unionByName(ends, allowMissingColumns=True)
+    largest = (F.max(name).alias(name) for name in ("amount", "stored", "is_sale"))
+    return both.groupBy(RECEIVER, "valid_from").agg(*largest)
 
 
-def merge_sales(typed: DataFrame, path: str) -> DataFrame:
-    """Merge the valid sales among typed rows into the stored versions, and return all of them.
+def merge_sales(typed: DataFrame, path: str) -> None:
+    """Merge the valid sales among typed rows into the stored versions.
 
     A newer sale closes the current period and a late one splits the period that it falls into.
-    Only versions that change are written.
+    Only closed versions that change are written, and the sellers' current ones.
     """
-    table = sale_versions(typed.sparkSession, path)
+    table, scratch = _table(typed.sparkSession, path), Scratch(typed.sparkSession, "sales")
     valid = typed.where(is_valid_sale() & filled(RECEIVER, "timestamp"))
-    sales = valid.select(RECEIVER, F.col("timestamp").alias("valid_from"), "amount")
-
-    earliest = sales.groupBy(RECEIVER).agg(F.min("valid_from").alias("earliest"))
-    reachable = F.col("is_current") | (F.col("valid_to") > F.col("earliest"))
-    affected = join_on(table.read(), earliest, [RECEIVER], "semi", reachable)
-    state = F.struct("valid_to", "amount")
-    moments = (
-        affected.select(*_KEY, "amount", state.alias("stored"))
-        .unionByName(sales, allowMissingColumns=True)
-        .groupBy(*_KEY)
-        .agg(F.max("amount").alias("amount"), F.max("stored").alias("stored"))
-    )
+    sales = scratch.save(valid.select(RECEIVER, F.col("timestamp").alias("valid_from"), "amount"))
+    sellers = scratch.save(_sellers(table, sales))
+    current = sellers.where(filled("valid_from")).select(_SCHEMA.names)
+    moments = scratch.replace(sales, _moments(current.union(_closed_nearby(table, sellers)), sales))
 
     start = F.col("valid_from")
     next_sale = Fold(F.min, start, "before_row")
     periods = scan(moments, [RECEIVER], [start.desc()], -time_cell(start, WEEK), valid_to=next_sale)
-    changed = periods.where(~state.eqNullSafe(F.col("stored")))
-    table.commit(table.next_commit(), changed.withColumn("is_current", F.isnull("valid_to")))
-    return table.read()
+    is_current = F.isnull("valid_to")
+    is_same = F.struct("valid_to", "amount").eqNullSafe(F.col("stored"))
+    changed = periods.where(F.col("is_sale") & (is_current | ~is_same))
+    days = F.sort_array(F.array_union("new_days", F.coalesce("sale_days", "new_days")))
+    calendars = sellers.select(RECEIVER, days.alias("sale_days"))
+    table.commit(table.next_commit(), join_on(changed, calendars, [RECEIVER], "left", is_current))
+    scratch.release(sellers, moments)

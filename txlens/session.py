@@ -11,11 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Above 2,000 partitions Spark reports average block sizes, which would hide hot join keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Streaming state goes to local disk instead of the heap, and only its changes are uploaded.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every expression makes iterative jobs slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

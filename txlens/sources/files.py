@@ -1,5 +1,7 @@
 """File metadata and small text files, through the Hadoop connectors of the session."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -28,14 +30,33 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The one spelling of a location: absolute, and with its scheme."""
+    system, path = hadoop_path(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def contains(spark: SparkSession, folder: str, location: str) -> bool:
     """Whether the location is this folder or lies inside it, however each of them is spelled."""
+    return child(qualified(spark, location), "").startswith(child(qualified(spark, folder), ""))
+
+
+def literal(location: str) -> str:
+    """A pattern that matches only this location. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder, relative to it, that match a pattern."""
+    system, path = hadoop_path(spark, child(literal(folder), pattern))
+    found = (status.getPath().toString().split("/") for status in system.globStatus(path) or [])
+    return ["/".join(names[-1 - pattern.count("/") :]) for names in found]
 
-    def qualified(name: str) -> str:
-        system, path = hadoop_path(spark, name)
-        return child(system.makeQualified(path).toString(), "")
 
-    return qualified(location).startswith(qualified(folder))
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, also between file systems."""
+    ends = (*hadoop_path(spark, source), *hadoop_path(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,13 +1,17 @@
 """Upserts on plain Parquet, for clusters without a table format that has `MERGE INTO`.
 
-A table is a snapshot plus the rows that each later commit changed, and a key's newest row counts.
-Each is an ordinary output folder, ignored until Spark has marked it complete. So a commit costs
-what it changes, one that stops midway is invisible, and one that is repeated is skipped.
+A commit is an ordinary partitioned output folder, ignored until Spark has marked it complete. So it
+costs what it changes, one that stops midway is invisible, and one that is repeated is skipped.
+
+The table is divided into parts, usually days. A part is a snapshot plus the rows that later commits
+changed in it, and a key's newest row counts. A lookup opens only the parts that it asks about, and
+only parts that keep changing get a new snapshot.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,135 +21,169 @@ from txlens.functions.times import DAY, time_cell
 from txlens.operators.joins import join_on
 from txlens.operators.ranking import first_per_key
 from txlens.sources import files
-from txlens.sources.tables import SMALL_ROW_GROUPS, empty_table
+from txlens.sources.tables import SMALL_ROW_GROUPS, clustered, empty_table
 
 # Set this column to true on a committed row to take its key out of the table.
 DELETED = "_deleted"
+# The day of a null time: earlier than that of any timestamp.
+NO_DAY = -(10**9)
+HASH_PARTS = 16
 
-_BOOKKEEPING = [
-    T.StructField(DELETED, T.BooleanType()),
-    T.StructField("_commit", T.LongType()),
-    T.StructField("_day", T.LongType()),
-]
+_BOOKKEEPING = [T.StructField(DELETED, T.BooleanType()), T.StructField("_commit", T.LongType())]
 _FOLDER_NAME = re.compile(r"\d+-(changes|snapshot)")
-# A new snapshot is taken between these numbers of folders, once the changes outweigh the old one.
-_MIN_FOLDERS, _MAX_FOLDERS = 8, 500
-_MAX_LISTED_DAYS = 10_000
+# A part gets a new snapshot between these numbers of layers, once its changes outweigh the old one.
+_MIN_LAYERS, _MAX_LAYERS = 8, 100
+
+
+def by_day(time: str) -> Column:
+    """The number of the UTC day, as a table's `part`."""
+    return F.coalesce(time_cell(time, DAY), F.lit(NO_DAY))
+
+
+def day_start(day: Column) -> Column:
+    """A time that `by_day` gives this number."""
+    return F.when(day != NO_DAY, F.timestamp_seconds(day * DAY))
+
+
+def by_hash(column: str) -> Column:
+    """A `part` for tables whose keys have no time."""
+    return F.pmod(F.xxhash64(column), F.lit(HASH_PARTS))
 
 
 def _commit_number(folder: str) -> int:
     return int(folder.partition("-")[0])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table with one row per key, changed by commits with rising numbers.
 
-    `time_column` names a timestamp that never changes for a key. Files are sorted by its day, so
-    that Parquet can skip the days that a batch does not touch. There must be one writer at a time.
+    `part` is a whole number that never changes for a key, and takes no more values than a calendar
+    has days. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     keys: Sequence[str]
-    time_column: str | None = None
+    part: Column
 
     def next_commit(self) -> int:
         """The number after that of the newest complete commit; 0 for a new table."""
-        folders = self._folders()
-        return _commit_number(folders[-1]) + 1 if folders else 0
-
-    def read(self) -> DataFrame:
-        """The current rows. Later commits do not affect the returned table."""
-        folders = self._folders()
-        snapshot = self._scan(folders[:1])
-        if len(folders) < 2:
-            return self._visible(snapshot)
-        changes = self._scan(folders[1:])
-        touched = self._on_days_of(changes)
-        unchanged = join_on(snapshot.where(touched), changes.select(*self.keys), self.keys, "anti")
-        return self._visible(snapshot.where(~touched).union(unchanged).union(self._newest(changes)))
+        folders = sorted(filter(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
+        return next((_commit_number(f) + 1 for f in reversed(folders) if self._is_complete(f)), 0)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as they are, or were before a commit. Later commits do not affect them."""
+        return self._resolved(self._layers(before=before).values())
 
     def lookup(self, probe: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows, as they were before a commit, that match `probe` in unchanging columns."""
-        folders = self._folders(before)
-        rows = self._scan(folders)
-        if folders and self.time_column in on:
-            rows = rows.where(self._on_days_of(probe))
-        found = join_on(rows, probe.select(*on).distinct(), on, "semi")
-        return self._visible(self._newest(found) if len(folders) > 1 else found)
-
-    def commit(self, number: int, rows: DataFrame) -> DataFrame:
-        """Upsert `rows`, one per key, unless this commit is complete, and return them as stored."""
+        """The rows of `read` that match one of `probe` in their part and in unchanging columns."""
+        if before == 0 or not self.next_commit():
+            return self._visible(self._scan([]))
+        wanted = probe.select(*on, self.part.alias("_part"))
+        parts = [part for (part,) in wanted.select("_part").distinct().collect()]
+        stacks = self._layers(parts, before).values()
+        rows = self._scan(chain(*stacks)).withColumn("_part", self.part)
+        found = join_on(rows, wanted.distinct(), wanted.columns, "semi")
+        return self._visible(self._newest(found) if any(stack[1:] for stack in stacks) else found)
+
+    def commit(self, number: int, rows: DataFrame) -> None:
+        """Upsert `rows`, one per key, unless this commit is complete."""
         due = self.next_commit()
         if number < due - 1:
             raise ValueError(f"{self.path} is already past commit {number}")
-        folder = f"{number:010}-changes"
         if number >= due:
-            if self._needs_snapshot():
-                self._write(self.read(), f"{due - 1:010}-snapshot")
-            self._write(rows, folder)
-        return self._visible(self._scan([folder]))
+            if due >= _MIN_LAYERS:
+                self.compact(only_if_worthwhile=True)
+            self._write(rows, f"{number:010}-changes")
+
+    def committed(self, number: int) -> DataFrame:
+        """The rows that a commit wrote, without those that it deleted."""
+        reader = self.spark.read.schema(self._stored_schema())
+        return self._visible(reader.parquet(self._location(f"{number:010}-changes")))
+
+    def compact(self, only_if_worthwhile: bool = False) -> None:
+        """Take a snapshot of the parts that the last commit changed. All others stay untouched."""
+        last = f"{self.next_commit() - 1:010}"
+        names = files.list_names(self.spark, self._location(f"{last}-changes"))
+        parts = [name.partition("=")[2] for name in names if name.startswith("_part=")]
+        stacks = [
+            stack
+            for stack in self._layers(parts).values()
+            if stack[1:] and (not only_if_worthwhile or self._has_piled_up(stack))
+        ]
+        if stacks and not self._is_complete(f"{last}-snapshot"):
+            # One deleted row stays per part, so that a part that has emptied gets a snapshot too.
+            deleted = self._scan(layer for stack in stacks for layer in stack[1:]).where(DELETED)
+            marks = first_per_key(deleted.withColumn("_part", self.part), ["_part"], self.keys)
+            self._write(self._resolved(stacks).unionByName(marks, True), f"{last}-snapshot")
 
     def superseded(self) -> list[str]:
         """Folders that only readers of old versions need, for a retention job to expire."""
-        current = self._folders()
-        return [self._location(name) for name in self._listed() if current and name < current[0]]
+        # The last commit may yet be replayed, and would then look at the table before it.
+        last = self.next_commit() - 1
+        needed = {layer for stack in self._layers(before=last).values() for layer in stack}
+        in_use = {layer.partition("/")[0] for layer in needed}
+        spare = (layer for layer in self._written("*", last) if layer not in needed)
+        largest = {s if s.partition("/")[0] in in_use else s.partition("/")[0] for s in spare}
+        return sorted(map(self._location, largest))
 
     def _location(self, folder: str) -> str:
         return files.child(self.path, folder)
 
-    def _listed(self) -> list[str]:
-        return sorted(filter(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The complete folders from the last snapshot on, oldest first."""
-        chosen: list[str] = []
-        for folder in reversed(self._listed()):
-            in_time = before is None or _commit_number(folder) < before
-            if in_time and files.completed_at(self.spark, self._location(folder)) is not None:
-                chosen.insert(0, folder)
-                if folder.endswith("snapshot"):
-                    break
-        return chosen
-
-    def _needs_snapshot(self) -> bool:
-        folders = self._folders()
-        if len(folders) < _MIN_FOLDERS:
+    def _is_complete(self, folder: str) -> bool:
+        return files.completed_at(self.spark, self._location(folder)) is not None
+
+    def _written(self, parts: str, before: int | None) -> list[str]:
+        """The folders `commit/part` of complete commits that match a pattern, oldest first."""
+        found = sorted(files.matching(self.spark, self.path, f"[0-9]*/_part={parts}"))
+        commits = {layer.partition("/")[0] for layer in found}
+        in_time = (name for name in commits if before is None or _commit_number(name) < before)
+        complete = set(filter(self._is_complete, in_time))
+        return [layer for layer in found if layer.partition("/")[0] in complete]
+
+    def _layers(self, parts: list | None = None, before: int | None = None) -> dict[str, list[str]]:
+        """The folders of each of these parts, or of every part, from its last snapshot on."""
+        pattern = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
+        stacks: dict[str, list[str]] = {}
+        for layer in self._written(pattern, before):
+            commit, _, part = layer.partition("/")
+            below = [] if commit.endswith("snapshot") else stacks.get(part, [])
+            stacks[part] = [*below, layer]
+        return stacks
+
+    def _has_piled_up(self, stack: list[str]) -> bool:
+        if len(stack) < _MIN_LAYERS:
             return False
-        oldest, *changes = (files.size_in_bytes(self.spark, self._location(f)) for f in folders)
-        return sum(changes) >= oldest or len(folders) >= _MAX_FOLDERS
+        oldest, *changes = (files.size_in_bytes(self.spark, self._location(f)) for f in stack)
+        return sum(changes) >= oldest or len(stack) >= _MAX_LAYERS
+
+    def _resolved(self, stacks: Collection[list[str]]) -> DataFrame:
+        settled = self._scan(stack[0] for stack in stacks if not stack[1:])
+        oldest = self._scan(stack[0] for stack in stacks if stack[1:])
+        changes = self._scan(layer for stack in stacks for layer in stack[1:])
+        unchanged = join_on(oldest, changes.select(*self.keys), self.keys, "anti")
+        return self._visible(settled.union(unchanged).union(self._newest(changes)))
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType([*self.schema, *_BOOKKEEPING])
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, layers: Iterable[str]) -> DataFrame:
+        if not (locations := list(map(self._location, layers))):
             return empty_table(self.spark, self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(*map(self._location, folders))
+        return self.spark.read.schema(self._stored_schema()).parquet(*locations)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
-        marks = {DELETED: deleted, "_commit": F.lit(_commit_number(folder)), "_day": self._day()}
+        marked = rows.withColumns({DELETED: deleted, "_commit": F.lit(_commit_number(folder))})
         columns = [F.col(field.name).cast(field.dataType) for field in self._stored_schema()]
-        stored = rows.withColumns(marks).select(columns)
-        if self.time_column:
-            stored = stored.sortWithinPartitions("_day")
-        stored.write.options(**SMALL_ROW_GROUPS).parquet(self._location(folder), mode="overwrite")
+        stored = clustered(marked.select(*columns, self.part.alias("_part")), "_part")
+        writer = stored.write.options(partitionOverwriteMode="static", **SMALL_ROW_GROUPS)
+        writer.parquet(self._location(folder), mode="overwrite", partitionBy="_part")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("_commit")])
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(DELETED)).select(self.schema.names)
-
-    def _day(self) -> Column:
-        return F.zeroifnull(time_cell(self.time_column, DAY)) if self.time_column else F.lit(0)
-
-    def _on_days_of(self, rows: DataFrame) -> Column:
-        """A filter for the scan that passes at least the stored rows of these rows' days."""
-        if not self.time_column:
-            return F.lit(True)
-        days = [day for (day,) in rows.select(self._day()).distinct().take(_MAX_LISTED_DAYS + 1)]
-        return F.col("_day").isin(days) if len(days) <= _MAX_LISTED_DAYS else F.lit(True)

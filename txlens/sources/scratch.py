@@ -8,6 +8,8 @@ a job stay behind; give the shared folder an expiry policy.
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,3 +81,12 @@ class Scratch:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, for a job that reads them several times."""
     return Scratch(rows.sparkSession, label).save(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors within a `with` block. What they lose is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

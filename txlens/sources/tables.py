@@ -34,8 +34,7 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -67,15 +66,15 @@ def overwrite_table(rows: DataFrame, path: str, partition_by: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def clustered(rows: DataFrame, column: str) -> DataFrame:
+def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather each partition's rows for few, large files, splitting a partition that is hot."""
-    return rows.hint("rebalance", column)
+    return rows.hint("rebalance", *columns)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> DataFrame:
     """Replace only the partitions that `rows` reach, and return the whole stored table."""
-    writer = clustered(rows, column).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=column)
+    writer = clustered(rows, *columns).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=columns)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

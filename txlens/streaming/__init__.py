@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the message feed and the deliveries.
 
-Spark's state store drops repeated messages and keeps the running window figures. Results go to
-`KeyedTable`s, and a micro-batch commits under its own number, which makes a replay harmless. A
-message counts however long ago its transaction took place.
+The jobs keep nothing in Spark's state store. What they remember lies in `KeyedTable`s, of which a
+micro-batch reads only its own days. It commits under its own number, which makes a replay harmless.
+A message counts however late it comes, and a copy of it never does.
 """

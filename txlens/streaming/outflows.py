@@ -9,6 +9,7 @@ from txlens.functions.times import HOUR, time_cell
 from txlens.operators.joins import join_on
 from txlens.operators.lookback import with_trailing
 from txlens.schema import RECEIVER, SENDER
+from txlens.sources.keyed import by_day
 from txlens.streaming.runner import MESSAGE_KEY, CountingJob
 
 _CELL = ["hour", "address"]
@@ -61,8 +62,8 @@ class FraudOutflows(CountingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.events = self._table("events", _EVENT, ["message_id"], "hour")
-        self.alerts = self._table("alerts", _ALERT, ["message_id"])
+        self.events = self._table("events", _EVENT, ["message_id"], by_day("hour"))
+        self.alerts = self._table("alerts", _ALERT, ["message_id"], by_day("timestamp"))
 
     def extract(self, typed: DataFrame) -> DataFrame:
         """Fraud messages under their receiver's `address`, and transfers under their sender's."""
@@ -71,13 +72,16 @@ class FraudOutflows(CountingJob):
         events = typed.withColumns(facts).select(*MESSAGE_KEY, "timestamp", *facts)
         return events.where(filled("address", "timestamp"))
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        fresh = self.events.commit(number, batch.withColumn("hour", _hour_start()))
-        earlier = self.events.lookup(_cells_around(fresh, [-1, 0, 1]), _CELL, before=number)
+    def count(self, messages: DataFrame, number: int) -> None:
+        fresh = messages.withColumn("hour", _hour_start()).select(self.events.schema.names)
+        self.events.commit(number, fresh)
+        nearby = self.events.lookup(_cells_around(fresh, [-1, 0, 1]), _CELL, before=number)
+        earlier = self._scratch.save(nearby)
         reached = _cells_around(fresh.where(~F.col("fraud")), [-1, 0]).distinct()
         affected = fresh.union(join_on(earlier, reached, _CELL, "semi")).where("fraud")
         alerts = join_on(affected, _outflows_after(fresh.union(earlier)), ["timestamp", "address"])
         self.alerts.commit(number, alerts.withColumnRenamed("address", RECEIVER))
+        self._scratch.release(earlier)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -3,19 +3,19 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from txlens.plans.silver import type_and_flag
 from txlens.sources import files
-from txlens.sources.keyed import KeyedTable
+from txlens.sources.keyed import KeyedTable, by_day
 from txlens.sources.scratch import Scratch
 
 # A backlog is worked off in batches of this size, so that a failure loses little work.
 BYTES_PER_BATCH = 256 << 30
 
-# Copies of a message agree in both columns. With the time among them, a watermark can expire them.
+# Copies of a message agree in both columns. A copy is thus sought on its own day alone.
 MESSAGE_KEY = ["message_id", "received_at"]
 
 
@@ -50,6 +50,7 @@ class FeedJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._scratch = Scratch(spark, "batch")
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -64,44 +65,35 @@ class FeedJob(ABC):
         return stream_writer(feed, self.root, interval).foreachBatch(self.apply).start()
 
     def _table(
-        self, name: str, schema: StructType | str, keys: Sequence[str], time: str | None = None
+        self, name: str, schema: StructType | str, keys: Sequence[str], part: Column
     ) -> KeyedTable:
         parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, files.child(self.root, name), parsed, keys, time)
+        return KeyedTable(self.spark, files.child(self.root, name), parsed, keys, part)
 
 
 class CountingJob(FeedJob):
-    """A job that counts messages, and must therefore see a message delivered again only once."""
+    """A job that counts messages, and must therefore see a message delivered again only once.
+
+    The ids counted so far lie in the table `seen`, by the day on which the log took them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        schema = "message_id bigint, received_at timestamp"
+        self.seen = self._table("seen", schema, ["message_id"], by_day("received_at"))
 
     @abstractmethod
     def extract(self, typed: DataFrame) -> DataFrame:
         """The typed messages that matter to the job, with `MESSAGE_KEY` and the columns it uses."""
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
-        """The stream whose changed rows `apply` receives; by default the new messages."""
-        return messages
-
-    def start(
-        self, feed: DataFrame, interval: str | None = None, forget_after: str | None = None
-    ) -> StreamingQuery:
-        """Run on a stream, continuing from where the last run under this root stopped.
-
-        By default all message ids are remembered, so files may land in any order. If the log hands
-        over every copy of a message within some time of `received_at`, pass that time, such as
-        `"3 days"`, as `forget_after` to bound the state. Messages that break it are dropped.
-        """
-        messages = self.extract(type_and_flag(feed, keep=MESSAGE_KEY))
-        if forget_after:
-            messages = messages.withWatermark("received_at", forget_after)
-        changes = self.aggregate(messages.dropDuplicates(MESSAGE_KEY))
-        scratch = Scratch(self.spark, "batch")
-
-        def take(batch: DataFrame, number: int) -> None:
-            # Spark saves its state while it computes a batch, so that must happen exactly once.
-            # The stored copy belongs to the job's session, which splits hot join keys.
-            stored = scratch.save(batch)
-            self.apply(stored, number)
-            scratch.release(stored)
-
-        writer = stream_writer(changes, self.root, interval)
-        return writer.outputMode("update").foreachBatch(take).start()
+    @abstractmethod
+    def count(self, messages: DataFrame, number: int) -> None:
+        """`apply` for the extracted messages that no earlier batch held, each of them once."""
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        extracted = self.extract(type_and_flag(batch, keep=MESSAGE_KEY))
+        copies = self.seen.lookup(batch, ["message_id"], before=number)
+        messages = self._scratch.save(extracted.distinct().join(copies, "message_id", "anti"))
+        self.seen.commit(number, messages)
+        self.count(messages, number)
+        self._scratch.release(messages)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from txlens.functions.numbers import finite, positive_or_zero
 from txlens.functions.predicates import filled, fraud_label
-from txlens.functions.times import time_cell
+from txlens.functions.times import DAY, time_cell
 from txlens.operators.ranking import first_per_key
 from txlens.operators.runs import merge_runs
 from txlens.schema import SENDER
-from txlens.sources.keyed import DELETED
+from txlens.sources.keyed import DELETED, by_day
 from txlens.streaming.runner import MESSAGE_KEY, CountingJob
 
 SESSION_GAP_SECONDS = 1_800
@@ -22,28 +22,30 @@ _SESSION = f"""
 
 def _merged_measures() -> list[Column]:
     sums = [F.sum(name).alias(name) for name in ("messages", "fraud_messages", "total_amount")]
-    return [*sums, *(F.max(name).alias(name) for name in ("max_risk_score", "is_change"))]
+    return [*sums, F.max("max_risk_score").alias("max_risk_score")]
 
 
 class SenderSessions(CountingJob):
     """Keeps `sessions`. A late message can extend a session or join two into one.
 
-    Messages within one half-hour cell always share a session, so they are aggregated before any
-    window sees them: even the busiest sender brings 48 rows a day at most.
+    Sessions are stored by UTC day, so a batch reads only its own days. One that runs over midnight
+    is stored in pieces, which `result` joins. Messages within one half-hour cell always share a
+    session and are aggregated first: even the busiest sender brings 48 rows a day at most.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.sessions = self._table("sessions", _SESSION, [SENDER, "first_time"])
+        keys = [SENDER, "first_time"]
+        self.sessions = self._table("sessions", _SESSION, keys, by_day("first_time"))
 
     def extract(self, typed: DataFrame) -> DataFrame:
         facts = {"fraud": fraud_label(), "paid": positive_or_zero(), "score": finite("risk_score")}
         usable = typed.where(filled(SENDER, "timestamp"))
         return usable.withColumns(facts).select(*MESSAGE_KEY, SENDER, "timestamp", *facts)
 
-    def apply(self, batch: DataFrame, number: int) -> None:
+    def count(self, messages: DataFrame, number: int) -> None:
         cell = time_cell("timestamp", SESSION_GAP_SECONDS).alias("cell")
-        cells = batch.groupBy(SENDER, cell).agg(
+        cells = messages.groupBy(SENDER, cell).agg(
             F.min("timestamp").alias("first_time"),
             F.max("timestamp").alias("last_time"),
             F.count("*").alias("messages"),
@@ -52,15 +54,25 @@ class SenderSessions(CountingJob):
             F.max("score").alias("max_risk_score"),
             F.lit(True).alias("is_change"),
         )
-        stored = self.sessions.lookup(batch, [SENDER], before=number)
+        active = messages.withColumnRenamed("timestamp", "first_time")
+        stored = self._scratch.save(self.sessions.lookup(active, [SENDER], before=number))
         spans = cells.drop("cell").unionByName(stored, allowMissingColumns=True)
-        merged = merge_runs(spans, [SENDER], SESSION_GAP_SECONDS, _merged_measures())
+        dated = spans.withColumn("day", by_day("first_time"))
+        measures = [*_merged_measures(), F.max("is_change").alias("is_change")]
+        merged = merge_runs(dated, [SENDER, "day"], SESSION_GAP_SECONDS, measures)
 
         # A stored session is removed unless a merged one still starts at the same time.
         removals = stored.withColumns({DELETED: F.lit(True), "is_change": F.lit(True)})
         offers = merged.unionByName(removals, allowMissingColumns=True)
         outcome = first_per_key(offers, self.sessions.keys, [F.asc_nulls_first(DELETED)])
         self.sessions.commit(number, outcome.where("is_change"))
+        self._scratch.release(stored)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        first, last = (F.pmod(F.unix_seconds(end), DAY) for end in ("first_time", "last_time"))
+        near_midnight = (first < SESSION_GAP_SECONDS) | (last >= DAY - SESSION_GAP_SECONDS)
+        pieces = self.sessions.read()
+        # A sender has two such pieces a day at most, so this window is bounded by the calendar.
+        joinable = pieces.where(near_midnight)
+        joined = merge_runs(joinable, [SENDER], SESSION_GAP_SECONDS, _merged_measures())
+        return pieces.where(~near_midnight).unionByName(joined)

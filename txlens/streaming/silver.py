@@ -6,89 +6,112 @@ from pyspark.sql import functions as F
 from txlens.functions.predicates import is_valid_sale
 from txlens.operators.joins import join_on
 from txlens.operators.ranking import first_per_key, top_per_key
-from txlens.plans.gold import SALE_COLUMNS, TOP_RECEIVERS, largest_first, latest_first
+from txlens.plans.gold import SALE_COLUMNS, TOP_RECEIVERS, largest_first
 from txlens.plans.silver import survivor_order, type_and_flag
 from txlens.schema import DUPLICATE_KEY, RECEIVER, TYPED_SCHEMA
 from txlens.sources import files
-from txlens.sources.keyed import DELETED
-from txlens.sources.scratch import Scratch
+from txlens.sources.keyed import DELETED, by_day, by_hash, day_start
+from txlens.sources.scratch import cached
 from txlens.sources.tables import write_table
 from txlens.streaming.runner import FeedJob
 
+_SALE = f"{RECEIVER} string, amount double, timestamp timestamp"
+
 
 class SilverUpsert(FeedJob):
     """Keeps the table `silver` equal to a batch build over all messages so far."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.silver = self._table("silver", TYPED_SCHEMA, DUPLICATE_KEY, "timestamp")
+        self.silver = self._table("silver", TYPED_SCHEMA, DUPLICATE_KEY, by_day("timestamp"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._upsert(batch, number)
+        """Commit the messages that are new or beat the stored row of their key."""
+        with cached(type_and_flag(batch)) as typed:
+            stored = self.silver.lookup(typed, DUPLICATE_KEY, before=number)
+            both = stored.withColumn("is_new", F.lit(False)).union(typed.select("*", F.lit(True)))
+            winners = first_per_key(both, DUPLICATE_KEY, [*survivor_order(), F.asc("is_new")])
+            self.silver.commit(number, winners.where("is_new"))
 
     def result(self) -> DataFrame:
         return self.silver.read()
 
-    def _upsert(self, messages: DataFrame, number: int) -> DataFrame:
-        """Commit and return the messages that are new or beat the stored row of their key."""
-        typed = type_and_flag(messages)
-        stored = self.silver.lookup(typed, [*DUPLICATE_KEY, "timestamp"], before=number)
-        both = stored.withColumn("is_new", F.lit(False)).union(typed.select("*", F.lit(True)))
-        winners = first_per_key(both, DUPLICATE_KEY, [*survivor_order(), F.asc("is_new")])
-        return self.silver.commit(number, winners.where("is_new"))
-
-
-def _offer(sales: DataFrame, is_change: bool, deleted: bool = False) -> DataFrame:
-    marks = {DELETED: F.lit(deleted), "is_change": F.lit(is_change)}
-    return sales.select(*SALE_COLUMNS).withColumns(marks)
 
-
-def _leaders(latest: DataFrame) -> DataFrame:
-    largest = latest.orderBy(largest_first()).limit(TOP_RECEIVERS)
+def _ranked(sales: DataFrame) -> DataFrame:
+    largest = sales.select(*SALE_COLUMNS).orderBy(largest_first()).limit(TOP_RECEIVERS)
     return top_per_key(largest, [], largest_first(), TOP_RECEIVERS)
 
 
 class TopReceivers(SilverUpsert):
     """Also keeps `latest_sales`, one per receiver, and the three-row table `gold`.
 
-    A receiver's older sales are searched only when its latest one may have been replaced, as by a
-    late fraud report.
+    Beside its latest sale, a receiver has the list of the days with a valid sale. When a late fraud
+    report withdraws that sale, the one before it is therefore sought on a single day of Silver.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = f"{RECEIVER} string, amount double, timestamp timestamp"
-        self.latest = self._table("latest_sales", schema, [RECEIVER])
+        schema = f"{_SALE}, sale_days array<bigint>"
+        self.latest = self._table("latest_sales", schema, [RECEIVER], by_hash(RECEIVER))
+        self.leaders = self._table("leaders", f"{_SALE}, top_rank int", ["top_rank"], F.lit(0))
         self.gold_path = files.child(root, "gold")
-        self._scratch = Scratch(spark, "standing")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        changed = self._upsert(batch, number)
-        standing = self._scratch.save(self._standing(changed, number))
-        in_doubt = standing.where("in_doubt")
-        rivals = changed
-        if not in_doubt.isEmpty():
-            rivals = changed.union(self.silver.lookup(in_doubt, [RECEIVER]))
-
-        # A sale in doubt is withdrawn unless it, or an older one, is found among the rivals.
-        offers = (
-            _offer(standing.where("not in_doubt"), is_change=False)
-            .union(_offer(rivals.where(is_valid_sale()), is_change=True))
-            .union(_offer(in_doubt, is_change=True, deleted=True))
-        )
-        order = [F.asc(DELETED), *latest_first(), F.asc("is_change")]
-        self.latest.commit(number, first_per_key(offers, [RECEIVER], order).where("is_change"))
-        self._scratch.release(standing)
-        write_table(_leaders(self.latest.read()), self.gold_path)
+        super().apply(batch, number)
+        receivers = self._scratch.save(self._receivers(self.silver.committed(number), number))
+        changes = self._scratch.replace(receivers, self._changes(receivers))
+        self.latest.commit(number, changes)
+        self.leaders.commit(number, self._leaders_after(changes, number))
+        self._scratch.release(changes)
+        write_table(self.leaders.committed(number).orderBy("top_rank"), self.gold_path)
 
     def result(self) -> DataFrame:
-        latest = self.latest.read()
-        ranks = _leaders(latest).select(RECEIVER, "top_rank")
-        return join_on(latest, ranks, [RECEIVER], "left")
-
-    def _standing(self, changed: DataFrame, number: int) -> DataFrame:
-        """The stored sales of the changed rows' receivers, `in_doubt` if one shares its instant."""
-        instant = [RECEIVER, "timestamp"]
-        touched = changed.select(instant).distinct().withColumn("in_doubt", F.lit(True))
+        ranks = self.leaders.read().select(RECEIVER, "top_rank")
+        return join_on(self.latest.read().drop("sale_days"), ranks, [RECEIVER], "left")
+
+    def _receivers(self, changed: DataFrame, number: int) -> DataFrame:
+        """Each changed receiver's `stored` row, its new `sale_days`, and its latest `sale`.
+
+        That is null if it lies on a day that neither the batch nor the stored row tells about.
+        """
+        day, sale = by_day("timestamp"), F.struct("timestamp", "amount")
+        touched = changed.groupBy(RECEIVER).agg(F.collect_set(day).alias("touched_days"))
+        on_touched_days = self.silver.lookup(changed, [RECEIVER]).where(is_valid_sale())
+        found = on_touched_days.groupBy(RECEIVER).agg(
+            F.max(sale).alias("found_sale"), F.collect_set(day).alias("found_days")
+        )
         stored = self.latest.lookup(changed, [RECEIVER], before=number)
-        return join_on(stored, touched, instant, "left").fillna({"in_doubt": False})
+        state = stored.select(RECEIVER, F.struct(sale.alias("sale"), "sale_days").alias("stored"))
+        known = join_on(join_on(touched, found, [RECEIVER], "left"), state, [RECEIVER], "left")
+
+        untouched = F.array_except("stored.sale_days", "touched_days")
+        days = F.sort_array(F.flatten(F.array_compact(F.array(untouched, "found_days"))))
+        newest = F.array_max("sale_days")
+        latest = F.when(newest == by_day("found_sale.timestamp"), F.col("found_sale"))
+        kept = F.when(newest == by_day("stored.sale.timestamp"), F.col("stored.sale"))
+        return known.withColumn("sale_days", days).withColumn("sale", F.coalesce(latest, kept))
+
+    def _changes(self, receivers: DataFrame) -> DataFrame:
+        """The rows of `latest_sales` to write or delete."""
+        fallen_back = receivers.where(F.isnull("sale") & (F.size("sale_days") > 0))
+        wanted = fallen_back.withColumn("timestamp", day_start(F.array_max("sale_days")))
+        older = self.silver.lookup(wanted, [RECEIVER]).where(is_valid_sale())
+        previous = older.groupBy(RECEIVER).agg(F.max(F.struct("timestamp", "amount")))
+        complete = join_on(receivers, previous.toDF(RECEIVER, "previous"), [RECEIVER], "left")
+        settled = complete.withColumn("sale", F.coalesce("sale", "previous"))
+        state = F.when(F.isnotnull("sale"), F.struct("sale", "sale_days"))
+        changes = settled.where(~state.eqNullSafe(F.col("stored")))
+        return changes.select(RECEIVER, "sale.*", "sale_days", F.isnull("sale").alias(DELETED))
+
+    def _leaders_after(self, changes: DataFrame, number: int) -> DataFrame:
+        """The old leaders against the changed receivers; against all only if a leader fell."""
+        old = self.leaders.read(before=number)
+        amounts = old.select(RECEIVER, F.col("amount").alias("old_amount"))
+        fell = F.col(DELETED) | (F.array("amount") < F.array("old_amount"))
+        if join_on(changes, amounts, [RECEIVER], "semi", fell).isEmpty():
+            standing = join_on(old, changes.select(RECEIVER), [RECEIVER], "anti")
+            new = _ranked(standing.unionByName(changes.where(~F.col(DELETED)), True))
+        else:
+            new = _ranked(self.latest.read())
+        offers = new.unionByName(old.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+        return first_per_key(offers, ["top_rank"], [F.asc_nulls_first(DELETED)])

@@ -4,19 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions.grading import ERROR_COLUMNS, error_counts, grade, passes
-from txlens.functions.numbers import is_finite, mean_score
+from txlens.functions.numbers import is_finite, published_mean, score_total
 from txlens.functions.predicates import filled, unflagged
 from txlens.schema import FLAGS, REGION
-from txlens.sources.keyed import DELETED
+from txlens.sources.keyed import DELETED, KeyedTable, by_day
 from txlens.streaming.runner import MESSAGE_KEY, CountingJob
 
 _COUNTS = ", ".join(f"{name} bigint" for name in ("messages", *ERROR_COLUMNS))
 _HOUR = f"window_start timestamp, {_COUNTS}, conformity_pct double, band string"
-_RISK_WINDOW = f"window_start timestamp, {REGION} string, messages bigint, avg_risk_score double"
+_RISK_WINDOW = f"""
+    window_start timestamp, {REGION} string, messages bigint, avg_risk_score double, total double
+"""
 
 
-def _by_start(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window_start", F.col("window.start")).drop("window")
+def _added_to(table: KeyedTable, sums: DataFrame, number: int) -> DataFrame:
+    """A batch's sums per `window`, plus those that the table held before the batch."""
+    own = sums.withColumn("window_start", F.col("window.start")).drop("window")
+    both = own.union(table.lookup(own, table.keys, before=number).select(own.columns))
+    measures = own.drop(*table.keys).columns
+    return both.groupBy(*table.keys).agg(*(F.sum(name).alias(name) for name in measures))
 
 
 class QualityWindows(CountingJob):
@@ -24,20 +30,19 @@ class QualityWindows(CountingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.hours = self._table("hours", _HOUR, ["window_start"])
-        self.alerts = self._table("alerts", _HOUR, ["window_start"])
+        self.hours = self._table("hours", _HOUR, ["window_start"], by_day("window_start"))
+        self.alerts = self._table("alerts", _HOUR, ["window_start"], by_day("window_start"))
 
     def extract(self, typed: DataFrame) -> DataFrame:
         return typed.select(*MESSAGE_KEY, *FLAGS)
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
+    def count(self, messages: DataFrame, number: int) -> None:
         hours = messages.groupBy(F.window("received_at", "1 hour"))
-        counted = hours.agg(F.count("*").alias("messages"), *error_counts())
-        return _by_start(counted).withColumns(grade("messages"))
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        self.hours.commit(number, batch)
-        self.alerts.commit(number, batch.withColumn(DELETED, passes(F.col("conformity_pct"))))
+        sums = hours.agg(F.count("*").alias("messages"), *error_counts())
+        totals = _added_to(self.hours, sums, number)
+        self.hours.commit(number, totals.withColumns(grade("messages")))
+        recovered = passes(F.col("conformity_pct"))
+        self.alerts.commit(number, self.hours.committed(number).withColumn(DELETED, recovered))
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -48,19 +53,19 @@ class RegionalRiskWindows(CountingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.windows = self._table("windows", _RISK_WINDOW, ["window_start", REGION])
+        keys = ["window_start", REGION]
+        self.windows = self._table("windows", _RISK_WINDOW, keys, by_day("window_start"))
 
     def extract(self, typed: DataFrame) -> DataFrame:
         usable = filled("timestamp") & is_finite("risk_score") & unflagged("dq_flag_region")
         return typed.where(usable).select(*MESSAGE_KEY, "timestamp", REGION, "risk_score")
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
+    def count(self, messages: DataFrame, number: int) -> None:
         windows = messages.groupBy(F.window("timestamp", "24 hours", "6 hours"), REGION)
-        mean = mean_score(F.col("risk_score")).alias("avg_risk_score")
-        return _by_start(windows.agg(F.count("*").alias("messages"), mean))
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        self.windows.commit(number, batch)
+        total = score_total(F.col("risk_score")).alias("total")
+        totals = _added_to(self.windows, windows.agg(F.count("*").alias("messages"), total), number)
+        mean = published_mean(F.col("total"), F.col("messages"))
+        self.windows.commit(number, totals.withColumn("avg_risk_score", mean))
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().drop("total")
