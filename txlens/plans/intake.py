@@ -1,14 +1,18 @@
 """Judging deliveries one by one, so that a poor file does not hold back the good ones."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions.grading import MINIMUM_CONFORMITY, error_counts, grade, passes
 from txlens.operators.joins import join_on
-from txlens.plans.silver import deduplicate, type_and_flag
+from txlens.plans.silver import build_silver, deduplicate, type_and_flag
 from txlens.schema import DUPLICATE_KEY, SILVER_COLUMNS
 from txlens.sources import deliveries, files
 from txlens.sources.bronze import DeliveryBronze
+from txlens.sources.landing import read_landed_files
 from txlens.sources.scratch import Scratch, materialize
 from txlens.sources.tables import route_rows
 
@@ -34,6 +38,18 @@ def reconcile_lines(landed: DataFrame, member: str = deliveries.DEFAULT_MEMBER)
     )
 
 
+def cleaned_apart(raw: DataFrame) -> DataFrame:
+    """The typed rows of each delivery, deduplicated within that delivery only."""
+    return deduplicate(type_and_flag(raw, keep=["delivery_id"]), _KEY_IN_DELIVERY)
+
+
+def delivery_grades(cleaned: DataFrame, minimum: float = MINIMUM_CONFORMITY) -> DataFrame:
+    """Each delivery's error counts and grade, and whether it `passed` the gate."""
+    counts = F.count("*").alias("silver_rows"), *error_counts()
+    graded = cleaned.groupBy("delivery_id").agg(*counts).withColumns(grade("silver_rows"))
+    return graded.withColumn("passed", passes(F.col("conformity_pct"), minimum))
+
+
 def load_gated_deliveries(
     landed: DataFrame,
     root: str,
@@ -47,18 +63,11 @@ def load_gated_deliveries(
     """
     spark = landed.sparkSession
     scratch = Scratch(spark, "intake")
-    raw = DeliveryBronze(landed, files.child(root, "rejected"), member).rows()
-    cleaned = deduplicate(type_and_flag(raw, keep=["delivery_id"]), _KEY_IN_DELIVERY)
-    silver = scratch.save(cleaned.select("delivery_id", *SILVER_COLUMNS))
-
-    measured = silver.groupBy("delivery_id").agg(F.count("*").alias("silver_rows"), *error_counts())
-    reports = (
-        raw.groupBy("delivery_id")
-        .agg(F.count("*").alias("raw_rows"))
-        .join(measured, "delivery_id")
-        .withColumns(grade("silver_rows"))
-        .withColumn("passed", passes(F.col("conformity_pct"), minimum))
-    )
+    bronze = DeliveryBronze(landed, files.child(root, "rejected"), member)
+    silver = scratch.save(cleaned_apart(bronze.rows()).select("delivery_id", *SILVER_COLUMNS))
+
+    arrived = bronze.rows().groupBy("delivery_id").agg(F.count("*").alias("raw_rows"))
+    reports = arrived.join(delivery_grades(silver, minimum), "delivery_id")
     reports_path = files.child(root, "reports")
     reports.write.json(reports_path, mode="overwrite")
     stored = spark.read.json(reports_path, schema=reports.schema)
@@ -67,4 +76,30 @@ def load_gated_deliveries(
     routed = join_on(silver, stored.select("delivery_id", destination), ["delivery_id"])
     route_rows(routed, files.child(root, "silver"), "destination", ["accepted", "quarantine"])
     scratch.release(silver)
+    bronze.close()
     return stored
+
+
+def load_landed_files(
+    spark: SparkSession,
+    folder: str,
+    silver_path: str,
+    rejected_path: str,
+    archives: Sequence[str] = (),
+    member: str = deliveries.DEFAULT_MEMBER,
+) -> DataFrame:
+    """Overwrite Silver from a folder and any named archives, and give a verdict on every file.
+
+    A file has its `file_path` within the folder, its `file_kind`, its `status` and its `raw_rows`.
+    Those that were not loaded are also listed at `rejected_path`, with an archive's members.
+    """
+    landed = read_landed_files(spark, folder, archives)
+    with closing(DeliveryBronze(landed, rejected_path, member)) as bronze:
+        build_silver(bronze.rows(), silver_path)
+        root, file = files.child(files.qualified(spark, folder), ""), F.col("file")
+        inside = F.when(file.startswith(root), F.substr(file, F.lit(len(root) + 1))).otherwise(file)
+        sizes = bronze.rows().groupBy("delivery_id").count()
+        verdicts = bronze.verdicts().join(sizes, "delivery_id", "left")
+        raw_rows = F.zeroifnull("count").alias("raw_rows")
+        report = verdicts.select(inside.alias("file_path"), "file_kind", "status", raw_rows)
+        return materialize(report, "verdicts")

@@ -1,5 +1,7 @@
 """The build's jobs over a data folder. Outputs go to a new place in the shared folder."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from txlens.plans.silver import build_silver, survivors, type_and_flag
 from txlens.schema import SILVER_COLUMNS
 from txlens.sources import deliveries, files
 from txlens.sources.bronze import DeliveryBronze, TableBronze
-from txlens.sources.scratch import new_folder
+from txlens.sources.scratch import materialize, new_folder
 from txlens.sources.tables import dataset_path, read_dataset, write_table
 
 STRICT_MINIMUM = 99.0
@@ -49,7 +51,8 @@ def archive_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     not hold up the others.
     """
     root = new_folder(spark, "build")
-    return build_silver(_delivered(spark, data_dir, root).rows(), Outputs.under(root).silver)
+    with closing(_delivered(spark, data_dir, root)) as bronze:
+        return build_silver(bronze.rows(), Outputs.under(root).silver)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +116,8 @@ def archive_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_folder(spark, "build")
     outputs = Outputs.under(root)
-    Build(spark, _delivered(spark, data_dir, root), outputs).attempt()
+    with closing(_delivered(spark, data_dir, root)) as bronze:
+        Build(spark, bronze, outputs).attempt()
     return stored_figures(spark, outputs)
 
 
@@ -150,7 +154,19 @@ def delivery_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     plain CSV file is looked at only if no archive came.
     """
     landed = read_dataset(spark, data_dir, "bronze_deliveries")
-    return deliveries.inspect_deliveries(landed)
+    return deliveries.inspect_deliveries(landed).drop("members")
+
+
+def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of every archive whose directory can be read.
+
+    A supplier can then be told what came in place of the expected file. Archives without that file
+    are also stored as rejected, with the names that they hold.
+    """
+    landed = read_dataset(spark, data_dir, "bronze_deliveries")
+    judged = materialize(deliveries.inspect_deliveries(landed), "verdicts")
+    write_table(deliveries.rejected(judged), new_folder(spark, "rejected"))
+    return deliveries.member_inventory(judged)
 
 
 def archive_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.sources import csv_files, deliveries, files
-from txlens.sources.scratch import materialize
-from txlens.sources.tables import InvalidInput, overwrite_table, read_table
+from txlens.sources.landing import read_landed_files
+from txlens.sources.scratch import Scratch
+from txlens.sources.tables import InvalidInput, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,7 @@ class DeliveryBronze:
     """Deliveries, unpacked once. Their raw total is the usable files' lines less the headers.
 
     Unusable deliveries are listed with their reasons at `rejected_path` and stop nothing. Without
-    that path every delivery must be usable.
+    that path every delivery must be usable, or superseded by its archive.
     """
 
     landed: DataFrame
@@ -75,30 +76,46 @@ class DeliveryBronze:
     def raw_total(self) -> int:
         return self._unpacked.agg(F.sum("raw_lines")).first()[0] or 0
 
+    def verdicts(self) -> DataFrame:
+        """One row per delivery, with its status."""
+        return deliveries.verdicts(self._unpacked)
+
+    def close(self) -> None:
+        """Free the unpacked text. Tables returned earlier cannot be read any more."""
+        self._scratch.release(vars(self).pop("_unpacked", None))
+
+    @cached_property
+    def _scratch(self) -> Scratch:
+        return Scratch(self.landed.sparkSession, "unpacked")
+
     @cached_property
     def _unpacked(self) -> DataFrame:
-        unpacked = materialize(deliveries.unpack(self.landed, self.member), "unpacked")
+        status, tallies = F.col("status"), Observation()
+        plain = F.count_if(status.isNotNull() & (F.col("origin") == "plain")).alias("plain")
+        unusable = F.count_if(status != "ok").alias("rejected")
+        blocks = deliveries.unpack(self.landed, self.member)
+        unpacked = self._scratch.save(blocks.observe(tallies, plain, unusable))
         if self.rejected_path is None:
             self._refuse(unpacked)
         else:
-            self._report(unpacked)
+            self._report(unpacked, **tallies.get)
         return unpacked
 
-    def _report(self, unpacked: DataFrame) -> None:
-        overwrite_table(deliveries.rejected(unpacked), self.rejected_path)
-        tallies = [F.count_if(F.col("origin") == "plain"), F.count_if(F.col("status") != "ok")]
-        plain, rejected = deliveries.verdicts(unpacked).agg(*tallies).first()
+    def _report(self, unpacked: DataFrame, plain: int, rejected: int) -> None:
+        write_table(deliveries.rejected(unpacked), self.rejected_path)
         if plain:
             log.warning("%d deliveries came without an archive; reading their plain CSV", plain)
         if rejected:
             log.warning("%d deliveries rejected; ids and reasons: %s", rejected, self.rejected_path)
 
     def _refuse(self, unpacked: DataFrame) -> None:
-        verdict = deliveries.rejected(unpacked).first()
+        verdict = deliveries.rejected(unpacked).where(F.col("status") != "superseded").first()
         if verdict is None:
             return
         if verdict.status == "missing_member":
-            raise FileNotFoundError(f"no member {self.member!r} in the archive: {verdict.asDict()}")
+            raise FileNotFoundError(
+                f"no member {self.member!r} among {verdict.members}: {verdict.asDict()}"
+            )
         raise InvalidInput(f"unusable delivery: {verdict.asDict()}")
 
 
@@ -112,5 +129,5 @@ def open_export(
     if not files.exists(spark, archive_path):
         log.warning("no archive at %s; reading %s", archive_path, csv_path)
         return CsvBronze(spark, csv_path)
-    archive = deliveries.read_landed_files(spark, archive_path)
+    archive = read_landed_files(spark, None, [archive_path])
     return DeliveryBronze(archive, member=member or csv_path.rpartition("/")[2])

@@ -8,7 +8,7 @@ by many tasks.
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,45 +27,27 @@ _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 cloudpickle.register_pickle_by_value(unzip)
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `.zip` and `.csv` files at a location as deliveries, with the `file` of each.
-
-    A CSV file beside an archive of the same name is stale and is skipped. Spark reads such a file
-    whole, up to 2 GiB; larger exports must come in several archives or through `read_csv`.
-    """
-
-    def with_suffix(suffix: str) -> DataFrame:
-        found = spark.read.load(path, format="binaryFile", pathGlobFilter=f"*.{suffix}")
-        return found.withColumn("stem", F.regexp_replace("path", r"\.\w+\z", ""))
-
-    archives = with_suffix("zip").withColumnRenamed("content", "zip_bytes")
-    plain = with_suffix("csv").join(archives.select("stem"), "stem", "anti")
-    return archives.unionByName(plain, allowMissingColumns=True).select(
-        F.xxhash64("stem").alias("delivery_id"),
-        F.col("modificationTime").alias("landed_at"),
-        "zip_bytes",
-        F.col("content").cast("string").alias("plain_csv"),
-        F.col("path").alias("file"),
-    )
-
-
 def unpack(
     deliveries: DataFrame, member: str = DEFAULT_MEMBER, block_chars: int | None = BLOCK_CHARS
 ) -> DataFrame:
     """The verdict and block rows of each delivery, with all its columns but the content.
 
-    Blocks hold about `block_chars` characters; None asks for the verdicts alone.
+    Blocks hold about `block_chars` characters; None asks for the verdicts alone. A reason in the
+    optional column `skipped` becomes that delivery's status.
     """
     carried = deliveries.drop(*unzip.CONTENT_COLUMNS).schema
     schema = StructType([*carried, *from_arrow_schema(unzip.BLOCK_FIELDS)])
     needed_csv = F.when(F.col("zip_bytes").isNull(), F.col("plain_csv").cast("binary"))
-    return deliveries.withColumn("plain_csv", needed_csv).mapInArrow(
+    unpacked = deliveries.withColumn("plain_csv", needed_csv).mapInArrow(
         lambda batches: unzip.unpack_batches(batches, member, block_chars), schema
     )
+    if "skipped" not in deliveries.columns:
+        return unpacked
+    return unpacked.withColumn("status", F.coalesce("skipped", "status")).drop("skipped")
 
 
 def verdicts(unpacked: DataFrame) -> DataFrame:
-    """One row per delivery: where its file came from, and `ok` or the reason to reject it."""
+    """One row per delivery: where its file came from, its `members`, and `ok` or its fault."""
     return unpacked.where(F.col("status").isNotNull()).drop("positions", "raw_lines", "text")
 
 
@@ -80,6 +62,14 @@ def inspect_deliveries(deliveries: DataFrame, member: str = DEFAULT_MEMBER) -> D
     return verdicts(unpack(content, member, block_chars=None))
 
 
+def member_inventory(judged: DataFrame, member: str = DEFAULT_MEMBER) -> DataFrame:
+    """The entries of each readable ZIP directory among verdicts; an empty one has a null entry."""
+    present = F.array_contains("members", member).alias("expected_present")
+    entries = F.posexplode_outer("members").alias("member_position", "member_name")
+    listed = judged.where(F.isnotnull("members")).select("delivery_id", entries, present)
+    return listed.withColumn("member_position", F.col("member_position") + 1)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)

@@ -23,6 +23,7 @@ BLOCK_FIELDS = pa.schema(
         ("status", pa.string()),
         ("member_count", pa.int32()),
         ("missing_columns", pa.string()),
+        ("members", pa.list_(pa.string())),
         ("positions", pa.list_(pa.int32())),
         ("raw_lines", pa.int64()),
         ("text", pa.string()),
@@ -80,13 +81,34 @@ def _file_blocks(content: IO[bytes], block_chars: int | None) -> Iterator[dict]:
         block = ""
 
 
-def _open_archive(content: bytes) -> zipfile.ZipFile | None:
-    """The archive if every checksum holds, tested first so that no half file is ever emitted."""
+def _is_intact(archive: zipfile.ZipFile, member: str) -> bool:
+    """Whether the member's checksum holds, tested first so that no half file is ever emitted."""
+    try:
+        with archive.open(member) as content:
+            while content.read(_BATCH_CHARS):
+                pass
+    except _UNREADABLE:
+        return False
+    return True
+
+
+def _archive_blocks(content: bytes, member: str, block_chars: int | None) -> Iterator[dict]:
+    """Like `_file_blocks`. Only the directory and the wanted member have to be readable."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        return archive if archive.testzip() is None else None
     except _UNREADABLE:
-        return None
+        yield {"status": "bad_archive"}
+        return
+    names = [entry.orig_filename for entry in archive.infolist()]
+    listing = {"members": names, "member_count": len(names)}
+    if member not in archive.namelist():
+        yield {**listing, "status": "missing_member"}
+    elif not _is_intact(archive, member):
+        yield {"members": names, "status": "bad_archive"}
+    else:
+        blocks = _file_blocks(archive.open(member), block_chars)
+        yield {**listing, **next(blocks)}
+        yield from blocks
 
 
 def _delivery_blocks(
@@ -97,15 +119,9 @@ def _delivery_blocks(
     elif zipped is None:
         for block in _file_blocks(io.BytesIO(plain), block_chars):
             yield {"origin": "plain", **block}
-    elif (archive := _open_archive(zipped)) is None:
-        yield {"origin": "archive", "status": "bad_archive"}
     else:
-        found = {"origin": "archive", "member_count": len(archive.infolist())}
-        if member not in archive.namelist():
-            yield {**found, "status": "missing_member"}
-            return
-        for block in _file_blocks(archive.open(member), block_chars):
-            yield {**found, **block}
+        for block in _archive_blocks(zipped, member, block_chars):
+            yield {"origin": "archive", **block}
 
 
 def _output_batch(carried: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
