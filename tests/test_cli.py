@@ -8,7 +8,7 @@ from tests.support import assert_same_table, csv_text, data_files, run_sql, tupl
 from txlens import catalog, cli
 from txlens.definitions import sql_definition
 from txlens.incremental.merge import merged_silver
-from txlens.incremental.sale_versions import sale_versions
+from txlens.incremental.sale_versions import stored_versions
 from txlens.streaming.windows import QualityWindows
 
 
@@ -52,7 +52,7 @@ def test_a_failed_gate_exits_with_an_error_after_saving_its_report(txlens, tmp_p
         "query read_dataset --data {data} --output {tmp}/out",
         "silver --kind deliveries --input {landed} --output {tmp}/out",
         "build --input {raw} --output {tmp}/out --stage top_receivers",
-        "stream silver --input {feed} --output {tmp}/out --forget-after 1day",
+        "load-recallable --input {raw} --output {tmp}/out",
     ],
 )
 def test_unusable_requests_exit_with_an_error_and_write_nothing(txlens, tmp_path, line):
@@ -68,6 +68,31 @@ def test_a_command_refuses_to_overwrite_its_own_input(txlens, tmp_path, output):
     assert data_files(tmp_path) == stored
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "build --output {tmp}/lake",
+        "build --output {tmp}/elsewhere --place top_receivers {tmp}/lake",
+        "silver --kind files --output {tmp}/elsewhere --rejected {tmp}/lake/silver",
+        "load-deliveries --kind files --output {tmp}/lake",
+    ],
+)
+def test_no_stage_overwrites_the_raw_input(txlens, tmp_path, caplog, line):
+    (tmp_path / "lake" / "silver" / "raw").mkdir(parents=True)
+    (tmp_path / "lake" / "silver" / "raw" / "day.csv").write_text(csv_text({}))
+    stored = data_files(tmp_path)
+    assert txlens(line + " --input {tmp}/lake/silver/raw") == 1
+    assert data_files(tmp_path) == stored and "would destroy" in caplog.text
+
+
+def test_the_merge_command_can_be_repeated(spark, txlens, tmp_path):
+    line = "merge --history {history} --input {feed} --output {tmp}/silver"
+    assert txlens(line) == 0
+    once = merged_silver(spark, f"{tmp_path}/silver").read()
+    assert txlens(line) == 0
+    assert_same_table(merged_silver(spark, f"{tmp_path}/silver").read(), once)
+
+
 def test_the_list_explains_every_query(txlens, capsys):
     assert txlens("list") == 0
     listing = capsys.readouterr().out
@@ -107,7 +132,7 @@ def test_the_keyed_tables_can_be_read_back(spark, txlens, awkward_dir, tmp_path)
     assert txlens("stream quality --input {feed} --output {tmp}/hours --files-per-batch 2") == 0
     stored = {
         "silver_merge": merged_silver(spark, f"{tmp_path}/silver").read().drop("merge_number"),
-        "latest_sale_versions": sale_versions(spark, f"{tmp_path}/sales").read(),
+        "latest_sale_versions": stored_versions(spark, f"{tmp_path}/sales"),
         "stream_quality_windows": QualityWindows(spark, f"{tmp_path}/hours").result(),
     }
     for definition, rows in stored.items():
@@ -128,6 +153,25 @@ def test_the_keyed_tables_can_be_read_back(spark, txlens, awkward_dir, tmp_path)
         (["load-deliveries --input {landed}"], "silver"),
         (["quarantine --silver {history}"], ""),
         (["publish --silver {history} --name t --output {tmp}/out", "backfill --input {raw}"], ""),
+        (["investigate --silver {history}"], "alerts"),
+        (["star --silver {history} --load 1"], "facts/1"),
+        (
+            [
+                "load-recallable --kind deliveries --input {landed} --rejected {tmp}/rejected"
+                " --output {tmp}/sourced",
+                "recall --root {tmp}/sourced --delivery 1 2 3",
+                "export load-recallable --root {tmp}/sourced",
+            ],
+            "",
+        ),
+        (
+            [
+                "expire --history {history} --watchlist {data}/address_watchlist.parquet"
+                " --cutoff 2025-03-07 --output {tmp}/live --cold {tmp}/cold",
+                "export expire --root {tmp}/live",
+            ],
+            "",
+        ),
         (["segments --train --silver {history} --model {tmp}/m"], ""),
         (
             [

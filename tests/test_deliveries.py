@@ -20,6 +20,7 @@ from tests.support import (
     zipped,
 )
 from txlens.definitions import sql_definition
+from txlens.incremental.queries import delivery_recall
 from txlens.plans import intake, queries
 from txlens.plans.silver import build_silver
 from txlens.quality.queries import resent_deliveries
@@ -27,6 +28,7 @@ from txlens.quality.resends import find_resends
 from txlens.schema import DELIVERY_SCHEMA, RAW_COLUMNS
 from txlens.sources import csv_files, deliveries
 from txlens.sources.bronze import DeliveryBronze, open_export
+from txlens.sources.landing import read_landed_files
 from txlens.sources.tables import InvalidInput, read_dataset
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -222,7 +224,7 @@ def test_landed_files_prefer_the_archive_to_the_csv_beside_it(spark, tmp_path):
     (tmp_path / "a.zip").write_bytes(archive(csv_text({"amount": "zipped"})))
     (tmp_path / "a.csv").write_text(csv_text({"amount": "stale"}))
     (tmp_path / "b.csv").write_text(csv_text({"amount": "plain"}, columns=RAW_COLUMNS[::-1]))
-    rows = deliveries.scan_deliveries(deliveries.read_landed_files(spark, str(tmp_path)))
+    rows = deliveries.scan_deliveries(read_landed_files(spark, str(tmp_path)))
     assert sorted(values(rows, "amount")) == ["plain", "zipped"]
 
 
@@ -237,10 +239,96 @@ def test_an_export_falls_back_to_its_csv_only_when_the_archive_is_missing(spark,
     export = open_export(spark, str(plain), str(packed))
     assert (values(export.rows(), "amount"), export.raw_total()) == (["zipped"], 2)
 
-    with pytest.raises(FileNotFoundError, match="other.csv"):
+    with pytest.raises(FileNotFoundError, match="other.csv.*export.csv"):
         open_export(spark, str(plain), str(packed), member="other.csv").rows()
 
 
+def test_every_landed_file_is_loaded_or_rejected_with_its_reason(spark, tmp_path, caplog):
+    def rows(name):
+        return csv_text({"sending_address": name}, {"sending_address": name})
+
+    cases = {
+        "a.zip": (archive(rows("a")), "archive", "ok"),
+        "B.ZIP": (archive(rows("b")), "archive", "ok"),
+        "C 100%+é.CSV": (rows("c").encode(), "plain", "ok"),
+        "sub/x=1/d.zip": (archive(rows("d")), "archive", "ok"),
+        "named": (archive(rows("e")), "archive", "ok"),
+        "named.csv": (rows("stale").encode(), "plain", "superseded"),
+        "cut.zip": (b"", "archive", "bad_archive"),
+        "cut.CSV": (rows("stale").encode(), "plain", "superseded"),
+        "lost.csv": (rows("f").encode(), "plain", "ok"),
+        "blank.csv": (b"", "plain", "empty"),
+        "other.zip": (zipped({"notes.txt": "hello"}), "archive", "missing_member"),
+        "notes.txt": (b"", "other", "unknown_kind"),
+    }
+    folder, silver, rejected = (tmp_path / name for name in ("in [1]", "silver", "rejected"))
+    for name, (content, *_) in cases.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    named = [str(folder / name) for name in ("named", "lost", "a.zip")]
+    verdicts = intake.load_landed_files(spark, str(folder), str(silver), str(rejected), named)
+
+    expected = [(name, kind, s, 2 * (s == "ok")) for name, (_, kind, s) in cases.items()]
+    assert sorted(tuples(verdicts)) == sorted(expected)
+    assert sorted(values(spark.read.parquet(str(silver)), "sending_address")) == list("abcdef")
+    listed = tuples(spark.read.parquet(str(rejected)), "status", "members")
+    assert len(listed) == 6 and ("missing_member", ["notes.txt"]) in listed
+    assert "no archive at" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["B.ZIP", "export", "day[1] {a}*.bin", "_export.zip"])
+def test_a_named_archive_opens_under_any_name(spark, tmp_path, name):
+    (tmp_path / name).write_bytes(zipped({"export.csv": csv_text({})}))
+    export = open_export(spark, str(tmp_path / "export.csv"), str(tmp_path / name))
+    assert values(export.rows(), "amount") == ["12.5"]
+
+
+def test_members_are_listed_and_only_the_wanted_one_must_be_readable(spark):
+    both = zipped({"transactions.csv": csv_text({}), "é/ notes": "hello"}, zipfile.ZIP_STORED)
+    damaged = (both.replace(word, word.upper()) for word in (b"hello", b"Oceania"))
+    judged = deliveries.inspect_deliveries(landed(spark, *damaged, zipped({}), b"junk", HEADER))
+    statuses = values(judged.orderBy("delivery_id"), "status")
+    assert statuses == ["ok", "bad_archive", "missing_member", "bad_archive", "empty"]
+    entries = [(1, "transactions.csv", True), (2, "é/ notes", True)]
+    expected = [(number, *entry) for number in (0, 1) for entry in entries]
+    expected.append((2, None, None, False))
+    assert sorted(tuples(deliveries.member_inventory(judged))) == expected
+
+
+def test_the_inventory_agrees_with_the_verdicts(spark, sample_dir):
+    listed = queries.archive_member_inventory(spark, sample_dir)
+    expected = [
+        (r.delivery["delivery_id"], position or None, r.status != "missing_member")
+        for r in read_deliveries(sample_dir)
+        if r.member_count is not None
+        for position in range(min(r.member_count, 1), r.member_count + 1)
+    ]
+    assert sorted(tuples(listed.drop("member_name"))) == sorted(expected)
+
+
+def test_a_recall_equals_a_rebuild_from_the_remaining_deliveries(spark, sample_dir):
+    figures = per_delivery_figures(sample_dir)
+    failed = [n for n, row in figures.items() if row["problem_rows"] > 0.05005 * row["silver_rows"]]
+    typed = run_sql(sql_definition("typed_rows"), raw=delivered_rows(sample_dir))
+    order = f"{sql_definition('is_fraud')} IS TRUE DESC, {sql_definition('lowest_row_first')}"
+    statement = f"""
+        SELECT
+            sending_address, receiving_address, timestamp_unix,
+            first(delivery_id ORDER BY place) AS recalled_delivery,
+            if(bool_or(stays), 'restored', 'deleted') AS recall_action,
+            first(delivery_id ORDER BY place) FILTER (stays) AS restored_delivery,
+            first(transaction_type ORDER BY place) FILTER (stays) AS transaction_type,
+            first(amount ORDER BY place) FILTER (stays) AS amount
+        FROM (
+            SELECT *, delivery_id NOT IN {failed} AS stays,
+                row_number() OVER (ORDER BY {order}, delivery_id) AS place
+            FROM typed
+        )
+        GROUP BY 1, 2, 3 HAVING recalled_delivery IN {failed}
+    """
+    assert_same_table(delivery_recall(spark, sample_dir), run_sql(statement, typed=typed))
+
+
 def test_raw_lines_include_blank_ones_and_leave_out_each_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text({}, {}) + "\n")
     (tmp_path / "b.csv").write_text(csv_text({}).rstrip())

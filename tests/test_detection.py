@@ -39,6 +39,7 @@ DEFINED = [
     queries.similar_receivers,
     queries.dormant_reactivations,
     queries.blocklist_backtest,
+    queries.investigation_queue,
 ]
 
 

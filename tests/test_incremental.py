@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tests.executions import executions
 from tests.support import (
     START_EPOCH,
     assert_matches_definition,
@@ -21,6 +22,11 @@ from tests.support import (
 )
 from txlens.definitions import sql_definition
 from txlens.incremental import backfill, merge, queries, regional, sale_versions
+from txlens.incremental.recall import SourcedSilver
+from txlens.incremental.retention import Retention
+from txlens.incremental.star import StarSchema
+from txlens.plans.intake import cleaned_apart
+from txlens.sources.keyed import KeyedTable
 from txlens.sources.tables import read_dataset
 
 DAY = 86_400
@@ -30,6 +36,8 @@ DEFINED = [
     queries.regional_risk_incremental,
     queries.latest_sale_versions,
     queries.feed_lateness,
+    queries.silver_retention,
+    queries.star_schema_load,
 ]
 
 
@@ -106,16 +114,83 @@ def test_withdrawn_nan_and_huge_scores_leave_nothing_behind(spark, tmp_path):
     assert (second, third) == (pytest.approx(1e300), 0.3)
 
 
-def test_a_late_sale_splits_its_period_and_writes_only_what_changed(spark, tmp_path):
-    def sales(*rows):
-        return silver_table(spark, *(payment("payer", "shop", *row, "sale") for row in rows))
+def sales(spark, *rows):
+    return silver_table(spark, *(payment("payer", "shop", *row, "sale") for row in rows))
+
 
-    sale_versions.merge_sales(sales((0, 1.0), (10, 1.0), (30 * DAY, 3.0)), str(tmp_path))
-    merged = sale_versions.merge_sales(sales((20, 2.0), (30 * DAY, 0.5)), str(tmp_path))
+def test_a_late_sale_splits_its_period_and_writes_only_what_changed(spark, tmp_path):
+    sale_versions.merge_sales(sales(spark, (0, 1.0), (10, 1.0), (30 * DAY, 3.0)), str(tmp_path))
+    sale_versions.merge_sales(sales(spark, (20, 2.0), (30 * DAY, 0.5)), str(tmp_path))
+    merged = sale_versions.stored_versions(spark, str(tmp_path))
     assert sorted(tuples(merged.drop("receiving_address"))) == [
         (at(0), at(10), 1.0, False),
         (at(10), at(20), 1.0, False),
         (at(20), at(30 * DAY), 2.0, False),
         (at(30 * DAY), None, 3.0, True),
     ]
-    assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() == 2
+    written = spark.read.parquet(str(max(tmp_path.iterdir())))
+    assert written.where("valid_to is not null").count() == 2
+
+
+def test_a_new_and_a_very_late_sale_read_no_more_from_ten_times_the_history(spark, tmp_path):
+    def rows_read(days: int) -> int:
+        path, times = str(tmp_path / str(days)), [day * DAY for day in range(days)]
+        arriving = [-900 * DAY, DAY + 5, 900 * DAY]
+        sale_versions.merge_sales(sales(spark, *((time, 1.0) for time in times)), path)
+        with executions(spark) as ran:
+            sale_versions.merge_sales(sales(spark, *((time, 2.0) for time in arriving)), path)
+        starts = [at(time) for time in sorted(times + arriving)]
+        periods = tuples(sale_versions.stored_versions(spark, path), "valid_from", "valid_to")
+        assert sorted(periods) == list(zip(starts, [*starts[1:], None]))
+        return ran.rows_read
+
+    assert rows_read(50) <= 1.2 * rows_read(5)
+
+
+def test_recalls_restore_displaced_rows_one_after_another(spark, tmp_path):
+    def load(*rows):
+        cells = ({"message_id": delivery, **changes} for delivery, changes in rows)
+        raw = feed_table(spark, *cells).withColumnRenamed("message_id", "delivery_id")
+        table.load(cleaned_apart(raw))
+
+    def recall(*ids):
+        changes = table.recall(spark.range(9).where(F.col("id").isin(*ids)).toDF("delivery_id"))
+        return sorted(row[3:] for row in tuples(changes))
+
+    table = SourcedSilver(spark, str(tmp_path))
+    load((4, {}), (3, {}), (5, {"timestamp": "7"}))
+    load((2, {}), (6, {"transaction_type": "scam"}), (6, {"timestamp": None}))
+    assert recall(2, 6) == [(6, "deleted", None, None, None), (6, "restored", 3, "sale", 12.5)]
+    assert recall(2, 3, 6) == [(3, "restored", 4, "sale", 12.5)]
+    assert sorted(values(table.silver.read(), "delivery_id")) == [4, 5]
+
+
+def test_a_move_to_the_cold_table_survives_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
+    def crash_on_live(table, number, rows, commit=KeyedTable.commit):
+        if table is tables.live:
+            raise RuntimeError("crash made up for the test")
+        commit(table, number, rows)
+
+    history = read_dataset(spark, awkward_dir, "silver_history")
+    nobody = read_dataset(spark, awkward_dir, "address_watchlist").limit(0)
+    tables = Retention.under(spark, str(tmp_path))
+    tables.start_from(history)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+        patch.setattr(KeyedTable, "commit", crash_on_live)
+        tables.expire(nobody, at(DAY))
+    assert_same_table(tables.live.read().drop("row_id"), history)
+    tables.expire(nobody, at(DAY))
+    assert_same_table(tables.live.read().union(tables.cold.read()).drop("row_id"), history)
+    assert 0 < tables.cold.read().count() < history.count()
+
+
+def test_facts_resolve_to_their_rows_and_a_repeated_load_changes_nothing(spark, tmp_path):
+    star = StarSchema(spark, str(tmp_path))
+    star.load(silver_table(spark, payment("m", None), payment("m", None)), 1)
+    stored = data_files(tmp_path)
+    star.load(silver_table(spark, payment("a", "m")), 2)
+    star.load(silver_table(spark, payment("other", "rows")), 1)
+    assert stored.items() <= data_files(tmp_path).items()
+    assert set(tuples(star.read("addresses"))) == {(None, 0, 0), ("m", 1, 1), ("a", 2, 2)}
+    facts = sorted(tuples(star.read("facts"), "load", "sender_key", "receiver_key", "amount"))
+    assert facts == [(1, 1, 0, 12.5), (1, 1, 0, 12.5), (2, 2, 1, 12.5)]

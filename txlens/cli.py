@@ -2,16 +2,24 @@
 
 import argparse
 import inspect
+import itertools
 import logging
 import textwrap
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from contextlib import ExitStack
+from dataclasses import astuple, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txlens import catalog
+from txlens.detection.investigation import publish_queue
 from txlens.functions.grading import MINIMUM_CONFORMITY
 from txlens.incremental import backfill, merge, regional, sale_versions
+from txlens.incremental.recall import SourcedSilver
+from txlens.incremental.retention import Retention
+from txlens.incremental.star import StarSchema
 from txlens.models import segments
 from txlens.models.registry import MODELS, score_load
 from txlens.plans import gate, gold, intake, publish
@@ -20,11 +28,12 @@ from txlens.plans.silver import build_silver, survivors, type_and_flag
 from txlens.schema import DELIVERY_SCHEMA, FEED_SCHEMA, FLAGS
 from txlens.session import ObjectStore, build_session
 from txlens.sources import bronze, deliveries, files
+from txlens.sources.landing import read_landed_files
 from txlens.sources.scratch import materialize
 from txlens.sources.tables import InvalidInput, read_table, write_table
 from txlens.streaming.ingest import ArchiveIngest
 from txlens.streaming.outflows import FraudOutflows
-from txlens.streaming.runner import CountingJob, read_stream
+from txlens.streaming.runner import read_stream
 from txlens.streaming.sessions import SenderSessions
 from txlens.streaming.silver import SilverUpsert, TopReceivers
 from txlens.streaming.windows import QualityWindows, RegionalRiskWindows
@@ -40,7 +49,19 @@ _STREAMS = {
     "sessions": (SenderSessions, FEED_SCHEMA),
     "outflows": (FraudOutflows, FEED_SCHEMA),
 }
-_MERGED_TABLES = {"merge": merge.merged_silver, "sale-versions": sale_versions.sale_versions}
+_MERGED_TABLES = {
+    "merge": lambda spark, root: merge.merged_silver(spark, root).read(),
+    "sale-versions": sale_versions.stored_versions,
+    "load-recallable": lambda spark, root: SourcedSilver(spark, root).silver.read(),
+    "expire": lambda spark, table: Retention(spark, table, table).live.read().drop("row_id"),
+}
+_SOURCES = ("input", "silver", "model", "data", "root", "history")
+
+
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=timezone.utc)
+
 
 _TABLE = "a Parquet location, which has a slash, or a registered name"
 _OPTIONS = {
@@ -50,7 +71,11 @@ _OPTIONS = {
         "default": "table",
         "help": "raw rows in a table or CSV, a table of deliveries, or landed .zip and .csv files",
     },
-    "--archive": {"help": "with --kind csv: a ZIP archive to read instead, if it exists"},
+    "--archive": {
+        "action": "append",
+        "default": [],
+        "help": "with --kind csv or files: a ZIP archive of any name, to read in place of a CSV",
+    },
     "--member": {"help": "the name of the CSV file inside each archive"},
     "--rejected": {"help": "where to list unusable deliveries; without it they fail the job"},
     "--silver": {"required": True, "help": f"the Silver table: {_TABLE}"},
@@ -70,7 +95,11 @@ _OPTIONS = {
     "--history": {"help": f"Silver rows to start a new table from: {_TABLE}"},
     "--interval": {"help": "such as '5 minutes'; without it the job stops once it has caught up"},
     "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
-    "--forget-after": {"help": "such as '3 days': how long the counting jobs remember message ids"},
+    "--delivery": {"required": True, "type": int, "nargs": "+", "help": "the ids to recall"},
+    "--cold": {"required": True, "help": "where the expired rows go"},
+    "--watchlist": {"required": True, "help": f"the addresses whose rows stay: {_TABLE}"},
+    "--cutoff": {"required": True, "type": _instant, "help": "an ISO time, UTC unless it says"},
+    "--load": {"required": True, "type": int, "help": "the number of this load, from 1"},
     "--root": {"required": True, "help": "the --output of the job that keeps the table"},
     "--model": {"required": True, "help": "the folder of the saved model; a new one for training"},
     "--assessment": {"help": "a JSON file for how the model did on this load"},
@@ -81,7 +110,8 @@ _OPTIONS = {
     "keeper": {"choices": [*_MERGED_TABLES, *_STREAMS]},
     "query": {"help": "one of the names that `txlens list` shows"},
 }
-_BRONZE = ("--input", "--kind", "--archive", "--member", "--rejected")
+_LANDED = ("--input", "--kind", "--archive", "--member")
+_BRONZE = (*_LANDED, "--rejected")
 _PACE = ("--interval", "--files-per-batch")
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
@@ -96,35 +126,50 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
+def _protect_inputs(spark: SparkSession, args: argparse.Namespace, *outputs: str) -> None:
+    """Fail if an input would go with one of these outputs, or with a side output of the command."""
+    given = vars(args)
+    sources = filter(None, [*map(given.get, _SOURCES), *given.get("archive", [])])
+    overwritten = filter(None, [*outputs, given.get("rejected"), given.get("assessment")])
+    for output, source in itertools.product(overwritten, sources):
+        if files.contains(spark, output, source):
+            raise InvalidInput(f"writing {output} would destroy the input {source}")
+
+
 def _replaceable_output(spark: SparkSession, args: argparse.Namespace) -> str:
-    """`--output`, for a command that overwrites it; fails if an input would go with it."""
-    for option in ("input", "archive", "silver", "model", "data", "root"):
-        source = getattr(args, option, None)
-        if source and files.contains(spark, args.output, source):
-            raise InvalidInput(f"writing {args.output} would destroy --{option} {source}")
+    """`--output`, for a command that overwrites it."""
+    _protect_inputs(spark, args, args.output)
     return args.output
 
 
 def _landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    read = deliveries.read_landed_files if args.kind == "files" else read_table
-    return read(spark, args.input)
+    if args.kind == "files":
+        return read_landed_files(spark, args.input, args.archive)
+    return read_table(spark, args.input)
 
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> bronze.Bronze:
     if args.kind == "table":
         return bronze.TableBronze(spark, args.input)
-    if args.kind == "csv" and args.archive:
-        return bronze.open_export(spark, args.input, args.archive, args.member)
-    if args.kind == "csv":
-        return bronze.CsvBronze(spark, args.input)
-    member = args.member or deliveries.DEFAULT_MEMBER
-    return bronze.DeliveryBronze(_landed(spark, args), args.rejected, member)
+    if args.kind != "csv":
+        member = args.member or deliveries.DEFAULT_MEMBER
+        source = bronze.DeliveryBronze(_landed(spark, args), args.rejected, member)
+    elif len(args.archive) > 1:
+        raise InvalidInput("an export has one archive; load several with --kind files")
+    elif args.archive:
+        source = bronze.open_export(spark, args.input, args.archive[0], args.member)
+    else:
+        source = bronze.CsvBronze(spark, args.input)
+    if isinstance(source, bronze.DeliveryBronze):
+        args.cleanup.callback(source.close)
+    return source
 
 
 @_command("build", *_BRONZE, "--output", "--place", "--minimum", "--stage", "--resume")
 def _build(spark, args):
     """Build Silver and the quality report, and both Gold tables if the gate passes."""
     outputs = replace(Outputs.under(args.output), **dict(args.place))
+    _protect_inputs(spark, args, *astuple(outputs))
     Build(spark, _bronze(spark, args), outputs, args.minimum).run(args.stage or STAGES, args.resume)
 
 
@@ -138,6 +183,7 @@ def _silver(spark, args):
 @_command("gate", *_BRONZE, "--silver", "--report", "--minimum")
 def _gate(spark, args):
     """Save the quality report of Silver, and fail if conformity is too low."""
+    _protect_inputs(spark, args, args.report)
     gate.run_gate(spark, args.silver, _bronze(spark, args), args.report, args.minimum)
 
 
@@ -155,9 +201,11 @@ def _top_receivers(spark, args):
     gold.publish_top_receivers(spark, args.silver, output).show(truncate=False)
 
 
-@_command("load-deliveries", "--input", "--kind", "--member", "--output", "--minimum")
+@_command("load-deliveries", *_LANDED, "--output", "--minimum")
 def _load_deliveries(spark, args):
     """Gate each delivery on its own, loading the good ones and quarantining the rest."""
+    written = (files.child(args.output, name) for name in ("silver", "reports", "rejected"))
+    _protect_inputs(spark, args, *written)
     member = args.member or deliveries.DEFAULT_MEMBER
     intake.load_gated_deliveries(_landed(spark, args), args.output, args.minimum, member)
 
@@ -204,22 +252,59 @@ def _sale_versions(spark, args):
     sale_versions.merge_sales(type_and_flag(read_table(spark, args.input)), args.output)
 
 
-@_command("stream", "job", "--input", "--output", *_PACE, "--forget-after")
+@_command("load-recallable", *_BRONZE, "--output")
+def _load_recallable(spark, args):
+    """Add deliveries to a Silver table that remembers each row's source."""
+    if args.kind not in ("deliveries", "files"):
+        raise InvalidInput("only deliveries and files can be recalled; name their --kind")
+    _protect_inputs(spark, args)
+    versions = materialize(intake.cleaned_apart(_bronze(spark, args).rows()), "versions")
+    SourcedSilver(spark, args.output).load(versions)
+
+
+@_command("recall", "--root", "--delivery")
+def _recall(spark, args):
+    """Undo deliveries, restoring the duplicates that their rows had displaced."""
+    ids = spark.range(1).select(F.explode(F.lit(args.delivery)).alias("delivery_id"))
+    SourcedSilver(spark, args.root).recall(ids).groupBy("recall_action").count().show()
+
+
+@_command("expire", "--output", "--cold", "--watchlist", "--cutoff", "--history")
+def _expire(spark, args):
+    """Move rows before the cutoff from the live table at --output to a cold one."""
+    tables = Retention(spark, args.output, args.cold)
+    if args.history:
+        tables.start_from(read_table(spark, args.history))
+    counts = tables.expire(read_table(spark, args.watchlist), args.cutoff)
+    counts.groupBy("outcome").sum("row_count").show()
+
+
+@_command("star", "--silver", "--output", "--load")
+def _star(spark, args):
+    """Add Silver to a fact table and an address dimension with stable keys."""
+    StarSchema(spark, args.output).load(read_table(spark, args.silver), args.load)
+
+
+@_command("investigate", "--silver", "--output")
+def _investigate(spark, args):
+    """Run the fraud detectors, and publish their alerts and a ranked queue of cases."""
+    _protect_inputs(spark, args, *(files.child(args.output, n) for n in ("alerts", "queue")))
+    publish_queue(read_table(spark, args.silver), args.output)
+
+
+@_command("stream", "job", "--input", "--output", *_PACE)
 def _stream(spark, args):
     """Run a streaming job on the Parquet files that land in a folder."""
     job, schema = _STREAMS[args.job]
-    options = {"forget_after": args.forget_after} if args.forget_after else {}
-    if options and not issubclass(job, CountingJob):
-        raise InvalidInput(f"the {args.job} job keeps no message ids to forget")
     stream = read_stream(spark, args.input, schema, args.files_per_batch)
-    job(spark, args.output).start(stream, args.interval, **options).awaitTermination()
+    job(spark, args.output).start(stream, args.interval).awaitTermination()
 
 
 @_command("export", "keeper", "--root", "--output")
 def _export(spark, args):
     """Write the current rows of a merged or streamed table as plain Parquet."""
     if args.keeper in _MERGED_TABLES:
-        rows = _MERGED_TABLES[args.keeper](spark, args.root).read()
+        rows = _MERGED_TABLES[args.keeper](spark, args.root)
     else:
         job, _ = _STREAMS[args.keeper]
         rows = job(spark, args.root).result()
@@ -287,7 +372,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("txlens").setLevel(logging.INFO)
     store = ObjectStore(args.s3_endpoint) if args.s3_endpoint else None
     try:
-        args.handler(build_session(f"txlens {args.command}", store), args)
+        with ExitStack() as args.cleanup:
+            args.handler(build_session(f"txlens {args.command}", store), args)
     except (gate.QualityGateFailed, InvalidInput, StageNotReady, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1

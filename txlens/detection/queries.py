@@ -7,10 +7,12 @@ from txlens.detection import (
     blocklist,
     bursts,
     flows,
+    investigation,
     senders,
     shared_victims,
     watchlist,
 )
+from txlens.sources.scratch import new_folder
 from txlens.sources.tables import read_dataset
 
 
@@ -112,3 +114,13 @@ def similar_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
     more victims each and a Jaccard similarity of at least 0.3, and none is missed.
     """
     return shared_victims.similar_pairs(read_dataset(spark, data_dir, "silver_history"))
+
+
+def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ranked case for each address on which any of five detectors raised an alert.
+
+    Addresses that several detectors agree on come first. The alerts are stored beside the queue,
+    each with its evidence.
+    """
+    history = read_dataset(spark, data_dir, "silver_history")
+    return investigation.publish_queue(history, new_folder(spark, "investigation"))

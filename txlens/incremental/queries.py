@@ -1,12 +1,22 @@
 """The incremental loads over a data folder. Tables go to a new place in the shared folder."""
 
+from contextlib import closing
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txlens.incremental import backfill, lateness, merge, regional, sale_versions
-from txlens.plans.silver import type_and_flag
-from txlens.sources.scratch import new_folder
+from txlens.incremental.recall import SourcedSilver
+from txlens.incremental.retention import Retention
+from txlens.incremental.star import StarSchema
+from txlens.plans import intake
+from txlens.plans.silver import survivors, type_and_flag
+from txlens.sources.bronze import DeliveryBronze
+from txlens.sources.scratch import materialize, new_folder
 from txlens.sources.tables import read_dataset
 
+RETENTION_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
+
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history after the feed is merged into it.
@@ -49,7 +59,8 @@ def latest_sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "versions")
     sale_versions.merge_sales(read_dataset(spark, data_dir, "silver_history"), path)
     feed = read_dataset(spark, data_dir, "transaction_feed")
-    return sale_versions.merge_sales(type_and_flag(feed), path)
+    sale_versions.merge_sales(type_and_flag(feed), path)
+    return sale_versions.stored_versions(spark, path)
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +69,41 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     `past_days_touched` tells how far back a reload must reach to miss nothing.
     """
     return lateness.lateness_by_day(read_dataset(spark, data_dir, "transaction_feed"))
+
+
+def delivery_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in stored Silver when the deliveries that fail their own gate are recalled.
+
+    A recalled row may have displaced a good duplicate from another delivery. That one is restored,
+    and a key that no other delivery holds is deleted.
+    """
+    landed = read_dataset(spark, data_dir, "bronze_deliveries")
+    with closing(DeliveryBronze(landed, new_folder(spark, "rejected"))) as bronze:
+        versions = materialize(intake.cleaned_apart(bronze.rows()), "versions")
+    silver = SourcedSilver(spark, new_folder(spark, "silver"))
+    silver.load(versions)
+    return silver.recall(intake.delivery_grades(versions).where("not passed"))
+
+
+def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each day by outcome, after moving those before March 2025 to a cold table.
+
+    Rows of watchlisted addresses stay live for investigations, and each receiver's latest sale for
+    the ranking. So do rows without a time.
+    """
+    tables = Retention.under(spark, new_folder(spark, "retention"))
+    tables.start_from(read_dataset(spark, data_dir, "silver_history"))
+    return tables.expire(read_dataset(spark, data_dir, "address_watchlist"), RETENTION_CUTOFF)
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address dimension after publishing history and then the new load as facts.
+
+    Reports join on small integer keys, so an address keeps its key for ever and new ones continue
+    the count. Each comes with the number of facts that it sends and receives.
+    """
+    star = StarSchema(spark, new_folder(spark, "star"))
+    star.load(read_dataset(spark, data_dir, "silver_history"), 1)
+    new_load = survivors(read_dataset(spark, data_dir, "bronze_transactions"))
+    star.load(materialize(new_load, "silver"), 2)
+    return star.address_usage()
