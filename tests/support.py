@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.executions import executions
 from txlens.definitions import sql_definition
 from txlens.schema import FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
 from txlens.session import build_session, session_settings
@@ -202,8 +203,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 
 
 def assert_matches_definition(spark: SparkSession, query, data_dir: str) -> None:
-    """The query returns what the SQL file of the same name states, with a plan that can scale."""
-    result = query(spark, data_dir)
+    """The query returns what the SQL file of the same name states, and all its plans can scale."""
+    with executions(spark) as ran:
+        result = query(spark, data_dir).toArrow()
     assert_same_table(result, run_sql(sql_definition(query.__name__), data_dir))
-    plan = plan_text(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert not ran.steps_like(UNSCALABLE_STEPS)
