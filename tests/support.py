@@ -28,6 +28,9 @@ TABLES = (
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The tests are thousands of tiny jobs, which gain nothing from the optimizing compiler.
+_QUICK_START_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 # Midnight UTC on a Thursday: the edge of an hour, a day and a week counted from the epoch.
 START = datetime(2025, 3, 6, tzinfo=timezone.utc)
 START_EPOCH = int(START.timestamp())
@@ -66,6 +69,8 @@ def local_session(warehouse: Path) -> SparkSession:
     settings = {
         "spark.master": "local[8]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _QUICK_START_OPTIONS,
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(warehouse),

@@ -5,8 +5,6 @@ whether it may be broadcast. Results are lazy and may still read these tables, s
 a job stay behind; give the shared folder an expiry policy.
 """
 
-import functools
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,20 +19,15 @@ from txlens.sources.tables import SMALL_ROW_GROUPS
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-@functools.cache
-def _one_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="txlens-")
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a one-machine session may leave it unset."""
+    """The folder that all executors can reach. On one machine, the warehouse can stand in."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _one_machine_folder()
+    return files.child(spark.conf.get("spark.sql.warehouse.dir"), "txlens-scratch")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
