@@ -4,6 +4,7 @@ A word is a space followed by its UTF-8 bytes. Every single byte is a piece, so
 """
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -78,15 +79,12 @@ class Lattice:
         """The log of the sum over all paths to each node, for one depth of all words at a time."""
         order = np.argsort(depths[heads] << 32 | heads)
         tails, heads, pieces = tails[order], heads[order], self._pieces[order]
-        is_first = np.diff(heads, prepend=-1) != 0
+        firsts = np.flatnonzero(np.diff(heads, prepend=-1))
+        reached = heads[firsts]
+        edges_at, nodes_at = (bounds_of(np.bincount(depths[n])[1:]) for n in (heads, reached))
         totals = np.zeros((len(models), len(depths)))
-        bounds = bounds_of(np.bincount(depths[heads])[1:])
-        for edges in map(slice, bounds, bounds[1:]):
-            firsts, node = np.flatnonzero(is_first[edges]), np.cumsum(is_first[edges]) - 1
-            before, used, reached = tails[edges], pieces[edges], heads[edges][firsts]
-            for total, model in zip(totals, models):
-                paths = total[before] + model[used]
-                best = np.full(len(firsts), -np.inf)
-                np.maximum.at(best, node, paths)
-                total[reached] = best + np.log(np.bincount(node, np.exp(paths - best[node])))
+        for (start, end), (low, high) in zip(pairwise(edges_at), pairwise(nodes_at)):
+            paths = totals.take(tails[start:end], axis=1) + models.take(pieces[start:end], axis=1)
+            sums = np.logaddexp.reduceat(paths, firsts[low:high] - start, axis=1)
+            totals[:, reached[low:high]] = sums
         return totals
