@@ -273,6 +273,15 @@ def test_proceeds_are_followed_through_a_long_rally_in_few_steps(spark, saved):
     assert len(saved) < 20
 
 
+def test_a_rally_in_which_every_payment_mixes_receipts_takes_few_steps_too(spark, saved):
+    rally = itertools.cycle([("ping", "pong"), ("pong", "ping")])
+    rows = [payment(*next(rally), second, 5_000.0 - second) for second in range(1, 2_000)]
+    rows += [payment("victim", "ping", 0, 1_000.0, "scam"), payment("employer", "ping", 0, 4_000.0)]
+    silver = silver_table(spark, *rows)
+    assert_replayed(attribution.fraud_holdings(silver), silver)
+    assert len(saved) < 20
+
+
 def test_proceeds_are_conserved_however_they_are_mixed(spark):
     chance, mules = random.Random(3), [f"mule {n}" for n in range(8)]
     rows = [payment("victim", mule, 0, 1.0, "scam") for mule in mules]
@@ -318,8 +327,11 @@ def test_holdings_are_the_same_when_busy_addresses_are_spread(spark, spread, awk
 
 
 def test_holdings_match_a_replay_of_all_payments(spark, any_dir):
-    expected = replayed_holdings(history(spark, any_dir))
-    found = tuples(queries.fraud_amount_attribution(spark, any_dir))
+    assert_replayed(queries.fraud_amount_attribution(spark, any_dir), history(spark, any_dir))
+
+
+def assert_replayed(holdings, silver):
+    expected, found = replayed_holdings(silver), tuples(holdings)
     assert sorted(address for address, *_ in found) == sorted(expected)
     for address, received, fraud_received, held, fraud_held, _ in found:
         exact = expected[address]

@@ -17,7 +17,7 @@ from txlens.functions.predicates import filled, fraud_label, has_two_parties
 from txlens.operators.busy_keys import MAX_ROWS_IN_ONE_TASK, by_key_size
 from txlens.operators.joins import join_on
 from txlens.operators.reshape import both_sides
-from txlens.operators.scans import Fold, scan_by_range, scan_in_one_task
+from txlens.operators.scans import Fold, scan_by_range, scan_in_one_task, with_position
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
@@ -25,6 +25,8 @@ from txlens.sources.scratch import Scratch
 _SHARE, _AMOUNT = "decimal(19,18)", "decimal(20,2)"
 # The source that stands for all fraudulent payments; its share of proceeds is 1.
 _FRAUD = -1
+# A longer sum is not multiplied out, but waits until its sources are solved.
+_SHORT_SUM = 16
 
 
 def _if_sent(sent: bool, value: str) -> Column:
@@ -85,23 +87,32 @@ def _collected(terms: DataFrame) -> DataFrame:
     return join_on(summed, counts, ["payment"])
 
 
-def _substituted(terms: DataFrame) -> DataFrame:
-    """Replace each source that has at most one unknown source itself by its own terms.
+def _substituted(terms: DataFrame, step: int) -> DataFrame:
+    """Replace sources by their own terms, where that keeps the sums short.
 
-    That never lengthens a sum, and it halves every unbranched run of payments. A source without
-    terms is clean and drops out. A solved payment stays only while an unsolved one names it.
+    A source with at most one unknown source itself always goes, which halves every unbranched run.
+    A source that mixes a few goes once it lies in the same block of 2^step payments, as in a
+    parallel prefix sum, which does the same for money that circles among a few addresses. A source
+    without terms is clean and drops out. A solved payment stays while an unsolved one names it.
     """
     unknown, is_known = F.col("unknown"), F.col("source") == _FRAUD
-    own = ["payment", "source", "share"]
-    unsolved = terms.where(unknown > 0).select(own)
+    unsolved = terms.where(unknown > 0)
     named = unsolved.select(F.col("source").alias("payment")).distinct()
-    still_needed = join_on(terms.where(unknown == 0).select(own), named, ["payment"], "semi")
-
-    mixed = terms.where(unknown > 1).select("payment", "payment", F.lit(1).cast(_SHARE)).distinct()
-    stand_ins = terms.where(unknown <= 1).select(own).union(mixed).toDF("source", "via", "factor")
+    still_needed = join_on(terms.where(unknown == 0), named, ["payment"], "semi")
+
+    itself = ["payment", "payment", F.lit(1).cast(_SHARE), unknown, F.lit(False)]
+    stand_ins = (
+        terms.where(unknown <= _SHORT_SUM)
+        .select("payment", "source", "share", unknown, F.lit(True))
+        .union(terms.where(unknown > 1).select(itself).distinct())
+        .toDF("source", "via", "factor", "width", "expanded")
+    )
+    same_block = F.shiftright("payment", min(step, 63)) == F.shiftright("source", min(step, 63))
+    expands = (F.col("width") <= 1) | (same_block & (F.greatest("width", unknown) <= _SHORT_SUM))
+    fitting = F.col("expanded") == expands
+    replaced = join_on(unsolved.where(~is_known), stand_ins, ["source"], where=fitting)
     share = (F.col("share") * F.col("factor")).cast(_SHARE)
-    replaced = join_on(unsolved.where(~is_known), stand_ins, ["source"])
-    kept = unsolved.where(is_known).union(still_needed)
+    kept = unsolved.where(is_known).union(still_needed).drop("unknown")
     return kept.union(replaced.select("payment", "via", share))
 
 
@@ -116,7 +127,7 @@ def _fraud_shares(links: DataFrame, scratch: Scratch) -> DataFrame:
     terms = links.where(filled("next")).select("next", source, share)
     steps = [scratch.save(_collected(terms.toDF("payment", "source", "share")))]
     while not steps[-1].where(F.col("unknown") > 0).isEmpty():
-        steps.append(scratch.save(_collected(_substituted(steps[-1]))))
+        steps.append(scratch.save(_collected(_substituted(steps[-1], len(steps)))))
     solved = scratch.together(steps).where(F.col("unknown") == 0)
     return solved.select("payment", "share").distinct()
 
@@ -133,7 +144,8 @@ def fraud_holdings(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> D
         .groupBy("timestamp", SENDER, RECEIVER, fraud_label().alias("fraud"))
         .agg(F.sum(to_cents()).alias("amount"))
     )
-    payments = scratch.save(pooled.withColumn("payment", F.monotonically_increasing_id()))
+    in_time_order = [F.col(name) for name in ("timestamp", SENDER, RECEIVER, "fraud")]
+    payments = scratch.save(with_position(pooled, in_time_order, "payment"))
     links = scratch.save(
         by_key_size(
             both_sides(payments, "payment", "timestamp", "amount", "fraud"),
