@@ -220,6 +220,15 @@ def test_without_any_data_row_rejections_are_listed_and_silver_is_not_written(sp
     assert not (tmp_path / "silver").exists()
 
 
+def test_an_empty_folder_or_table_fails_before_silver_is_written(spark, empty_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    with pytest.raises(InvalidInput, match="no data rows"):
+        intake.load_landed_files(spark, *(str(tmp_path / n) for n in ("in", "silver", "rejected")))
+    with pytest.raises(InvalidInput, match="no data rows"):
+        queries.archive_silver_build(spark, empty_dir)
+    assert not (tmp_path / "silver").exists()
+
+
 def test_landed_files_prefer_the_archive_to_the_csv_beside_it(spark, tmp_path):
     (tmp_path / "a.zip").write_bytes(archive(csv_text({"amount": "zipped"})))
     (tmp_path / "a.csv").write_text(csv_text({"amount": "stale"}))
