@@ -1,4 +1,8 @@
-"""The gate's error counts, broken down by stage, day and segment."""
+"""The gate's error counts, broken down by stage, day and segment.
+
+Raw rows are counted in a scan of their own, which reads three columns at most. Counting them while
+deduplicating would replace the rank limit by a sort-based aggregate, which is slower.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,48 +16,40 @@ from txlens.functions.grading import (
 )
 from txlens.functions.predicates import has_regional_score, has_type, is_valid_sale
 from txlens.functions.times import utc_day
+from txlens.operators.joins import join_on
 from txlens.operators.reshape import stacked
 from txlens.plans.gold import TOP_RECEIVERS
-from txlens.plans.silver import survivor_rank, survivors, type_and_flag
-from txlens.schema import DUPLICATE_KEY, FLAGS, RECEIVER, REGION
+from txlens.plans.silver import deduplicate, survivors, type_and_flag
+from txlens.schema import FLAGS, RECEIVER, REGION
 
 CUBE_DIMENSIONS = (REGION, "transaction_type", "age_group")
 
 
-def _transactions(raw: DataFrame, *measures: Column) -> DataFrame:
-    """One row per key from one scan: `raw_rows`, `measures` of them, and the survivor's flags."""
-    flags = F.min_by(F.struct(*FLAGS), survivor_rank()).alias("survivor")
-    versions = type_and_flag(raw).groupBy(*DUPLICATE_KEY, "timestamp")
-    return versions.agg(F.count("*").alias("raw_rows"), flags, *measures).select("*", "survivor.*")
-
-
 def flag_counts(raw: DataFrame) -> DataFrame:
     """Per rule: all rows, raised flags and null flags, before and after deduplication."""
-    tests = {
-        name: {"rows": F.lit(True), "flagged": raised, "unknown": raised.isNull()}
-        for name, raised in rule_outcomes().items()
-    }
-    raw_counts = (
-        F.count_if(test).alias(f"{name}_{kind}")
-        for name in tests
-        for kind, test in tests[name].items()
-    )
-    figures = (
-        {
-            "rule_name": F.lit(name),
-            **{f"{kind}_before": F.zeroifnull(F.sum(f"{name}_{kind}")) for kind in tests[name]},
-            **{f"{kind}_after": F.count_if(test) for kind, test in tests[name].items()},
-        }
-        for name in tests
-    )
-    return _transactions(raw, *raw_counts).agg(stacked(figures))
+    typed = type_and_flag(raw)
+    before = typed.select(*FLAGS, F.lit("before").alias("stage"))
+    after = deduplicate(typed).select(*FLAGS, F.lit("after").alias("stage"))
+
+    def figures(name: str, raised: Column) -> dict[str, Column]:
+        row = {"rule_name": F.lit(name)}
+        for stage in ("before", "after"):
+            in_stage = F.col("stage") == stage
+            row[f"rows_{stage}"] = F.count_if(in_stage)
+            row[f"flagged_{stage}"] = F.count_if(in_stage & raised)
+            row[f"unknown_{stage}"] = F.count_if(in_stage & raised.isNull())
+        return row
+
+    return before.union(after).agg(stacked(figures(*rule) for rule in rule_outcomes().items()))
 
 
 def conformity_by_day(raw: DataFrame) -> DataFrame:
     """Error counts and grade for each UTC day, which expose outages that the total hides."""
-    days = _transactions(raw).groupBy(utc_day("timestamp").alias("event_day"))
-    sizes = F.sum("raw_rows").alias("raw_rows"), F.count("*").alias("silver_rows")
-    return days.agg(*sizes, *error_counts()).withColumns(grade("silver_rows"))
+    typed = type_and_flag(raw)
+    day = utc_day("timestamp").alias("event_day")
+    arrived = typed.groupBy(day).agg(F.count("*").alias("raw_rows"))
+    kept = deduplicate(typed).groupBy(day).agg(F.count("*").alias("silver_rows"), *error_counts())
+    return join_on(arrived, kept, ["event_day"]).withColumns(grade("silver_rows"))
 
 
 def conformity_by_segment(silver: DataFrame) -> DataFrame:
