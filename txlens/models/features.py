@@ -11,6 +11,7 @@ from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlens.sources.scratch import Scratch
 from txlens.sources.tables import require_rows
 
 
@@ -33,7 +34,7 @@ WITH_TYPE = {**BEHAVIOUR, "transaction_type": "transaction_type"}
 WITH_SCORE = {**WITH_TYPE, "risk_score": "if(abs(risk_score) < 1e3, floor(risk_score / 2.5), null)"}
 
 # Every category, however rare, is hashed to one of this many weights, which bounds a model's size.
-HASHED_FEATURES = 1 << 16
+HASHED_FEATURES = 1 << 14
 
 
 def category(name: str, expression: str) -> str:
@@ -73,9 +74,12 @@ def train_and_save(
     so that a model in use is never replaced.
     """
     per_label = isinstance(estimator, Classifier)
-    examples = _weighted_examples(require_rows(labelled), predictors, per_label)
+    # An estimator plans its input several times, and each plan would scan history anew.
+    scratch = Scratch(labelled.sparkSession, "examples")
+    examples = require_rows(scratch.save(_weighted_examples(labelled, predictors, per_label)))
     hashing = HashingTF(numFeatures=HASHED_FEATURES, inputCol="categories", outputCol="features")
     model = estimator.fit(hashing.transform(examples), {estimator.weightCol: "weight"})
+    scratch.release(examples)
 
     statement = f"SELECT *, {category_array(predictors)} AS categories FROM __THIS__"
     pipeline = PipelineModel([SQLTransformer(statement=statement), hashing, model])

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from txlens.functions.numbers import is_finite
 from txlens.functions.predicates import fraud_label
 from txlens.models.features import BEHAVIOUR, WITH_SCORE, WITH_TYPE, apply_saved, train_and_save
-from txlens.operators.scans import Fold, scan_by_range
+from txlens.operators.scans import Fold, scan
 from txlens.schema import IDENTITY
 
 ANOMALY_LABELS = ["low_risk", "medium_risk", "high_risk"]
 LOWEST_SCORE, HIGHEST_SCORE = 0.0, 100.0
 
-_FITTING = {"regParam": 0.001, "tol": 1e-4}
+_FITTING = {"regParam": 0.001, "tol": 1e-3}
 
 
 def train_fraud_classifier(history: DataFrame, model_path: str) -> None:
@@ -44,8 +44,8 @@ def fraud_quality(scored: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_fraud")).alias("honest"),
         F.sum(error * error).alias("squares"),
     )
-    rising = [F.col("fraud_probability")]
-    ranked = scan_by_range(steps, [], rising, honest_so_far=Fold(F.sum, F.col("honest")))
+    rising, block = [F.col("fraud_probability")], F.floor(F.log("fraud_probability") * 1000)
+    ranked = scan(steps, [], rising, block, honest_so_far=Fold(F.sum, F.col("honest")))
     honest_below = F.col("honest_so_far") - F.col("honest") / 2
     fraud, honest = F.sum("fraud"), F.sum("honest")
     return ranked.withColumn("well_ranked", F.col("fraud") * honest_below).agg(
