@@ -20,6 +20,7 @@ from txlens.llm.arrays import bounds_of, mix
 from txlens.llm.documents import whole_text
 from txlens.llm.pretokens import Pretokenizer, to_symbols
 from txlens.llm.workers import row_slices, share_package, sliced_udf
+from txlens.sources.scratch import Scratch
 
 TABLE_ENTRIES = 1 << 15
 CACHE_ENTRIES = 1 << 19
@@ -138,22 +139,26 @@ def frequent_lengths(
 ) -> LengthTable:
     """The table of about the `entries` most frequent short pre-tokens of all documents.
 
-    Pre-tokens are never shuffled as rows. Each task reduces its own to one summary of bounded size,
-    and summaries are merged 64 at a time, so neither a task nor the application holds more.
+    Nothing is shuffled. Each task writes one summary of bounded size to the shared folder, and
+    further tasks merge about 64 of them each, until one is left to fetch.
     """
     spark, texts = docs.sparkSession, docs.select(whole_text())
     share_package(spark)
     counter = spark.sparkContext.broadcast(_Counter(tokenizer_path))
 
     def summarized(rows: DataFrame, tallies: Callable) -> DataFrame:
-        return rows.mapInArrow(lambda b: _as_summary(_most_frequent(tallies(b), entries)), _SUMMARY)
+        def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _as_summary(_most_frequent(tallies(batches), entries))
 
-    summaries = summarized(texts, lambda batches: counter.value.tallies(batches))
-    count = texts.rdd.getNumPartitions()
-    while count > _MERGE_FAN_IN:
-        count = math.ceil(count / _MERGE_FAN_IN)
-        summaries = summarized(summaries.repartition(count), _from_summaries)
+        return rows.mapInArrow(summarize, _SUMMARY)
+
+    scratch = Scratch(spark, "pretokens")
+    summaries = scratch.save(summarized(texts, lambda batches: counter.value.tallies(batches)))
+    while (count := summaries.count()) > 1:
+        gathered = summaries.coalesce(math.ceil(count / _MERGE_FAN_IN))
+        summaries = scratch.replace(summaries, summarized(gathered, _from_summaries))
     merged = _most_frequent(_from_summaries(summaries.toArrow().to_batches()), entries)
+    scratch.release(summaries)
     frequent = merged["pretoken"].combine_chunks()
     return LengthTable(frequent, map(_Counter(tokenizer_path).length, frequent.to_pylist()))
 
