@@ -1,7 +1,7 @@
 """The gate's error counts, broken down by stage, day and segment.
 
 Raw rows are counted in a scan of their own, which reads three columns at most. Counting them while
-deduplicating would replace the rank limit by a sort-based aggregate, which is slower.
+deduplicating would replace the rank limit by a sort-based aggregate, and save no time.
 """
 
 from pyspark.sql import Column, DataFrame
