@@ -1,6 +1,9 @@
 """Collapsing and rendering conversations. All chat turns here are made up for the tests."""
 
+import random
+
 import pyarrow as pa
+import pytest
 
 from tests.executions import executions
 from tests.llm.corpus import PYTHON_STEPS, table, with_clashes
@@ -64,6 +67,22 @@ def test_a_very_long_conversation_absorbs_its_snapshot_and_comes_in_parts(spark,
     assert "".join(text for *_, text in parts[:3]) == whole
 
 
+@pytest.mark.parametrize("part_turns", [1, 3])
+def test_the_size_of_parts_changes_nothing_but_where_texts_are_cut(spark, spread, part_turns):
+    draw = random.Random(0)
+    logged = ["".join(draw.choices("AB", k=draw.randint(1, 7))) for _ in range(60)]
+    rows = [row for conv_id, texts in enumerate(logged) for row in said(conv_id, texts)]
+    expected = []
+    for texts, conv_id in {texts: conv_id for conv_id, texts in enumerate(logged)}.items():
+        if not any(other != texts and other.startswith(texts) for other in logged):
+            lines = [f"{role}:{text};" for *_, role, text in said(conv_id, texts)]
+            for part, start in enumerate(range(0, len(lines), part_turns)):
+                text = "".join(lines[start : start + part_turns])
+                expected.append((conv_id, part, len(lines), logged.count(texts), text))
+    found = format_chats(turns(spark, rows + draw.sample(rows, 80)), PLAIN, part_turns)
+    assert sorted(tuples(found)) == sorted(expected)
+
+
 def test_no_turns_give_no_transcripts(spark):
     assert format_chats(turns(spark, [])).isEmpty()
 

@@ -5,21 +5,25 @@ that a later one continues. Every turn gets a rolling hash of the conversation u
 is a conversation whose last hash is one that some turn continues, and an anti-join removes those.
 Until the survivors are rendered, turns travel as digests.
 
+Conversations are hashed and rendered in parts of a bounded number of turns, so even an endless one
+is spread over many tasks.
+
 Turns have `conv_id`, `turn`, `role` and `text`. Only their order matters, not their numbers.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.operators.joins import join_on
-from txlens.operators.scans import Fold, scan, scan_by_range
-from txlens.sources.scratch import materialize
+from txlens.operators.scans import Fold, scan_by_range
+from txlens.sources.scratch import Scratch
 
 UNKNOWN_ROLE = "unknown"
 PART_TURNS = 4096
-_TURN_KEY = ["conv_id", "turn", "digest"]
+_PART_KEY = ["conv_id", "part"]
+_DIGEST_BYTES = 16
 _LANES = ("high", "low")
 _LANE_HEX_DIGITS = 15
 
@@ -38,64 +42,112 @@ class Template:
         return F.concat(opening, "role", divider, "text", closing)
 
 
-def _digested(turns: DataFrame) -> DataFrame:
+def _digest() -> Column:
+    hashed = F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)
+    return F.substring(F.unhex(hashed), 1, _DIGEST_BYTES).alias("digest")
+
+
+def _turn_order() -> list[Column]:
+    return [F.isnull("turn"), F.col("turn"), F.col("digest")]
+
+
+def _in_parts(turns: DataFrame, part_turns: int, scratch: Scratch) -> DataFrame:
+    """The turns, each with its `part` of at most `part_turns` rows and whether that `is_last_part`.
+
+    Most conversations are a single part as they stand. Only the others are sorted to be cut.
+    """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest")
-    return turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), digest)
+    filled = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    lengths = filled.groupBy("conv_id").count()
+    long_ids = scratch.save(lengths.where(F.col("count") > part_turns).select("conv_id"))
+    short, long = (join_on(filled, long_ids, ["conv_id"], how) for how in ("anti", "semi"))
 
+    counts = {"place": Fold(F.sum, F.lit(1)), "length": Fold(F.sum, F.lit(1), "whole_key")}
+    distinct = long.distinct().select("*", _digest())
+    placed = scan_by_range(distinct, ["conv_id"], _turn_order(), **counts)
+    part, last_part = (F.floor((F.col(name) - 1) / part_turns) for name in counts)
+    cut = placed.withColumns({"part": part, "is_last_part": part == last_part})
+    whole = short.withColumns({"part": F.lit(0), "is_last_part": F.lit(True)})
+    return whole.union(scratch.save(cut.select(whole.columns)))
 
-def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn's `position` from 1, and the hash of the turns `before` and `through` it.
 
-    The hash of a prefix is the XOR of 120 bits of SHA-256 over each of its turns and that turn's
-    position. It rolls forward in blocks, so even an endless conversation is spread over many tasks.
+def _rolled_within_parts(parts: DataFrame, part_turns: int) -> DataFrame:
+    """Each distinct turn's `position` from 1, whether it `is_last`, and its part's hash up to it.
+
+    The hash of some turns is the XOR of 120 bits of SHA-256 over each turn and its position.
     """
-    distinct = materialize(_digested(turns).select(_TURN_KEY).distinct(), "turns")
-    order = [F.asc_nulls_last("turn"), F.col("digest")]
-    placed = scan_by_range(distinct, ["conv_id"], order, position=Fold(F.sum, F.lit(1)))
-    bound = placed.withColumn("own", F.sha2(F.concat_ws(":", "position", F.hex("digest")), 256))
+    ordered = Window.partitionBy(_PART_KEY).orderBy(*_turn_order())
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    position = F.col("part") * part_turns + F.row_number().over(ordered)
+    is_last = F.col("is_last_part") & F.lead("digest").over(ordered).isNull()
+
+    def rolled(number: int) -> Column:
+        digits = F.substring("own", 1 + number * _LANE_HEX_DIGITS, _LANE_HEX_DIGITS)
+        return F.bit_xor(F.conv(digits, 16, 10).cast("long")).over(so_far)
+
+    return (
+        parts.select(*_PART_KEY, "is_last_part", "turn", _digest())
+        .repartition(*_PART_KEY)
+        .distinct()
+        .withColumns({"position": position, "is_last": is_last})
+        .withColumn("own", F.sha2(F.concat_ws(":", "position", F.hex("digest")), 256))
+        .withColumns({lane: rolled(number) for number, lane in enumerate(_LANES)})
+        .select(*_PART_KEY, "position", "is_last", *_LANES)
+    )
 
-    def own(lane: str) -> Column:
-        digits = F.substring("own", 1 + _LANES.index(lane) * _LANE_HEX_DIGITS, _LANE_HEX_DIGITS)
-        return F.conv(digits, 16, 10).cast("long")
 
-    block = F.floor(F.col("position") / PART_TURNS)
-    folds = {lane: Fold(F.bit_xor, own(lane)) for lane in _LANES}
-    rolled = scan(bound, ["conv_id"], [F.col("position")], block, **folds)
-    before = F.struct(*(F.col(lane).bitwiseXOR(own(lane)).alias(lane) for lane in _LANES))
-    through = F.struct(*_LANES).alias("through")
-    return rolled.select(*_TURN_KEY, "position", before.alias("before"), through)
+def _prefix_hashes(rolled: DataFrame, part_turns: int, scratch: Scratch) -> DataFrame:
+    """Each turn's `prefix`: its hash, continued from the full parts that came before its own."""
+    so_far = Window.partitionBy("conv_id").orderBy("part")
+    carries = rolled.where((F.col("position") % part_turns == 0) & ~F.col("is_last")).select(
+        "conv_id",
+        F.struct(*(F.bit_xor(lane).over(so_far).alias(lane) for lane in _LANES)).alias("carry"),
+        (F.col("part") + 1).alias("part"),
+    )
+    lanes = [F.col(n).bitwiseXOR(F.coalesce(f"carry.{n}", F.lit(0))).alias(n) for n in _LANES]
+    continued = join_on(rolled, scratch.save(carries), _PART_KEY, "left")
+    return continued.select("conv_id", "position", "is_last", F.struct(*lanes).alias("prefix"))
 
 
-def maximal_conversations(prefixes: DataFrame) -> DataFrame:
+def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     """`conv_id`, `n_turns` and `copies` of the conversations that no other continues.
 
-    Equal conversations are copies, and the largest id stands for them.
+    Both sides of the anti-join have one row per hash, however many conversations open alike.
     """
-    ends = prefixes.groupBy("conv_id").agg(F.max(F.struct("position", "through")).alias("end"))
-    distinct = ends.groupBy(F.col("end.through").alias("before"), "end.position").agg(
-        F.max("conv_id").alias("conv_id"), F.count("*").alias("copies")
-    )
-    maximal = join_on(distinct, prefixes.select("before").distinct(), ["before"], "anti")
-    return maximal.select("conv_id", F.col("position").alias("n_turns"), "copies")
+    ends = prefixes.where("is_last").groupBy("prefix")
+    distinct = ends.agg(F.max("conv_id"), F.max("position"), F.count("*"))
+    continued = prefixes.where(~F.col("is_last")).select("prefix").distinct()
+    maximal = distinct.join(continued, "prefix", "anti").drop("prefix")
+    return maximal.toDF("conv_id", "n_turns", "copies")
+
+
+def _rendered(parts: DataFrame, wanted: DataFrame, template: Template) -> DataFrame:
+    """The `wanted` parts with their `text`. Selecting and gathering turns share one shuffle."""
+    key = F.struct(*_PART_KEY).alias("key")
+    turns = parts.select(key, "turn", "role", "text")
+    chosen = turns.join(wanted.select(key, "n_turns", "copies"), "key").select("*", _digest())
+    lines = F.collect_set(F.struct(*_turn_order(), template.render().alias("line")))
+    text = F.concat_ws("", F.sort_array(lines)["line"]).alias("text")
+    gathered = chosen.groupBy("key", "n_turns", "copies").agg(text)
+    return gathered.select("key.*", "n_turns", "copies", "text")
 
 
 def format_chats(
     turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """The rendered `text` of each of the `maximal_conversations`, with that function's columns.
-
-    A conversation of more than `part_turns` turns continues in further rows, numbered by `part`
-    from 0, so that no task gathers an unbounded one. A null role is rendered as `unknown` and a
-    null text as empty, and texts are copied verbatim. Repeated rows count once. Unnumbered turns
-    come last, and different turns of one number are ordered by their digests. Turns without a
-    `conv_id` form one conversation. Other columns are ignored, and no rows give no rows.
+    """`conv_id`, `n_turns` and the rendered `text` of each conversation that no other continues.
+
+    Equal conversations are counted in `copies`, and the largest id stands for them. One of more
+    than `part_turns` turns continues in further rows, numbered by `part` from 0, so that no task
+    gathers an unbounded one. A null role is rendered as `unknown` and a null text as empty, and
+    texts are copied verbatim. Repeated rows count once. Unnumbered turns come last, and different
+    turns of one number are ordered by their digests. Turns without a `conv_id` form one
+    conversation. Other columns are ignored, and no rows give no rows.
     """
-    prefixes = materialize(prefix_hashes(turns), "prefixes")
-    places = prefixes.select(*_TURN_KEY, "position")
-    wanted = join_on(places, maximal_conversations(prefixes), ["conv_id"])
-    part = F.floor((F.col("position") - 1) / part_turns).alias("part")
-    line = F.struct("position", template.render().alias("text")).alias("line")
-    lines = join_on(_digested(turns), wanted, _TURN_KEY).select("*", part, line)
-    text = F.concat_ws("", F.sort_array(F.collect_set("line"))["text"]).alias("text")
-    return lines.groupBy("conv_id", "part", "n_turns", "copies").agg(text)
+    scratch = Scratch(turns.sparkSession, "chats")
+    parts = _in_parts(turns, part_turns, scratch)
+    rolled = scratch.save(_rolled_within_parts(parts, part_turns))
+    prefixes = _prefix_hashes(rolled, part_turns, scratch)
+    maximal = scratch.replace(rolled, _maximal_conversations(prefixes))
+    every_part = F.explode(F.sequence(F.lit(0), F.floor((F.col("n_turns") - 1) / part_turns)))
+    return _rendered(parts, maximal.withColumn("part", every_part), template)
