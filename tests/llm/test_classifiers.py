@@ -28,9 +28,9 @@ from txlens.llm.convnet import Architecture, ConvNet
 from txlens.llm.language import fit_languages, identify_languages
 from txlens.llm.lattice import Lattice, PieceTrie
 from txlens.llm.pretokens import tokenizer_file
-from txlens.llm.quality import fit_quality, score_quality
+from txlens.llm.quality import QualityModel, fit_quality, score_quality
 from txlens.llm.toxicity import drop_toxic, fit_toxicity, judge_toxicity, language_thresholds
-from txlens.llm.training import SampleBound, calibrate, labelled_sample
+from txlens.llm.training import Sample, SampleBound, calibrate, labelled_sample
 
 ODD_IDS = Counter((doc_id,) for doc_id, *_ in ODD_ROWS)
 SMALL_NETWORK = Architecture(table_bits=16, steps=300)
@@ -144,6 +144,21 @@ def test_compression_tells_unseen_junk_from_unseen_prose(spark):
     assert "Exchange" not in plan_text(scores)
 
 
+def test_a_good_word_repeated_over_and_over_is_junk():
+    vocabulary = words(300, 0)
+
+    def text(number: int) -> str:
+        return " ".join(random.Random(number).choices(vocabulary, k=200))
+
+    def stutter(number: int) -> str:
+        return " ".join([vocabulary[number]] * 200)
+
+    taught = pa.array([text(n) if n % 2 else stutter(n) for n in range(200)])
+    model = QualityModel(Sample(taught, np.arange(200) % 2, np.ones(200)))
+    assert model.probabilities(pa.array(map(text, range(200, 300)))).min() > 0.7
+    assert model.probabilities(pa.array(map(stutter, range(200, 300)))).max() < 0.3
+
+
 @pytest.mark.parametrize(
     ("query", "label", "threshold"),
     [(queries.toxicity_scores, "toxic", 0.5), (queries.quality_scores, "quality", 0.3)],

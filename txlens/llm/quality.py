@@ -2,10 +2,11 @@
 
 One Zstandard dictionary is built from good texts and one from bad texts. A text compresses better
 with the dictionary of the kind that it resembles. The difference of its two compressed sizes, over
-their sum, is turned into a probability by a curve fitted on texts that the dictionaries never saw.
+its length, is turned into a probability by a curve fitted on texts that the dictionaries never saw.
 
 A long text soon becomes its own best dictionary, which would blur the difference. Every text is
-therefore compressed in blocks of about a kilobyte, all of which count alike.
+therefore compressed in blocks of a few sentences, all of which count alike. A repetitive block
+shrinks to nearly nothing with either dictionary, so it earns none of the saving that prose does.
 """
 
 import math
@@ -24,7 +25,7 @@ from txlens.llm.workers import sliced_udf
 
 SAMPLE_BOUND = SampleBound(rows=4_000, text_bytes=16 << 20)
 DICTIONARY_BYTES = 512 << 10
-_BLOCK_BYTES = 1024
+_BLOCK_BYTES = 256
 _LEVEL = 3
 _FOLDS = 3
 
@@ -55,7 +56,7 @@ class _Dictionaries:
         ]
 
     def margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        """From -1 to 1: how much smaller each text gets with the good dictionary than the bad."""
+        """The share of each text's bytes that the good dictionary saves over the bad one."""
         counts = [math.ceil(len(text) / _BLOCK_BYTES) or 1 for text in texts]
         blocks = [
             text[number * len(text) // count : (number + 1) * len(text) // count]
@@ -63,7 +64,8 @@ class _Dictionaries:
             for number in range(count)
         ]
         good, bad = (np.array([len(c.compress(b)) for b in blocks]) for c in self._compressors)
-        return np.bincount(owners_of(np.array(counts, int)), (bad - good) / (bad + good)) / counts
+        savings = (bad - good) / [len(block) or 1 for block in blocks]
+        return np.bincount(owners_of(np.array(counts, int)), savings) / counts
 
 
 class QualityModel:
