@@ -269,6 +269,9 @@ def test_every_landed_file_is_loaded_or_rejected_with_its_reason(spark, tmp_path
         "blank.csv": (b"", "plain", "empty"),
         "other.zip": (zipped({"notes.txt": "hello"}), "archive", "missing_member"),
         "notes.txt": (b"", "other", "unknown_kind"),
+        "_SUCCESS": (b"", "other", "unknown_kind"),
+        "late/.g.zip": (archive(rows("g")), "archive", "hidden"),
+        "_temporary/0/h.csv": (rows("h").encode(), "plain", "hidden"),
     }
     folder, silver, rejected = (tmp_path / name for name in ("in [1]", "silver", "rejected"))
     for name, (content, *_) in cases.items():
@@ -281,7 +284,7 @@ def test_every_landed_file_is_loaded_or_rejected_with_its_reason(spark, tmp_path
     assert sorted(tuples(verdicts)) == sorted(expected)
     assert sorted(values(spark.read.parquet(str(silver)), "sending_address")) == list("abcdef")
     listed = tuples(spark.read.parquet(str(rejected)), "status", "members")
-    assert len(listed) == 6 and ("missing_member", ["notes.txt"]) in listed
+    assert len(listed) == 9 and ("missing_member", ["notes.txt"]) in listed
     assert "no archive at" in caplog.text
 
 

@@ -64,7 +64,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = hadoop_path(spark, folder)
     if not system.exists(path):
         return []
-    return [status.getPath().getName() for status in system.listStatus(path)]
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    # Joined in the JVM, since fetching the entries one by one is slow for a large folder.
+    joined = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+    return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:

@@ -1,7 +1,7 @@
 """Files on storage as deliveries. Every file gets a row, whether or not it can be loaded."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -31,13 +31,29 @@ def _readable_path(spark: SparkSession, archive: str) -> str:
     return copy
 
 
+def _hidden_files(spark: SparkSession, location: str, listed: set[str]) -> Iterator[str]:
+    """The files at or under a location that Spark has not `listed`."""
+    if location in listed:
+        return
+    if files.is_file(spark, location):
+        yield location
+        return
+    for name in files.list_names(spark, location):
+        yield from _hidden_files(spark, files.child(location, name), listed)
+
+
 def _has_suffix(suffix: str) -> Column:
     return F.lower("file").endswith(suffix)
 
 
-def _classified(spark: SparkSession, listed: Sequence[str], named: dict[str, str]) -> DataFrame:
-    """Each `file` with its `file_kind`, the `path` to read, and why it is `skipped`, if it is."""
-    paths = {**{file: file for file in listed}, **named}
+def _classified(
+    spark: SparkSession, listed: dict[str, str | None], named: dict[str, str]
+) -> DataFrame:
+    """Each `file` with its `file_kind`, the `path` to read, and why it is `skipped`, if it is.
+
+    Both arguments map files to the paths at which Spark can read them; a hidden file has none.
+    """
+    paths = listed | named
     columns = [list(paths), list(paths.values()), [file in named for file in paths]]
     types = pa.schema({"file": pa.string(), "path": pa.string(), "is_named": pa.bool_()})
     is_archive = F.col("is_named") | _has_suffix(".zip")
@@ -47,7 +63,11 @@ def _classified(spark: SparkSession, listed: Sequence[str], named: dict[str, str
     kinds = found.withColumns({"file_kind": kind, "stem": stem})
 
     packed = kinds.where(is_archive).select("stem", F.lit("superseded").alias("skipped")).distinct()
-    skipped = F.when(kind == "other", "unknown_kind").when(kind == "plain", F.col("skipped"))
+    skipped = (
+        F.when(kind == "other", "unknown_kind")
+        .when(F.isnull("path"), "hidden")
+        .when(kind == "plain", F.col("skipped"))
+    )
     judged = kinds.join(packed, "stem", "left")
     return judged.select("file", "path", "file_kind", skipped.alias("skipped"))
 
@@ -60,7 +80,8 @@ def read_landed_files(
     A named archive is opened at exactly its path, whatever its name. Other files are told apart by
     their suffix, in any case. A CSV file beside an archive of the same name is `superseded`, and a
     file that is neither is of `unknown_kind`; both are left unread. As everywhere in Spark, a name
-    that starts with `_` or `.` marks a file that has not landed yet, unless it is named here.
+    that starts with `_` or `.` marks what is still being written. Unless it is named here, such an
+    archive or CSV file, or one in such a folder, is left unread as `hidden`.
 
     Spark reads a file whole, up to 2 GiB; larger exports need several archives or `read_csv`.
     """
@@ -70,10 +91,12 @@ def read_landed_files(
             named[archive] = _readable_path(spark, archive)
         else:
             log.warning("no archive at %s; a plain CSV file beside it is read instead", archive)
-    listed, contents = [], _scan(spark, list(named.values()))
+    listed, contents = {}, _scan(spark, list(named.values()))
     if folder is not None:
         uris = _scan(spark, [folder]).inputFiles()
-        listed = [unquote(uri).replace(":///", ":/", 1) for uri in uris]
+        visible = {unquote(uri).replace(":///", ":/", 1) for uri in uris}
+        hidden = _hidden_files(spark, files.qualified(spark, folder), visible)
+        listed = {file: file for file in sorted(visible)} | dict.fromkeys(hidden)
         by_suffix = _scan(spark, [folder], pathGlobFilter=_LOADABLE)
         contents = contents.union(by_suffix.join(contents.select("path"), "path", "anti"))
 
