@@ -224,6 +224,16 @@ def test_communities_are_the_planted_groups_despite_a_shared_exchange(spark):
     assert [{community[member] for member in group} for group in groups] == [{g[0]} for g in groups]
 
 
+def test_communities_do_not_depend_on_the_partitioning(spark, spread):
+    ring = silver_table(spark, *(payment(str(n), str((n + 1) % 30)) for n in range(30)))
+    divisions = []
+    for partitions in ("1", "3"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            found = communities.trading_communities(ring)
+            divisions.append(dict(tuples(found, "address", "community_id")))
+    assert divisions[0] == divisions[1] and len(set(divisions[0].values())) > 1
+
+
 def test_communities_cover_the_network_and_report_their_own_payments(spark, any_dir):
     rows = payments(history(spark, any_dir), "risk_score", "transaction_type")
     found = records(queries.address_communities(spark, any_dir))

@@ -21,12 +21,13 @@ from txlens.operators.partitioned import Partitioned
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
-# Were all vertices to move at once, neighbours would swap places for ever.
-_MOVING_SHARE = 0.55
+# Were all vertices to move at once, neighbours would swap places for ever. Of two lone ones that
+# want each other, the lighter always moves and the heavier mostly waits.
+_CHANCE_OF_LIGHTER, _CHANCE_OF_HEAVIER, _CHANCE_OF_MEMBER = 1.0, 0.3, 0.75
 
 
 class _Assessment(NamedTuple):
-    """A division of the vertices, with each one's `wish` for a community.
+    """A division of the vertices, with each one's `wish` for a community and `chance` to move.
 
     `merit` is the modularity, scaled and shifted to an exact whole number. `restless` counts the
     vertices that would gain by moving.
@@ -62,11 +63,19 @@ def _assessed(state: DataFrame, ties: Partitioned, total: int, scratch: Scratch)
     vertices = options.groupBy(F.col("dst").alias("src"), F.col("dst_degree").alias("degree")).agg(
         at_home(F.col("community")).alias("community"),
         at_home(gain).alias("gain"),
-        F.max_by("community", F.struct(gain, "is_home", "community")).alias("wish"),
+        at_home(others).alias("company"),
+        F.max(F.struct(gain, "is_home", "community", "volume")).alias("best"),
     )
+    target = F.struct(F.col("best.volume").alias("degree"), "best.community")
+    chance = (
+        F.when(F.col("company") > 0, _CHANCE_OF_MEMBER)
+        .when(F.struct("degree", "community") < target, _CHANCE_OF_LIGHTER)
+        .otherwise(_CHANCE_OF_HEAVIER)
+    )
+    vertices = vertices.withColumns({"wish": F.col("best.community"), "chance": chance})
     totals, restless = Observation(), F.count_if(F.col("wish") != F.col("community"))
     observed = vertices.observe(totals, F.sum("gain").alias("merit"), restless.alias("restless"))
-    return _Assessment(scratch.save(observed.drop("gain")), **totals.get)
+    return _Assessment(scratch.save(observed.drop("gain", "company", "best")), **totals.get)
 
 
 def _one_level(arcs: DataFrame, total: int, scratch: Scratch) -> DataFrame | None:
@@ -80,11 +89,12 @@ def _one_level(arcs: DataFrame, total: int, scratch: Scratch) -> DataFrame | Non
     with Partitioned(stored, "src") as ties:
         singletons = degrees.withColumn("community", F.col("src"))
         best = alone = _assessed(singletons, ties, total, scratch)
-        share = _MOVING_SHARE
+        share = 1.0
         for seed in itertools.count():
             if not best.restless:
                 break
-            moves = uniform_draw(["src"], seed) < max(share, 1 / best.restless)
+            chance = F.greatest(F.col("chance") * share, F.lit(1 / best.restless))
+            moves = uniform_draw(["src"], seed) < chance
             community = F.when(moves, F.col("wish")).otherwise(F.col("community"))
             tried = _assessed(best.state.withColumn("community", community), ties, total, scratch)
             if tried.merit > best.merit:
@@ -125,12 +135,13 @@ def trading_communities(silver: DataFrame) -> DataFrame:
 
     Ties weigh one per payment, in either direction. `community_id` is the lowest member. The
     figures cover the payments that a member sent or received: their number, the share between two
-    members, their mean finite risk score and their share of fraud.
+    members, their mean finite risk score and their share of fraud. The same payments give the same
+    communities, however they are partitioned.
     """
     scratch = Scratch(silver.sparkSession, "communities")
     payments = silver.where(has_two_parties())
     links = payments.groupBy(SENDER, RECEIVER).agg(F.count("*").alias("weight"))
-    vertices, edges = number_addresses(links, scratch)
+    vertices, edges = number_addresses(links, scratch, repeatable=True)
     members = scratch.save(vertices.join(find_communities(edges, scratch), "id").drop("id"))
 
     involved = F.explode(F.array_distinct(F.array("src_label", "dst_label")))

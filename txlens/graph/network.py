@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txlens.operators.joins import join_on
 from txlens.operators.partitioned import Partitioned
 from txlens.operators.reshape import stacked
+from txlens.operators.scans import with_position
 from txlens.schema import RECEIVER, SENDER
 from txlens.sources.scratch import Scratch
 
@@ -24,14 +25,19 @@ class Network(NamedTuple):
     edges: DataFrame
 
 
-def number_addresses(links: DataFrame, scratch: Scratch) -> Network:
+def number_addresses(links: DataFrame, scratch: Scratch, repeatable: bool = False) -> Network:
     """Replace sender and receiver by 64-bit ids, which are a fifth of the size to shuffle.
 
     The hash of one long is a permutation, so the ids are unique and their order is random.
+    They follow the partitioning unless they must be `repeatable`, which costs a sort.
     """
     named = scratch.save(links.withColumnsRenamed({SENDER: "src", RECEIVER: "dst"}))
     addresses = named.select(F.explode(F.array("src", "dst")).alias("address")).distinct()
-    vertices = scratch.save(addresses.withColumn("id", F.xxhash64(F.monotonically_increasing_id())))
+    if repeatable:
+        numbered = with_position(addresses, [F.col("address")], "id")
+    else:
+        numbered = addresses.withColumn("id", F.monotonically_increasing_id())
+    vertices = scratch.save(numbered.withColumn("id", F.xxhash64("id")))
     return Network(vertices, scratch.replace(named, relabel(named, vertices)))
 
 
