@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_hash(columns: Sequence[str], seed: int) -> Column:
+def row_hash(columns: Sequence[Column | str], seed: int) -> Column:
     """A 64-bit hash of these columns. Spark's hash skips nulls, so their places are hashed too."""
     return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
 
-def uniform_draw(columns: Sequence[str], seed: int) -> Column:
+def uniform_draw(columns: Sequence[Column | str], seed: int) -> Column:
     """A uniform number from 0 to below 1 that is the same for equal values."""
     return F.shiftrightunsigned(row_hash(columns, seed), 11) / 2**53

@@ -6,28 +6,33 @@ propagation.
 """
 
 import itertools
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from txlens.functions.hashing import uniform_draw
 from txlens.functions.numbers import finite, mean_score
 from txlens.functions.predicates import has_two_parties, is_fraud
-from txlens.graph.network import both_ways, number_addresses, relabel, with_labels
+from txlens.graph import sweeps
+from txlens.graph.blocks import Blocks
+from txlens.graph.network import Network, both_ways, number_addresses, with_labels
+from txlens.graph.parcels import PARCELS
 from txlens.operators.joins import join_on
-from txlens.operators.partitioned import Partitioned
 from txlens.schema import RECEIVER, SENDER
-from txlens.sources.scratch import Scratch
+from txlens.sources.scratch import Scratch, cached
 
-# Were all vertices to move at once, neighbours would swap places for ever. Of two lone ones that
-# want each other, the lighter always moves and the heavier mostly waits.
-_CHANCE_OF_LIGHTER, _CHANCE_OF_HEAVIER, _CHANCE_OF_MEMBER = 1.0, 0.3, 0.75
+cloudpickle.register_pickle_by_value(sweeps)
+
+_MEMBERS, _ARCS = "src long, community long", "src long, dst long, weight long"
 
 
 class _Assessment(NamedTuple):
-    """A division of the vertices, with each one's `wish` for a community and `chance` to move.
+    """A division of the vertices, one row per block, with the wishes of those that want to move.
 
     `merit` is the modularity, scaled and shifted to an exact whole number. `restless` counts the
     vertices that would gain by moving.
@@ -38,95 +43,117 @@ class _Assessment(NamedTuple):
     restless: int
 
 
-def _ties(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
-    """The arcs between vertices and a weightless loop on each, with the degree of their `dst`."""
-    heads = degrees.select(F.col("src").alias("dst"), F.col("degree").alias("dst_degree"))
-    between = join_on(arcs.where(F.col("src") != F.col("dst")), heads, ["dst"])
-    return between.unionByName(heads.withColumns({"src": F.col("dst"), "weight": F.lit(0)}))
+class _Level(NamedTuple):
+    """One graph, laid out in blocks, whose arcs weigh `total`."""
 
+    blocks: Blocks
+    layout: DataFrame
+    routing: DataFrame
+    total: int
+    scratch: Scratch
 
-def _assessed(state: DataFrame, ties: Partitioned, total: int, scratch: Scratch) -> _Assessment:
-    """Measure a division, and find the neighbouring community in which each vertex gains most."""
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    options = (
-        ties.join(join_on(state, volumes, ["community"]))
-        .groupBy("dst", "dst_degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.max(F.col("src") == F.col("dst")).alias("is_home"))
-    )
-    weight, degree = (F.col(name).cast("decimal(18,0)") for name in ("weight", "dst_degree"))
-    others = F.col("volume") - F.when(F.col("is_home"), F.col("dst_degree")).otherwise(0)
-    gain = weight * total - degree * others
-
-    def at_home(value: Column) -> Column:
-        return F.max(F.when(F.col("is_home"), value))
-
-    vertices = options.groupBy(F.col("dst").alias("src"), F.col("dst_degree").alias("degree")).agg(
-        at_home(F.col("community")).alias("community"),
-        at_home(gain).alias("gain"),
-        at_home(others).alias("company"),
-        F.max(F.struct(gain, "is_home", "community", "volume")).alias("best"),
-    )
-    target = F.struct(F.col("best.volume").alias("degree"), "best.community")
-    chance = (
-        F.when(F.col("company") > 0, _CHANCE_OF_MEMBER)
-        .when(F.struct("degree", "community") < target, _CHANCE_OF_LIGHTER)
-        .otherwise(_CHANCE_OF_HEAVIER)
-    )
-    vertices = vertices.withColumns({"wish": F.col("best.community"), "chance": chance})
-    totals, restless = Observation(), F.count_if(F.col("wish") != F.col("community"))
-    observed = vertices.observe(totals, F.sum("gain").alias("merit"), restless.alias("restless"))
-    return _Assessment(scratch.save(observed.drop("gain", "company", "best")), **totals.get)
+    def announced(self, declared: DataFrame) -> DataFrame:
+        """Add up each community's volume, and bring both to the neighbours of its members."""
+        volumes = self.blocks.each(sweeps.add_volumes, declared)
+        return self.blocks.step(sweeps.announce, self.routing, volumes)
 
+    def assessed(self, declared: DataFrame) -> _Assessment:
+        """Measure a division, and find the neighbouring community where each vertex gains most."""
+        state = self.blocks.step(
+            sweeps.assess, self.layout, self.announced(declared), self.total, schema=sweeps.ASSESSED
+        )
+        totals, restless = Observation(), F.sum(F.size("lots")).alias("restless")
+        observed = state.observe(totals, F.sum("merit").alias("merit"), restless)
+        return _Assessment(self.scratch.save(observed), **totals.get)
+
+    def moved(self, state: DataFrame, seed: int, share: float, least_chance: float) -> DataFrame:
+        """The division after a random part of the restless vertices has moved."""
+        settings = share, least_chance, self.blocks.count
+
+        def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in map(pa.table, batches):
+                for row in range(len(table)):
+                    yield from sweeps.move(table.slice(row, 1), *settings).to_batches()
+
+        draws = F.transform("lots", lambda lot: uniform_draw([lot], seed))
+        return state.select("block", "sender", "arrays", draws.alias("draws")).mapInArrow(
+            move, PARCELS
+        )
 
-def _one_level(arcs: DataFrame, total: int, scratch: Scratch) -> DataFrame | None:
-    """The `community` of each vertex, `src`, once sweeps stop raising modularity.
+    def settled(self, singletons: DataFrame) -> DataFrame | None:
+        """The state once sweeps stop raising modularity; None if no vertex can gain.
 
-    None if no vertex can gain. A sweep moves a random part of the restless vertices, and is undone
-    if they spoil each other's gains. Until one succeeds, it is tried again with fewer of them.
-    """
-    degrees = arcs.groupBy("src").agg(F.sum("weight").alias("degree"))
-    stored = scratch.save(_ties(arcs, degrees))
-    with Partitioned(stored, "src") as ties:
-        singletons = degrees.withColumn("community", F.col("src"))
-        best = alone = _assessed(singletons, ties, total, scratch)
+        A sweep moves a random part of the restless vertices, and is undone if they spoil each
+        other's gains. Until one succeeds, it is tried again with fewer of them.
+        """
+        best = alone = self.assessed(singletons)
         share = 1.0
         for seed in itertools.count():
             if not best.restless:
                 break
-            chance = F.greatest(F.col("chance") * share, F.lit(1 / best.restless))
-            moves = uniform_draw(["src"], seed) < chance
-            community = F.when(moves, F.col("wish")).otherwise(F.col("community"))
-            tried = _assessed(best.state.withColumn("community", community), ties, total, scratch)
+            tried = self.assessed(self.moved(best.state, seed, share, 1 / best.restless))
             if tried.merit > best.merit:
-                scratch.release(best.state)
+                self.scratch.release(best.state)
                 best = tried
                 continue
-            scratch.release(tried.state)
+            self.scratch.release(tried.state)
             if best is not alone:
                 break
             share /= 2
-    scratch.release(stored)
-    return None if best is alone else best.state.select("src", "community")
+        return None if best is alone else best.state
 
 
 def _summed(arcs: DataFrame) -> DataFrame:
     return arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def _one_level(
+    vertices: DataFrame, arcs: DataFrame, total: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame] | None:
+    """The `community` of each vertex, `src`, and the arcs between those; None if none can gain."""
+    blocks = Blocks(arcs.sparkSession, arcs.count())
+    # A block without vertices still has to answer the others, so a row of nulls stands in it.
+    numbers = arcs.sparkSession.range(blocks.count).select(F.col("id").cast("int").alias("block"))
+    padded = blocks.dealt(vertices, "id").unionByName(numbers, allowMissingColumns=True)
+    owned = blocks.placed(padded), blocks.dealt(arcs, "src")
+    stored = scratch.save(blocks.step(sweeps.lay_out, *owned, blocks.count, schema=sweeps.LAID_OUT))
+    merged = None
+    with cached(blocks.placed(stored)) as placed:
+        # Spark relies on the partitioning of a cached table only once the cache is filled.
+        placed.count()
+        layout = placed.drop("routes")
+        routing = placed.select("block", "sender", F.col("routes").alias("arrays"))
+        level = _Level(blocks, layout, routing, total, scratch)
+        state = level.settled(blocks.each(sweeps.start_alone, layout, blocks.count))
+        if state is not None:
+            members = blocks.step(sweeps.members, layout, state, schema=_MEMBERS)
+            unmoved = level.announced(level.moved(state, seed=0, share=0, least_chance=0))
+            between = blocks.step(sweeps.contract, layout, unmoved, schema=_ARCS)
+            merged = scratch.save(members), scratch.save(_summed(between))
+    scratch.release(stored, state)
+    return merged
+
+
+def find_communities(network: Network, scratch: Scratch) -> DataFrame:
     """The `community` of each vertex, `id`, of an undirected graph with a `weight` on each edge.
 
-    Once a level has settled, each community becomes one vertex of a smaller graph. That repeats
-    until no two communities gain by merging.
+    The network must be numbered repeatably. Once a level has settled, each community becomes one
+    vertex of a smaller graph. That repeats until no two communities gain by merging.
     """
-    arcs = scratch.save(_summed(both_ways(edges)))
+    vertices, arcs = network.vertices.select("id", "lot"), both_ways(network.edges).drop("forward")
     (total,) = arcs.agg(F.sum("weight")).first()
-    found = scratch.save(arcs.select("src", "src").toDF("id", "community").distinct())
-    while total and (level := _one_level(arcs, total, scratch)) is not None:
-        merged = join_on(found.toDF("id", "src"), level, ["src"])
-        found = scratch.replace(found, merged.drop("src"))
-        arcs = scratch.replace(arcs, _summed(relabel(arcs, level)))
-    scratch.release(arcs)
+    levels = []
+    while total and (merged := _one_level(vertices, arcs, total, scratch)):
+        scratch.release(arcs)
+        members, arcs = merged
+        levels.append(members)
+        remaining = members.select(F.col("community").alias("id")).distinct()
+        vertices = scratch.replace(vertices, vertices.join(remaining, "id"))
+    found = scratch.replace(vertices, vertices.select("id", F.col("id").alias("community")))
+    for members in reversed(levels):
+        below = join_on(members.toDF("id", "above"), found.toDF("above", "community"), ["above"])
+        found = scratch.replace(found, below.drop("above"))
+    scratch.release(arcs, *levels)
     return found
 
 
@@ -141,8 +168,9 @@ def trading_communities(silver: DataFrame) -> DataFrame:
     scratch = Scratch(silver.sparkSession, "communities")
     payments = silver.where(has_two_parties())
     links = payments.groupBy(SENDER, RECEIVER).agg(F.count("*").alias("weight"))
-    vertices, edges = number_addresses(links, scratch, repeatable=True)
-    members = scratch.save(vertices.join(find_communities(edges, scratch), "id").drop("id"))
+    network = number_addresses(links, scratch, repeatable=True)
+    found = network.vertices.join(find_communities(network, scratch), "id")
+    members = scratch.save(found.select("address", "community"))
 
     involved = F.explode(F.array_distinct(F.array("src_label", "dst_label")))
     share = {"internal_share": F.col("src_label") == F.col("dst_label"), "fraud_share": is_fraud()}

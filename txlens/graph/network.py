@@ -29,16 +29,20 @@ def number_addresses(links: DataFrame, scratch: Scratch, repeatable: bool = Fals
     """Replace sender and receiver by 64-bit ids, which are a fifth of the size to shuffle.
 
     The hash of one long is a permutation, so the ids are unique and their order is random.
-    They follow the partitioning unless they must be `repeatable`, which costs a sort.
+    They follow the partitioning unless they must be `repeatable`, which costs two sorts. That hash
+    is then each vertex's `lot`, and the ids count from 1 in the order of the lots.
     """
     named = scratch.save(links.withColumnsRenamed({SENDER: "src", RECEIVER: "dst"}))
     addresses = named.select(F.explode(F.array("src", "dst")).alias("address")).distinct()
     if repeatable:
-        numbered = with_position(addresses, [F.col("address")], "id")
+        in_order = with_position(addresses, [F.col("address")], "lot")
+        drawn = in_order.withColumn("lot", F.xxhash64("lot"))
+        numbered = with_position(drawn, [F.col("lot")], "id")
     else:
-        numbered = addresses.withColumn("id", F.monotonically_increasing_id())
-    vertices = scratch.save(numbered.withColumn("id", F.xxhash64("id")))
-    return Network(vertices, scratch.replace(named, relabel(named, vertices)))
+        numbered = addresses.withColumn("id", F.xxhash64(F.monotonically_increasing_id()))
+    vertices = scratch.save(numbered)
+    edges = relabel(named, vertices.select("address", "id"))
+    return Network(vertices, scratch.replace(named, edges))
 
 
 def with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
