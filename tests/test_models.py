@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.executions import executions
 from tests.support import assert_same_table, payment, raw_table, silver_table, tuples, values
 from txlens.functions.numbers import finite
 from txlens.functions.predicates import fraud_label
@@ -172,3 +173,18 @@ def test_a_rare_prefix_seen_only_on_fraud_is_suspect(spark, rare_prefix_history,
     scored = supervised.score_fraud(load, str(tmp_path / "model")).orderBy("timestamp_unix")
     unseen, rare = values(scored, "fraud_probability")
     assert unseen < 0.1 and rare > 0.5
+
+
+def test_novelty_shuffles_no_row_per_attribute_of_a_usual_payment(spark, spread, tmp_path):
+    novelty.train_novelty(silver_table(spark, {}), str(tmp_path))
+    load = survivors(raw_table(spark, *({"receiving_address": str(n)} for n in range(1_000))))
+    with executions(spark) as ran:
+        ranked = novelty.rank_by_novelty(load, str(tmp_path))
+    assert ranked.count() == 1_000 and ran.rows_shuffled < 6_000
+
+
+def test_novelty_is_the_same_for_categories_that_are_not_at_hand(spark, awkward_dir, monkeypatch):
+    expected = queries.unlabelled_outlier_scores(spark, awkward_dir).toArrow()
+    monkeypatch.setattr(novelty, "_OWN_AT_HAND", 12)
+    monkeypatch.setattr(novelty, "_COMMON_AT_HAND", 30)
+    assert_same_table(queries.unlabelled_outlier_scores(spark, awkward_dir), expected)

@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,30 @@ def normal_address(column: str) -> Column:
 def is_well_formed(column: str) -> Column:
     """True for `0x` followed by exactly 40 lower-case hexadecimal digits."""
     return F.col(column).rlike(r"\A0x[0-9a-f]{40}\z")
+
+
+def packed(column: str) -> Column:
+    """Any text as bytes that are equal only if the texts are, half as many for a usual address.
+
+    They do not sort as the texts do.
+    """
+    digits = F.unhex(F.concat(F.lit("01"), F.substring(column, 3, 40)))
+    verbatim = F.concat(F.lit(b"\0"), F.col(column).cast("binary"))
+    return F.when(is_well_formed(column), digits).otherwise(verbatim)
+
+
+def unpacked(column: str) -> Column:
+    """The exact text of a `packed` address."""
+    tag, content = F.substring(column, 1, 1), F.substr(column, F.lit(2))
+    spelled = F.concat(F.lit("0x"), F.lower(F.hex(content)))
+    return F.when(tag == F.lit(b"\1"), spelled).otherwise(content.cast("string"))
+
+
+def with_packed(rows: DataFrame, *columns: str) -> DataFrame:
+    """Pack these columns, before shuffles in which addresses are most of the bytes."""
+    return rows.withColumns({name: packed(name) for name in columns})
+
+
+def with_unpacked(rows: DataFrame, *columns: str) -> DataFrame:
+    """The reverse of `with_packed`."""
+    return rows.withColumns({name: unpacked(name) for name in columns})

@@ -8,10 +8,13 @@ payments in that hour exceed its usual rate.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txlens.functions.addresses import unpacked, with_packed, with_unpacked
 from txlens.functions.predicates import filled
 from txlens.functions.times import HOUR, time_cell
 from txlens.models.features import BEHAVIOUR, category
+from txlens.operators.busy_keys import by_key_size
 from txlens.operators.joins import join_on
+from txlens.operators.ranking import top_per_key
 from txlens.operators.reshape import stacked
 from txlens.operators.scans import with_position
 from txlens.schema import IDENTITY, RECEIVER, SENDER
@@ -25,23 +28,44 @@ PRIOR_PAYMENTS = 3
 _ANY = "any"
 # Counted beside the categories: each address's receipts, and the payments in each clock hour.
 _RECEIPT, _CLOCK_HOUR = "receipt", "clock_hour"
+# So many of a sender's and of everyone's commonest categories are looked up within a payment's own
+# row. A payment in any other category gets the same score from one joined row per attribute.
+_OWN_AT_HAND, _COMMON_AT_HAND = 256, 4_096
 
 
-def _categories() -> list[Column]:
-    return [F.expr(category(name, sql)).alias(name) for name, sql in BEHAVIOUR.items()]
+def _values() -> list[Column]:
+    return [F.expr(sql).alias(name) for name, sql in BEHAVIOUR.items()]
+
+
+def _categories() -> dict[str, Column]:
+    """The category of each of the `_values`."""
+    return {name: F.expr(category(name, name)) for name in BEHAVIOUR}
+
+
+def _habits(sent: DataFrame) -> DataFrame:
+    categories = F.array(F.lit(_ANY), *_categories().values())
+    cells = sent.select("owner", F.explode(categories).alias("category"))
+    return cells.groupBy("owner", "category").count()
+
+
+def _gathered_habits(sent: DataFrame) -> DataFrame:
+    """Shuffles a payment once rather than once per category, and keeps a sender's rows together."""
+    return _habits(sent.repartition("owner").sortWithinPartitions("owner"))
 
 
 def train_novelty(history: DataFrame, model_path: str) -> None:
-    """Save what is normal, from one scan of history, in three tables that omit no category.
+    """Save what is normal in three tables that omit no category.
 
     `counts` has each address's payments per category, `shares` has everyone's, and the one row of
     `totals` has the numbers of payments and of hours with any.
     """
+    sent = require_rows(history).select(F.col(SENDER).alias("owner"), *_values())
+    habits = by_key_size(with_packed(sent, "owner"), "owner", _gathered_habits, _habits)
     hour = time_cell("timestamp", HOUR).cast("string")
-    cells = [(F.col(SENDER), name) for name in (F.lit(_ANY), *_categories())]
-    cells += [(F.col(RECEIVER), F.lit(_RECEIPT)), (hour, F.lit(_CLOCK_HOUR))]
-    rows = require_rows(history).select(stacked({"owner": o, "category": c} for o, c in cells))
-    counts = rows.groupBy("owner", "category").count()
+    cells = [(F.col(RECEIVER), _RECEIPT), (hour, _CLOCK_HOUR)]
+    others = history.select(stacked({"owner": o, "category": F.lit(c)} for o, c in cells))
+    others = with_packed(others, "owner").groupBy("owner", "category").count()
+    counts = with_unpacked(habits.union(others), "owner")
     counts = overwrite_table(counts, files.child(model_path, "counts"))
 
     kind = F.col("category")
@@ -58,18 +82,56 @@ def _counts_of(counts: DataFrame, name: str, owner: str, column: str) -> DataFra
     return counts.where(F.col("category") == name).select("owner", "count").toDF(owner, column)
 
 
-def _rarities(rows: DataFrame, counts: DataFrame, shares: DataFrame, payments: int) -> DataFrame:
-    """For each `row`, one surprise per attribute. An unseen category counts as seen half a time."""
-    habits = counts.where(filled("owner"))
-    senders = join_on(rows, _counts_of(habits, _ANY, SENDER, "payments"), [SENDER], "left")
+def _surprise(payments: Column, count: Column, share: Column) -> Column:
+    blended = F.zeroifnull(count) + PRIOR_PAYMENTS * share
+    return F.log((F.zeroifnull(payments) + PRIOR_PAYMENTS) / blended)
+
+
+def _reason(name: str, size: Column) -> Column:
+    return F.struct(size.alias("size"), F.lit(name).alias("name"))
+
+
+def _summary() -> list[Column]:
+    """The `rarity`, which is the sum of the attributes' surprises, and the `largest` of them."""
+    sizes = {name: F.col(f"{name}_surprise") for name in BEHAVIOUR}
+    largest = F.greatest(*(_reason(*term) for term in sizes.items()))
+    return [sum(sizes.values()).alias("rarity"), largest.alias("largest")]
+
+
+def _looked_up(rows: DataFrame, habits: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add the `_summary` with one shuffle. `rarity` is null if a category was not at hand."""
+    kind, categories = F.col("category"), _categories()
+    sent = habits.where(~kind.isin(_RECEIPT, _CLOCK_HOUR))
+    usual = top_per_key(sent, ["owner"], [kind != _ANY, F.desc("count"), kind], _OWN_AT_HAND)
+    entries = F.map_from_entries(F.collect_list(F.struct(kind, "count")))
+    rows = join_on(rows, usual.groupBy("owner").agg(entries).toDF(SENDER, "own"), [SENDER], "left")
+
+    common, own = shares.orderBy(F.desc("share"), kind).limit(_COMMON_AT_HAND), F.col("own")
+    has_all = own.isNull() | (F.size(own) < _OWN_AT_HAND)
+    for name, value in categories.items():
+        surprise = _surprise(own[_ANY], own[kind], F.col("share"))
+        found = rows.withColumn("category", value).join(F.broadcast(common), "category", "left")
+        rows = found.withColumn(
+            f"{name}_surprise", F.when(has_all | own[kind].isNotNull(), surprise)
+        ).drop("category", "share")
+    return rows.select(*IDENTITY, "clock_hour", *BEHAVIOUR, *_summary())
+
+
+def _rarities(rows: DataFrame, habits: DataFrame, shares: DataFrame, payments: int) -> DataFrame:
+    """The `_summary` of each `row`, however rare. An unseen category counts as seen half a time."""
+    named = rows.withColumns(_categories())
+    senders = join_on(named, _counts_of(habits, _ANY, SENDER, "payments"), [SENDER], "left")
     cells = senders.unpivot(["row", SENDER, "payments"], list(BEHAVIOUR), "attribute", "category")
     usual = join_on(cells, shares, ["category"], "left")
-    known = join_on(usual, habits.withColumnRenamed("owner", SENDER), [SENDER, "category"], "left")
+    everyones = habits.withColumnRenamed("owner", SENDER)
+    needed = join_on(everyones, rows.select(SENDER), [SENDER], "semi")
+    known = join_on(usual, needed, [SENDER, "category"], "left")
 
-    prior = PRIOR_PAYMENTS * F.coalesce("share", F.lit(0.5 / payments))
-    surprise = F.log((F.zeroifnull("payments") + PRIOR_PAYMENTS) / (F.zeroifnull("count") + prior))
-    columns = (F.max(F.when(F.col("attribute") == n, surprise)).alias(n) for n in BEHAVIOUR)
-    return known.groupBy("row").agg(*columns)
+    share = F.coalesce("share", F.lit(0.5 / payments))
+    surprise = _surprise(F.col("payments"), F.col("count"), share)
+    sizes = {name: F.max(F.when(F.col("attribute") == name, surprise)) for name in BEHAVIOUR}
+    columns = (size.alias(f"{name}_surprise") for name, size in sizes.items())
+    return known.groupBy("row").agg(*columns).select("row", *_summary())
 
 
 def _bursts(load: DataFrame, receivers: DataFrame, hours: int) -> DataFrame:
@@ -89,22 +151,31 @@ def rank_by_novelty(load: DataFrame, model_path: str) -> DataFrame:
     payments, hours = totals.first()
 
     scratch = Scratch(spark, "novelty")
-    marks = {"clock_hour": time_cell("timestamp", HOUR), "row": F.monotonically_increasing_id()}
-    rows = scratch.save(load.withColumns(marks).select(*IDENTITY, *marks, *_categories()))
-    bursts = _bursts(rows, _counts_of(counts, _RECEIPT, RECEIVER, "receipts"), hours)
-    with_bursts = join_on(rows.drop(*BEHAVIOUR), bursts, [RECEIVER, "clock_hour"], "left")
-
-    terms = [*BEHAVIOUR, "receiver_burst"]
-    surprises = with_bursts.join(_rarities(rows, counts, shares, payments), "row")
-    parts = surprises.withColumn("receiver_burst", F.zeroifnull("burst"))
-    largest = F.greatest(*(F.struct(F.col(n).alias("size"), F.lit(n).alias("name")) for n in terms))
-    score = sum(map(F.col, terms)).alias("outlier_score")
-    scored = parts.select(*IDENTITY, score, largest["name"].alias("main_reason"))
+    habits = with_packed(counts.where(filled("owner")), "owner")
+    rows = load.select(*IDENTITY, time_cell("timestamp", HOUR).alias("clock_hour"), *_values())
+    is_open = F.isnull("rarity")
+    marks = {"row": F.monotonically_increasing_id(), **{name: F.col(name) for name in BEHAVIOUR}}
+    rows = _looked_up(with_packed(rows, SENDER, RECEIVER), habits, shares)
+    rows = scratch.save(rows.withColumns({n: F.when(is_open, mark) for n, mark in marks.items()}))
+    # Stored, the remaining rows have a size on which Spark can decide to broadcast them.
+    rest = scratch.save(rows.where(is_open).drop("rarity", "largest"))
+    rated = rows.where(~is_open)
+    if not rest.isEmpty():
+        rated = rated.unionByName(rest.join(_rarities(rest, habits, shares, payments), "row"))
+
+    bursts = _bursts(rows, _counts_of(habits, _RECEIPT, RECEIVER, "receipts"), hours)
+    burst = F.zeroifnull("burst")
+    scored = join_on(rated, bursts, [RECEIVER, "clock_hour"], "left").select(
+        *IDENTITY,
+        (F.col("rarity") + burst).alias("outlier_score"),
+        F.greatest("largest", _reason("receiver_burst", burst))["name"].alias("main_reason"),
+    )
     # A sort reads its input twice, the first time to choose its ranges.
     scored = scratch.replace(rows, scored)
-    ranked = with_position(scored, [F.desc("outlier_score"), *map(F.col, IDENTITY)], "outlier_rank")
-    scratch.release(scored)
-    return ranked
+    order = [F.desc("outlier_score"), unpacked(SENDER), unpacked(RECEIVER), F.col("timestamp_unix")]
+    ranked = with_position(scored, order, "outlier_rank")
+    scratch.release(scored, rest)
+    return with_unpacked(ranked, SENDER, RECEIVER)
 
 
 def reason_summary(ranked: DataFrame) -> DataFrame:
