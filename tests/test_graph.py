@@ -348,3 +348,15 @@ def assert_replayed(holdings, silver):
         assert (received, held) == (exact[0], exact[2])
         for rounded, unrounded in ((fraud_received, exact[1]), (fraud_held, exact[3])):
             assert abs(unrounded - rounded) <= Decimal("0.00501")
+
+
+def test_further_rank_steps_shuffle_no_row_per_address(spark, spread):
+    ring = [payment(str(n), str((n + 1) % 2_000)) for n in range(2_000)]
+
+    def rows_shuffled(error: float) -> int:
+        with executions(spark) as ran:
+            found = rank.flow_ranks(silver_table(spark, *ring), error)
+        assert values(found, "flow_rank") == pytest.approx([1 / 2_000] * 2_000)
+        return ran.rows_shuffled
+
+    assert rows_shuffled(0.1) - rows_shuffled(0.9) < 500

@@ -7,26 +7,34 @@ step. Step k adds to each value its `gain`, what reaches it over paths of exactl
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlens.functions.addresses import with_packed, with_unpacked
 from txlens.functions.numbers import is_positive
 from txlens.functions.predicates import has_two_parties
+from txlens.graph import passing
+from txlens.graph.blocks import Blocks
 from txlens.graph.network import number_addresses
+from txlens.graph.parcels import KEPT
 from txlens.operators.joins import join_on
-from txlens.operators.partitioned import MIN_SHARD_ROWS, Partitioned
+from txlens.operators.partitioned import MIN_SHARD_ROWS, shards_of_hot_keys
 from txlens.schema import RECEIVER, SENDER
-from txlens.sources.scratch import Scratch
+from txlens.sources.scratch import Scratch, cached
+from txlens.sources.tables import empty_table
 
 DAMPING = 0.85
 RELATIVE_ERROR = 0.001
 _STEPS_PER_SAVE = 6
 
+cloudpickle.register_pickle_by_value(passing)
+
 
 def _weighted_links(silver: DataFrame) -> DataFrame:
     # Only the ratios of amounts matter, so they are scaled down until no sum can overflow.
     weight = F.greatest(F.col("amount") * 2.0**-64, F.lit(math.ulp(0.0)))
-    paid = silver.where(has_two_parties() & is_positive())
+    paid = with_packed(silver.where(has_two_parties() & is_positive()), SENDER, RECEIVER)
     return paid.groupBy(SENDER, RECEIVER).agg(F.sum(weight).alias("weight"))
 
 
@@ -34,29 +42,31 @@ def _shares(edges: DataFrame) -> DataFrame:
     """The `share` of its value that each `src` passes to each `dst`."""
     senders = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
     share = DAMPING * (F.col("weight") / F.col("sent"))
-    passing = join_on(edges, senders, ["src"]).select("src", "dst", share.alias("share"))
-    # A loop that passes nothing brings a sender's own value to the next step.
-    return passing.union(senders.select("src", "src", F.lit(0.0)))
+    return join_on(edges, senders, ["src"]).select("src", "dst", share.alias("share"))
+
 
+def _laid_out(shares: DataFrame, blocks: Blocks, busy: list[int]) -> DataFrame:
+    """Each block with its senders' edges. Those of `busy` senders lie with their receivers instead.
 
-def _step(state: DataFrame, shares: Partitioned) -> DataFrame:
-    """The next values, and the gains of the senders, which alone can change any later value."""
-    value = 1 + F.sum(F.col("value") * F.col("share"))
-    gain = value - F.max(F.when(F.col("src") == F.col("dst"), F.col("value")))
-    # The state leaves one step partitioned as the next needs it, so broadcasting it gains nothing.
-    passed = shares.join(state.hint("merge"))
-    return passed.groupBy("dst").agg(value, gain).toDF("src", "value", "gain")
+    Every block therefore follows the values of the busy senders too.
+    """
+    # A loop that passes nothing gives a busy sender a place in its own block.
+    loops = shares.sparkSession.range(1).select(F.explode(F.lit(busy).cast("array<long>")))
+    shares = shares.union(loops.select("col", "col", F.lit(0.0)))
+    holder = F.when(F.col("src").isin(busy), F.col("dst")).otherwise(F.col("src"))
+    named = blocks.each(passing.name_receivers, blocks.dealt(shares, holder), blocks.count, busy)
+    return blocks.each(passing.lay_out, named)
 
 
-def _is_unsettled(vertices: int, error: float) -> Column:
-    """While no vertex is unsettled, all ranks are within `error` of their exact values.
+def _slack(vertices: int, error: float) -> tuple[float, float]:
+    """The `a` and `b` of the gains under which all ranks are within `error` of their exact values.
 
     Gains of at most `a + b * value` leave each value short by a share of at most `a + b * length`,
     where `length` bounds the mean length of the paths that make up a value.
     """
     length = 2 + math.log(max(vertices, 1) / (1 - DAMPING) ** 2, 1 / DAMPING)
     half = error / (1 + error) / 2
-    return F.col("gain") > half + half / length * F.col("value")
+    return half, half / length
 
 
 def flow_ranks(
@@ -66,17 +76,31 @@ def flow_ranks(
     scratch = Scratch(silver.sparkSession, "rank")
     vertices, edges = number_addresses(_weighted_links(silver), scratch)
     edges = scratch.replace(edges, _shares(edges))
-    unsettled = _is_unsettled(vertices.count(), error)
-
-    state = vertices.select("id", F.lit(1.0), F.lit(1.0)).toDF("src", "value", "gain")
-    with Partitioned(edges, "src", edges_per_shard) as shares:
-        while not state.where(unsettled).isEmpty():
-            advanced = state
-            for _ in range(_STEPS_PER_SAVE):
-                advanced = _step(advanced, shares)
-            state = scratch.replace(state, advanced)
-    scratch.release(edges)
-
-    rank = F.col("value") / state.agg(F.sum("value")).scalar()
-    named = vertices.join(state.withColumnRenamed("src", "id"), "id")
+    slack, total = _slack(vertices.count(), error), edges.count()
+    blocks = Blocks(silver.sparkSession, total)
+    busy = list(shards_of_hot_keys(edges, "src", total, edges_per_shard))
+    stored = scratch.replace(edges, _laid_out(edges, blocks, busy))
+
+    with cached(blocks.placed(stored)) as layout:
+        # Spark relies on the partitioning of a cached table only once the cache is filled.
+        layout.count()
+
+        def advanced(passed: DataFrame, steps: int) -> DataFrame:
+            for step in range(steps):
+                if step < steps - 1:
+                    # Only the last step's gains are judged, so only it needs the earlier values.
+                    passed = passed.where(F.col("sender") != KEPT)
+                passed = blocks.step(passing.pass_on, layout, passed, slack, schema=passing.PASSED)
+            return passed
+
+        state = scratch.save(advanced(empty_table(silver.sparkSession, layout.schema), 1))
+        while not state.where("unsettled").isEmpty():
+            state = scratch.replace(state, advanced(state, _STEPS_PER_SAVE))
+        kept, schema = state.where(F.col("sender") == KEPT), "id long, value double"
+        values = blocks.step(passing.own_values, layout, kept, blocks.count, schema=schema)
+        values = scratch.replace(state, values)
+    scratch.release(stored)
+
+    rank = F.col("value") / values.agg(F.sum("value")).scalar()
+    named = with_unpacked(vertices.join(values, "id"), "address")
     return named.select("address", rank.alias("flow_rank"))

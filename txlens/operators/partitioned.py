@@ -10,7 +10,7 @@ MAX_HOT_KEYS = 10_000
 _MIN_PARTITION_ROWS = 50_000
 
 
-def _shards_of_hot_keys(rows: DataFrame, key: str, total: int, min_shard_rows: int) -> dict:
+def shards_of_hot_keys(rows: DataFrame, key: str, total: int, min_shard_rows: int) -> dict:
     """The number of shards for each key that needs several; there are `MAX_HOT_KEYS` at most."""
     shard_rows = max(min_shard_rows, math.ceil(total / MAX_HOT_KEYS))
     if total <= shard_rows:
@@ -38,7 +38,7 @@ class Partitioned:
     def __init__(self, rows: DataFrame, key: str, min_shard_rows: int = MIN_SHARD_ROWS):
         total = rows.count()
         self._key = key
-        self._hot = _shards_of_hot_keys(rows, key, total, min_shard_rows)
+        self._hot = shards_of_hot_keys(rows, key, total, min_shard_rows)
         self._join_keys = [key, "_shard"] if self._hot else [key]
         if self._hot:
             rows = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), self._shards()))
