@@ -6,6 +6,7 @@ import zipfile
 import pyarrow as pa
 import pytest
 
+from tests.executions import executions
 from tests.plain_deliveries import delivered_rows, read_deliveries, resends
 from tests.support import (
     RAW_DEFAULTS,
@@ -26,7 +27,7 @@ from txlens.plans.silver import build_silver
 from txlens.quality.queries import resent_deliveries
 from txlens.quality.resends import find_resends
 from txlens.schema import DELIVERY_SCHEMA, RAW_COLUMNS
-from txlens.sources import csv_files, deliveries
+from txlens.sources import csv_files, deliveries, files
 from txlens.sources.bronze import DeliveryBronze, open_export
 from txlens.sources.landing import read_landed_files
 from txlens.sources.tables import InvalidInput, read_dataset
@@ -354,3 +355,21 @@ def test_csv_files_with_different_headers_fail_rather_than_swap_columns(spark, t
     (tmp_path / "b.csv").write_text(csv_text({}, columns=RAW_COLUMNS[::-1]))
     with pytest.raises(Exception, match="header does not conform"):
         csv_files.read_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("strays", [1, 60])
+def test_named_archives_in_the_folder_come_from_its_listing(spark, tmp_path, monkeypatch, strays):
+    named = [tmp_path / f"é {number}%{'.Bin' * (number % 2)}" for number in range(40)]
+    for path in named:
+        path.write_bytes(archive(csv_text({"sending_address": path.name})))
+    for number in range(strays):
+        (tmp_path / f"é note {number}%").write_text("no archive")
+    asked, locate = [], files.hadoop_path
+    monkeypatch.setattr(files, "hadoop_path", lambda *args: asked.append(args) or locate(*args))
+    found = read_landed_files(spark, str(tmp_path), list(map(str, named)))
+    assert len(asked) < 10
+    with executions(spark) as ran:
+        senders = values(deliveries.scan_deliveries(found), "sending_address")
+    assert sorted(senders) == sorted(path.name for path in named)
+    # The scan for archives outside the folder has nothing left to read.
+    assert set(ran.metric("Scan binaryFile", "number of files read")) == {0, 40}

@@ -59,15 +59,19 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
+def strings(spark: SparkSession, paths) -> list[str]:
+    """A Java array of paths, joined in the JVM since fetching many one by one is slow."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path for path in joined.split("\0") if path]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     system, path = hadoop_path(spark, folder)
     if not system.exists(path):
         return []
     entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-    # Joined in the JVM, since fetching the entries one by one is slow for a large folder.
-    joined = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
-    return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
+    return [entry.rpartition("/")[2] for entry in strings(spark, entries)]
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:

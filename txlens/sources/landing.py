@@ -1,7 +1,8 @@
 """Files on storage as deliveries. Every file gets a row, whether or not it can be loaded."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
+from functools import cache, partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -13,13 +14,13 @@ from txlens.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-_LOADABLE = "*.{[zZ][iI][pP],[cC][sS][vV]}"
+_LOADABLE = {".zip", ".csv"}
 _HIDDEN_PREFIXES = ("_", ".")
 
 
-def _scan(spark: SparkSession, locations: Sequence[str], **options: str) -> DataFrame:
+def _scan(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     patterns = list(map(files.literal, locations))
-    return spark.read.load(patterns, format="binaryFile", recursiveFileLookup=True, **options)
+    return spark.read.load(patterns, format="binaryFile", recursiveFileLookup=True)
 
 
 def _readable_path(spark: SparkSession, archive: str) -> str:
@@ -31,7 +32,7 @@ def _readable_path(spark: SparkSession, archive: str) -> str:
     return copy
 
 
-def _hidden_files(spark: SparkSession, location: str, listed: set[str]) -> Iterator[str]:
+def _hidden_files(spark: SparkSession, location: str, listed: Container[str]) -> Iterator[str]:
     """The files at or under a location that Spark has not `listed`."""
     if location in listed:
         return
@@ -42,6 +43,50 @@ def _hidden_files(spark: SparkSession, location: str, listed: set[str]) -> Itera
         yield from _hidden_files(spark, files.child(location, name), listed)
 
 
+def _scanned_files(scan: DataFrame) -> dict[str, str]:
+    """The files of a scan, each with its name as the scan's metadata spells it."""
+    uris = files.strings(scan.sparkSession, scan._jdf.inputFiles())
+    return {unquote(uri).replace(":///", ":/", 1): uri.rpartition("/")[2] for uri in uris}
+
+
+def _find_archives(
+    spark: SparkSession, archives: Sequence[str], visible: Container[str]
+) -> dict[str, str]:
+    """The readable path of each archive. Storage is asked only about those not `visible`."""
+    found, qualified_folder = {}, cache(partial(files.qualified, spark))
+    for location in archives:
+        parent, slash, name = location.rpartition("/")
+        archive = files.child(qualified_folder(parent + slash or "."), name)
+        if archive in visible:
+            found[archive] = archive
+        elif files.exists(spark, archive := files.qualified(spark, location)):
+            found[archive] = _readable_path(spark, archive)
+        else:
+            log.warning("no archive at %s; a plain CSV file beside it is read instead", archive)
+    return found
+
+
+def _suffix(name: str) -> str:
+    return name[name.rindex(".") :].lower() if "." in name else ""
+
+
+def _is_loadable(visible: dict[str, str], named: Container[str]) -> Column:
+    """Picks archives and CSV files from a folder's listing, so that no other file is opened.
+
+    Named archives are picked by their suffixes, less the other files that share those, unless
+    their own names make the shorter list.
+    """
+    others = {file: name for file, name in visible.items() if _suffix(name) not in _LOADABLE}
+    wanted = {name for file, name in others.items() if file in named}
+    suffixes = set(map(_suffix, wanted))
+    strays = {name for name in others.values() if _suffix(name) in suffixes} - wanted
+    name = F.col("_metadata.file_name")
+    suffix = F.lower(F.regexp_extract(name, r"\.[^.]*\z", 0))
+    if len(wanted) < len(suffixes) + len(strays):
+        return suffix.isin(_LOADABLE) | name.isin(wanted)
+    return suffix.isin(_LOADABLE | suffixes) & ~name.isin(strays)
+
+
 def _has_suffix(suffix: str) -> Column:
     return F.lower("file").endswith(suffix)
 
@@ -85,20 +130,14 @@ def read_landed_files(
 
     Spark reads a file whole, up to 2 GiB; larger exports need several archives or `read_csv`.
     """
-    named = {}
-    for archive in (files.qualified(spark, location) for location in archives):
-        if files.exists(spark, archive):
-            named[archive] = _readable_path(spark, archive)
-        else:
-            log.warning("no archive at %s; a plain CSV file beside it is read instead", archive)
-    listed, contents = {}, _scan(spark, list(named.values()))
+    in_folder = _scan(spark, [] if folder is None else [folder])
+    visible = _scanned_files(in_folder)
+    named = _find_archives(spark, archives, visible)
+    listed = {file: file for file in sorted(visible)}
+    contents = _scan(spark, [path for file, path in named.items() if file not in visible])
     if folder is not None:
-        uris = _scan(spark, [folder]).inputFiles()
-        visible = {unquote(uri).replace(":///", ":/", 1) for uri in uris}
-        hidden = _hidden_files(spark, files.qualified(spark, folder), visible)
-        listed = {file: file for file in sorted(visible)} | dict.fromkeys(hidden)
-        by_suffix = _scan(spark, [folder], pathGlobFilter=_LOADABLE)
-        contents = contents.union(by_suffix.join(contents.select("path"), "path", "anti"))
+        listed |= dict.fromkeys(_hidden_files(spark, files.qualified(spark, folder), visible))
+        contents = contents.union(in_folder.where(_is_loadable(visible, named)))
 
     judged, is_wanted = _classified(spark, listed, named), F.isnull("skipped")
     read = judged.where(is_wanted).join(contents, "path")
