@@ -23,7 +23,7 @@ class Executions:
     def __init__(self):
         self._plans: dict[int, dict] = {}
         self._totals = Counter()
-        self.rows_read = self.rows_shuffled = 0
+        self.rows_read = self.rows_shuffled = self.bytes_shuffled = 0
 
     def add(self, event: dict) -> None:
         if "sparkPlanInfo" in event:
@@ -32,6 +32,7 @@ class Executions:
         if metrics := event.get("Task Metrics"):
             self.rows_read += metrics["Input Metrics"]["Records Read"]
             self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             for update in event["Task Info"]["Accumulables"]:
                 if update.get("Metadata") == "sql":
                     self._totals[update["ID"]] += int(update["Update"])

@@ -26,6 +26,7 @@ from txlens.incremental.recall import SourcedSilver
 from txlens.incremental.retention import Retention
 from txlens.incremental.star import StarSchema
 from txlens.plans.intake import cleaned_apart
+from txlens.schema import RECEIVER, SENDER
 from txlens.sources.keyed import KeyedTable
 from txlens.sources.tables import read_dataset
 
@@ -194,3 +195,24 @@ def test_facts_resolve_to_their_rows_and_a_repeated_load_changes_nothing(spark,
     assert set(tuples(star.read("addresses"))) == {(None, 0, 0), ("m", 1, 1), ("a", 2, 2)}
     facts = sorted(tuples(star.read("facts"), "load", "sender_key", "receiver_key", "amount"))
     assert facts == [(1, 1, 0, 12.5), (1, 1, 0, 12.5), (2, 2, 1, 12.5)]
+
+
+def test_facts_are_shuffled_without_the_text_of_their_addresses(spark, spread, tmp_path):
+    # The addresses are made up for the test: long, and too random to compress.
+    def address(number):
+        return F.concat(*(F.sha2(F.concat(number, F.lit(part)), 512) for part in "abcdefgh"))
+
+    rows = silver_table(spark, {}).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5_000))))
+    parties = {SENDER: address(F.col("n") % 100), RECEIVER: address(F.col("n") % 99)}
+    star = StarSchema(spark, str(tmp_path))
+    with executions(spark) as ran:
+        star.load(rows.withColumns(parties).drop("n"), 1)
+    assert star.read("facts").count() == 5_000 and ran.bytes_shuffled < 200 * 5_000
+
+
+def test_addresses_whose_fingerprints_collide_keep_their_own_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("txlens.incremental.star._fingerprint", F.length)
+    star = StarSchema(spark, str(tmp_path))
+    star.load(silver_table(spark, payment("a", "b"), payment("a", None)), 1)
+    usage = tuples(star.address_usage(), "address", "sent_facts", "received_facts")
+    assert set(usage) == {("a", 2, 0), ("b", 0, 1), (None, 0, 1)}

@@ -105,5 +105,5 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     star = StarSchema(spark, new_folder(spark, "star"))
     star.load(read_dataset(spark, data_dir, "silver_history"), 1)
     new_load = survivors(read_dataset(spark, data_dir, "bronze_transactions"))
-    star.load(materialize(new_load, "silver"), 2)
+    star.load(materialize(new_load, "silver", dense=True), 2)
     return star.address_usage()

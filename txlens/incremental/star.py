@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txlens.functions.addresses import with_packed, with_unpacked
 from txlens.operators.joins import join_on
 from txlens.operators.reshape import both_sides, stacked
 from txlens.operators.scans import with_position
@@ -30,6 +31,25 @@ _SCHEMAS = {
 }
 
 
+def _fingerprint(address: str) -> Column:
+    return F.xxhash64(address)
+
+
+def _with_keys(silver: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add both parties' keys from a dimension that holds all their addresses.
+
+    The rows travel with fingerprints in place of their addresses, unless two of those collide.
+    """
+    shared = addresses.groupBy(_fingerprint("address")).count().where(F.col("count") > 1)
+    identify = _fingerprint if shared.isEmpty() else F.col
+    facts = silver.withColumns({party: identify(party) for party in _KEY_COLUMNS})
+    for party, key in _KEY_COLUMNS.items():
+        # A hash join streams the wide rows, which a merge join would sort and spill.
+        keys = addresses.select(identify("address"), "address_key").toDF(party, key)
+        facts = join_on(facts, keys.hint("shuffle_hash"), [party])
+    return facts
+
+
 @dataclass(frozen=True)
 class StarSchema:
     """Keeps `addresses` and `facts`, with one folder per load. Key 0 is the null address."""
@@ -50,9 +70,7 @@ class StarSchema:
         if not self._is_stored("addresses", number):
             self._store("addresses", number, self._new_addresses(silver, number))
         if not self._is_stored("facts", number):
-            facts, keys = silver, self.read("addresses").drop("first_load")
-            for party, key in _KEY_COLUMNS.items():
-                facts = join_on(facts, keys.toDF(party, key), [party])
+            facts = _with_keys(silver, self.read("addresses"))
             self._store("facts", number, facts.withColumn("load", F.lit(number)))
 
     def read(self, table: str) -> DataFrame:
@@ -74,7 +92,9 @@ class StarSchema:
     def _new_addresses(self, silver: DataFrame, number: int) -> DataFrame:
         known = self.read("addresses")
         (last_key,) = known.agg(F.max("address_key")).first()
-        unknown = both_sides(silver).select("address").distinct().join(known, "address", "anti")
+        seen = with_packed(both_sides(silver).select("address"), "address").distinct()
+        unseen = seen.join(with_packed(known, "address"), "address", "anti")
+        unknown = with_unpacked(unseen, "address")
         numbered = with_position(materialize(unknown, "addresses"), [F.col("address")], "position")
         marks = {"address_key": F.col("position") + last_key, "first_load": F.lit(number)}
         return numbered.withColumns(marks)

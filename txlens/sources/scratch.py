@@ -36,10 +36,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 class Scratch:
-    """The working tables of one job. It can remove the tables that it wrote, and no others."""
+    """The working tables of one job. It can remove the tables that it wrote, and no others.
 
-    def __init__(self, spark: SparkSession, label: str):
+    `dense` tables take longer to write, and about half the space if they are mostly addresses.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, dense: bool = False):
         self._spark = spark
+        self._codec = "zstd" if dense else None
         self._folder = new_folder(spark, label)
         self._paths: dict[DataFrame, str] = {}
 
@@ -47,7 +51,7 @@ class Scratch:
         """Compute `rows` once and return them as a stored table."""
         path = files.child(self._folder, uuid.uuid4().hex)
         with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-            rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
+            rows.write.options(**SMALL_ROW_GROUPS).parquet(path, compression=self._codec)
         stored = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[stored] = path
         return stored
@@ -71,9 +75,9 @@ class Scratch:
         return self._spark.read.schema(tables[0].schema).parquet(*paths)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, dense: bool = False) -> DataFrame:
     """Compute `rows` once, for a job that reads them several times."""
-    return Scratch(rows.sparkSession, label).save(rows)
+    return Scratch(rows.sparkSession, label, dense).save(rows)
 
 
 @contextmanager
