@@ -1,10 +1,12 @@
 """The fraud patterns."""
 
+import hashlib
 import itertools
 import random
 
 import pytest
 
+from tests.executions import executions
 from tests.support import (
     assert_matches_definition,
     assert_same_table,
@@ -21,6 +23,7 @@ from txlens.detection import (
     blocklist,
     bursts,
     flows,
+    investigation,
     queries,
     senders,
     shared_victims,
@@ -117,3 +120,13 @@ def test_no_similar_pair_is_missed_when_an_exchange_is_everyones_victim(spark, s
     ]
     assert any(similarity == 0.3 for *_, similarity in expected)
     assert sorted(tuples(shared_victims.similar_pairs(silver_table(spark, *rows)))) == expected
+
+
+def test_the_detectors_shuffle_little_for_payments_that_raise_no_alert(spark, spread):
+    # The addresses are made up for the test.
+    names = ["0x" + hashlib.sha256(str(n).encode()).hexdigest()[:40] for n in range(40_000)]
+    rows = (payment(names[2 * n], names[2 * n + 1], 97 * n) for n in range(20_000))
+    silver = silver_table(spark, *rows)
+    with executions(spark) as ran:
+        assert tuples(investigation.raise_alerts(silver)) == []
+    assert ran.bytes_shuffled < 800 * 20_000

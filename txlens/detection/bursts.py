@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlens.functions.addresses import with_packed, with_unpacked
 from txlens.functions.predicates import filled, has_two_parties, is_fraud
 from txlens.functions.times import HOUR, MICROS
+from txlens.operators.joins import join_on
 from txlens.operators.lookback import overlapping_blocks
 from txlens.operators.ranking import first_per_key
 from txlens.operators.reshape import stacked
 from txlens.schema import RECEIVER, SENDER
+from txlens.sources.scratch import materialize
 
 MIN_SENDERS = 5
 _COUNTS = ("senders", "fraud_senders")
@@ -38,6 +41,17 @@ def _steps(count: str, span: int) -> list[dict[str, Column]]:
     ]
 
 
+def _with_enough_rows(blocks: DataFrame, least: int) -> DataFrame:
+    """Leave out a receiver's blocks that have too few rows to hold `least` senders.
+
+    They are counted by a hash, and a collision only keeps a block that was not needed.
+    """
+    cells = blocks.withColumn("_cell", F.xxhash64(RECEIVER, "_block"))
+    enough = cells.groupBy("_cell").count().where(F.col("count") >= least).select("_cell")
+    narrow = with_packed(cells, SENDER, RECEIVER)
+    return join_on(narrow, materialize(enough, "crowds"), ["_cell"], "semi")
+
+
 def fan_in_peaks(
     silver: DataFrame, seconds: int = HOUR, min_senders: int = MIN_SENDERS
 ) -> DataFrame:
@@ -48,8 +62,9 @@ def fan_in_peaks(
     """
     span = seconds * MICROS
     receipts = silver.where(has_two_parties() & filled("timestamp"))
+    blocks = overlapping_blocks(receipts, F.unix_micros("timestamp"), span, span)
     stays = (
-        overlapping_blocks(receipts, F.unix_micros("timestamp"), span, span)
+        _with_enough_rows(blocks, min_senders)
         .groupBy(RECEIVER, "_block", SENDER)
         .agg(*_stay("senders", F.lit(True), span), *_stay("fraud_senders", is_fraud(), span))
     )
@@ -68,4 +83,5 @@ def fan_in_peaks(
         F.sum("fraud_senders").over(so_far).alias("fraud_senders"),
     )
     crowded = levels.where(F.col("peak_senders") >= min_senders)
-    return first_per_key(crowded, [RECEIVER], [F.desc("peak_senders"), F.asc("peak_at")])
+    peaks = first_per_key(crowded, [RECEIVER], [F.desc("peak_senders"), F.asc("peak_at")])
+    return with_unpacked(peaks, RECEIVER)

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlens.functions.addresses import packed, with_packed, with_unpacked
 from txlens.functions.numbers import is_money, positive_or_zero, to_cents
 from txlens.functions.predicates import filled, has_two_parties, is_valid_sale
 from txlens.functions.times import DAY, HOUR, seconds_between
@@ -28,13 +29,16 @@ def forwarded_payments(
     """
     usable = silver.where(has_two_parties() & filled("timestamp") & is_money())
     payments = usable.select(SENDER, RECEIVER, "timestamp", to_cents().alias("amount"))
-    receipt = F.when(~F.col("sent"), F.struct(-F.col("amount"), "counterparty", "amount"))
+    largest_first = (-F.col("amount")).alias("rank")
+    receipt = F.when(~F.col("sent"), F.struct(largest_first, "counterparty", "amount"))
     paid = F.when(F.col("sent"), F.col("amount"))
     moments = (
-        both_sides(payments, "timestamp", "amount")
+        with_packed(both_sides(payments, "timestamp", "amount"), "address")
         .groupBy("timestamp", "address")
         .agg(F.min(receipt).alias("receipt"), F.min(paid).alias("least"), F.max(paid).alias("most"))
     )
+    slim = F.col("receipt").withField("counterparty", packed("receipt.counterparty"))
+    moments = moments.withColumn("receipt", slim.dropFields("rank"))
     paired = with_recent(moments, ["address"], F.col("receipt"), seconds)
     received = F.col("recent.value.amount")
     may_forward = (F.col("least") <= received) & (F.col("most") >= received * share)
@@ -47,7 +51,9 @@ def forwarded_payments(
     )
     forwards = F.col("amount").between(F.col("source_amount") * share, F.col("source_amount"))
     moment = ["timestamp", SENDER]
-    return join_on(payments, materialize(sources, "sources"), moment, where=forwards).distinct()
+    narrow = with_packed(payments, SENDER, RECEIVER)
+    found = join_on(narrow, materialize(sources, "sources"), moment, where=forwards).distinct()
+    return with_unpacked(found, SENDER, RECEIVER, "source_address")
 
 
 def mutual_sales(silver: DataFrame, seconds: int = DAY) -> DataFrame:
@@ -66,15 +72,17 @@ def mutual_sales(silver: DataFrame, seconds: int = DAY) -> DataFrame:
     moments = (
         silver.where(is_valid_sale() & has_two_parties() & filled("timestamp"))
         .withColumns(pair)
+        .transform(with_packed, *pair)
         .groupBy(*pair, "timestamp")
         .agg(*(total.alias(name) for name, total in totals.items()))
     )
     a_sells, b_sells = F.col("sales_a_to_b") > 0, F.col("sales_b_to_a") > 0
     since_previous = seconds_between("recent.timestamp", "timestamp")
     gap = F.when(a_sells & b_sells, 0).when(a_sells != F.col("recent.value"), since_previous)
-    return (
+    close = (
         with_recent(moments, list(pair), a_sells, seconds + 1)
         .groupBy(*pair)
         .agg(F.min(gap).alias("min_gap_seconds"), *(F.sum(name).alias(name) for name in totals))
         .where(F.col("min_gap_seconds") <= seconds)
     )
+    return with_unpacked(close, *pair)

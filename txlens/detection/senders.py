@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlens.functions.addresses import with_packed, with_unpacked
 from txlens.functions.numbers import is_money, is_positive, money_sum, positive_or_zero, to_cents
 from txlens.functions.predicates import filled, is_fraud, unflagged
 from txlens.functions.times import DAY, HOUR, MICROS, seconds_between, time_cell, utc_day
@@ -48,9 +49,10 @@ def velocity(silver: DataFrame) -> DataFrame:
 def region_changes(silver: DataFrame, seconds: int = HOUR) -> DataFrame:
     """Sightings of a sender in another region than its previous one, at most `seconds` later."""
     sighting = [SENDER, "timestamp", REGION]
-    seen = silver.where(unflagged("dq_flag_region") & filled(*sighting)).select(sighting).distinct()
+    seen = silver.where(unflagged("dq_flag_region") & filled(*sighting)).select(sighting)
+    seen = with_packed(seen, SENDER).distinct()
     paired = with_recent(seen, [SENDER], F.col(REGION), seconds, ties=[REGION])
-    return paired.where(F.col("recent.value") != F.col(REGION)).select(
+    return with_unpacked(paired.where(F.col("recent.value") != F.col(REGION)), SENDER).select(
         *sighting,
         F.col("recent.value").alias("previous_region"),
         seconds_between("recent.timestamp", "timestamp").alias("gap_seconds"),
@@ -106,8 +108,8 @@ def outlying_amounts(silver: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) ->
     spread over many tasks.
     """
     usable = silver.where(filled(SENDER) & is_positive())
-    payments = usable.select(SENDER, RECEIVER, "timestamp", "amount")
+    payments = with_packed(usable.select(SENDER, RECEIVER, "timestamp", "amount"), SENDER, RECEIVER)
     rows = by_key_size(payments, SENDER, _with_medians_by_window, _with_medians_by_scan, max_rows)
     excess = NORMAL_QUARTILE * (F.col("amount") - F.col("median_amount"))
     scored = rows.withColumn("robust_score", F.try_divide(excess, "median_deviation"))
-    return scored.where(F.col("robust_score") > OUTLIER_SCORE)
+    return with_unpacked(scored.where(F.col("robust_score") > OUTLIER_SCORE), SENDER, RECEIVER)
